@@ -79,6 +79,11 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """First instant of a UTC date."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def local_day(instant: Column, zone: str) -> Column:
     """Date of the instant on the wall clock of ``zone``."""
     return utc_day(instant if zone == "UTC" else F.from_utc_timestamp(instant, zone))
@@ -86,9 +91,5 @@ def local_day(instant: Column, zone: str) -> Column:
 
 def local_day_hours(day: Column, zone: str) -> Column:
     """Length in hours of a calendar day in ``zone``: 23 or 25 when the clocks change."""
-
-    def midnight(days_later: int) -> Column:
-        wall_clock = (F.unix_date(day).cast("bigint") + days_later) * SECONDS_PER_DAY
-        return F.to_utc_timestamp(F.timestamp_seconds(wall_clock), zone)
-
-    return (micros_between(midnight(0), midnight(1)) / MICROS_PER_HOUR).cast("int")
+    start, end = (F.to_utc_timestamp(utc_midnight(day + later), zone) for later in (0, 1))
+    return (micros_between(start, end) / MICROS_PER_HOUR).cast("int")

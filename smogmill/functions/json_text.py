@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "timeZone": "UTC",
+}
 
 
-def parse_record(text: Column, schema: str) -> Column:
+def parse_record(text: Column, schema: StructType | str) -> Column:
     """Read a JSON object by a declared schema; a member of the wrong shape alone becomes null."""
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def array_elements(text: Column) -> Column:
-    """The text of each element, or null unless the text is exactly one complete JSON array."""
-    return _whole_document(text, "array<string>")
+def array_records(text: Column, fields: str) -> Column:
+    """The elements as records, or null unless the text is exactly one complete JSON array.
+
+    An element or member that doesn't fit the declared ``fields`` becomes null on its own.
+    """
+    at_once = _whole_document(text, f"array<struct<{fields}>>", _parse_through_variant)
+    # The variant parser is several times faster, but refuses an object that repeats a member.
+    elements = _whole_document(text, "array<string>", parse_record)
+    return F.coalesce(at_once, F.transform(elements, lambda item: parse_record(item, fields)))
 
 
 def object_members(text: Column) -> Column:
     """The key-value pairs in order, or null unless the text is exactly one complete JSON object."""
-    return F.map_entries(_whole_document(text, "map<string, string>"))
+    return F.map_entries(_whole_document(text, "map<string, string>", parse_record))
 
 
 def if_string(member: Column) -> Column:
@@ -34,10 +47,14 @@ def if_number(member: Column) -> Column:
     return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), member.try_cast("double"))
 
 
-def _whole_document(text: Column, schema: str) -> Column:
+def _parse_through_variant(text: Column, fields: str) -> Column:
+    return F.try_parse_json(text).try_cast(f"struct<{fields}>")
+
+
+def _whole_document(text: Column, data_type: str, parse: Callable[[Column, str], Column]) -> Column:
     # Spark stops reading after the first complete value. A member placed behind the document
     # is reached only if nothing is cut off and nothing trails.
     enveloped = F.concat(F.lit('{"document":'), text, F.lit(',"reached_end":true}'))
-    envelope = parse_record(enveloped, f"document {schema}, reached_end boolean")
+    envelope = parse(enveloped, f"document {data_type}, reached_end boolean")
     complete = F.filter(F.array(envelope), lambda parsed: parsed["reached_end"])
     return F.get(complete, 0)["document"]

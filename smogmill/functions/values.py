@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smogmill.functions.text import trimmed
+from smogmill.functions.text import WHITE_SPACE
 
 # Readings outside these bounds, both included, are taken to be sensor faults.
 LOWEST_VALUE = 0
 HIGHEST_VALUE = 1000
 RANGE_VERDICTS = ("kept", "too_low", "too_high", "nan_values", "null_values")
 
-_NUMBER = r"(?i)^(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf)|nan)\z"
+_NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf)|nan"
+_PADDED_NUMBER = rf"(?i)\A[{WHITE_SPACE}]*+(?:{_NUMBER})[{WHITE_SPACE}]*+\z"
 
 
 def parse_number(text: Column, data_type: str = "float") -> Column:
     """Read a decimal or exponent number, ``nan`` or ``±inf``, ignoring padding; else null."""
-    bare = trimmed(text)
-    return F.when(bare.rlike(_NUMBER), bare.try_cast(data_type))
+    return F.when(text.rlike(_PADDED_NUMBER), text.try_cast(data_type))
 
 
 def in_range(

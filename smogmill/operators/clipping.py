@@ -11,55 +11,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.operators.keyed import join_on_keys
+from smogmill.operators.quantiles import value_counts
+from smogmill.operators.sizing import MOST_ROWS_IN_GROUP, split_hot_groups
 from smogmill.session import materialize
 
-# Distinct values up to which a group's histogram, a few megabytes, is clipped inside one task.
-MOST_VALUES_IN_TASK = 250_000
-
 _RESULT = "total bigint, kept bigint, rounds int, mean double, greatest double"
 
 
 def sigma_clip(
-    counts: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     sigmas: float = 3.0,
-    most_values_in_task: int = MOST_VALUES_IN_TASK,
+    most_values_in_task: int = MOST_ROWS_IN_GROUP,
 ) -> DataFrame:
-    """Clip each group of a ``value`` and ``weight`` histogram until nothing more is removed.
+    """Clip the finite ``value`` column of each group until nothing more is removed.
 
     Each step removes all values more than ``sigmas`` sample standard deviations from the mean.
     Returns ``total``, ``kept``, ``rounds`` (the steps that removed something), and the ``mean``
-    and ``greatest`` of what stays. Groups too wide for one task get the same result from
-    repeated aggregation.
+    and ``greatest`` of what stays.
+
+    An ordinary group is clipped inside one task. A hot one is first reduced to its histogram,
+    and if even that is too wide, it gets the same result from repeated aggregation.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation can remove every value")
-    counts = materialize(counts.withColumn("value", F.col("value").cast("double")))
-    wide = materialize(
-        counts.groupBy(*keys)
-        .agg(F.sum("weight").alias("total"), F.count("*").alias("_values"))
-        .where(F.col("_values") > most_values_in_task)
-        .drop("_values")
+    ordinary, hot = split_hot_groups(rows, keys, most_values_in_task)
+    gathered = (
+        ordinary.groupBy(*keys)
+        .agg(F.collect_list("value").alias("_values"))
+        .withColumn("_weights", F.lit(None).cast("array<bigint>"))
     )
-    if wide.isEmpty():
-        return _clip_in_tasks(counts, keys, sigmas)
-    narrow = _clip_in_tasks(join_on_keys(counts, wide, keys, "left_anti"), keys, sigmas)
-    return narrow.unionByName(_clip_by_aggregation(counts, wide, keys, sigmas))
-
-
-def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    histogram = F.sort_array(F.collect_list(F.struct("value", "weight")))
-    clipped = _histogram_clipper(sigmas)("_histogram.value", "_histogram.weight")
-    return (
-        counts.groupBy(*keys)
-        .agg(histogram.alias("_histogram"))
-        .select(*keys, clipped.alias("_clipped"))
-        .select(*keys, "_clipped.*")
+    if hot is None:
+        return _clip_in_tasks(gathered, keys, sigmas)
+    counts = materialize(value_counts(hot, keys, F.col("value")))
+    narrow, wide = split_hot_groups(counts, keys, most_values_in_task)
+    bars = F.collect_list(F.struct("value", "weight"))
+    histograms = narrow.groupBy(*keys).agg(
+        bars["value"].alias("_values"), bars["weight"].alias("_weights")
     )
+    clipped = _clip_in_tasks(gathered.unionByName(histograms), keys, sigmas)
+    if wide is None:
+        return clipped
+    return clipped.unionByName(_clip_by_aggregation(wide, keys, sigmas))
+
 
+def _clip_in_tasks(groups: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    clipped = _clipper(sigmas)("_values", "_weights")
+    return groups.select(*keys, clipped.alias("_clipped")).select(*keys, "_clipped.*")
 
-def _histogram_clipper(sigmas: float) -> Callable[..., Column]:
-    def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
+
+def _clipper(sigmas: float) -> Callable[..., Column]:
+    def clip(values: np.ndarray, weights: np.ndarray | None) -> tuple:
+        # Sorted values add up the same way in whatever order they were gathered.
+        order = np.argsort(values)
+        values = values[order].astype(float)
+        weights = np.ones(len(values), int) if weights is None else weights[order]
         total, steps = weights.sum(), 0
         while True:
             kept = weights.sum()
@@ -79,11 +85,10 @@ def _histogram_clipper(sigmas: float) -> Callable[..., Column]:
     return clip_each
 
 
-def _clip_by_aggregation(
-    counts: DataFrame, groups: DataFrame, keys: Sequence[str], sigmas: float
-) -> DataFrame:
+def _clip_by_aggregation(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     """What stays of a group is an interval, so only its two bounds pass from step to step."""
-    counts = materialize(join_on_keys(counts, groups, keys, "left_semi"))
+    counts = materialize(counts.withColumn("value", F.col("value").cast("double")))
+    groups = counts.groupBy(*keys).agg(F.sum("weight").alias("total"))
     value, weight, kept, mean = (F.col(name) for name in ("value", "weight", "kept", "mean"))
     squares = F.greatest(F.col("_squares") - kept * mean * mean, F.lit(0.0))
     reach = sigmas * F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 
 def join_on_keys(
@@ -29,20 +30,41 @@ def latest_per_key(
 ) -> DataFrame:
     """Each key's row with the greatest ``order`` columns (null is least), plus any ``totals``.
 
-    This is an aggregate, not a window, so copies of a hot key collapse before the shuffle.
+    This is an aggregate, not a window, so copies of a hot key collapse before the shuffle. Ties
+    are settled by the remaining columns, so a retried task picks the same row.
     """
-    others = [name for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if name not in (*keys, *order)]
     winners = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"),
+        F.max(F.struct(*order, *others)).alias("_winner"),
         *(total.alias(name) for name, total in totals.items()),
     )
     columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
     return winners.select(*columns, *totals)
 
 
-def last_given(value: Column, order: Sequence[str]) -> Column:
-    """Aggregate for merging records field by field: the last non-null value by ``order``."""
-    return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+def merge_records(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    recursive: bool = False,
+    **totals: Column,
+) -> DataFrame:
+    """Merge each key's rows field by field: the last non-null value by ``order`` wins.
+
+    A list replaces the earlier one whole, and so does a struct unless the merge is ``recursive``.
+    """
+
+    def merged(value: Column, data_type: DataType) -> Column:
+        if recursive and isinstance(data_type, StructType):
+            parts = (merged(value[part.name], part.dataType).alias(part.name) for part in data_type)
+            return F.when(F.count(value) > 0, F.struct(*parts))
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+
+    fields = [field for field in rows.schema if field.name not in (*keys, *order)]
+    return rows.groupBy(*keys).agg(
+        *(merged(F.col(field.name), field.dataType).alias(field.name) for field in fields),
+        *(total.alias(name) for name, total in totals.items()),
+    )
 
 
 def unique_index(rows: DataFrame, scope: Sequence[str], key: str, row_id: str) -> DataFrame:

@@ -72,6 +72,18 @@ def medians(counts: DataFrame, keys: Sequence[str], name: str = "median") -> Dat
     return middle.select(*keys, "total", median.alias(name))
 
 
+def array_median(values: Column) -> Column:
+    """The median of a non-empty array of numbers, for groups known to be small."""
+
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        lower, upper = ordered[F.shiftright(size - 1, 1)], ordered[F.shiftright(size, 1)]
+        return (lower.cast("double") + upper) / 2
+
+    # Passing the sorted array through a lambda keeps it from being sorted for each use.
+    return F.transform(F.array(F.sort_array(values)), middle)[0]
+
+
 def _band(value: Column) -> Column:
     """A number that never falls as the value rises."""
     magnitude = F.floor((F.log2(F.abs(value)) - _BELOW_LEAST_EXPONENT) * BANDS_PER_DOUBLING)

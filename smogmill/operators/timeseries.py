@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import micros_between, utc_day
 
+# Longer stretches copy fewer rows into the next one; shorter ones cut a dense series finer.
+SPANS_PER_STRETCH = 3
+
 
 def equal_runs(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, min_length: int = 1
@@ -21,26 +24,7 @@ def equal_runs(
 
     Returns the keys, the value, ``first_instant``, ``last_instant`` and ``length``.
     """
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    previous = F.lag(value).over(in_day)
-    pieces = (
-        rows.select(*keys, time, value, utc_day(F.col(time)).alias("_day"))
-        .withColumns(
-            {
-                "_continues": previous == F.col(value),
-                "_at_border": previous.isNull() | F.lead(value).over(in_day).isNull(),
-            }
-        )
-        .withColumn("_run", _run_number(in_day))
-        .groupBy(*keys, "_day", "_run", value)
-        .agg(
-            F.min(time).alias("first_instant"),
-            F.max(time).alias("last_instant"),
-            F.count("*").alias("length"),
-            F.bool_or("_at_border").alias("_at_border"),
-        )
-        .where(F.col("_at_border") | (F.col("length") >= min_length))
-    )
+    pieces = _runs_within_days(rows, keys, time, value, min_length)
     # Only a day's first and last piece can go on in another day; the rest stay with their day.
     across_days = Window.partitionBy(*keys, "_lane").orderBy("first_instant")
     continues = (F.lag(value).over(across_days) == F.col(value)) & (
@@ -48,8 +32,8 @@ def equal_runs(
     )
     return (
         pieces.withColumn("_lane", F.when(~F.col("_at_border"), F.col("_day")))
-        .withColumn("_continues", continues)
-        .withColumn("_run", _run_number(across_days))
+        .withColumn("_starts", F.when(continues, 0).otherwise(1))
+        .withColumn("_run", F.sum("_starts").over(across_days))
         .groupBy(*keys, "_lane", "_run", value)
         .agg(
             F.min("first_instant").alias("first_instant"),
@@ -83,27 +67,26 @@ def trailing_mean(
 ) -> DataFrame:
     """``count`` and ``mean`` of the values in ``(time - span, time]``, at every row.
 
-    A sliding frame would add up the whole span again for each row. Here time is cut into
-    stretches one span long. Each row enters in its own stretch and leaves at the same offset
-    of the next, so running sums give every span in linear time.
+    A sliding frame would add up the whole span again for each row. The difference of two running
+    sums gives every span in linear time. Each stretch of time is summed on its own, together with
+    a copy of the last span of the stretch before.
     """
-    micros = F.unix_micros(time)
-    offset = F.pmod(micros, span_micros)
-    stretch = Window.partitionBy(*keys, "_stretch").orderBy("_offset", F.col("_leaves").desc())
+    micros, length = F.col("_micros"), SPANS_PER_STRETCH * span_micros
+    own = micros - F.pmod(micros, length)
+    stretch = Window.partitionBy(*keys, "_stretch").orderBy(micros)
     so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leaves = F.col("_leaves")
+    expired = stretch.rangeBetween(Window.unboundedPreceding, -span_micros)
 
-    def in_span(amount: Column) -> Column:
-        yet_to_leave = F.sum(amount * leaves).over(whole) - F.sum(amount * leaves).over(so_far)
-        return F.sum(amount * (1 - leaves)).over(so_far) + yet_to_leave
+    def in_span(total: Column) -> Column:
+        return total.over(so_far) - F.coalesce(total.over(expired), F.lit(0))
 
     return (
-        rows.select(*keys, time, value, F.explode(F.lit([0, 1])).alias("_leaves"))
-        .withColumns({"_stretch": micros - offset + leaves * span_micros, "_offset": offset})
-        .withColumns({"count": in_span(F.lit(1)), "_sum": in_span(F.col(value).cast("double"))})
-        .where(leaves == 0)
-        .select(*keys, time, "count", (F.col("_sum") / F.col("count")).alias("mean"))
+        rows.select(*keys, value, F.unix_micros(time).alias("_micros"))
+        .withColumn("_stretch", F.explode(F.sequence(own, micros + span_micros, F.lit(length))))
+        .withColumns({"count": in_span(F.count("*")), "_sum": in_span(F.sum(value))})
+        .where(micros >= F.col("_stretch"))
+        .withColumns({time: F.timestamp_micros(micros), "mean": F.col("_sum") / F.col("count")})
+        .select(*keys, time, "count", "mean")
     )
 
 
@@ -136,6 +119,38 @@ def fill_gaps(
     )
 
 
-def _run_number(ordered: WindowSpec) -> Column:
-    starts = F.when(F.col("_continues"), 0).otherwise(1)
-    return F.sum(starts).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _runs_within_days(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, min_length: int
+) -> DataFrame:
+    """Each day's runs that are long enough or touch its border, from their first and last rows."""
+    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    before, after = F.col("_before"), F.col("_after")
+    starts, ends = ~before.eqNullSafe(F.col(value)), ~after.eqNullSafe(F.col(value))
+    at_border = before.isNull() | after.isNull()
+    needed = (starts | ends) if min_length <= 1 else (starts != ends) | at_border
+
+    def at_end(column: Column) -> Column:
+        return F.when(ends, column).otherwise(F.lead(column).over(in_day))
+
+    return (
+        rows.select(*keys, time, value, utc_day(F.col(time)).alias("_day"))
+        .withColumns(
+            {
+                "_before": F.lag(value).over(in_day),
+                "_after": F.lead(value).over(in_day),
+                "_place": F.row_number().over(in_day),
+            }
+        )
+        .where(needed)
+        .select(
+            *keys,
+            "_day",
+            value,
+            starts.alias("_starts"),
+            (at_border | at_end(at_border)).alias("_at_border"),
+            F.col(time).alias("first_instant"),
+            at_end(F.col(time)).alias("last_instant"),
+            (at_end(F.col("_place")) - F.col("_place") + 1).alias("length"),
+        )
+        .where(F.col("_starts") & (F.col("_at_border") | (F.col("length") >= min_length)))
+    )

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.operators.changes import diff_snapshots
-from smogmill.operators.keyed import last_given, latest_per_key, unique_index
+from smogmill.operators.keyed import latest_per_key, merge_records, unique_index
 from smogmill.operators.rows import refuse_any, row_per_variant
 from smogmill.sources.folders import VersionedFolder
-from smogmill.sources.tables import read_back, read_table
+from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
 
 _PLAIN_FIELDS = ("name", "locality", "country_id")
@@ -43,12 +43,15 @@ def index_catalogue(catalogue: DataFrame, strict: bool = False) -> DataFrame:
 
 def merge_crawls(catalogue: DataFrame) -> DataFrame:
     """One best-known record per id: each field takes the last value that any download gave."""
-    fields = (*_PLAIN_FIELDS, "coordinates.latitude", "coordinates.longitude", "tags")
-    return catalogue.groupBy("id").agg(
-        *(last_given(F.col(path), ["crawl", "entry_id"]).alias(path.split(".")[-1]) for path in fields),
-        F.count("*").alias("records"),
-        F.max("crawl").alias("last_crawl"),
+    merged = merge_records(
+        catalogue,
+        ["id"],
+        ["crawl", "entry_id"],
+        recursive=True,
+        records=F.count("*"),
+        last_crawl=F.max("crawl"),
     )
+    return merged.select("id", *_PLAIN_FIELDS, "coordinates.*", "tags", "records", "last_crawl")
 
 
 def publish_change_set(catalogue: DataFrame, folder: VersionedFolder) -> DataFrame:
@@ -56,7 +59,7 @@ def publish_change_set(catalogue: DataFrame, folder: VersionedFolder) -> DataFra
     changes = diff_snapshots(
         newest_records(oldest_crawl(catalogue)), newest_records(newest_crawl(catalogue)), "id"
     )
-    return read_back(changes, folder.publish(lambda staging: changes.write.parquet(staging.path)))
+    return folder.publish_rows(changes)
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:

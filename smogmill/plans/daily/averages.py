@@ -14,7 +14,6 @@ from smogmill.functions.text import trimmed
 from smogmill.functions.values import HIGHEST_VALUE, LOWEST_VALUE, in_range
 from smogmill.operators.keyed import latest_per_key
 from smogmill.operators.rows import preview, select_once
-from smogmill.session import materialize
 from smogmill.sources.schemas import DAILY_AVERAGES, DAILY_KEY
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import DAILY, Warehouse
@@ -44,17 +43,15 @@ def daily_means(
     )
 
 
-def run_aggregate(warehouse: Warehouse, since: datetime.date | None = None) -> DataFrame:
+def run_aggregate(warehouse: Warehouse, since: datetime.date | None = None) -> None:
     """The nightly job: recompute the stored readings' daily means, all or from a day on."""
-    return store_daily_means(warehouse, warehouse.readings.read(since))
+    store_daily_means(warehouse, daily_means(warehouse.readings.read(since)))
 
 
-def store_daily_means(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Upsert the readings' daily means and return them. Other stored rows are never deleted."""
-    means = materialize(daily_means(readings).select(DAILY_AVERAGES.names))
+def store_daily_means(warehouse: Warehouse, means: DataFrame) -> None:
+    """Upsert the means and log a few written rows. Other stored rows are never deleted."""
     warehouse.daily.upsert(means)
     preview(warehouse.daily.read(), "daily table")
-    return means
 
 
 def one_mean_per_station_day(readings: DataFrame) -> DataFrame:
@@ -74,8 +71,9 @@ def comparable_daily_means(
     readings: DataFrame, raised_limits: Mapping[str, float] = RAISED_LIMITS
 ) -> DataFrame:
     """Daily means of the pollutants that have a norm, under one spelling and in µg/m³."""
-    parameter, factor = F.col("pollutant"), F.col("factor")
-    tidied = select_once(readings, "*", pollutant=F.lower(trimmed(F.col("parameter"))))
+    sent, parameter, factor = F.col("parameter"), F.col("pollutant"), F.col("factor")
+    spelling = F.when(sent.isin(*POLLUTANTS), sent).otherwise(F.lower(trimmed(sent)))
+    tidied = select_once(readings, "*", pollutant=spelling)
     converted = F.col("value").cast("double") * factor
     limits = (F.when(parameter == name, limit) for name, limit in raised_limits.items())
     return (
@@ -96,14 +94,14 @@ def comparable_daily_means(
 def daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop impossible readings, write the daily means and return the written table."""
     warehouse = Warehouse.for_one_run(spark, "aggregate")
-    store_daily_means(warehouse, read_table(spark, data_dir, "measurements"))
+    store_daily_means(warehouse, daily_means(read_table(spark, data_dir, "measurements")))
     return warehouse.daily.read()
 
 
 def daily_average_station_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily means under a key of station and day only, counting the groups overwritten."""
     table = Warehouse.for_one_run(spark, "aggregate").table("daily_by_station", DAILY_BY_STATION)
-    table.upsert(materialize(one_mean_per_station_day(read_table(spark, data_dir, "measurements"))))
+    table.upsert(one_mean_per_station_day(read_table(spark, data_dir, "measurements")))
     return table.read()
 
 

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.plans.daily.averages import run_aggregate
+from smogmill.plans.ingest.feed import read_feed_table
 from smogmill.plans.ingest.incremental import run_ingest
 from smogmill.plans.ingest.load import run_load
 from smogmill.plans.report.series import DropFolder, run_report, today
@@ -56,5 +57,5 @@ def scheduled_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stations = listed_stations(read_table(spark, data_dir, "station_lines"))
     drop, day = DropFolder.for_one_run(spark), today()
-    run_cycle(warehouse, read_table(spark, data_dir, "feed_records"), stations, drop, day)
+    run_cycle(warehouse, read_feed_table(spark, data_dir), stations, drop, day)
     return drop.read_series(day).select(*DAILY_AVERAGES.names, "norm_value")

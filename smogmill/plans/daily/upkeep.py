@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
+from smogmill.functions.values import in_range
 from smogmill.operators.keyed import join_on_keys
+from smogmill.operators.sizing import lookup_side
 from smogmill.plans.daily.averages import daily_means, store_daily_means
-from smogmill.plans.ingest.feed import check_records, newest_versions, valid_records
+from smogmill.plans.ingest.feed import (
+    check_records,
+    newest_versions,
+    read_feed_table,
+    valid_records,
+)
 from smogmill.plans.stations.lists import listed_stations
 from smogmill.session import materialize
 from smogmill.sources.keyed_table import KeyedTable
-from smogmill.sources.schemas import DAILY_KEY, READING_KEY
+from smogmill.sources.schemas import DAILY_AVERAGES, DAILY_KEY, READING_KEY
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import DAILY, Warehouse
 
@@ -26,6 +35,12 @@ def station_days(readings: DataFrame) -> DataFrame:
     return readings.select("station_id", utc_day(F.col("measure_date")).alias("day")).distinct()
 
 
+def on_station_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings that fall on the given pairs of ``station_id`` and UTC ``day``."""
+    dated = readings.withColumn("day", utc_day(F.col("measure_date")))
+    return dated.join(lookup_side(days), _STATION_DAY, "left_semi").select(readings.columns)
+
+
 def refresh_touched_days(daily: KeyedTable, stored: DataFrame, arrivals: DataFrame) -> None:
     """Recompute only the station-days into which ``arrivals`` fall.
 
@@ -33,39 +48,58 @@ def refresh_touched_days(daily: KeyedTable, stored: DataFrame, arrivals: DataFra
     recomputation would leave them, even where a correction empties a group.
     """
     touched = materialize(station_days(arrivals))
-    same_days = stored.withColumn("day", utc_day(F.col("measure_date"))).join(
-        touched, _STATION_DAY, "left_semi"
-    )
-    unchanged = join_on_keys(same_days.select(stored.columns), arrivals, READING_KEY, "left_anti")
+    unchanged = join_on_keys(on_station_days(stored, touched), arrivals, READING_KEY, "left_anti")
     current = unchanged.unionByName(arrivals.select(stored.columns))
-    daily.replace_days(materialize(daily_means(current)), touched)
+    daily.replace_days(daily_means(current), touched)
+
 
+def run_refresh(warehouse: Warehouse, ingested: DataFrame) -> None:
+    """Bring the daily means up to date with just-stored readings, opening only their days."""
+    touched = materialize(station_days(ingested))
+    warehouse.daily.replace_days(daily_means(warehouse.readings.read_days(touched)), touched)
 
-def label_changes(before: DataFrame, after: DataFrame, written: DataFrame) -> DataFrame:
-    """The daily table after an upsert, each row marked ``inserted``, ``replaced`` or ``kept``."""
-    existed = before.select(*DAILY_KEY, F.lit("replaced").alias("change"))
-    changes = join_on_keys(written.select(*DAILY_KEY), existed, DAILY_KEY, "left")
-    labelled = join_on_keys(after, changes.fillna({"change": "inserted"}), DAILY_KEY, "left")
-    return labelled.fillna({"change": "kept"})
+
+def merge_daily_means(warehouse: Warehouse, means: DataFrame) -> DataFrame:
+    """Upsert the means; return the table with rows marked ``inserted``, ``replaced`` or ``kept``.
+
+    History from before the first recomputed day is known to be kept and takes part in no join.
+    """
+    means = materialize(means.select(DAILY_AVERAGES.names))
+    first_day = means.agg(F.min("day")).first()[0] or datetime.date.max
+    existed = warehouse.daily.read(first_day).select(*DAILY_KEY, F.lit("replaced").alias("change"))
+    store_daily_means(warehouse, means)
+    written = join_on_keys(means.select(*DAILY_KEY), existed, DAILY_KEY, "left")
+    recent = join_on_keys(
+        warehouse.daily.read(first_day), written.fillna({"change": "inserted"}), DAILY_KEY, "left"
+    )
+    history = warehouse.daily.read().where(F.col("day") < F.lit(first_day))
+    return recent.unionByName(history, allowMissingColumns=True).fillna({"change": "kept"})
 
 
 def daily_discrepancies(
     daily: DataFrame, readings: DataFrame, tolerance: float = STALE_TOLERANCE
 ) -> DataFrame:
     """Daily rows that are ``missing``, ``stale`` or ``orphan``, on station-days with readings."""
-    stored = daily.join(station_days(readings), _STATION_DAY, "left_semi").select(
+    value, fresh_value = F.col("value"), F.col("fresh_value")
+    # Groups without a kept value stay for now, since they too show which station-days count.
+    groups = materialize(
+        readings.withColumn("day", utc_day(F.col("measure_date")))
+        .groupBy(*DAILY_KEY)
+        .agg(F.avg(F.when(in_range(value), value)).alias("fresh_value"))
+    )
+    covered = lookup_side(groups.select(_STATION_DAY).distinct())
+    stored = daily.join(covered, _STATION_DAY, "left_semi").select(
         *DAILY_KEY, F.col("avg_value").alias("stored_value"), F.lit(True).alias("is_stored")
     )
-    fresh = daily_means(readings).select(*DAILY_KEY, F.col("mean").alias("fresh_value"))
-    agrees = F.abs(F.col("stored_value") - F.col("fresh_value")) <= tolerance
+    agrees = F.abs(F.col("stored_value") - fresh_value) <= tolerance
     status = (
         F.when(F.col("is_stored").isNull(), "missing")
-        .when(F.col("fresh_value").isNull(), "orphan")
+        .when(fresh_value.isNull(), "orphan")
         .when(~agrees.eqNullSafe(True), "stale")
     )
     return (
-        join_on_keys(stored, fresh, DAILY_KEY, "full")
-        .select(*DAILY_KEY, status.alias("status"), "stored_value", "fresh_value")
+        join_on_keys(stored, groups.where(fresh_value.isNotNull()), DAILY_KEY, "full")
+        .select(*DAILY_KEY, status.alias("status"), "stored_value", fresh_value)
         .where(F.col("status").isNotNull())
     )
 
@@ -74,14 +108,12 @@ def daily_average_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge recomputed means into a copy of the stored daily table, keeping older history."""
     warehouse = Warehouse.for_one_run(spark, "aggregate")
     warehouse.daily.upsert(read_table(spark, data_dir, "daily_averages"))
-    before = warehouse.daily.read()
-    written = store_daily_means(warehouse, read_table(spark, data_dir, "measurements"))
-    return label_changes(before, warehouse.daily.read(), written)
+    return merge_daily_means(warehouse, daily_means(read_table(spark, data_dir, "measurements")))
 
 
 def daily_average_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absorb new, late and corrected readings by refreshing only the days the feed touches."""
-    records = valid_records(check_records(read_table(spark, data_dir, "feed_records")))
+    records = valid_records(check_records(read_feed_table(spark, data_dir)))
     stations = listed_stations(read_table(spark, data_dir, "station_lines"))
     arrivals = materialize(newest_versions(records).join(stations, "station_id"))
     table = Warehouse.for_one_run(spark, "refresh").table("daily", DAILY.extended("readings"))

@@ -16,7 +16,8 @@ from smogmill.functions.instants import (
 )
 from smogmill.functions.json_text import object_members
 from smogmill.operators.rows import expand, select_once
-from smogmill.plans.ingest.feed import check_records, valid_records
+from smogmill.operators.sizing import lookup_side
+from smogmill.plans.ingest.feed import check_records, read_feed_table, valid_records
 from smogmill.plans.stations.lists import listed_stations
 from smogmill.session import materialize
 from smogmill.sources.landing import read_checkpoint_files
@@ -37,7 +38,7 @@ def since_checkpoint(records: DataFrame, marks: DataFrame) -> DataFrame:
     """The records whose instant is not before their station's mark."""
     starts = marks.select("station_id", parse_mark(F.col("last_date")).alias("_start"))
     return (
-        records.join(starts, "station_id", "left")
+        records.join(lookup_side(starts), "station_id", "left")
         .where(F.col("measure_date") >= F.coalesce("_start", history_start()))
         .drop("_start")
     )
@@ -133,7 +134,7 @@ def _newest_instants(readings: DataFrame) -> DataFrame:
 
 def checkpoint_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each listed station's mark to its newest valid feed record and save the checkpoint."""
-    records = valid_records(check_records(read_table(spark, data_dir, "feed_records")))
+    records = valid_records(check_records(read_feed_table(spark, data_dir)))
     newest = records.groupBy("station_id").agg(F.max("measure_date").alias("measure_date"))
     stations = listed_stations(read_table(spark, data_dir, "station_lines"))
     return advance_checkpoint(

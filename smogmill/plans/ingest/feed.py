@@ -9,9 +9,11 @@ from smogmill.functions.instants import parse_instant
 from smogmill.functions.values import parse_number
 from smogmill.operators.keyed import latest_per_key
 from smogmill.operators.rows import select_once
+from smogmill.operators.sizing import spread
+from smogmill.session import materialize
 from smogmill.sources.folders import VersionedFolder
 from smogmill.sources.schemas import FEED_PAYLOAD, READING_KEY
-from smogmill.sources.tables import read_back, read_table
+from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
 
 VALID = "valid"
@@ -21,6 +23,11 @@ _READING = ("value", "unit", "parameter", "measure_date")
 _INSTANT_TEXT = "period.datetime_from.utc"
 
 
+def read_feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed records of a data folder, ready to be parsed on all cores."""
+    return spread(read_table(spark, data_dir, "feed_records"))
+
+
 def check_records(feed: DataFrame, value_type: str = "float") -> DataFrame:
     """Flatten each record into a typed reading, beside its ``raw`` fields and its ``status``.
 
@@ -56,16 +63,23 @@ def valid_records(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") == VALID).drop("status", "raw")
 
 
-def rejected_records(checked: DataFrame) -> DataFrame:
-    """The other checked records, each once, with their reason and raw fields."""
-    return checked.where(F.col("status") != VALID).select(*ENVELOPE, "status", "raw").distinct()
-
-
 def newest_versions(records: DataFrame) -> DataFrame:
     """Of the valid records for one station, parameter and instant, the one that arrived last."""
     return latest_per_key(records.drop("fetched_at"), READING_KEY, ["record_id"])
 
 
+def sift_records(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`newest_versions`, and each reject once with its reason and raw fields.
+
+    Both come from a single pass over the feed and are materialized.
+    """
+    reject = F.when(F.col("status") != VALID, F.struct(*ENVELOPE, "status", "raw"))
+    tagged = checked.select("record_id", "station_id", *_READING, reject.alias("reject"))
+    sifted = materialize(latest_per_key(tagged, [*READING_KEY, "reject"], ["record_id"]))
+    is_reading = F.col("reject").isNull()
+    return sifted.where(is_reading).drop("reject"), sifted.where(~is_reading).select("reject.*")
+
+
 def dated_records(feed: DataFrame) -> DataFrame:
     """Each record that has a readable instant, once, whatever its value and parameter."""
     dated = select_once(feed, *ENVELOPE, measure_date=parse_instant(F.col(_INSTANT_TEXT)))
@@ -84,12 +98,11 @@ def publish_checked_feed(folder: VersionedFolder, feed: DataFrame) -> DataFrame:
         .withColumn("raw", F.when(~is_valid, F.col("raw")))
         .distinct()
     )
-    path = folder.publish(lambda staging: outcomes.write.parquet(staging.path, partitionBy="status"))
-    return read_back(outcomes, path)
+    return folder.publish_rows(outcomes, partition_by="status")
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn feed records into typed readings and give each rejected record its reason."""
     folder = Warehouse.for_one_run(spark, "validation").folder("checked_feed")
-    outcomes = publish_checked_feed(folder, read_table(spark, data_dir, "feed_records"))
+    outcomes = publish_checked_feed(folder, read_feed_table(spark, data_dir))
     return outcomes.select("record_id", "station_id", "status", *_READING)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.operators.keyed import latest_per_key
+from smogmill.operators.sizing import lookup_side
 from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint, since_checkpoint
 from smogmill.plans.ingest.feed import (
     check_records,
     newest_versions,
-    rejected_records,
+    read_feed_table,
+    sift_records,
     valid_records,
 )
 from smogmill.plans.ingest.load import run_load
 from smogmill.plans.stations.lists import listed_stations
-from smogmill.session import materialize
 from smogmill.sources.keyed_table import TableLayout
-from smogmill.sources.schemas import FLOAT, INSTANT, LONG, TEXT, record
+from smogmill.sources.schemas import FLOAT, INSTANT, LONG, MEASUREMENTS, TEXT, record
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
 
@@ -33,7 +34,6 @@ READINGS_BY_INSTANT = TableLayout(
     ),
     key=("station_id", "measure_date"),
     time_column="measure_date",
-    grain="month",
 )
 
 
@@ -44,12 +44,11 @@ def run_ingest(warehouse: Warehouse, feed: DataFrame, stations: DataFrame) -> Da
     stops at any point can simply be started again.
     """
     marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
-    checked = check_records(feed)
+    versions, rejects = sift_records(check_records(feed))
     # Versions collapse on their full key first. The joins by station come last, where Spark is
     # free to split a busy station's partition.
-    versions = newest_versions(valid_records(checked))
-    accepted = materialize(since_checkpoint(versions, marks).join(stations, "station_id"))
-    warehouse.feed_rejects.upsert(materialize(rejected_records(checked)))
+    accepted = since_checkpoint(versions, marks).join(lookup_side(stations), "station_id")
+    warehouse.feed_rejects.upsert(rejects)
     warehouse.readings.upsert(accepted)
     advance_checkpoint(warehouse, marks, accepted)
     return accepted
@@ -57,10 +56,8 @@ def run_ingest(warehouse: Warehouse, feed: DataFrame, stations: DataFrame) -> Da
 
 def one_reading_per_instant(records: DataFrame) -> DataFrame:
     """What a store keyed by station and instant alone keeps, and how many parameters it loses."""
-    lost = F.count_distinct(F.struct("parameter")) - 1
-    return latest_per_key(
-        records.drop("fetched_at"), READINGS_BY_INSTANT.key, ["record_id"], parameters_lost=lost
-    )
+    versions, lost = newest_versions(records), F.count("*") - 1
+    return latest_per_key(versions, READINGS_BY_INSTANT.key, ["record_id"], parameters_lost=lost)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +69,14 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         marks=read_table(spark, data_dir, "station_checkpoints"),
     )
     stations = listed_stations(read_table(spark, data_dir, "station_lines"))
-    run_ingest(warehouse, read_table(spark, data_dir, "feed_records"), stations)
-    return warehouse.readings.read()
+    run_ingest(warehouse, read_feed_table(spark, data_dir), stations)
+    return warehouse.readings.read().select(MEASUREMENTS.names)
 
 
 def ingest_station_instant_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest under a key without the parameter, and show how many parameters it overwrites."""
     warehouse = Warehouse.for_one_run(spark, "ingest")
     table = warehouse.table("readings_by_instant", READINGS_BY_INSTANT)
-    records = valid_records(check_records(read_table(spark, data_dir, "feed_records")))
-    table.upsert(materialize(one_reading_per_instant(records)))
+    records = valid_records(check_records(read_feed_table(spark, data_dir)))
+    table.upsert(one_reading_per_instant(records))
     return table.read()

@@ -15,7 +15,14 @@ from smogmill.functions.instants import (
 from smogmill.operators.keyed import join_on_keys
 from smogmill.operators.ordering import with_preceding
 from smogmill.operators.quantiles import medians, value_counts
-from smogmill.plans.ingest.feed import VALID, check_records, dated_records, valid_records
+from smogmill.operators.sizing import lookup_side
+from smogmill.plans.ingest.feed import (
+    VALID,
+    check_records,
+    dated_records,
+    read_feed_table,
+    valid_records,
+)
 from smogmill.session import materialize
 from smogmill.sources.schemas import READING_KEY
 from smogmill.sources.tables import read_table
@@ -23,9 +30,14 @@ from smogmill.sources.tables import read_table
 
 def hourly_run_counts(feed: DataFrame) -> DataFrame:
     """Per hour of arrival: rows, distinct records, and how many were rejected, new or repeats."""
-    checked = check_records(feed).withColumn("hour", epoch_hour(F.col("fetched_at")))
+    arrival_hour, is_bad = epoch_hour(F.col("fetched_at")), F.col("status") != VALID
+    checked = materialize(
+        check_records(feed).select(
+            "record_id", *READING_KEY, arrival_hour.alias("hour"), is_bad.alias("bad")
+        )
+    )
     deliveries = (
-        checked.groupBy("hour", "station_id", "record_id", (F.col("status") != VALID).alias("bad"))
+        checked.groupBy("hour", "station_id", "record_id", "bad")
         .agg(F.count("*").alias("copies"))
         .groupBy("hour")
         .agg(
@@ -36,7 +48,7 @@ def hourly_run_counts(feed: DataFrame) -> DataFrame:
         )
     )
     first_seen = (
-        valid_records(checked)
+        checked.where(~F.col("bad"))
         .groupBy(*READING_KEY)
         .agg(F.min_by("hour", "record_id").alias("hour"))
         .groupBy("hour")
@@ -57,7 +69,7 @@ def hourly_run_counts(feed: DataFrame) -> DataFrame:
 
 def corrections(feed: DataFrame) -> DataFrame:
     """Each version of a reading whose value differs from the version before it."""
-    records = valid_records(check_records(feed)).drop("unit")
+    records = materialize(valid_records(check_records(feed)).drop("unit"))
     # Few readings are ever corrected, so only their versions are put in order.
     corrected = (
         records.groupBy(*READING_KEY)
@@ -65,7 +77,7 @@ def corrections(feed: DataFrame) -> DataFrame:
         .where("differs")
     )
     versions = with_preceding(
-        join_on_keys(records, corrected, READING_KEY, "left_semi").distinct(),
+        join_on_keys(records, lookup_side(corrected), READING_KEY, "left_semi").distinct(),
         READING_KEY,
         ["record_id"],
         earlier=(F.sum, F.lit(1)),
@@ -125,17 +137,17 @@ def raw_value_counts(feed: DataFrame) -> DataFrame:
 
 def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each hourly ingest run: rows, repeats, rejects and first-time readings."""
-    return hourly_run_counts(read_table(spark, data_dir, "feed_records"))
+    return hourly_run_counts(read_feed_table(spark, data_dir))
 
 
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings sent again with another value, which the upsert overwrites silently."""
-    return corrections(read_table(spark, data_dir, "feed_records"))
+    return corrections(read_feed_table(spark, data_dir))
 
 
 def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each station's delays and the records that a checkpointed ingest would miss."""
-    return arrival_delays(read_table(spark, data_dir, "feed_records"))
+    return arrival_delays(read_feed_table(spark, data_dir))
 
 
 def feed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

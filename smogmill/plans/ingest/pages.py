@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import history_start, parse_instant
-from smogmill.functions.json_text import array_elements, if_number, if_string, parse_record
+from smogmill.functions.json_text import array_records, if_number, if_string, parse_record
 from smogmill.functions.values import parse_number
 from smogmill.operators.keyed import latest_per_key
 from smogmill.operators.ordering import with_preceding
 from smogmill.operators.rows import select_once
+from smogmill.operators.sizing import lookup_side, spread
 from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint, since_checkpoint
-from smogmill.plans.ingest.feed import VALID, dated_records
+from smogmill.plans.ingest.feed import VALID, dated_records, read_feed_table
 from smogmill.session import materialize
 from smogmill.sources.schemas import READING_KEY
 from smogmill.sources.tables import read_table
@@ -25,11 +26,11 @@ PAGES_PER_RUN = 50
 BROKEN_PAGE = "broken_page"
 EMPTY_PAGE = "empty_page"
 
+# A variant member keeps its JSON type, so that a number can be told from a string.
 PAGE_RECORD = (
-    "value string, parameter struct<name string, units string>,"
+    "value variant, parameter struct<name string, units string>,"
     " period struct<datetime_from struct<utc string>>"
 )
-# The same record with members that keep their JSON type.
 _TYPED_PAGE_RECORD = PAGE_RECORD.replace("string", "variant") + ", flags array<variant>"
 
 _RUN = ["station_id", "run_no"]
@@ -39,19 +40,19 @@ _PAGE = ["page_id", *_RUN, "page", "fetched_at"]
 def check_pages(pages: DataFrame) -> DataFrame:
     """One row per array element, and one per broken or empty page, each with its ``status``.
 
-    Valid elements carry a typed reading; the others keep their ``raw`` text.
+    Valid elements carry a typed reading; the others keep their ``raw`` JSON.
     """
-    elements, element = F.col("elements"), F.col("element")
-    page_fault = F.when(elements.isNull(), BROKEN_PAGE).when(F.size(elements) == 0, EMPTY_PAGE)
+    records, sent = F.col("records"), F.col("record.value")
+    page_fault = F.when(records.isNull(), BROKEN_PAGE).when(F.size(records) == 0, EMPTY_PAGE)
     exploded = (
-        select_once(pages, "*", elements=array_elements(F.col("body")))
-        .withColumns({"fault": page_fault, "body": F.when(elements.isNull(), F.col("body"))})
-        .select(*_PAGE, "fault", "body", F.posexplode_outer(elements).alias("place", "element"))
+        select_once(pages, "*", records=array_records(F.col("body"), PAGE_RECORD))
+        .withColumns({"fault": page_fault, "body": F.when(records.isNull(), F.col("body"))})
+        .select(*_PAGE, "fault", "body", F.posexplode_outer(records).alias("place", "record"))
     )
     parsed = select_once(
-        select_once(exploded, "*", record=parse_record(element, PAGE_RECORD)),
+        exploded,
         "*",
-        value=parse_number(F.col("record.value")),
+        value=F.coalesce(if_number(sent).cast("float"), parse_number(if_string(sent))),
         measure_date=parse_instant(F.col("record.period.datetime_from.utc")),
     )
     status = F.coalesce(
@@ -69,7 +70,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
         F.col("record.parameter.units").alias("unit"),
         F.col("record.parameter.name").alias("parameter"),
         "measure_date",
-        F.when(status != VALID, F.coalesce("body", element)).alias("raw"),
+        F.when(status != VALID, F.coalesce("body", F.to_json("record"))).alias("raw"),
     )
 
 
@@ -88,7 +89,7 @@ def run_backfill(warehouse: Warehouse, pages: DataFrame, stations: DataFrame | N
     )
     read = (
         checked.where((status == VALID) & (F.col("measure_date") >= history_start()))
-        .join(stops, _RUN, "left")
+        .join(lookup_side(stops), _RUN, "left")
         .where(F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
         .select(*READING_KEY, "value", "unit", "page_id", "place")
     )
@@ -100,7 +101,7 @@ def run_backfill(warehouse: Warehouse, pages: DataFrame, stations: DataFrame | N
     readings = materialize(readings)
 
     warehouse.page_rejects.upsert(checked.where(~status.isin(VALID, EMPTY_PAGE)))
-    warehouse.readings_ranked_by("page_id").upsert(readings)
+    warehouse.readings.upsert(readings, rank="page_id")
     marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
     advance_checkpoint(warehouse, marks, readings)
 
@@ -178,10 +179,8 @@ def plan_pages(
 def summarize_pages(pages: DataFrame) -> DataFrame:
     """Project, flatten and filter each page's records where they lie, without a shuffle."""
     records = F.col("_records")
-    parsed = F.transform(
-        array_elements(F.col("body")), lambda element: parse_record(element, _TYPED_PAGE_RECORD)
-    )
-    pm25 = F.filter(records, lambda record: if_string(record["parameter"]["name"]) == "pm25")
+    parsed = array_records(F.col("body"), _TYPED_PAGE_RECORD)
+    pm25 = F.filter(records, lambda record: record["parameter"]["name"].cast("string") == "pm25")
     by_mass = F.filter(
         records, lambda record: if_string(record["parameter"]["units"]).contains("g/m³")
     )
@@ -201,24 +200,21 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
 def page_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load station history from raw JSON pages into a readings table and return it."""
     warehouse = Warehouse.for_one_run(spark, "backfill", readings_grain="year")
-    run_backfill(warehouse, read_table(spark, data_dir, "feed_pages"))
-    readings = warehouse.readings_ranked_by("page_id").read()
-    return readings.select(*READING_KEY, "value", "unit", "page_id")
+    run_backfill(warehouse, spread(read_table(spark, data_dir, "feed_pages")))
+    return warehouse.readings.read().select(*READING_KEY, "value", "unit", "page_id")
 
 
 def ingest_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each download run how it ended and where a restart resumes."""
-    return run_outcomes(read_table(spark, data_dir, "feed_pages"))
+    return run_outcomes(spread(read_table(spark, data_dir, "feed_pages")))
 
 
 def ingest_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each station's backlog into pages of 1000 records and runs of 50 pages."""
-    return plan_pages(
-        read_table(spark, data_dir, "feed_records"),
-        read_table(spark, data_dir, "station_checkpoints"),
-    )
+    marks = read_table(spark, data_dir, "station_checkpoints")
+    return plan_pages(read_feed_table(spark, data_dir), marks)
 
 
 def page_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parameters, flags, pm25 values and mass instants inside each raw page."""
-    return summarize_pages(read_table(spark, data_dir, "feed_pages"))
+    return summarize_pages(spread(read_table(spark, data_dir, "feed_pages")))

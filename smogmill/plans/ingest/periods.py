@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions.durations import DurationUnits
 from smogmill.operators.rows import refuse_any
+from smogmill.operators.sizing import lookup_side
 from smogmill.sources.tables import read_table
 
 
@@ -20,19 +21,16 @@ def measuring_periods(
 ) -> DataFrame:
     """Each record's period in milliseconds and the units asked for.
 
-    Unreadable text gives nulls, or fails a strict run.
+    Unreadable text gives nulls, or fails a strict run. Each different text is read only once.
     """
     text, length = F.col("duration"), F.col("milliseconds")
-    periods = (
-        feed.select("record_id", "period.duration")
-        .distinct()
-        .withColumn("milliseconds", units.milliseconds(text))
-    )
+    stated = feed.select("record_id", "period.duration")
+    texts = stated.select(text).dropna().distinct()
+    lengths = texts.withColumn("milliseconds", units.milliseconds(text))
     if strict:
-        refuse_any(periods.where(text.isNotNull() & length.isNull()), "a duration is unreadable")
-    return periods.select(
-        "record_id", length, *(units.convert(length, unit).alias(unit) for unit in in_units)
-    )
+        refuse_any(lengths.where(length.isNull()).select(text), "a duration is unreadable")
+    converted = lengths.withColumns({unit: units.convert(length, unit) for unit in in_units})
+    return stated.distinct().join(lookup_side(converted), "duration", "left").drop("duration")
 
 
 def period_durations(spark: SparkSession, data_dir: str) -> DataFrame:

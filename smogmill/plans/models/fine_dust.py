@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import utc_day
+from smogmill.functions.instants import utc_midnight
 from smogmill.plans.trends.hourly import pollutants_by_hour
 from smogmill.session import materialize
 from smogmill.sources.tables import read_table
@@ -28,7 +28,7 @@ def estimate_fine_dust(readings: DataFrame, start: datetime.date = HELD_OUT_FROM
     A station's share is the geometric mean of its hourly shares, which spikes barely move. It is
     shrunk towards the network's, so that new and unseen stations get a sound estimate too.
     """
-    is_past = utc_day(F.col("measure_date")) < F.lit(start)
+    is_past = F.col("measure_date") < utc_midnight(F.lit(start))
     dust = ("pm10", "pm25")
     least, greatest = map(F.lit, SHARE_BOUNDS)
     log_share = F.log(F.least(F.greatest(F.col("pm25") / F.col("pm10"), least), greatest))

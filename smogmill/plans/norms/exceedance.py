@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogmill.functions.pollutants import ANNUAL_POLLUTANTS, POLLUTANTS, norm_of
+from smogmill.functions.pollutants import ANNUAL_POLLUTANTS, NORM_LEVELS, POLLUTANTS, norm_of
+from smogmill.functions.values import in_range
 from smogmill.plans.series import POLLUTANT_KEY, day_values, in_micrograms
 from smogmill.sources.tables import read_table
 
@@ -70,15 +71,24 @@ def episodes(daily: DataFrame, min_days: int = 3) -> DataFrame:
 
 def leading_pollutants(daily: DataFrame) -> DataFrame:
     """Per station-day, the pollutant with the greatest ratio of day value to norm."""
-    ratio = F.col("day_value") / norm_of(F.col("parameter"))
+    value, parameter = F.col("avg_value"), F.col("parameter")
+    ratios = (
+        (F.avg(F.when(parameter == name, value)) / norm).alias(name)
+        for name, norm in NORM_LEVELS.items()
+    )
+    greatest, given = F.greatest(*POLLUTANTS), F.array_compact(F.array(*POLLUTANTS))
+    leaders = (F.when(F.col(name) == greatest, name) for name in sorted(POLLUTANTS))
     return (
-        day_values(in_micrograms(daily, POLLUTANTS))
+        in_micrograms(daily.where(in_range(value)), POLLUTANTS)
         .groupBy("station_id", "day")
-        .agg(
-            F.min_by("parameter", F.struct(-ratio, "parameter")).alias("parameter"),
-            F.max(ratio).alias("ratio"),
-            F.count("*").cast("int").alias("pollutants"),
-            F.count_if(ratio > 1).cast("int").alias("pollutants_above"),
+        .agg(*ratios)
+        .select(
+            "station_id",
+            "day",
+            F.coalesce(*leaders).alias("parameter"),
+            greatest.alias("ratio"),
+            F.size(given).alias("pollutants"),
+            F.size(F.filter(given, lambda ratio: ratio > 1)).alias("pollutants_above"),
         )
     )
 

@@ -11,7 +11,7 @@ from smogmill.functions.values import RANGE_VERDICTS, in_range, range_verdict
 from smogmill.operators.timeseries import gaps
 from smogmill.plans.series import POLLUTANT_KEY
 from smogmill.sources.folders import VersionedFolder
-from smogmill.sources.tables import read_back, read_table
+from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
 
 HOURS_FOR_COMPLETE_DAY = 18
@@ -21,8 +21,7 @@ LARGEST_FINGERPRINTED_VALUE = 1e9
 def publish_screened_readings(readings: DataFrame, folder: VersionedFolder) -> DataFrame:
     """Write kept and dropped readings in one pass, into a subfolder per ``verdict``."""
     screened = readings.withColumn("verdict", range_verdict(F.col("value")))
-    path = folder.publish(lambda staging: screened.write.parquet(staging.path, partitionBy="verdict"))
-    return read_back(screened, path)
+    return folder.publish_rows(screened, partition_by="verdict")
 
 
 def verdict_counts(screened: DataFrame) -> DataFrame:

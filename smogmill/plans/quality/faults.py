@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.operators.clipping import sigma_clip
-from smogmill.operators.keyed import join_on_keys
-from smogmill.operators.quantiles import medians, value_counts
+from smogmill.operators.outliers import far_from_median
 from smogmill.operators.timeseries import equal_runs
 from smogmill.plans.series import kept_readings
-from smogmill.session import materialize
 from smogmill.sources.schemas import SERIES_KEY
 from smogmill.sources.tables import read_table
 
@@ -28,26 +26,14 @@ def spikes(readings: DataFrame, threshold: float = 10, min_readings: int = 24) -
 
     Short series and those whose deviation is zero give no verdict.
     """
-    kept = kept_readings(readings)
-    counts = materialize(value_counts(kept, SERIES_KEY, F.col("value")))
-    centres = materialize(
-        medians(counts, SERIES_KEY, "median_value").where(F.col("total") >= min_readings).drop("total")
-    )
-    offset = F.col("value") - F.col("median_value")
-    distances = join_on_keys(counts, centres, SERIES_KEY).withColumn("value", F.abs(offset))
-    spreads = medians(distances, [*SERIES_KEY, "median_value"], "mad").where(F.col("mad") > 0)
-    return (
-        join_on_keys(kept, materialize(spreads), SERIES_KEY)
-        .where(F.abs(offset) > threshold * F.col("mad"))
-        .withColumn("score", offset / F.col("mad"))
-        .select(*SERIES_KEY, "measure_date", "value", "median_value", "mad", "score")
-    )
+    kept = kept_readings(readings).select(*SERIES_KEY, "measure_date", "value")
+    score = (F.col("value") - F.col("median_value")) / F.col("mad")
+    return far_from_median(kept, SERIES_KEY, threshold, min_readings).withColumn("score", score)
 
 
 def background_levels(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each series' mean after outliers have been removed until none is left."""
-    counts = value_counts(kept_readings(readings), SERIES_KEY, F.col("value"))
-    return sigma_clip(counts, SERIES_KEY, sigmas).withColumnsRenamed(
+    return sigma_clip(kept_readings(readings), SERIES_KEY, sigmas).withColumnsRenamed(
         {"total": "readings", "mean": "clipped_mean", "greatest": "max_kept"}
     )
 

@@ -13,7 +13,7 @@ from smogmill.plans.report.series import DropFolder, report_order, today
 from smogmill.plans.stations.lists import ID_ONLY_LIST, list_entries
 from smogmill.session import materialize
 from smogmill.sources.folders import VersionedFolder
-from smogmill.sources.tables import read_back, read_table
+from smogmill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def publish_sorted_export(daily: DataFrame, folder: VersionedFolder) -> DataFram
         "unit",
         "avg_value",
     )
-    written = read_back(export, folder.publish(lambda staging: export.write.parquet(staging.path)))
+    written = folder.publish_rows(export)
     log.info("exported %d rows", written.count())
     preview(export, "first rows of the export")
     return written

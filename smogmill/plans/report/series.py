@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from smogmill.errors import SettingsError
 from smogmill.functions.pollutants import norm_of
+from smogmill.operators.sizing import lookup_side
 from smogmill.session import materialize, run_folder
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.schemas import DAILY_AVERAGES, DOUBLE, TEXT, record
@@ -88,7 +89,7 @@ def line_captions(daily: DataFrame) -> DataFrame:
 
 def report_series(daily: DataFrame) -> DataFrame:
     """Every daily row that has a parameter, with the captions of its line."""
-    captioned = daily.join(materialize(line_captions(daily)), ["station_id", "parameter"])
+    captioned = daily.join(lookup_side(line_captions(daily)), ["station_id", "parameter"])
     return captioned.select(SERIES_SCHEMA.names)
 
 

@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smogmill.functions.instants import utc_day
+from smogmill.operators.sizing import lookup_side
 from smogmill.operators.timeseries import equal_runs
+from smogmill.session import materialize
 from smogmill.sources.tables import read_table
 
 
 def name_periods(readings: DataFrame) -> DataFrame:
     """The periods in which a station kept one name, each with all its names up to then.
 
-    Where the rows of one instant disagree, the greatest name counts.
+    Where the rows of one instant disagree, the greatest name counts. A day with a single name is
+    represented by its first reading, so only the days of a rename are shuffled in full.
     """
+    station_day = ["station_id", "day"]
+    named = readings.where(F.col("name").isNotNull()).select(
+        "station_id", utc_day(F.col("measure_date")).alias("day"), "name", "measure_date"
+    )
+    firsts = materialize(
+        named.groupBy(*station_day, "name").agg(F.min("measure_date").alias("measure_date"))
+    )
+    mixed_days = firsts.groupBy(station_day).count().where(F.col("count") > 1)
     names = (
-        readings.where(F.col("name").isNotNull())
+        firsts.unionByName(named.join(lookup_side(mixed_days), station_day, "left_semi"))
         .groupBy("station_id", "measure_date")
         .agg(F.max("name").alias("name"))
     )

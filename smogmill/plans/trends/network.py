@@ -12,8 +12,8 @@ from smogmill.plans.catalogue.crawls import newest_records
 from smogmill.plans.series import POLLUTANT_KEY, day_values, in_micrograms, kept_readings
 from smogmill.sources.tables import read_table
 
-# The quantile sketch is off by at most one part in this many of a group's rows.
-QUANTILE_ACCURACY = 1000
+# At this size the quantile sketch is off by less than 0.1 % of a group's rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 3000
 # 2^14 registers give the distinct-count sketch a standard error of about 0.8 %.
 SKETCH_PRECISION = 14
 
@@ -87,18 +87,26 @@ def week_profile(readings: DataFrame) -> DataFrame:
 
 
 def sketched_quantiles(readings: DataFrame, percents: tuple[int, ...] = (50, 90, 98)) -> DataFrame:
-    """Estimated percentiles per parameter and unit, for each UTC day and, with day null, overall."""
+    """Estimated percentiles per parameter and unit, for each UTC day and, with day null, overall.
+
+    Each reading enters one sketch; the overall figures come from merging those of the days.
+    """
     series = ["parameter", "unit"]
-    shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(F.col("value").cast("double"), shares, QUANTILE_ACCURACY)
+    merged = F.kll_merge_agg_float("sketch", QUANTILE_SKETCH_SIZE)
+
+    def estimate(percent: int) -> Column:
+        value = F.kll_sketch_get_quantile_float(merged, F.lit(percent / 100))
+        return value.cast("double").alias(f"p{percent}")
+
     return (
         kept_readings(readings)
-        .withColumn("day", utc_day(F.col("measure_date")))
-        .groupingSets([[*series, "day"], series], *series, "day")
+        .groupBy(*series, utc_day(F.col("measure_date")).alias("day"))
         .agg(
             F.count("*").alias("readings"),
-            *(estimates[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
+            F.kll_sketch_agg_float("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupingSets([[*series, "day"], series], *series, "day")
+        .agg(F.sum("readings").alias("readings"), *map(estimate, percents))
     )
 
 

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot station's join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress so well that the default floor of 4 MB per scan task leaves cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default encoding, this one carries min/max statistics for time filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.errors import WriteConflict
 
@@ -81,6 +81,16 @@ class VersionedFolder(Folder):
         versions = self.versions()
         return f"{self.path}/{versions[-1]}" if versions else None
 
+    def current_partitions(self) -> dict[str, str]:
+        """Each ``column=value`` subfolder's path in the newest version that holds it."""
+        return {name.split("/")[1]: f"{self.path}/{name}" for name in self.find("v*/*=*")}
+
+    def superseded(self) -> list[str]:
+        """What newer versions have replaced: partitions, or whole versions if there are none."""
+        current = set(self.current_partitions().values())
+        written = self.find("v*/*=*") if current else self.versions()[:-1]
+        return [path for name in written if (path := f"{self.path}/{name}") not in current]
+
     def publish(self, write: Callable[[Folder], None]) -> str:
         """Let ``write`` fill a staging folder, make that the next version and return its path.
 
@@ -93,3 +103,9 @@ class VersionedFolder(Folder):
             write(staging)
             staging.move_to(target)
         return target.path
+
+    def publish_rows(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Publish ``rows`` as Parquet files and return a scan of those."""
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+        path = self.publish(lambda staging: writer.parquet(staging.path))
+        return self.spark.read.schema(rows.schema).parquet(path)

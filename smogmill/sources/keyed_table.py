@@ -2,8 +2,8 @@
 
 A table is partitioned by time. A write merges the new rows with the partitions they touch and
 publishes just those partitions as the table's next version; each partition is read from the
-newest version that holds it. So a write costs what it touches, and a stop at any point loses
-nothing.
+newest version that holds it. So a write costs what it touches, and unlike an overwrite in place
+it loses nothing if it stops halfway.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from pyspark.sql.types import StructField, StructType
 from smogmill.errors import SettingsError
 from smogmill.functions.instants import utc_day
 from smogmill.operators.keyed import join_on_keys, latest_per_key
+from smogmill.session import materialize
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.schemas import DATE, LONG
 from smogmill.sources.tables import empty_table
 
-# How many leading characters of an ISO date name a partition at each grain.
-GRAINS = {"day": 10, "month": 7, "year": 4}
+GRAINS = ("day", "month", "year")
+
+# Periods are hashed to this many shuffle partitions, which Spark then merges or splits by size.
+_PERIOD_SLOTS = 1024
 
 
 @dataclasses.dataclass(frozen=True)
@@ -32,31 +35,27 @@ class TableLayout:
     """Columns, key and partitioning of a table of per-station rows.
 
     ``time_column`` must not change for a given key. Choose a ``grain`` at which one partition
-    fills large files. Of two rows with one key, the one with the greater ``precedence`` columns
-    wins; without such columns the newly written row does.
+    fills large files. Writers may leave out the ``optional`` columns, which then read as null.
     """
 
     schema: StructType
     key: tuple[str, ...]
     time_column: str | None = None
     grain: str = "day"
-    precedence: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS:
-            raise SettingsError(f"unknown grain {self.grain!r}; choose from {tuple(GRAINS)}")
+            raise SettingsError(f"unknown grain {self.grain!r}; choose from {GRAINS}")
 
-    def extended(self, *counters: str, **changes: object) -> TableLayout:
+    def extended(self, *numbers: str, **changes: object) -> TableLayout:
         """The same layout with further whole-number columns and any other ``changes``."""
-        fields = self.schema.fields + [StructField(name, LONG) for name in counters]
+        fields = self.schema.fields + [StructField(name, LONG) for name in numbers]
         return dataclasses.replace(self, schema=StructType(fields), **changes)
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, where null matches null.
-
-    Writes evaluate their arguments more than once, so materialize rows that are costly to make.
-    """
+    """A Parquet table with one row per key, where null matches null."""
 
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout) -> None:
         self.layout = layout
@@ -64,18 +63,21 @@ class KeyedTable:
         self._folder = VersionedFolder(spark, path)
         self._partition_column = f"in_{layout.grain}"
 
+    def exists(self) -> bool:
+        """Whether the table has been created or written to."""
+        return self._folder.latest() is not None
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if self._folder.latest() is None:
-            nothing = empty_table(self._spark, self.layout.schema)
-            self._folder.publish(lambda staging: nothing.write.parquet(staging.path))
+        if not self.exists():
+            self._folder.publish(lambda staging: self._scan([]).write.parquet(staging.path))
 
     def read(self, since: datetime.date | None = None) -> DataFrame:
-        """All rows, or those from a UTC day on; earlier partitions are not opened."""
+        """All rows as they are now, or those from a UTC day on; earlier partitions stay closed."""
         stored = self._partitions()
         if since is None:
             return self._scan(stored.values())
-        first = since.isoformat()[: GRAINS[self.layout.grain]]
+        first = max((period for period in stored if period <= since.isoformat()), default="")
         recent = self._scan(path for period, path in stored.items() if period >= first)
         return recent.where(self._day() >= F.lit(since))
 
@@ -84,21 +86,14 @@ class KeyedTable:
         touched = self._touched(station_days, F.col("day"))
         return self._match_days(self._scan(touched.values()), station_days, "left_semi")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key. Without precedence columns, keys must not repeat."""
-        layout = self.layout
-        incoming = self._conformed(rows)
+    def upsert(self, rows: DataFrame, rank: str | None = None) -> None:
+        """Insert or replace ``rows``, whose keys must not repeat.
 
-        def write(staging: Folder) -> None:
-            stored = self._scan(self._touched(incoming, self._day()).values())
-            if layout.precedence:
-                merged = latest_per_key(stored.unionByName(incoming), layout.key, layout.precedence)
-            else:
-                kept = join_on_keys(stored, incoming, layout.key, "left_anti")
-                merged = kept.unionByName(incoming)
-            self._write(merged, staging)
-
-        self._folder.publish(write)
+        A new row replaces the stored one. If ``rank`` names a column, the row in which it is
+        greater wins instead, so that the order of writes doesn't matter.
+        """
+        incoming = self._conformed(rows)
+        self._folder.publish(lambda staging: self._write(self._merged(incoming, rank), staging))
 
     def replace_days(self, rows: DataFrame, station_days: DataFrame) -> None:
         """Make ``rows`` the only rows of the given station-days; all others stay as they are."""
@@ -106,26 +101,34 @@ class KeyedTable:
         def write(staging: Folder) -> None:
             touched = self._touched(station_days, F.col("day"))
             kept = self._match_days(self._scan(touched.values()), station_days, "left_anti")
-            self._write(kept.unionByName(self._conformed(rows)), staging)
+            self._write(_together(kept, self._conformed(rows)), staging)
             # A partition that lost all its rows must still hide its older versions.
             for period in touched:
                 (staging / f"{self._partition_column}={period}").create()
 
         self._folder.publish(write)
 
-    def superseded(self) -> list[str]:
-        """Partition folders that newer versions have replaced and that may be expired."""
-        written = {f"{self._folder.path}/{name}" for name in self._folder.find("v*/in_*")}
-        return sorted(written - set(self._partitions().values()))
+    def _merged(self, incoming: DataFrame, rank: str | None) -> DataFrame:
+        """The new content of every partition into which ``incoming`` falls."""
+        if not self._partitions():
+            return incoming
+        incoming = materialize(incoming)
+        touched = self._touched(incoming, self._day())
+        contested = self._period(self._day()).isin([F.lit(day).cast(DATE) for day in touched])
+        stored, rivals, key = self._scan(touched.values()), incoming.where(contested), self.layout.key
+        if rank is None:
+            return _together(join_on_keys(stored, rivals, key, "left_anti"), incoming)
+        winners = latest_per_key(_together(stored, rivals), key, [rank])
+        return _together(winners, incoming.where(~contested))
 
     def _partitions(self) -> dict[str, str]:
-        """The current folder of each period."""
+        """The current folder of each period, which is named by its first day."""
         current = {}
-        for name in self._folder.find("v*/in_*"):
-            column, period = name.split("/")[1].split("=")
+        for name, path in self._folder.current_partitions().items():
+            column, period = name.split("=")
             if column != self._partition_column:
-                raise SettingsError(f"{self._folder.path} is not partitioned by {self.layout.grain}")
-            current[period] = f"{self._folder.path}/{name}"
+                raise SettingsError(f"{path} is not partitioned by {self.layout.grain}")
+            current[period] = path
         return current
 
     def _touched(self, rows: DataFrame, day: Column) -> dict[str, str]:
@@ -133,7 +136,8 @@ class KeyedTable:
         stored = self._partitions()
         if not stored:
             return {}
-        periods = {row[0] for row in rows.select(self._period(day)).distinct().collect()}
+        starts = rows.select(self._period(day).alias("start")).distinct()
+        periods = {period for (period,) in starts.select(F.col("start").cast("string")).collect()}
         return {period: path for period, path in stored.items() if period in periods}
 
     def _day(self) -> Column:
@@ -144,7 +148,7 @@ class KeyedTable:
         return F.col(column) if is_date else utc_day(F.col(column))
 
     def _period(self, day: Column) -> Column:
-        return F.substring(day.cast("string"), 1, GRAINS[self.layout.grain])
+        return day if self.layout.grain == "day" else F.trunc(day, self.layout.grain)
 
     def _match_days(self, rows: DataFrame, station_days: DataFrame, how: str) -> DataFrame:
         wanted = station_days.select("station_id", F.col("day").alias("_day"))
@@ -159,24 +163,27 @@ class KeyedTable:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's schema; a row without station or time fails the write."""
+        left_out = set(self.layout.optional) - set(rows.columns)
         columns = []
         for field in self.layout.schema:
             column = F.col(field.name).cast(field.dataType)
             if field.name in ("station_id", self.layout.time_column):
                 column = F.coalesce(column, F.raise_error(f"refused a row without {field.name}"))
-            columns.append(column.alias(field.name))
+            if field.name not in left_out:
+                columns.append(column.alias(field.name))
         return rows.select(columns)
 
     def _write(self, rows: DataFrame, staging: Folder) -> None:
-        """Store by station, newest first. Ranges cut a hot day or station into even files."""
-        order = [F.col(self._partition_column), F.col("station_id")]
-        if self.layout.time_column:
-            order.append(F.col(self.layout.time_column).desc())
-        order += [F.col(name) for name in self.layout.key]
+        """Write files of even size, however large a period is, by station and newest first."""
+        period, time = self._partition_column, self.layout.time_column
         (
-            rows.withColumn(self._partition_column, self._period(self._day()))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(self._partition_column)
+            rows.withColumn(period, self._period(self._day()))
+            .hint("rebalance", _PERIOD_SLOTS, period)
+            .sortWithinPartitions(period, "station_id", *([F.desc(time)] if time else []))
+            .write.partitionBy(period)
             .parquet(staging.path)
         )
+
+
+def _together(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.unionByName(incoming, allowMissingColumns=True)

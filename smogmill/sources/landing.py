@@ -1,56 +1,76 @@
 """Readers for the raw files that downloads and people leave behind.
 
-Each gives the shape of the matching input table, so the jobs run on either.
+Each gives the shape of the matching input table, so the jobs run on either. Where there is a
+``file_format``, ``parquet`` reads that table itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from smogmill.functions.json_text import parse_record
+from smogmill.functions.text import trimmed
 from smogmill.operators.ordering import numbered
+from smogmill.operators.rows import select_once
 from smogmill.sources import schemas
 from smogmill.sources.folders import Folder
 from smogmill.sources.tables import empty_table
 
+FILE_FORMATS = ("json", "parquet")
+
+_LANDED_AT = "_metadata.file_modification_time"
+
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """Feed records, from Parquet or from JSON with one record or one array of them per line."""
-    return spark.read.schema(schemas.FEED_RECORDS).format(file_format).load(path)
+    """Feed records, from JSON files with one record on each line.
+
+    A line that can't be read, or lacks its id, station or fetch time, becomes a record without
+    an instant whose ``value`` is the whole line. Validation then sets it aside like any other.
+    """
+    return _feed_records(spark.read, path, file_format)
 
 
 def stream_feed(
     spark: SparkSession, path: str, file_format: str = "json", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Feed records as a stream of files, taken in the order in which they landed."""
-    reader = spark.readStream.schema(schemas.FEED_RECORDS).format(file_format)
+    """:func:`read_feed` as a stream of files, taken in the order in which they landed."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is no feed at {path}")
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but accepts a glob that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.load(f"{parent}{slash}{{{name}}}")
-
-
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Raw history responses, one file each, under ``station_id=S/run_no=R/page=P/``."""
-    layout = "body string, station_id string, run_no int, page int"
-    files = spark.read.schema(layout).text(path, wholetext=True)
-    files = files.select("*", "_metadata.file_path", "_metadata.file_modification_time")
-    order = ["run_no", "page", "file_modification_time", "file_path"]
-    pages = numbered(files, ["station_id", *order], "page_id")
-    return pages.withColumnRenamed("file_modification_time", "fetched_at").select(
-        schemas.FEED_PAGES.names
+    return _feed_records(reader, f"{parent}{slash}{{{name}}}", file_format)
+
+
+def read_pages(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+    """Raw history responses, each saved as ``station_id=S/run_no=R/PAGE.json``."""
+    if file_format == "parquet":
+        return spark.read.schema(schemas.FEED_PAGES).parquet(path)
+    reader = spark.read.schema("body string, station_id string, run_no int")
+    page = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+    # The id depends on nothing but the path, so a page keeps it when others land beside it.
+    page_id = F.shiftleft(F.col("run_no").cast("bigint"), 32) + page
+    return (
+        reader.text(path, wholetext=True, pathGlobFilter="*.json")
+        .withColumns({"page_id": page_id, "page": page, "fetched_at": F.col(_LANDED_AT)})
+        .select(schemas.FEED_PAGES.names)
     )
 
 
 def read_catalogue(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """Catalogue records, from Parquet or from JSON pages that each hold an array of locations.
+    """Catalogue records, from JSON pages that each hold an array of locations.
 
     Pages of several downloads go under ``crawl=N/``; without that they all count as crawl 1.
+    A broken page fails the read, since a partial catalogue would silently drop stations.
     """
-    reader = spark.read.schema(schemas.LOCATION_RECORDS).format(file_format)
-    records = reader.options(multiLine=True, mode="FAILFAST").load(path)
-    return records.fillna({"crawl": 1})
+    reader = spark.read.schema(schemas.LOCATION_RECORDS)
+    if file_format == "parquet":
+        return reader.parquet(path)
+    return reader.json(path, multiLine=True, mode="FAILFAST").fillna({"crawl": 1})
 
 
 def read_station_lines(spark: SparkSession, path: str, list_name: str = "main") -> DataFrame:
@@ -72,6 +92,35 @@ def read_checkpoint_files(spark: SparkSession, path: str | None) -> DataFrame:
         return empty_table(spark, schemas.TABLES["checkpoint_files"])
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col(_LANDED_AT).alias("saved_at"),
         F.col("value").alias("body"),
     )
+
+
+def _feed_records(
+    reader: DataFrameReader | DataStreamReader, path: str, file_format: str
+) -> DataFrame:
+    if file_format == "parquet":
+        return reader.schema(schemas.FEED_RECORDS).parquet(path)
+    line, record = F.col("line"), F.col("record")
+    lines = reader.text(path).select(F.col("value").alias("line"), F.col(_LANDED_AT).alias("landed"))
+    parsed = select_once(
+        lines.where(trimmed(line) != ""), "*", record=parse_record(line, schemas.FEED_RECORDS)
+    )
+    readable = (
+        record["record_id"].isNotNull()
+        & record["station_id"].isNotNull()
+        & record["fetched_at"].isNotNull()
+    )
+    stand_ins = {
+        "record_id": -1 - F.shiftrightunsigned(F.xxhash64(line, "landed"), 1),
+        "station_id": F.coalesce(record["station_id"], F.lit("")),
+        "fetched_at": F.col("landed"),
+        "value": line,
+    }
+    return parsed.select(
+        [
+            F.when(readable, record[name]).otherwise(stand_ins.get(name)).alias(name)
+            for name in schemas.FEED_RECORDS.names
+        ]
+    )

@@ -19,11 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_back(written: DataFrame, path: str) -> DataFrame:
-    """Scan the Parquet files to which ``written`` was saved."""
-    return written.sparkSession.read.schema(written.schema).parquet(path)
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -11,18 +11,23 @@ from smogmill.session import run_folder
 from smogmill.sources import schemas
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.keyed_table import KeyedTable, TableLayout
-from smogmill.sources.schemas import INSTANT, INT, LONG, TEXT, record
+from smogmill.sources.schemas import FEED_PAYLOAD, INSTANT, INT, LONG, TEXT, record
 
-READINGS = TableLayout(schemas.MEASUREMENTS, schemas.READING_KEY, "measure_date")
+# A reading names the feed record or the history page that delivered it, if any did.
+_DELIVERY_IDS = ("record_id", "page_id")
+
+READINGS = TableLayout(schemas.MEASUREMENTS, schemas.READING_KEY, "measure_date").extended(
+    *_DELIVERY_IDS, optional=_DELIVERY_IDS
+)
 DAILY = TableLayout(schemas.DAILY_AVERAGES, schemas.DAILY_KEY, "day", grain="month")
 FEED_REJECTS = TableLayout(
-    record(record_id=LONG, station_id=TEXT, fetched_at=INSTANT, status=TEXT, raw=schemas.FEED_PAYLOAD),
+    record(record_id=LONG, station_id=TEXT, fetched_at=INSTANT, status=TEXT, raw=FEED_PAYLOAD),
     key=("record_id",),
     time_column="fetched_at",
 )
 PAGE_REJECTS = TableLayout(
     record(page_id=LONG, place=INT, station_id=TEXT, fetched_at=INSTANT, status=TEXT, raw=TEXT),
-    key=("page_id", "place"),
+    key=("station_id", "page_id", "place"),
     time_column="fetched_at",
 )
 
@@ -59,7 +64,6 @@ class Warehouse:
         """An output under the root that is replaced as a whole."""
         return VersionedFolder(self.spark, f"{self.root.path}/{name}")
 
-    def readings_ranked_by(self, delivery_id: str) -> KeyedTable:
-        """The readings with the id of their delivery, so that the highest wins in any order."""
-        layout = self.readings.layout.extended(delivery_id, precedence=(delivery_id,))
-        return self.table("readings", layout)
+    def superseded(self) -> list[str]:
+        """Folders that newer versions have replaced, to be expired once no job reads them."""
+        return [path for name in self.root.find("*") for path in self.folder(name).superseded()]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
+from smogmill.operators.sizing import spread
 from smogmill.plans.daily.upkeep import station_days
-from smogmill.plans.ingest.feed import VALID, check_records, rejected_records, valid_records
+from smogmill.plans.ingest.feed import VALID, check_records, sift_records, valid_records
 from smogmill.plans.series import kept_readings
 from smogmill.session import materialize
 from smogmill.sources.keyed_table import TableLayout
@@ -31,7 +32,6 @@ TIMELY_READINGS = TableLayout(
     ),
     key=READING_KEY,
     time_column="measure_date",
-    precedence=("record_id",),
 )
 LIVE_DAILY = TableLayout(
     record(station_id=TEXT, parameter=TEXT, unit=TEXT, day=DATE, avg_value=DOUBLE, readings=LONG),
@@ -50,11 +50,14 @@ def run_live_daily(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     readings = warehouse.table("live_daily_readings", TIMELY_READINGS)
     set_aside = warehouse.table("live_daily_rejects", FEED_REJECTS)
     daily = warehouse.table("live_daily", LIVE_DAILY)
+    status = F.col("status")
+    flagged = F.when((status == VALID) & arrived_late(), "late").otherwise(status)
 
-    def write(checked: DataFrame) -> None:
-        set_aside.upsert(rejected_records(checked))
-        readings.upsert(valid_records(checked))
-        touched = materialize(station_days(valid_records(checked)))
+    def write(batch: DataFrame) -> None:
+        timely, rejects = sift_records(check_records(spread(batch)).withColumn("status", flagged))
+        set_aside.upsert(rejects)
+        readings.upsert(timely, rank="record_id")
+        touched = materialize(station_days(timely))
         means = (
             kept_readings(readings.read_days(touched))
             .groupBy(*SERIES_KEY, utc_day(F.col("measure_date")).alias("day"))
@@ -62,9 +65,7 @@ def run_live_daily(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         )
         daily.replace_days(means, touched)
 
-    status = F.col("status")
-    flagged = F.when((status == VALID) & arrived_late(), "late").otherwise(status)
-    run_batches(warehouse, "live_daily", check_records(feed).withColumn("status", flagged), write)
+    run_batches(warehouse, "live_daily", feed, write)
     return daily.read()
 
 

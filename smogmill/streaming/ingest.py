@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from smogmill.functions.instants import history_start
 from smogmill.operators.keyed import latest_per_key
+from smogmill.operators.sizing import lookup_side, spread
 from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint
-from smogmill.plans.ingest.feed import check_records, rejected_records, valid_records
+from smogmill.plans.ingest.feed import check_records, sift_records, valid_records
 from smogmill.plans.stations.lists import listed_stations
-from smogmill.session import materialize
 from smogmill.sources.keyed_table import TableLayout
 from smogmill.sources.schemas import FLOAT, INSTANT, LONG, TEXT, record
 from smogmill.sources.tables import read_table
@@ -37,22 +37,19 @@ def run_stream_ingest(warehouse: Warehouse, feed: DataFrame, stations: DataFrame
     The table itself is the state. The highest ``record_id`` wins there and marks only rise, so
     neither the order of batches nor a replay changes anything.
     """
-    readings = warehouse.readings_ranked_by("record_id")
+    stations = lookup_side(stations)
 
-    def write(checked: DataFrame) -> None:
-        accepted = (
-            valid_records(checked)
-            .where(F.col("measure_date") >= history_start())
-            .join(stations, "station_id")
-        )
-        warehouse.feed_rejects.upsert(rejected_records(checked))
-        readings.upsert(accepted)
+    def write(batch: DataFrame) -> None:
+        versions, rejects = sift_records(check_records(spread(batch)))
+        recent = versions.where(F.col("measure_date") >= history_start())
+        accepted = recent.join(stations, "station_id")
+        warehouse.feed_rejects.upsert(rejects)
+        warehouse.readings.upsert(accepted, rank="record_id")
         marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
         advance_checkpoint(warehouse, marks, accepted)
 
-    stations = materialize(stations)
-    run_batches(warehouse, "ingest", check_records(feed), write)
-    return readings.read()
+    run_batches(warehouse, "ingest", feed, write)
+    return warehouse.readings.read().drop("page_id")
 
 
 def run_latest_state(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -71,7 +68,7 @@ def run_latest_state(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed as a stream into a keyed table, with per-station high-water marks."""
     return run_stream_ingest(
-        Warehouse.for_one_run(spark, "stream", readings_grain="month"),
+        Warehouse.for_one_run(spark, "stream"),
         feed_table_stream(spark, data_dir),
         listed_stations(read_table(spark, data_dir, "station_lines")),
     )

@@ -42,7 +42,8 @@ def run_ozone_alerts(
     hour_sums = warehouse.table("ozone_hours", HOUR_SUMS)
     alerts = warehouse.table("ozone_alerts", ALERTS)
 
-    def write(updated: DataFrame) -> None:
+    def write(batch: DataFrame) -> None:
+        updated = materialize(batch)
         hour_sums.upsert(updated)
         earliest_span = hour_start(epoch_hour(F.col("hour")) - (OZONE_SPAN_HOURS - 1))
         start_days = F.explode(F.array(utc_day(earliest_span), utc_day(F.col("hour"))))

@@ -14,7 +14,6 @@ from smogmill.functions.instants import MICROS_PER_DAY, micros_between
 from smogmill.functions.pollutants import is_micrograms
 from smogmill.functions.values import in_range
 from smogmill.plans.ingest.feed import check_records, valid_records
-from smogmill.session import materialize
 from smogmill.sources.folders import Folder
 from smogmill.sources.landing import stream_feed
 from smogmill.sources.tables import table_path
@@ -68,7 +67,7 @@ def run_batches(
 ) -> None:
     """Hand each batch of new or updated rows to ``write``, which must be safe to repeat."""
     writer = stream.writeStream.outputMode("update")
-    _run(warehouse, name, writer.foreachBatch(lambda batch, _: write(materialize(batch))))
+    _run(warehouse, name, writer.foreachBatch(lambda batch, _: write(batch)))
 
 
 def run_appending(warehouse: Warehouse, name: str, stream: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.sources.tables import read_back
 from smogmill.sources.warehouse import Warehouse
 from smogmill.streaming.runner import (
     LANDING_DELAY,
@@ -45,10 +44,8 @@ def run_uptime_sessions(
         return closed
     state = warehouse.spark.read.format("statestore").load(progress.path)
     still_open = state.select("key.station_id", "value.min", "value.max", "value.count")
-    still_open = still_open.toDF(*closed.columns)
-    snapshot = warehouse.folder("open_sessions")
-    path = snapshot.publish(lambda staging: still_open.write.parquet(staging.path))
-    return closed.unionByName(read_back(still_open, path))
+    snapshot = warehouse.folder("open_sessions").publish_rows(still_open.toDF(*closed.columns))
+    return closed.unionByName(snapshot)
 
 
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

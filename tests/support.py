@@ -1,20 +1,56 @@
-"""Reading test tables with DuckDB, and comparing results regardless of row order."""
+"""Building small inputs, reading tables with DuckDB, and comparing results in any row order."""
 
 from __future__ import annotations
 
 import datetime
 import math
 import os
+from collections import defaultdict
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from smogmill.sources.schemas import TABLES
 from smogmill.sources.tables import table_path
 
 Rows = DataFrame | pa.Table | list[dict]
 
+UTC = datetime.timezone.utc
+EPOCH = datetime.datetime(1970, 1, 1, tzinfo=UTC)
+MICROGRAMS = "µg/m³"
+
+
+def at(text: str) -> datetime.datetime:
+    """The UTC instant written as ``2024-04-08 10:00``."""
+    return datetime.datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def on(text: str) -> datetime.date:
+    """The date written as ``2024-04-08``."""
+    return datetime.date.fromisoformat(text)
+
+
+def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
+    """Rows given as tuples or as dictionaries, whose missing columns are null."""
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame with the schema of the named input table, or one given as DDL."""
+    declared = TABLES.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(declared, rows), declared)
+
+
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: Iterable) -> list:
+    """The expression's result for each value, which it sees as the column ``x``."""
+    rows = frame(spark, f"x {data_type}", [(value,) for value in values])
+    return [row["result"] for row in as_dicts(rows.select(expression.alias("result")))]
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
@@ -27,11 +63,32 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    """:func:`run_sql` as dictionaries, for a brute-force version to work on."""
+    return as_dicts(run_sql(sql, data_dir))
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
+    """The rows of each combination of key values, in their given order."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     """Rows as dictionaries, with instants in UTC whatever the machine's zone."""
-    if isinstance(rows, DataFrame):
-        rows = rows.toArrow()
-    return rows.to_pylist() if isinstance(rows, pa.Table) else rows
+    if isinstance(rows, list):
+        return rows
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    names = table.column_names
+    return [dict(zip(names, row)) for row in zip(*map(_values, table.columns))]
+
+
+def as_tuples(rows: Rows, *columns: str) -> list[tuple]:
+    """The named columns of each row, sorted, with nulls first."""
+    picked = (tuple(row[name] for name in columns) for row in as_dicts(rows))
+    return sorted(picked, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 2e-7) -> None:
@@ -42,22 +99,27 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 2e-7) -> N
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def _row_order(row: dict) -> tuple:
-    exact = [repr(_plain(value)) for value in row.values() if not isinstance(value, float)]
-    inexact = [(math.isnan(v), 0 if math.isnan(v) else v) for v in row.values() if isinstance(v, float)]
-    return exact, inexact, [value is None for value in row.values()]
+def _values(column: pa.ChunkedArray) -> list:
+    if not pa.types.is_timestamp(column.type):
+        return column.to_pylist()
+    micros = column.cast(pa.timestamp("us")).cast(pa.int64()).to_pylist()
+    return [None if n is None else EPOCH + datetime.timedelta(microseconds=n) for n in micros]
 
 
-def _plain(value: object) -> object:
-    return value.timestamp() if isinstance(value, datetime.datetime) else value
+def _row_order(row: dict) -> tuple:
+    exact = ["" if isinstance(value, float) else repr(value) for value in row.values()]
+    numbers = [value for value in row.values() if isinstance(value, float)]
+    return exact, [(True, 0) if math.isnan(number) else (False, number) for number in numbers]
 
 
 def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, dict) and isinstance(right, dict):
         return list(left) == list(right) and _same([*left.values()], [*right.values()], tolerance)
+    if left == right:
+        return True
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-9)
-    return _plain(left) == _plain(right)
+    return False

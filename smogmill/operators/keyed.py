@@ -26,7 +26,7 @@ def join_on_keys(
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
     """Each key's row with the greatest ``order`` columns (null is least), plus any ``totals``.
 
@@ -46,6 +46,7 @@ def merge_records(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    /,
     recursive: bool = False,
     **totals: Column,
 ) -> DataFrame:

@@ -45,6 +45,7 @@ def daily_means(
 
 def run_aggregate(warehouse: Warehouse, since: datetime.date | None = None) -> None:
     """The nightly job: recompute the stored readings' daily means, all or from a day on."""
+    warehouse.readings.require()
     store_daily_means(warehouse, daily_means(warehouse.readings.read(since)))
 
 

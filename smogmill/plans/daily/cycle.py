@@ -11,6 +11,7 @@ from smogmill.plans.daily.averages import run_aggregate
 from smogmill.plans.ingest.feed import read_feed_table
 from smogmill.plans.ingest.incremental import run_ingest
 from smogmill.plans.ingest.load import run_load
+from smogmill.plans.report.charts import run_chart_report
 from smogmill.plans.report.series import DropFolder, run_report, today
 from smogmill.plans.stations.lists import listed_stations
 from smogmill.sources.schemas import DAILY_AVERAGES
@@ -26,17 +27,20 @@ def run_cycle(
     stations: DataFrame,
     drop: DropFolder,
     day: datetime.date,
+    charts: bool = False,
 ) -> None:
     """Run the stages that ``day`` has not finished yet; each reads what the one before wrote.
 
     A stage is ticked off only after it has succeeded, and is safe to repeat if the stop came
-    between the two.
+    between the two. With ``charts``, drawing the HTML report is the last stage.
     """
     stages = {
         "ingest": lambda: run_ingest(warehouse, feed, stations),
         "aggregate": lambda: run_aggregate(warehouse),
         "report": lambda: run_report(warehouse.daily.read(), drop, day),
     }
+    if charts:
+        stages["charts"] = lambda: run_chart_report(warehouse.daily.read(), drop, day)
     for name, stage in stages.items():
         finished = warehouse.root / f"cycles/{day}/{name}"
         if finished.exists():

@@ -41,3 +41,12 @@ SELECT station_id, name, day, unit, avg_value FROM daily_averages
 WHERE parameter = 'pm25'
   AND station_id IN (SELECT trim(line, {BLANKS}) FROM entries WHERE list_name = 'short')
 """
+
+CHART_CONTENTS = f"""
+WITH {NORMS}
+SELECT station_id, count(DISTINCT parameter) AS lines,
+       count(DISTINCT parameter) FILTER (norm_value IS NOT NULL) AS norm_lines,
+       count(DISTINCT (parameter, day)) FILTER (parameter IS NOT NULL AND isfinite(avg_value))
+           AS point_count
+FROM daily_averages LEFT JOIN norms USING (parameter) GROUP BY station_id
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.plans.catalogue.crawls import newest_crawl
-from smogmill.plans.stations.lists import DELIMITER
+from smogmill.plans.stations.lists import PUBLISHED_LIST_FORMAT
 from smogmill.session import materialize
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
@@ -14,15 +14,21 @@ from smogmill.sources.warehouse import Warehouse
 # The catalogue's id for Poland.
 DEFAULT_COUNTRY_ID = 77
 
-_LIST_FORMAT = {
-    "sep": DELIMITER,
-    "header": False,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# The towns in and around Upper Silesia that are watched unless others are named.
+DEFAULT_LOCALITIES = (
+    "Katowice",
+    "Kędzierzyn-Koźle",
+    "Rybnik",
+    "Racibórz",
+    "Ostrava",
+    "Żory",
+    "Jastrzębie-Zdrój",
+    "Wodzisław Śląski",
+    "Gliwice",
+    "Kraków",
+    "Zabrze",
+    "Sosnowiec",
+)
 
 
 def find_stations(
@@ -45,7 +51,8 @@ def run_discovery(
 ) -> DataFrame:
     """Publish the stations found as ``id;name`` lines; on failure the previous list stays."""
     stations = materialize(find_stations(catalogue, localities, country_id))
-    warehouse.station_list.publish(lambda staging: stations.write.csv(staging.path, **_LIST_FORMAT))
+    writer = stations.write.options(**PUBLISHED_LIST_FORMAT)
+    warehouse.station_list.publish(lambda staging: writer.csv(staging.path))
     return stations
 
 

@@ -7,16 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogmill.errors import SettingsError
 from smogmill.functions.quoted_csv import csv_fields
 from smogmill.functions.text import trimmed
 from smogmill.operators.rows import refuse_any
 from smogmill.operators.sets import compare_sets
 from smogmill.sources.tables import read_table
+from smogmill.sources.warehouse import Warehouse
 
 MAIN_LIST = "main"
 ID_ONLY_LIST = "short"
 DELIMITER = ";"
 
+# The CSV dialect of the list that discovery publishes: names with ";" or quotes are quoted.
+PUBLISHED_LIST_FORMAT = {
+    "sep": DELIMITER,
+    "header": False,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "emptyValue": "",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def list_entries(lines: DataFrame) -> DataFrame:
     """The trimmed lines, without blank ones and those whose very first character is ``#``."""
@@ -53,6 +67,16 @@ def listed_stations(lines: DataFrame) -> DataFrame:
     )
 
 
+def published_stations(warehouse: Warehouse) -> DataFrame:
+    """``station_id`` and ``name`` of the list that discovery published, each id once."""
+    path = warehouse.station_list.latest()
+    if path is None:
+        raise SettingsError("there is no station list; name one or run discovery first")
+    reader = warehouse.spark.read.schema("station_id string, name string")
+    stations = reader.options(**PUBLISHED_LIST_FORMAT).csv(path)
+    return stations.groupBy("station_id").agg(F.min("name").alias("name"))
+
+
 def parse_csv_lines(
     lines: DataFrame,
     delimiter: str = DELIMITER,

@@ -2,20 +2,20 @@
 
 from smogmill.plans.sql import DAY_VALUES, HOUR_VALUES, KEPT, NEWEST_LOCATIONS
 
-_SERIES_DAYS = """
+SERIES_DAYS = """
 series_days AS (
     SELECT station_id, parameter, unit, day, avg(avg_value) AS day_value
     FROM daily_averages WHERE avg_value BETWEEN 0 AND 1000 GROUP BY ALL
 )"""
 
 CUMULATIVE_EXPOSURE = f"""
-WITH {_SERIES_DAYS}
+WITH {SERIES_DAYS}
 SELECT *, sum(day_value) OVER w AS running_total, count(*) OVER w AS days_so_far
 FROM series_days WINDOW w AS (PARTITION BY station_id, parameter, unit, year(day) ORDER BY day)
 """
 
 YEAR_OVER_YEAR_CHANGE = f"""
-WITH {_SERIES_DAYS},
+WITH {SERIES_DAYS},
 months AS (
     SELECT station_id, parameter, unit, date_trunc('month', day)::DATE AS month, count(*) AS days,
            avg(day_value) AS monthly_mean
@@ -87,3 +87,12 @@ SELECT parameter, unit, isodow(day) AS weekday, hour(measure_date) AS hour, coun
        list_sort(list(value::DOUBLE))[(95 * count(*) + 99) // 100] AS p95
 FROM kept GROUP BY ALL
 """
+
+ACTIVE_STATIONS = """
+SELECT d.parameter, d.day, row_count,
+       count(DISTINCT station_id) FILTER (r.day > d.day - 7) AS stations_7d,
+       count(DISTINCT station_id) AS stations_30d
+FROM (SELECT parameter, day, count(*) AS row_count FROM daily_averages GROUP BY ALL) d
+JOIN daily_averages r ON r.parameter = d.parameter AND r.day BETWEEN d.day - 29 AND d.day
+GROUP BY ALL
+"""

@@ -63,14 +63,15 @@ class KeyedTable:
         self._folder = VersionedFolder(spark, path)
         self._partition_column = f"in_{layout.grain}"
 
-    def exists(self) -> bool:
-        """Whether the table has been created or written to."""
-        return self._folder.latest() is not None
-
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self._folder.publish(lambda staging: self._scan([]).write.parquet(staging.path))
+        if self._folder.latest() is None:
+            self._folder.publish_rows(self._scan([]))
+
+    def require(self) -> None:
+        """Fail unless the table exists, so that a mistyped path doesn't pass for an empty one."""
+        if self._folder.latest() is None:
+            raise SettingsError(f"there is no table at {self._folder.path}")
 
     def read(self, since: datetime.date | None = None) -> DataFrame:
         """All rows as they are now, or those from a UTC day on; earlier partitions stay closed."""

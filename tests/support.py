@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
+import json
 import math
 import os
 from collections import defaultdict
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from smogmill.registry import Query
 from smogmill.sources.schemas import TABLES
 from smogmill.sources.tables import table_path
+from smogmill.sources.warehouse import Warehouse
 
 Rows = DataFrame | pa.Table | list[dict]
 
@@ -52,6 +59,19 @@ def evaluate(spark: SparkSession, expression: Column, data_type: str, values: It
     return [row["result"] for row in as_dicts(rows.select(expression.alias("result")))]
 
 
+def saved_marks(warehouse: Warehouse) -> dict[str, str]:
+    """The checkpoint in force, read as plain JSON."""
+    files = Path(warehouse.checkpoint.latest()).glob("part-*")
+    return dict(entry for file in files for entry in json.loads(file.read_text()).items())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -63,6 +83,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def assert_matches_sql(spark: SparkSession, data_dir: str, query: Query, sql: str) -> None:
+    """Assert that a query returns what its SQL does."""
+    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+
+
+def for_each_query(sql_of: dict[Query, str]) -> pytest.MarkDecorator:
+    """Run a test once for every ``query`` with its ``sql``."""
+    names = [query.__name__ for query in sql_of]
+    return pytest.mark.parametrize("query, sql", sql_of.items(), ids=names)
+
+
 def sql_rows(sql: str, data_dir: str) -> list[dict]:
     """:func:`run_sql` as dictionaries, for a brute-force version to work on."""
     return as_dicts(run_sql(sql, data_dir))

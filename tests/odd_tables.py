@@ -10,6 +10,7 @@ import math
 import random
 from datetime import timedelta, timezone
 from pathlib import Path
+from unicodedata import normalize
 
 import pyarrow.parquet as pq
 
@@ -19,8 +20,8 @@ from tests.support import MICROGRAMS, arrow_table, at, on
 
 HOT = "4170"
 STATIONS = [HOT, "9000", "10000", "77", "78", "79"]
-NAMES = ["Żory", "Żory", 'a;"b"', "<b>&", "ﬁ①", "\U0001f3ed", "Ａ", "", None]
-LOCALITIES = ["Kraków", "Kraków", "KRAKÓW", " Kraków", "Żory", "Gdańsk", None]
+NAMES = ["Żory", normalize("NFD", "Żory"), 'a;"b"', "<b>&", "ﬁ①", "\U0001f3ed", "Ａ", "", None]
+LOCALITIES = ["Kraków", normalize("NFD", "Kraków"), "KRAKÓW", " Kraków", "Żory", "Gdańsk", None]
 PARAMETERS = ["pm25", "pm10", "o3", "no2", "so2", "co", "PM25", "pm10 ", "temperature", None]
 UNITS = [MICROGRAMS, "μg/m³", "ug/m3", "mg/m³", "ppb", "ppm", "c", None]
 VALUES = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -0.25, 1000.0, 1000.25, 4500.0, 2e9]
@@ -56,7 +57,7 @@ def odd_rows(seed: int = 1) -> dict[str, Table]:
         "station_checkpoints": list(zip([*STATIONS[:5], "retired"], MARKS)),
         "checkpoint_files": _checkpoint_files(dice),
         "station_settings": _station_settings(dice),
-        "wanted_localities": [("Kraków",), ("Żory",), ("Żory",)],
+        "wanted_localities": [("Kraków",), ("Żory",), (normalize("NFD", "Żory"),)],
     }
 
 

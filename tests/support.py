@@ -79,7 +79,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            # Parquet's min and max leave out NaN; trusting them would let it pass a range filter.
+            scan = f"read_parquet('{files}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smogmill.functions.lists import computed_once
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -56,5 +58,4 @@ def _whole_document(text: Column, data_type: str, parse: Callable[[Column, str],
     # is reached only if nothing is cut off and nothing trails.
     enveloped = F.concat(F.lit('{"document":'), text, F.lit(',"reached_end":true}'))
     envelope = parse(enveloped, f"document {data_type}, reached_end boolean")
-    complete = F.filter(F.array(envelope), lambda parsed: parsed["reached_end"])
-    return F.get(complete, 0)["document"]
+    return computed_once(envelope, lambda read: F.when(read["reached_end"], read["document"]))

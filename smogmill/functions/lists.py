@@ -64,6 +64,11 @@ def collect_in_order(item: Column, order: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(order.alias("order"), item.alias("item"))))["item"]
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where a costly ``value`` is evaluated once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _fold(lists: Column, combiners: Mapping[str, Combiner], name: str) -> Column:
     if name not in combiners:
         raise ValueError(f"unknown list operation {name!r}; choose from {tuple(combiners)}")

@@ -5,11 +5,12 @@ Unlike Spark maps these keep their order and tolerate repeated and null keys, as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smogmill.functions.lists import computed_once
 from smogmill.functions.matching import NameMatch
 
 
@@ -23,12 +24,39 @@ def keyed_pairs(pairs: Column) -> Column:
     return F.coalesce(F.filter(pairs, lambda entry: entry["key"].isNotNull()), F.array())
 
 
+def last_per_key(pairs: Column, key_of: Callable[[Column], Column]) -> Column:
+    """Group pairs by a non-null key: ``key``, its ``last`` pair and its number of ``uses``.
+
+    The groups are in order of first appearance. They are found by sorting, so a long list costs
+    no more than that.
+    """
+
+    def tagged(entry: Column, place: Column) -> Column:
+        return F.struct(key_of(entry).alias("key"), place.alias("place"), entry.alias("pair"))
+
+    def groups(by_key: Column) -> Column:
+        def borders(step: int) -> Column:
+            def if_border(item: Column, index: Column) -> Column:
+                return F.when(~item["key"].eqNullSafe(F.get(by_key, index + step)["key"]), index)
+
+            return F.array_compact(F.transform(by_key, if_border))
+
+        def group(start: Column, end: Column) -> Column:
+            return F.struct(
+                by_key[start]["place"].alias("place"),
+                by_key[start]["key"].alias("key"),
+                by_key[end]["pair"].alias("last"),
+                (end - start + 1).alias("uses"),
+            )
+
+        return F.sort_array(F.zip_with(borders(-1), borders(1), group))
+
+    return computed_once(F.sort_array(F.transform(pairs, tagged)), groups)
+
+
 def as_dictionary(pairs: Column) -> Column:
     """One entry per key, placed at its first appearance, with the value of its last."""
-    return F.transform(
-        F.array_distinct(pairs["key"]),
-        lambda key: F.element_at(F.filter(pairs, lambda entry: entry["key"].eqNullSafe(key)), -1),
-    )
+    return last_per_key(keyed_pairs(pairs), lambda entry: entry["key"])["last"]
 
 
 def keep_keys(pairs: Column, match: NameMatch) -> Column:

@@ -1,4 +1,10 @@
-"""Sigma clipping: remove a group's outliers again and again until none is left."""
+"""Sigma clipping: remove a group's outliers again and again until none is left.
+
+An ordinary group is gathered and clipped inside one task. A hot group is summarised as one bar
+per narrow band of values, and its bars are clipped the same way. That is exact unless a cut falls
+inside a bar; such bands are then opened into their single values and the group is clipped again.
+So a hot group takes two or three passes, however many steps its clipping needs.
+"""
 
 from __future__ import annotations
 
@@ -11,109 +17,108 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.operators.keyed import join_on_keys
-from smogmill.operators.quantiles import value_counts
-from smogmill.operators.sizing import MOST_ROWS_IN_GROUP, split_hot_groups
+from smogmill.operators.quantiles import band_edge, band_of, value_counts
+from smogmill.operators.sizing import MOST_ROWS_IN_GROUP, lookup_side, split_hot_groups
 from smogmill.session import materialize
 
-_RESULT = "total bigint, kept bigint, rounds int, mean double, greatest double"
+# Bands this narrow hold under 12,000 different 32-bit floats, and all floats fit in 600,000 bands.
+BANDS_PER_DOUBLING = 1024
 
 
 def sigma_clip(
     rows: DataFrame,
     keys: Sequence[str],
     sigmas: float = 3.0,
-    most_values_in_task: int = MOST_ROWS_IN_GROUP,
+    most_rows_in_task: int = MOST_ROWS_IN_GROUP,
+    bands_per_doubling: int = BANDS_PER_DOUBLING,
 ) -> DataFrame:
     """Clip the finite ``value`` column of each group until nothing more is removed.
 
     Each step removes all values more than ``sigmas`` sample standard deviations from the mean.
-    Returns ``total``, ``kept``, ``rounds`` (the steps that removed something), and the ``mean``
-    and ``greatest`` of what stays.
-
-    An ordinary group is clipped inside one task. A hot one is first reduced to its histogram,
-    and if even that is too wide, it gets the same result from repeated aggregation.
+    Returns ``total``, ``kept``, ``steps`` (those that removed something), and the ``mean`` and
+    ``greatest`` of what stays.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation can remove every value")
-    ordinary, hot = split_hot_groups(rows, keys, most_values_in_task)
-    gathered = (
-        ordinary.groupBy(*keys)
-        .agg(F.collect_list("value").alias("_values"))
-        .withColumn("_weights", F.lit(None).cast("array<bigint>"))
-    )
-    if hot is None:
-        return _clip_in_tasks(gathered, keys, sigmas)
-    counts = materialize(value_counts(hot, keys, F.col("value")))
-    narrow, wide = split_hot_groups(counts, keys, most_values_in_task)
-    bars = F.collect_list(F.struct("value", "weight"))
-    histograms = narrow.groupBy(*keys).agg(
-        bars["value"].alias("_values"), bars["weight"].alias("_weights")
-    )
-    clipped = _clip_in_tasks(gathered.unionByName(histograms), keys, sigmas)
-    if wide is None:
-        return clipped
-    return clipped.unionByName(_clip_by_aggregation(wide, keys, sigmas))
+    ordinary, hot = split_hot_groups(rows, keys, most_rows_in_task)
+    gathered = ordinary.groupBy(*keys).agg(F.collect_list("value").alias("_values"))
+    clipped = _clip_gathered(gathered.withColumn("_shapes", F.array()), keys, sigmas)
+    if hot is not None:
+        clipped = clipped.unionByName(_clip_by_bands(hot, keys, sigmas, bands_per_doubling))
+    return clipped.drop("undecided")
 
 
-def _clip_in_tasks(groups: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    clipped = _clipper(sigmas)("_values", "_weights")
+def _clip_by_bands(
+    rows: DataFrame, keys: Sequence[str], sigmas: float, per_doubling: int
+) -> DataFrame:
+    value, weight, band = F.col("value"), F.col("weight"), F.col("_band")
+    counts = value_counts(rows, keys, value.cast("double"))
+    counts = materialize(counts.withColumn("_band", band_of(value, per_doubling)))
+
+    # Measured from the band's edge, the squares stay small enough to subtract accurately.
+    edge = band_edge(band, per_doubling)
+    shift = F.sum(weight * (value - edge)) / F.sum(weight)
+    squares = F.sum(weight * (value - edge) * (value - edge)) - F.sum(weight) * shift * shift
+    is_single = F.min(value) == F.max(value)
+    centre = F.when(is_single, F.min(value)).otherwise(edge + shift)
+    shape = F.array(F.sum(weight), F.min(value), F.max(value), F.when(is_single, 0).otherwise(squares))
+    bars = F.collect_list(F.struct("centre", "shape"))
+
+    opened = counts.select(*keys, band, F.lit(True).alias("_opened")).limit(0)
+    while True:
+        gathered = (
+            join_on_keys(counts, opened, [*keys, "_band"], "left")
+            .groupBy(*keys, band, F.when(F.col("_opened"), value))
+            .agg(centre.alias("centre"), shape.alias("shape"))
+            .groupBy(*keys)
+            .agg(bars["centre"].alias("_values"), F.flatten(bars["shape"]).alias("_shapes"))
+        )
+        clipped = materialize(_clip_gathered(gathered, keys, sigmas))
+        cut = clipped.select(*keys, F.explode("undecided").alias("value"))
+        if cut.isEmpty():
+            return clipped
+        # The exact cuts may fall a little beside the estimated ones, so neighbours open too.
+        around = F.sequence(band_of(value, per_doubling) - 1, band_of(value, per_doubling) + 1)
+        needed = cut.select(*keys, F.explode(around).alias("_band"), F.lit(True).alias("_opened"))
+        opened = lookup_side(opened.unionByName(needed).distinct())
+
+
+def _clip_gathered(groups: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    clipped = _clipper(sigmas)("_values", F.col("_shapes").cast("array<double>"))
     return groups.select(*keys, clipped.alias("_clipped")).select(*keys, "_clipped.*")
 
 
 def _clipper(sigmas: float) -> Callable[..., Column]:
-    def clip(values: np.ndarray, weights: np.ndarray | None) -> tuple:
+    """A function of a group's values and, if they stand for bars, four numbers for each bar.
+
+    Those are its weight, least and greatest value, and sum of squares around its own mean.
+    """
+
+    def clip(values: np.ndarray, shapes: np.ndarray) -> tuple:
+        ones = np.ones(len(values))
+        shapes = shapes.reshape(-1, 4).T if len(shapes) else (ones, values, values, 0 * ones)
         # Sorted values add up the same way in whatever order they were gathered.
-        order = np.argsort(values)
-        values = values[order].astype(float)
-        weights = np.ones(len(values), int) if weights is None else weights[order]
-        total, steps = weights.sum(), 0
+        bars = np.vstack([values, *shapes])[:, np.argsort(values)]
+        total, steps, undecided = bars[1].sum(), 0, []
         while True:
+            centres, weights, least, greatest, squares = bars
             kept = weights.sum()
-            mean = (values * weights).sum() / kept
-            distance = np.abs(values - mean)
-            deviation = math.sqrt((distance * distance * weights).sum() / max(kept - 1, 1))
-            stays = distance <= sigmas * deviation
+            mean = (centres * weights).sum() / kept
+            variation = (weights * (centres - mean) ** 2 + squares).sum()
+            reach = sigmas * math.sqrt(max(variation, 0) / max(kept - 1, 1))
+            sticks_out = np.maximum(mean - least, greatest - mean) > reach
+            reaches_in = np.maximum(least - mean, mean - greatest) <= reach
+            undecided.extend(centres[sticks_out & reaches_in])
+            stays = np.abs(centres - mean) <= reach
             if stays.all():
-                return total, kept, steps, mean, values[-1]
-            values, weights, steps = values[stays], weights[stays], steps + 1
+                return int(total), int(kept), steps, mean, greatest[-1], undecided
+            bars, steps = bars[:, stays], steps + 1
 
-    @F.pandas_udf(_RESULT)
-    def clip_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        columns = ["total", "kept", "rounds", "mean", "greatest"]
-        return pd.DataFrame(map(clip, values, weights), columns=columns)
+    @F.pandas_udf(
+        "total bigint, kept bigint, steps int, mean double, greatest double, undecided array<double>"
+    )
+    def clip_each(values: pd.Series, shapes: pd.Series) -> pd.DataFrame:
+        columns = ["total", "kept", "steps", "mean", "greatest", "undecided"]
+        return pd.DataFrame(map(clip, values, shapes), columns=columns)
 
     return clip_each
-
-
-def _clip_by_aggregation(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """What stays of a group is an interval, so only its two bounds pass from step to step."""
-    counts = materialize(counts.withColumn("value", F.col("value").cast("double")))
-    groups = counts.groupBy(*keys).agg(F.sum("weight").alias("total"))
-    value, weight, kept, mean = (F.col(name) for name in ("value", "weight", "kept", "mean"))
-    squares = F.greatest(F.col("_squares") - kept * mean * mean, F.lit(0.0))
-    reach = sigmas * F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
-    least, greatest = F.col("_least"), F.col("greatest")
-    removes = (least < greatest) & ((least < mean - reach) | (greatest > mean + reach))
-    state = groups.withColumns(
-        {"rounds": F.lit(0), "_low": F.lit(-math.inf), "_high": F.lit(math.inf)}
-    )
-    while True:
-        remaining = join_on_keys(counts, state, keys).where(
-            value.between(F.col("_low"), F.col("_high"))
-        )
-        moments = remaining.groupBy(*keys, "total", "rounds").agg(
-            F.sum(weight).alias("kept"),
-            (F.sum(value * weight) / F.sum(weight)).alias("mean"),
-            F.sum(value * value * weight).alias("_squares"),
-            F.min(value).alias("_least"),
-            F.max(value).alias("greatest"),
-        )
-        narrowed = {
-            "_removes": removes,
-            "rounds": F.col("rounds") + removes.cast("int"),
-            "_low": F.greatest(least, F.when(removes, mean - reach)),
-            "_high": F.least(greatest, F.when(removes, mean + reach)),
-        }
-        state = materialize(moments.withColumns(narrowed))
-        if state.where("_removes").isEmpty():
-            return state.select(*keys, "total", "kept", "rounds", "mean", "greatest")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogmill.operators.sizing import lookup_side
 from smogmill.session import materialize
 
 LINKS_PER_SLICE = 2_000_000
@@ -38,7 +39,8 @@ def connected_components(links: DataFrame, links_per_slice: int = LINKS_PER_SLIC
 
     labels = passes.pop().toDF("node", "component")
     for parents in reversed(passes):
-        labels = parents.join(labels.toDF("parent", "component"), "parent", "left").select(
+        merged_roots = lookup_side(labels.toDF("parent", "component"))
+        labels = parents.join(merged_roots, "parent", "left").select(
             "node", F.coalesce("component", "parent").alias("component")
         )
     return labels

@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogmill.functions.lists import computed_once
 from smogmill.operators.keyed import join_on_keys
 
 Place = Callable[[Column], Column]
 
-# A band is about 4 % wide, which is room for fewer than a million different 32-bit floats.
-BANDS_PER_DOUBLING = 16
+# A band is about 1 % wide, which is room for fewer than 200,000 different 32-bit floats.
+BANDS_PER_DOUBLING = 64
 _BELOW_LEAST_EXPONENT = -1075
 
 
@@ -38,7 +39,7 @@ def values_at_places(counts: DataFrame, keys: Sequence[str], **places: Place) ->
     ``counts`` has finite ``value`` and ``weight`` columns, as :func:`value_counts` gives, and is
     read twice. A place is a function of the group's total.
     """
-    banded = counts.select(*keys, "value", "weight", _band(F.col("value")).alias("_band"))
+    banded = counts.select(*keys, "value", "weight", band_of(F.col("value")).alias("_band"))
     total, below, size = F.col("total"), F.col("_below"), F.col("_size")
     bands = Window.partitionBy(*keys).orderBy("_band")
     all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -80,11 +81,15 @@ def array_median(values: Column) -> Column:
         lower, upper = ordered[F.shiftright(size - 1, 1)], ordered[F.shiftright(size, 1)]
         return (lower.cast("double") + upper) / 2
 
-    # Passing the sorted array through a lambda keeps it from being sorted for each use.
-    return F.transform(F.array(F.sort_array(values)), middle)[0]
+    return computed_once(F.sort_array(values), middle)
 
 
-def _band(value: Column) -> Column:
-    """A number that never falls as the value rises."""
-    magnitude = F.floor((F.log2(F.abs(value)) - _BELOW_LEAST_EXPONENT) * BANDS_PER_DOUBLING)
+def band_of(value: Column, per_doubling: int = BANDS_PER_DOUBLING) -> Column:
+    """The number of a value's band on a logarithmic scale; it never falls as the value rises."""
+    magnitude = F.floor((F.log2(F.abs(value)) - _BELOW_LEAST_EXPONENT) * per_doubling)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+
+
+def band_edge(band: Column, per_doubling: int = BANDS_PER_DOUBLING) -> Column:
+    """The end of a band that is nearer to zero."""
+    return F.signum(band) * F.pow(2, F.abs(band) / per_doubling + _BELOW_LEAST_EXPONENT)

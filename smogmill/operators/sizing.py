@@ -20,7 +20,8 @@ def lookup_side(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> Data
     """Materialize the smaller side of a join, marked for broadcast only if it proves small.
 
     Spark can't estimate the size of an aggregate, and finds out only after it has shuffled the
-    large side too. A side beyond ``most_bytes`` is joined by shuffling as usual.
+    large side too. A side beyond ``most_bytes`` is shuffled, and as a plain table it lets Spark
+    split the join's skewed partitions, which it can't do right after an aggregate.
     """
     return _broadcast_if_small(materialize(rows), most_bytes)
 
@@ -41,12 +42,12 @@ def split_hot_groups(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out text that is costly to parse, if its few files would leave most cores idle.
+    """Share out text that is costly to parse, if its few files would leave half the cores idle.
 
     An input with enough splits of its own, as any large one has, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def _broadcast_if_small(stored: DataFrame, most_bytes: int) -> DataFrame:

@@ -12,6 +12,7 @@ from smogmill.functions.pairs import (
     as_dictionary,
     keep_keys,
     keyed_pairs,
+    last_per_key,
     pair,
     remove_keys,
     renamed_key,
@@ -38,7 +39,7 @@ RENAME_RULES = {
 
 
 def dictionaries(catalogue: DataFrame) -> DataFrame:
-    """Each record's attributes and name as a dictionary, and how many pairs it ``overwritten``."""
+    """Each record's attributes and name as a dictionary, and how many pairs were overwritten."""
     pairs = F.array_append(keyed_pairs(F.col("attributes")), pair(F.lit("name"), F.col("name")))
     return catalogue.select(
         "entry_id",
@@ -68,28 +69,30 @@ def rename_attributes(
     """Rename keys by each mode's ordered rules. Of pairs that end on one key, the last wins."""
     if not rules:
         raise ValueError("give the rules of at least one mode")
-    new_keys = {
-        mode: {"new_key": renamed_key(F.col("pair.key"), mode, mode_rules)}
-        for mode, mode_rules in rules.items()
-    }
-    winner = F.max_by("pair", "pair_no")
+
+    def renamed(mode: str) -> Column:
+        pairs = keyed_pairs(F.col("attributes"))
+        return last_per_key(pairs, lambda entry: renamed_key(entry["key"], mode, rules[mode]))
+
+    modes = row_per_variant("mode", {mode: {"groups": renamed(mode)} for mode in rules})
     return (
-        expand(catalogue, pair=keyed_pairs(F.col("attributes")))
-        .select("entry_id", "pair_no", "pair", row_per_variant("mode", new_keys))
-        .groupBy("entry_id", "mode", "new_key")
-        .agg(
-            winner["key"].alias("old_key"),
-            winner["value"].alias("value"),
-            F.count("*").cast("int").alias("sources"),
+        catalogue.select("entry_id", modes)
+        .select("entry_id", "mode", F.inline("groups"))
+        .select(
+            "entry_id",
+            "mode",
+            F.col("key").alias("new_key"),
+            F.col("last.key").alias("old_key"),
+            "last.value",
+            F.col("uses").alias("sources"),
         )
     )
 
 
 def patch_locations(catalogue: DataFrame, patches: DataFrame, strict: bool = False) -> DataFrame:
     """Apply the edits to each location's newest attributes. A strict run fails if any does."""
-    documents = newest_records(catalogue, "attributes").withColumn(
-        "attributes", as_dictionary(keyed_pairs(F.col("attributes")))
-    )
+    newest = newest_records(catalogue, "attributes")
+    documents = newest.withColumn("attributes", as_dictionary(F.col("attributes")))
     patched = apply_patches(documents, patches.withColumnRenamed("location_id", "id"))
     if strict:
         patched = materialize(patched)

@@ -52,7 +52,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     parsed = select_once(
         exploded,
         "*",
-        value=F.coalesce(if_number(sent).cast("float"), parse_number(if_string(sent))),
+        value=F.coalesce(parse_number(sent.cast("string")), if_number(sent).cast("float")),
         measure_date=parse_instant(F.col("record.period.datetime_from.utc")),
     )
     status = F.coalesce(

@@ -34,7 +34,7 @@ def spikes(readings: DataFrame, threshold: float = 10, min_readings: int = 24) -
 def background_levels(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each series' mean after outliers have been removed until none is left."""
     return sigma_clip(kept_readings(readings), SERIES_KEY, sigmas).withColumnsRenamed(
-        {"total": "readings", "mean": "clipped_mean", "greatest": "max_kept"}
+        {"total": "readings", "steps": "rounds", "mean": "clipped_mean", "greatest": "max_kept"}
     )
 
 

@@ -151,8 +151,9 @@ def run_chart_report(
     def write(staging: Folder) -> None:
         with staging.scratch() as parts:
             pages.write.partitionBy("page").text(parts.path)
-            for number in range(1, page_count + 1):
-                (part,) = parts.find(f"page={number}/part-*")
+            # Spark picks the names of its files, but pages need names to link to.
+            for part in parts.find("page=*/part-*"):
+                number = int(part.removeprefix("page=").partition("/")[0])
                 (parts / part).move_to(staging / (PAGE_NAME % number))
 
     drop.part(report_date, "charts").publish(write)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smogmill.functions.geo import is_on_globe, position_of
 from smogmill.operators.components import with_component
 from smogmill.operators.proximity import chain_links
+from smogmill.operators.sizing import lookup_side
 from smogmill.plans.catalogue.crawls import newest_records
 from smogmill.session import materialize
 from smogmill.sources.tables import read_table
@@ -30,11 +31,12 @@ def site_groups(catalogue: DataFrame, radius_km: float = 0.2) -> DataFrame:
     """Each id's site: the ids connected to it by steps of at most ``radius_km``."""
     points = materialize(location_positions(catalogue).withColumnRenamed("id", "node"))
     ids = catalogue.select(F.col("id").alias("node")).distinct()
-    members = with_component(ids, chain_links(points, radius_km))
+    members = materialize(with_component(ids, chain_links(points, radius_km)))
     sites = members.groupBy("component").agg(
         F.min("node").alias("site_id"), F.count("*").alias("site_size")
     )
-    return members.join(sites, "component").select(F.col("node").alias("id"), "site_id", "site_size")
+    placed = members.join(lookup_side(sites), "component")
+    return placed.select(F.col("node").alias("id"), "site_id", "site_size")
 
 
 def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:

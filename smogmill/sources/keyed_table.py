@@ -29,6 +29,9 @@ GRAINS = ("day", "month", "year")
 # Periods are hashed to this many shuffle partitions, which Spark then merges or splits by size.
 _PERIOD_SLOTS = 1024
 
+# Up to this many new keys are sent to the stored rows; beyond it, both sides are shuffled.
+_MOST_BROADCAST_KEYS = 300_000
+
 
 @dataclasses.dataclass(frozen=True)
 class TableLayout:
@@ -111,16 +114,21 @@ class KeyedTable:
 
     def _merged(self, incoming: DataFrame, rank: str | None) -> DataFrame:
         """The new content of every partition into which ``incoming`` falls."""
-        if not self._partitions():
+        partitions, key = self._partitions(), self.layout.key
+        if not partitions:
             return incoming
         incoming = materialize(incoming)
-        touched = self._touched(incoming, self._day())
+        counts = self._rows_per_period(incoming, self._day())
+        touched = sorted(counts.keys() & partitions.keys())
+        stored = self._scan(partitions[period] for period in touched)
         contested = self._period(self._day()).isin([F.lit(day).cast(DATE) for day in touched])
-        stored, rivals, key = self._scan(touched.values()), incoming.where(contested), self.layout.key
-        if rank is None:
-            return _together(join_on_keys(stored, rivals, key, "left_anti"), incoming)
-        winners = latest_per_key(_together(stored, rivals), key, [rank])
-        return _together(winners, incoming.where(~contested))
+        if rank is not None:
+            winners = latest_per_key(_together(stored, incoming.where(contested)), key, [rank])
+            return _together(winners, incoming.where(~contested))
+        replaced = incoming.where(contested).select(*key)
+        if sum(counts[period] for period in touched) <= _MOST_BROADCAST_KEYS:
+            replaced = F.broadcast(replaced)
+        return _together(join_on_keys(stored, replaced, key, "left_anti"), incoming)
 
     def _partitions(self) -> dict[str, str]:
         """The current folder of each period, which is named by its first day."""
@@ -133,14 +141,16 @@ class KeyedTable:
         return current
 
     def _touched(self, rows: DataFrame, day: Column) -> dict[str, str]:
-        """The stored partitions into which ``rows`` fall; the calendar bounds their number."""
+        """The stored partitions into which ``rows`` fall."""
         stored = self._partitions()
-        if not stored:
-            return {}
-        starts = rows.select(self._period(day).alias("start")).distinct()
-        periods = {period for (period,) in starts.select(F.col("start").cast("string")).collect()}
+        periods = self._rows_per_period(rows, day) if stored else {}
         return {period: path for period, path in stored.items() if period in periods}
 
+    def _rows_per_period(self, rows: DataFrame, day: Column) -> dict[str, int]:
+        """The calendar bounds what is collected here."""
+        counts = rows.groupBy(self._period(day).alias("start")).count()
+        return dict(counts.select(F.col("start").cast("string"), "count").collect())
+
     def _day(self) -> Column:
         column = self.layout.time_column
         if column is None:

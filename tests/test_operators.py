@@ -35,6 +35,7 @@ def skewed_values():
         None: [float(dice.randrange(-3, 4)) for _ in range(200)] + [500.0, -90.0, 1e-300],
         "small": [1.0, 2.0] * 10 + [3.0, 99.0],
         "constant": [0.5] * 150,
+        "narrow": [-500 - dice.expovariate(1) / 1000 for _ in range(140)],
         "single": [7.0],
     }
 
@@ -104,7 +105,7 @@ def test_only_inputs_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
-    assert 2 * spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() >= cores
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
 def test_splitting_off_hot_groups_loses_no_row(spark, skewed_values):
@@ -136,15 +137,16 @@ def test_outliers_are_the_same_in_hot_and_ordinary_groups(spark, skewed_values,
     assert_same_rows(far_from_median(rows, ["key"], 4, most_rows_in_task=limit), expected)
 
 
-@pytest.mark.parametrize("limit", [100, 1000])
-def test_clipping_is_the_same_in_hot_and_ordinary_groups(spark, skewed_values, limit):
-    columns = ("key", "total", "kept", "rounds", "mean", "greatest")
+@pytest.mark.parametrize("limit, bands", [(1000, 1024), (100, 1024), (100, 4), (0, 1)])
+def test_clipping_is_the_same_in_hot_and_ordinary_groups(spark, skewed_values, limit, bands):
+    columns = ("key", "total", "kept", "steps", "mean", "greatest")
     expected = [
         dict(zip(columns, (key, *brute_force.sigma_clip(values))))
         for key, values in skewed_values.items()
     ]
     rows = value_rows(spark, skewed_values)
-    assert_same_rows(sigma_clip(rows, ["key"], most_values_in_task=limit), expected)
+    clipped = sigma_clip(rows, ["key"], most_rows_in_task=limit, bands_per_doubling=bands)
+    assert_same_rows(clipped, expected, tolerance=1e-12)
 
 
 @pytest.mark.parametrize("min_length", [1, 2, 6])

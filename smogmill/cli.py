@@ -20,7 +20,7 @@ from smogmill.errors import SettingsError
 from smogmill.plans.daily.averages import run_aggregate
 from smogmill.plans.daily.cycle import run_cycle
 from smogmill.plans.daily.upkeep import run_refresh
-from smogmill.plans.ingest.checkpoints import load_checkpoint
+from smogmill.plans.ingest.checkpoints import load_checkpoint, rewind_checkpoint
 from smogmill.plans.ingest.incremental import run_ingest
 from smogmill.plans.ingest.load import run_load
 from smogmill.plans.ingest.pages import run_backfill
@@ -96,6 +96,15 @@ def backfill(spark: SparkSession, settings: Namespace) -> None:
     run_backfill(warehouse, pages, _stations(warehouse, settings))
 
 
+def rewind(spark: SparkSession, settings: Namespace) -> None:
+    """Set marks that are ahead of the stored readings back, so that the gap is fetched again."""
+    warehouse = _warehouse(spark, settings)
+    warehouse.readings.require()
+    marks = load_checkpoint(spark, warehouse.checkpoint.latest())
+    moves = rewind_checkpoint(warehouse, marks, warehouse.readings.read())
+    log.info("set %d marks back", moves.count())
+
+
 def aggregate(spark: SparkSession, settings: Namespace) -> None:
     """Nightly: drop impossible readings and upsert the daily means."""
     run_aggregate(_warehouse(spark, settings), settings.since)
@@ -180,6 +189,8 @@ def parse_settings(arguments: Sequence[str] | None = None) -> Namespace:
     command = add(backfill, "warehouse", landed=True, listed=True)
     command.add_argument("--pages", required=True, help="folder of response pages")
 
+    add(rewind, "warehouse")
+
     command = add(aggregate, "warehouse")
     command.add_argument("--since", type=iso_date, help="first day to recompute (default: all)")
 

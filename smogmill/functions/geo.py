@@ -29,7 +29,8 @@ def is_on_globe(latitude: Column, longitude: Column) -> Column:
 def position_of(latitude: Column, longitude: Column) -> Column:
     """The point in space at a latitude and longitude in degrees."""
     north, east = F.radians(latitude), F.radians(longitude)
-    direction = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    across = F.cos(north)
+    direction = {"x": across * F.cos(east), "y": across * F.sin(east), "z": F.sin(north)}
     return per_axis(lambda axis: direction[axis] * EARTH_RADIUS_KM)
 
 
@@ -48,10 +49,11 @@ def boxes_within(
 ) -> Column:
     """Whether two boxes, each given by its low and high corner, may hold positions that close."""
     (low, high), (other_low, other_high) = first, second
-    return _at_most(
-        lambda axis: F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0)),
-        radius_km,
-    )
+
+    def gap(axis: str) -> Column:
+        return F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0))
+
+    return _at_most(gap, radius_km)
 
 
 def _at_most(offset: Callable[[str], Column], radius_km: float) -> Column:

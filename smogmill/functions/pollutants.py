@@ -20,6 +20,9 @@ POLLUTANTS = tuple(NORMS)
 NORM_LEVELS = {pollutant: level for pollutant, (level, _) in NORMS.items()}
 ANNUAL_POLLUTANTS = tuple(name for name, (_, period) in NORMS.items() if period == "annual")
 
+# Highest plausible values in µg/m³ where the range rule's own limit lies below the norm.
+RAISED_LIMITS = {"co": 50_000}
+
 # An eight-hour ozone mean counts only if six of its hours have data.
 OZONE_SPAN_HOURS = 8
 OZONE_MIN_HOURS = 6

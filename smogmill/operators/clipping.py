@@ -59,9 +59,9 @@ def _clip_by_bands(
     edge = band_edge(band, per_doubling)
     shift = F.sum(weight * (value - edge)) / F.sum(weight)
     squares = F.sum(weight * (value - edge) * (value - edge)) - F.sum(weight) * shift * shift
-    is_single = F.min(value) == F.max(value)
-    centre = F.when(is_single, F.min(value)).otherwise(edge + shift)
-    shape = F.array(F.sum(weight), F.min(value), F.max(value), F.when(is_single, 0).otherwise(squares))
+    least, greatest = F.min(value), F.max(value)
+    centre = F.when(least < greatest, edge + shift).otherwise(least)
+    shape = F.array(F.sum(weight), least, greatest, F.when(least < greatest, squares).otherwise(0))
     bars = F.collect_list(F.struct("centre", "shape"))
 
     opened = counts.select(*keys, band, F.lit(True).alias("_opened")).limit(0)
@@ -115,7 +115,7 @@ def _clipper(sigmas: float) -> Callable[..., Column]:
             bars, steps = bars[:, stays], steps + 1
 
     @F.pandas_udf(
-        "total bigint, kept bigint, steps int, mean double, greatest double, undecided array<double>"
+        "total long, kept long, steps int, mean double, greatest double, undecided array<double>"
     )
     def clip_each(values: pd.Series, shapes: pd.Series) -> pd.DataFrame:
         columns = ["total", "kept", "steps", "mean", "greatest", "undecided"]

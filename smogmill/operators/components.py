@@ -58,7 +58,8 @@ def _rank(node: str, seed: int) -> Column:
 
 def _contract_slices(links: DataFrame, seed: int, links_per_slice: int) -> DataFrame:
     """Each node with its root in every slice that holds it."""
-    ranked = links.select("a", "b", _rank("a", seed).alias("rank_a"), _rank("b", seed).alias("rank_b"))
+    ranks = {"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)}
+    ranked = links.select("a", "b").withColumns(ranks)
     later_end = F.when(F.col("rank_a") > F.col("rank_b"), F.col("a")).otherwise(F.col("b"))
     return (
         ranked.withColumn("later_end", later_end)

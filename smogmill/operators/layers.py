@@ -28,7 +28,7 @@ def merge_layers(layers: DataFrame, keys: Sequence[str], on_override: str = "err
     pairs that changed an earlier one; ``on_override`` says what that leads to.
     """
     if on_override not in OVERRIDE_POLICIES:
-        raise ValueError(f"unknown override policy {on_override!r}; choose from {OVERRIDE_POLICIES}")
+        raise ValueError(f"unknown policy {on_override!r}; choose from {OVERRIDE_POLICIES}")
     has_list, has_map = F.col("list_value").isNotNull(), F.col("map_value").isNotNull()
     kinds = layers.groupBy(*keys).agg(
         F.count("*").cast("int").alias("layers"),
@@ -37,8 +37,9 @@ def merge_layers(layers: DataFrame, keys: Sequence[str], on_override: str = "err
         .otherwise("invalid")
         .alias("kind"),
     )
+    all_lists = kinds.where(F.col("kind") == "list")
     lists = (
-        join_on_keys(layers.where(has_list), kinds.where(F.col("kind") == "list"), keys, "left_semi")
+        join_on_keys(layers.where(has_list), all_lists, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.flatten(collect_in_order(F.col("list_value"), F.col("name"))).alias("merged_list"))
     )

@@ -19,16 +19,17 @@ RunningAggregate = tuple[Callable[[str], Column], Column]
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, which must leave no ties. The result is sorted."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = materialize(
-        ranged.withColumns({"_block": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    places = {"_block": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    blocks = materialize(ranged.withColumns(places))
+    # One row per partition is collected, to tell each how many rows come before it.
     sizes = blocks.groupBy("_block").agg(F.min(name), F.count("*")).collect()
     shifts, rows_before = {0: 0}, 0
     for block, first_id, size in sorted(sizes):
         shifts[block] = rows_before + 1 - first_id
         rows_before += size
     literals = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts) + 1))
-    return blocks.withColumn(name, F.col(name) + F.expr(f"array({literals})[_block]")).drop("_block")
+    shift = F.expr(f"array({literals})[_block]")
+    return blocks.withColumn(name, F.col(name) + shift).drop("_block")
 
 
 def with_preceding(

@@ -47,7 +47,8 @@ def values_at_places(counts: DataFrame, keys: Sequence[str], **places: Place) ->
     wanted_bands = (
         banded.groupBy(*keys, "_band")
         .agg(F.sum("weight").alias("_size"))
-        .withColumns({"total": F.sum(size).over(all_bands), "_below": F.sum(size).over(bands) - size})
+        .withColumn("total", F.sum(size).over(all_bands))
+        .withColumn("_below", F.sum(size).over(bands) - size)
         .where(reduce(operator.or_, holds_place))
         .drop("_size")
     )

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import micros_between, utc_day
+from smogmill.operators.ordering import with_preceding
+from smogmill.session import materialize
 
 # Longer stretches copy fewer rows into the next one; shorter ones cut a dense series finer.
 SPANS_PER_STRETCH = 3
@@ -62,6 +64,19 @@ def gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than_micros: in
     )
 
 
+def merge_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Join each group's intervals that overlap or touch; ``parts`` counts those joined."""
+    by_start = rows.groupBy(*keys, start).agg(F.max(end).alias(end), F.count("*").alias("parts"))
+    begin, day = F.col(start), utc_day(F.col(start))
+    reached = with_preceding(materialize(by_start), keys, [start], day, _reach=(F.max, F.col(end)))
+    opening = F.when(F.col("_reach").isNull() | (begin > F.col("_reach")), begin)
+    return (
+        with_preceding(materialize(reached), keys, [start], day, _opened=(F.max, opening))
+        .groupBy(*keys, F.coalesce(opening, "_opened").alias(start))
+        .agg(F.max(end).alias(end), F.sum("parts").alias("parts"))
+    )
+
+
 def trailing_mean(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, span_micros: int
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.matching import NameMatch
@@ -18,7 +18,7 @@ from smogmill.functions.pairs import (
     renamed_key,
 )
 from smogmill.operators.patches import apply_patches
-from smogmill.operators.rows import expand, refuse_any, row_per_variant
+from smogmill.operators.rows import refuse_any, row_per_variant
 from smogmill.plans.catalogue.crawls import newest_records
 from smogmill.session import materialize
 from smogmill.sources.tables import read_table
@@ -60,7 +60,8 @@ def split_attributes(catalogue: DataFrame, matches: Sequence[NameMatch]) -> Data
     }
     if not matches or len(splits) < len(matches):
         raise ValueError("give one match for each mode to be used")
-    return catalogue.where(attributes.isNotNull()).select("entry_id", row_per_variant("mode", splits))
+    described = catalogue.where(attributes.isNotNull())
+    return described.select("entry_id", row_per_variant("mode", splits))
 
 
 def rename_attributes(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import local_day, local_day_hours, utc_day
-from smogmill.functions.pollutants import POLLUTANTS, micrograms_factor
+from smogmill.functions.pollutants import POLLUTANTS, RAISED_LIMITS, micrograms_factor
 from smogmill.functions.text import trimmed
 from smogmill.functions.values import HIGHEST_VALUE, LOWEST_VALUE, in_range
 from smogmill.operators.keyed import latest_per_key
@@ -20,9 +20,6 @@ from smogmill.sources.warehouse import DAILY, Warehouse
 
 LOCAL_ZONE = "Europe/Warsaw"
 
-# Upper limits in µg/m³ that replace the general one, which lies below the norm for co.
-RAISED_LIMITS = {"co": 50_000}
-
 DAILY_BY_STATION = DAILY.extended("groups_lost", key=("station_id", "day"))
 
 

@@ -4,9 +4,14 @@ from smogmill.plans.ingest.checkpoints import (
     checkpoint_advance,
     checkpoint_audit,
     checkpoint_restore,
+    checkpoint_rewind,
 )
 from smogmill.plans.ingest.feed import feed_validation
-from smogmill.plans.ingest.incremental import incremental_ingest, ingest_station_instant_key
+from smogmill.plans.ingest.incremental import (
+    incremental_ingest,
+    ingest_skipped_readings,
+    ingest_station_instant_key,
+)
 from smogmill.plans.ingest.load import create_and_load_tables
 from smogmill.plans.ingest.monitoring import (
     feed_corrections,
@@ -26,6 +31,7 @@ __all__ = [
     "checkpoint_advance",
     "checkpoint_audit",
     "checkpoint_restore",
+    "checkpoint_rewind",
     "create_and_load_tables",
     "feed_corrections",
     "feed_late_arrivals",
@@ -35,6 +41,7 @@ __all__ = [
     "ingest_page_plan",
     "ingest_resume_points",
     "ingest_run_metrics",
+    "ingest_skipped_readings",
     "ingest_station_instant_key",
     "page_backfill_ingest",
     "page_json_query",

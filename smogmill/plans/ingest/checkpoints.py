@@ -128,6 +128,26 @@ def audit_marks(marks: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def rewind_checkpoint(warehouse: Warehouse, marks: DataFrame, readings: DataFrame) -> DataFrame:
+    """Set the marks that are ahead of ``readings`` back to them, and return those moves.
+
+    An ingest never moves a mark backwards, so after readings were lost it would skip them for
+    good. A station without any reading starts again from the beginning of history.
+    """
+    stored_until = F.greatest("newest", history_start())
+    is_ahead = parse_mark(F.col("last_date")) > stored_until
+    moves = materialize(
+        marks.join(_newest_instants(readings), "station_id", "left").select(
+            "station_id",
+            F.col("last_date").alias("old_mark"),
+            F.when(is_ahead, format_mark(stored_until)).alias("new_mark"),
+        )
+    )
+    saved = F.coalesce("new_mark", "old_mark").alias("last_date")
+    save_checkpoint(warehouse, moves.select("station_id", saved))
+    return moves.where(F.col("new_mark").isNotNull())
+
+
 def _newest_instants(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id").agg(whole_seconds(F.max("measure_date")).alias("newest"))
 
@@ -155,3 +175,12 @@ def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "station_checkpoints"),
         read_table(spark, data_dir, "measurements"),
     )
+
+
+def checkpoint_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the marks that would make the next ingest skip readings that were never stored."""
+    return rewind_checkpoint(
+        Warehouse.for_one_run(spark, "checkpoint"),
+        read_table(spark, data_dir, "station_checkpoints"),
+        read_table(spark, data_dir, "measurements"),
+    )

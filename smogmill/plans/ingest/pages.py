@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import history_start, parse_instant
-from smogmill.functions.json_text import array_records, if_number, if_string, parse_record
+from smogmill.functions.json_text import array_records, if_number, if_string
 from smogmill.functions.values import parse_number
 from smogmill.operators.keyed import latest_per_key
 from smogmill.operators.ordering import with_preceding
@@ -119,9 +119,8 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
             F.bool_or(status.isin(BROKEN_PAGE, EMPTY_PAGE)).alias("stops"),
             F.max(F.when(status == VALID, F.col("measure_date"))).alias("newest"),
         )
-        .withColumn(
-            "stop_page", F.min(F.when(F.col("stops") & in_limit, page)).over(Window.partitionBy(_RUN))
-        )
+        .withColumn("stop_page", F.when(F.col("stops") & in_limit, page))
+        .withColumn("stop_page", F.min(stop_page).over(Window.partitionBy(_RUN)))
     )
     is_read = in_limit & (stop_page.isNull() | (page < stop_page))
     outcome = (

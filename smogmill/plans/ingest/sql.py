@@ -1,6 +1,15 @@
 """DuckDB SQL for the results of the ingest jobs."""
 
-from smogmill.plans.sql import HISTORY_START, INGESTED, LISTED, RECORDS, instant, mark, number
+from smogmill.plans.sql import (
+    HISTORY_START,
+    INGESTED,
+    LAST_VERSION,
+    LISTED,
+    RECORDS,
+    instant,
+    mark,
+    number,
+)
 
 INCREMENTAL_INGEST = f"WITH {INGESTED} SELECT * FROM ingested"
 
@@ -51,6 +60,33 @@ FROM station_checkpoints FULL JOIN (
     FROM measurements GROUP BY station_id) USING (station_id)
 """
 
+CHECKPOINT_REWIND = f"""
+SELECT station_id, last_date AS old_mark, strftime(stored_until, '%Y-%m-%dT%H:%M:%SZ') AS new_mark
+FROM station_checkpoints c, LATERAL (
+    SELECT greatest(max(measure_date), {HISTORY_START}) AS stored_until
+    FROM measurements m WHERE m.station_id = c.station_id)
+WHERE {mark("last_date")} > stored_until
+"""
+
+INGEST_SKIPPED_READINGS = f"""
+WITH {LISTED}, {RECORDS},
+skipped AS (
+    SELECT *, CASE WHEN station_id NOT IN (SELECT station_id FROM listed) THEN 'unlisted'
+                   WHEN measure_date < {HISTORY_START} THEN 'before_history'
+                   ELSE 'before_mark' END AS reason
+    FROM valid LEFT JOIN station_checkpoints USING (station_id)
+    WHERE reason = 'unlisted' OR measure_date < coalesce({mark("last_date")}, {HISTORY_START})
+    {LAST_VERSION}
+)
+SELECT s.station_id, reason, count(*) AS readings, count(*) - count(m.station_id) AS missing,
+       count(m.station_id) FILTER (m.value IS DISTINCT FROM s.value) AS differing,
+       min(s.measure_date) AS first_instant, max(s.measure_date) AS last_instant
+FROM skipped s LEFT JOIN measurements m
+  ON m.station_id = s.station_id AND m.measure_date = s.measure_date
+ AND m.parameter IS NOT DISTINCT FROM s.parameter
+GROUP BY ALL
+"""
+
 CHECKPOINT_RESTORE = f"""
 WITH objects AS (
     SELECT file_id, if(try(json_type(body)) = 'OBJECT', body, '{{}}') AS body FROM checkpoint_files

@@ -69,7 +69,7 @@ def forecast_days(daily: DataFrame, start: datetime.date = HELD_OUT_FROM) -> Dat
 def exceedance_chances(
     daily: DataFrame, pollutant: str = "pm10", start: datetime.date = HELD_OUT_FROM
 ) -> DataFrame:
-    """The ``probability`` of a day above the norm, by a logistic regression fitted before ``start``.
+    """The ``probability`` of a day above the norm, by logistic regression on days before ``start``.
 
     Without enough history of both outcomes, every day gets the smoothed past share.
     """

@@ -26,9 +26,10 @@ def day_profiles(readings: DataFrame, parameter: str = "pm10", min_readings: int
         .where(F.col("readings") >= min_readings)
         .groupBy("station_id")
         .agg(collect_in_order(F.col("mean"), F.col("hour")).alias("means"))
-        .withColumn("level", F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / 24)
+        .withColumn("level", F.aggregate("means", F.lit(0.0), lambda total, x: total + x) / 24)
         .where((F.size("means") == 24) & (F.col("level") > 0))
-        .select("station_id", F.transform("means", lambda mean: mean / F.col("level")).alias("profile"))
+        .withColumn("profile", F.transform("means", lambda mean: mean / F.col("level")))
+        .select("station_id", "profile")
     )
 
 

@@ -39,7 +39,10 @@ def annual_verdicts(daily: DataFrame, min_coverage: float = 0.75) -> DataFrame:
         day_values(in_micrograms(daily, ANNUAL_POLLUTANTS))
         .withColumn("year", F.year("day"))
         .groupBy(*POLLUTANT_KEY, "year")
-        .agg(F.avg("day_value").alias("annual_mean"), (F.count("*") / days_in_year).alias("coverage"))
+        .agg(
+            F.avg("day_value").alias("annual_mean"),
+            (F.count("*") / days_in_year).alias("coverage"),
+        )
         .withColumn("verdict", verdict)
     )
 

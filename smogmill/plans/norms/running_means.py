@@ -35,7 +35,8 @@ def ozone_day_peaks(readings: DataFrame) -> DataFrame:
 
 def trailing_day_means(readings: DataFrame) -> DataFrame:
     """At every kept reading, the mean of its series over the 24 hours up to it."""
-    means = trailing_mean(kept_readings(readings), SERIES_KEY, "measure_date", "value", MICROS_PER_DAY)
+    kept = kept_readings(readings)
+    means = trailing_mean(kept, SERIES_KEY, "measure_date", "value", MICROS_PER_DAY)
     return means.withColumnsRenamed({"count": "readings", "mean": "mean_24h"})
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import MICROS_PER_HOUR, epoch_hour, micros_between, utc_day
+from smogmill.functions.pollutants import NORM_LEVELS, RAISED_LIMITS, micrograms_factor
 from smogmill.functions.text import crc32_of, lower_hex
 from smogmill.functions.values import RANGE_VERDICTS, in_range, range_verdict
-from smogmill.operators.timeseries import gaps
+from smogmill.operators.timeseries import gaps, merge_intervals
 from smogmill.plans.series import POLLUTANT_KEY
 from smogmill.sources.folders import VersionedFolder
 from smogmill.sources.tables import read_table
@@ -37,6 +38,30 @@ def verdict_counts(screened: DataFrame) -> DataFrame:
     )
 
 
+def ceiling_losses(readings: DataFrame, pollutant: str = "co") -> DataFrame:
+    """Station-days on which the range rule drops high readings that are physically possible.
+
+    ``kept_mean`` is what the rule leaves and ``full_mean`` includes those readings, both in µg/m³.
+    ``hides_exceedance`` tells that only the full mean is above the norm.
+    """
+    value, norm = F.col("value"), NORM_LEVELS[pollutant]
+    micrograms = value.cast("double") * micrograms_factor(F.lit(pollutant), F.col("unit"))
+    hidden = (F.col("full_mean") > norm) & (F.coalesce("kept_mean", F.lit(0)) <= norm)
+    return (
+        readings.where(F.col("parameter") == pollutant)
+        .where(in_range(micrograms, high=RAISED_LIMITS[pollutant]))
+        .groupBy("station_id", utc_day(F.col("measure_date")).alias("day"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(~in_range(value)).alias("dropped"),
+            F.avg(F.when(in_range(value), micrograms)).alias("kept_mean"),
+            F.avg(micrograms).alias("full_mean"),
+        )
+        .where(F.col("dropped") > 0)
+        .withColumn("hides_exceedance", hidden)
+    )
+
+
 def completeness(readings: DataFrame, enough_hours: int = HOURS_FOR_COMPLETE_DAY) -> DataFrame:
     """The hours with a kept value for each station and parameter, on each day the table covers.
 
@@ -68,6 +93,15 @@ def hourly_gaps(readings: DataFrame) -> DataFrame:
     return holes.withColumn("missing_hours", F.ceil(hours) - 1)
 
 
+def download_ranges(readings: DataFrame) -> DataFrame:
+    """The fewest time ranges per station that cover the gaps of all its parameters.
+
+    A download asks for a station, not a parameter, and an outage hits all parameters at once.
+    """
+    ranges = merge_intervals(hourly_gaps(readings), ["station_id"], "gap_start", "gap_end")
+    return ranges.toDF("station_id", "fetch_from", "fetch_to", "gaps")
+
+
 def day_checksums(readings: DataFrame) -> DataFrame:
     """Per station-day, the exclusive or of its rows' CRC-32, which no row order can change."""
     value = F.col("value").cast("double")
@@ -96,6 +130,16 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_gaps(read_table(spark, data_dir, "measurements"))
 
 
+def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each station's gaps into the fewest downloads that would fill them."""
+    return download_ranges(read_table(spark, data_dir, "measurements"))
+
+
+def co_range_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the range rule, which ends below the co norm, understates carbon monoxide."""
+    return ceiling_losses(read_table(spark, data_dir, "measurements"))
+
+
 def station_day_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every station-day, so that two copies of the store can be compared cheaply."""
     return day_checksums(read_table(spark, data_dir, "measurements"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the data-quality jobs."""
 
-from smogmill.plans.sql import KEPT
+from smogmill.plans.sql import KEPT, MICROGRAMS
 
 OUTLIER_AUDIT = """
 SELECT station_id, parameter, count(*) AS readings,
@@ -34,6 +34,29 @@ SELECT station_id, parameter,
 FROM measurements WHERE parameter IS NOT NULL QUALIFY missing_hours > 0
 """
 
+REFETCH_RANGES = f"""
+WITH holes AS ({READING_GAPS}),
+openings AS (
+    SELECT DISTINCT station_id, gap_start AS fetch_from FROM holes h
+    WHERE NOT EXISTS (FROM holes e WHERE e.station_id = h.station_id
+                      AND e.gap_start < h.gap_start AND e.gap_end >= h.gap_start)
+)
+SELECT h.station_id, fetch_from, max(gap_end) AS fetch_to, count(*) AS gaps
+FROM holes h ASOF JOIN openings o ON o.station_id = h.station_id AND gap_start >= fetch_from
+GROUP BY ALL
+"""
+
+CO_RANGE_LOSSES = f"""
+SELECT station_id, measure_date::DATE AS day, count(*) AS readings,
+       count(*) FILTER (value > 1000) AS dropped, avg(mass) FILTER (value <= 1000) AS kept_mean,
+       avg(mass) AS full_mean,
+       full_mean > 4000 AND (kept_mean > 4000) IS NOT TRUE AS hides_exceedance
+FROM (SELECT *, value * CASE WHEN unit IN {MICROGRAMS} THEN 1 WHEN unit = 'mg/m³' THEN 1000
+                             WHEN unit = 'ppb' THEN 1.145e0 WHEN unit = 'ppm' THEN 1145 END AS mass
+      FROM measurements WHERE parameter = 'co')
+WHERE mass BETWEEN 0 AND 50000 GROUP BY station_id, day HAVING dropped > 0
+"""
+
 STUCK_SENSOR_RUNS = f"""
 WITH {KEPT},
 islands AS (

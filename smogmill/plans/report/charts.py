@@ -119,7 +119,8 @@ def station_charts(daily: DataFrame) -> DataFrame:
         marks=F.col("marks"),
         legend=F.col("legend"),
     )
-    return charts.select("station_id", "title", "lines", "norm_lines", "point_count", html.alias("html"))
+    counts = ["lines", "norm_lines", "point_count"]
+    return charts.select("station_id", "title", *counts, html.alias("html"))
 
 
 def run_chart_report(
@@ -212,12 +213,12 @@ def _marks() -> Column:
         return F.when(follows, filled("L{at}", at=place)).otherwise(filled("M{at}h0", at=place))
 
     path = F.array_join(F.transform("points", step), "")
-    end = _last_point()
-    name = filled(_END_LABEL, x=_x(end["day"]), y=_y(end["value"]), name=escaped(F.col("parameter")))
-    norm_height = _y(F.col("norm_value"))
+    end, parameter = _last_point(), escaped(F.col("parameter"))
+    name = filled(_END_LABEL, x=_x(end["day"]), y=_y(end["value"]), name=parameter)
+    norm_height, norm_label = _y(F.col("norm_value")), F.col("norm_label")
     return F.concat_ws(
         "",
-        filled(_NORM, hue=_hue(), left=_LEFT, right=_RIGHT, y=norm_height, label=F.col("norm_label")),
+        filled(_NORM, hue=_hue(), left=_LEFT, right=_RIGHT, y=norm_height, label=norm_label),
         filled(_SERIES, hue=_hue(), path=path, label=escaped(F.col("label"))),
         F.when(_hue() == "other", name),
     )

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogmill.functions.pollutants import is_micrograms
 from smogmill.operators.ordering import numbered
 from smogmill.operators.rows import preview
-from smogmill.plans.report.series import DropFolder, report_order, today
+from smogmill.plans.report.series import DropFolder, line_captions, report_order, today
 from smogmill.plans.stations.lists import ID_ONLY_LIST, list_entries
 from smogmill.session import materialize
 from smogmill.sources.folders import VersionedFolder
@@ -61,6 +62,34 @@ def chart_grid(daily: DataFrame) -> DataFrame:
     )
 
 
+def misleading_points(daily: DataFrame) -> DataFrame:
+    """Per line and unit, the points that a chart presents in a unit they are not in.
+
+    They are ``mislabelled`` if the line's label names another unit, and ``unlike_norm`` if they
+    are drawn against a norm without being in µg/m³. Spellings of that unit count as one.
+    """
+    unit, label_unit = F.col("unit"), F.col("label_unit")
+    in_micrograms = is_micrograms(unit).eqNullSafe(True)
+    labelled_so = is_micrograms(label_unit).eqNullSafe(True)
+    return (
+        daily.groupBy("station_id", "parameter", "unit")
+        .agg(
+            F.count("*").alias("points"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+        .join(line_captions(daily), ["station_id", "parameter"])
+        .withColumns(
+            {
+                "mislabelled": ~(unit.eqNullSafe(label_unit) | (in_micrograms & labelled_so)),
+                "unlike_norm": F.col("norm_value").isNotNull() & ~in_micrograms,
+            }
+        )
+        .where(F.col("mislabelled") | F.col("unlike_norm"))
+        .drop("title", "label_unit", "norm_value", "norm_label")
+    )
+
+
 def listed_series(daily: DataFrame, id_lines: DataFrame, parameter: str) -> DataFrame:
     """One parameter's daily rows for the stations of an id-only list."""
     wanted = list_entries(id_lines).select(F.col("line").alias("station_id")).distinct()
@@ -82,6 +111,11 @@ def report_station_parameter_grid(spark: SparkSession, data_dir: str) -> DataFra
     return chart_grid(read_table(spark, data_dir, "daily_averages"))
 
 
+def report_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the report's points whose unit is not that of their label or of their norm line."""
+    return misleading_points(read_table(spark, data_dir, "daily_averages"))
+
+
 def short_list_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the daily pm25 of the stations on the id-only list."""
     lines = read_table(spark, data_dir, "station_lines").where(F.col("list_name") == ID_ONLY_LIST)

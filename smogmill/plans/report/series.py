@@ -19,9 +19,8 @@ from smogmill.sources.schemas import DAILY_AVERAGES, DOUBLE, TEXT, record
 from smogmill.sources.tables import read_table
 
 REPORT_ORDER = ("station_id", "parameter", "day", "name", "unit")
-SERIES_SCHEMA = StructType(
-    DAILY_AVERAGES.fields + record(title=TEXT, label=TEXT, norm_value=DOUBLE, norm_label=TEXT).fields
-)
+_CAPTIONS = record(title=TEXT, label=TEXT, norm_value=DOUBLE, norm_label=TEXT)
+SERIES_SCHEMA = StructType(DAILY_AVERAGES.fields + _CAPTIONS.fields)
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +81,7 @@ def line_captions(daily: DataFrame) -> DataFrame:
         "parameter",
         F.format_string("%s (ID: %s)", _or_none("name"), "station_id").alias("title"),
         F.format_string("%s (%s)", "parameter", _or_none("first.unit")).alias("label"),
+        F.col("first.unit").alias("label_unit"),
         norm.alias("norm_value"),
         F.when(norm.isNotNull(), F.format_string("WHO norm (%s)", "parameter")).alias("norm_label"),
     )
@@ -89,8 +89,8 @@ def line_captions(daily: DataFrame) -> DataFrame:
 
 def report_series(daily: DataFrame) -> DataFrame:
     """Every daily row that has a parameter, with the captions of its line."""
-    captioned = daily.join(lookup_side(line_captions(daily)), ["station_id", "parameter"])
-    return captioned.select(SERIES_SCHEMA.names)
+    captions = lookup_side(line_captions(daily).drop("label_unit"))
+    return daily.join(captions, ["station_id", "parameter"]).select(SERIES_SCHEMA.names)
 
 
 def run_report(daily: DataFrame, drop: DropFolder, report_date: datetime.date) -> None:

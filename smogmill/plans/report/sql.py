@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the report jobs."""
 
-from smogmill.plans.sql import BLANKS, LISTED, NORMS
+from smogmill.plans.sql import BLANKS, LISTED, MICROGRAMS, NORMS
 
 STATION_REPORT = f"""
 WITH {NORMS}
@@ -14,6 +14,19 @@ WINDOW chart AS (PARTITION BY station_id ORDER BY parameter, day, name, unit),
 QUALIFY parameter IS NOT NULL
 """
 
+REPORT_UNIT_AUDIT = f"""
+WITH points AS (
+    SELECT *, if(unit IN {MICROGRAMS}, 'ug/m3', unit) AS plain_unit,
+           first_value(plain_unit) OVER (
+               PARTITION BY station_id, parameter ORDER BY day, name, unit) AS first_unit
+    FROM ({STATION_REPORT})
+)
+SELECT station_id, parameter, unit, count(*) AS points, min(day) AS first_day,
+       max(day) AS last_day, label, plain_unit IS DISTINCT FROM first_unit AS mislabelled,
+       norm_value IS NOT NULL AND plain_unit IS DISTINCT FROM 'ug/m3' AS unlike_norm
+FROM points WHERE mislabelled OR unlike_norm GROUP BY ALL
+"""
+
 REPORT_SORTED_EXPORT = """
 SELECT row_number() OVER (ORDER BY station_id, parameter, day, name, unit) AS row_no,
        station_id, parameter, strftime(day, '%Y-%m-%d') AS day_text, name, unit, avg_value

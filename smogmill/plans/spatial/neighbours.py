@@ -33,7 +33,8 @@ def deviations_from_neighbours(
         .agg(F.avg("value").alias("day_value"))
         .join(station_positions(catalogue), "station_id")
     )
-    offered = value_counts(located, ["position", "day"], own).withColumnRenamed("position", "neighbour")
+    offered = value_counts(located, ["position", "day"], own)
+    offered = offered.withColumnRenamed("position", "neighbour")
     pools = materialize(positions_within(located, radius_km)).join(offered, "neighbour")
     middles = values_at_places(
         pools,

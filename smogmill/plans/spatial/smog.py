@@ -46,5 +46,6 @@ def smog_events(
 def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect days above the pm10 norm at nearby stations into events with extent and duration."""
     return smog_events(
-        read_table(spark, data_dir, "daily_averages"), read_table(spark, data_dir, "location_records")
+        read_table(spark, data_dir, "daily_averages"),
+        read_table(spark, data_dir, "location_records"),
     )

@@ -14,7 +14,7 @@ _DATE_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 def instant(text: str) -> str:
     """SQL for the instant of an ISO-8601 text, or null."""
     shape = _DATE_TIME + r"(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 
 def mark(text: str) -> str:

@@ -26,7 +26,8 @@ def pollutants_by_hour(readings: DataFrame, pollutants: tuple[str, ...] = POLLUT
     means = (
         F.avg(F.when(F.col("parameter") == name, F.col("value"))).alias(name) for name in pollutants
     )
-    return kept_readings(in_micrograms(readings, pollutants)).groupBy("station_id", start).agg(*means)
+    kept = kept_readings(in_micrograms(readings, pollutants))
+    return kept.groupBy("station_id", start).agg(*means)
 
 
 def hourly_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -53,7 +54,10 @@ def hourly_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
             F.col("a.parameter").alias("parameter_a"),
             F.col("b.parameter").alias("parameter_b"),
         )
-        .agg(F.count("*").alias("hours"), F.when(varies(a) & varies(b), pearson).alias("correlation"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.when(varies(a) & varies(b), pearson).alias("correlation"),
+        )
         .where(F.col("hours") >= min_hours)
     )
 

@@ -36,7 +36,8 @@ def worst_stations(daily: DataFrame, places: int = 10, min_days: int = 20) -> Da
         .withColumn("monthly_mean", F.col("total") / F.col("days"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("parameter", "month", "place", "station_id", "monthly_mean", F.col("days").cast("int"))
+        .withColumn("days", F.col("days").cast("int"))
+        .select("parameter", "month", "place", "station_id", "monthly_mean", "days")
     )
 
 
@@ -137,7 +138,8 @@ def worst_stations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def locality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pollution per locality, per country and overall."""
     return area_means(
-        read_table(spark, data_dir, "daily_averages"), read_table(spark, data_dir, "location_records")
+        read_table(spark, data_dir, "daily_averages"),
+        read_table(spark, data_dir, "location_records"),
     )
 
 

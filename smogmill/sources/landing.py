@@ -103,7 +103,7 @@ def _feed_records(
     if file_format == "parquet":
         return reader.schema(schemas.FEED_RECORDS).parquet(path)
     line, record = F.col("line"), F.col("record")
-    lines = reader.text(path).select(F.col("value").alias("line"), F.col(_LANDED_AT).alias("landed"))
+    lines = reader.text(path).select("value", _LANDED_AT).toDF("line", "landed")
     parsed = select_once(
         lines.where(trimmed(line) != ""), "*", record=parse_record(line, schemas.FEED_RECORDS)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smogmill.functions.instants import utc_day
 from smogmill.operators.sizing import spread
 from smogmill.plans.daily.upkeep import station_days
-from smogmill.plans.ingest.feed import VALID, check_records, sift_records, valid_records
+from smogmill.plans.ingest.feed import VALID, check_records, sift_records
 from smogmill.plans.series import kept_readings
 from smogmill.session import materialize
 from smogmill.sources.keyed_table import TableLayout
@@ -28,7 +28,12 @@ from smogmill.streaming.runner import arrived_late, feed_table_stream, run_batch
 
 TIMELY_READINGS = TableLayout(
     record(
-        station_id=TEXT, parameter=TEXT, unit=TEXT, measure_date=INSTANT, value=FLOAT, record_id=LONG
+        station_id=TEXT,
+        parameter=TEXT,
+        unit=TEXT,
+        measure_date=INSTANT,
+        value=FLOAT,
+        record_id=LONG,
     ),
     key=READING_KEY,
     time_column="measure_date",
@@ -71,4 +76,5 @@ def run_live_daily(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 def stream_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily means current from the live feed, setting aside records over a day late."""
-    return run_live_daily(Warehouse.for_one_run(spark, "stream"), feed_table_stream(spark, data_dir))
+    warehouse = Warehouse.for_one_run(spark, "stream")
+    return run_live_daily(warehouse, feed_table_stream(spark, data_dir))

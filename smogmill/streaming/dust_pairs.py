@@ -53,4 +53,5 @@ def run_dust_pairs(
 
 def stream_pm_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair pm25 and pm10 records as they arrive and flag more fine dust than total dust."""
-    return run_dust_pairs(Warehouse.for_one_run(spark, "stream"), feed_table_stream(spark, data_dir))
+    warehouse = Warehouse.for_one_run(spark, "stream")
+    return run_dust_pairs(warehouse, feed_table_stream(spark, data_dir))

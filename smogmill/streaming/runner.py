@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 
 def feed_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed table of a data folder as a stream. Its files have no order, so they are one batch."""
+    """A data folder's feed table as a stream. Its files have no order, so they are one batch."""
     return stream_feed(spark, table_path(data_dir, "feed_records"), "parquet")
 
 

@@ -113,7 +113,8 @@ def _payload(dice: Dice, parameter: str | None, instant) -> dict:
     elsewhere = instant.astimezone(timezone(timedelta(hours=-5, minutes=-30))).isoformat()
     spellings = [plain, elsewhere, f"{plain}.000Z", f"{plain}.5", "2000-01-01T00:00:00Z"]
     utc = dice.mostly(f"{plain}Z", spellings + BAD_INSTANTS, 0.1)
-    period = {"duration": dice.choice(DURATIONS), "datetime_from": dice.mostly({"utc": utc}, [None])}
+    start = dice.mostly({"utc": utc}, [None])
+    period = {"duration": dice.choice(DURATIONS), "datetime_from": start}
     named = {"name": dice.mostly(parameter, PARAMETERS), "units": dice.mostly(MICROGRAMS, UNITS)}
     return {
         "value": dice.mostly(str(dice.level(parameter)), VALUE_TEXTS, 0.08),
@@ -129,7 +130,8 @@ def _feed_records(dice: Dice) -> Table:
         for station in [HOT, HOT, *dice.sample([*STATIONS[1:], "unlisted"], 3)]:
             for parameter in PARAMETERS[:3]:
                 minutes = dice.mostly(60, [-120, 210, 420, 421, 1440, 1441, 5000], 0.15)
-                envelope = {"station_id": station, "fetched_at": instant + timedelta(minutes=minutes)}
+                fetched = instant + timedelta(minutes=minutes)
+                envelope = {"station_id": station, "fetched_at": fetched}
                 sent.append(envelope | _payload(dice, parameter, instant))
     sent.sort(key=lambda record: record["fetched_at"])
     records = [{"record_id": 3 * number, **record} for number, record in enumerate(sent)]
@@ -204,8 +206,9 @@ def _location_records(dice: Dice) -> Table:
 
 def _location_patches(dice: Dice) -> Table:
     operations = ["add", "add", "remove", "replace", "copy", "move", "test"]
+    values = ["1", None]
     edits = [
-        (location, dice.mostly(op, ["ADD", None]), *dice.choices(KEYS, k=2), dice.choice(["1", None]))
+        (location, dice.mostly(op, ["ADD", None]), *dice.choices(KEYS, k=2), dice.choice(values))
         for location in range(45)
         for op in dice.choices(operations, k=dice.randrange(4))
     ]
@@ -242,7 +245,7 @@ def _checkpoint_files(dice: Dice) -> Table:
 
 
 def _station_settings(dice: Dice) -> Table:
-    names = ["site__parameters", "a__parameters", "limits_a", "limits_Z", "limits_region", "limitsX"]
+    names = ["site__parameters", "a__parameters", "limits_a", "limits_Z", "limits_site", "limitsX"]
     layers = [(str(station), name) for station in range(20) for name in dice.sample(names, 4)]
     rows = [(HOT, f"limits_{number}", None, dice.pairs() or []) for number in range(40)]
     for station, name in layers:

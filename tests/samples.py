@@ -9,8 +9,8 @@ from tests.support import MICROGRAMS, at, frame, on
 
 def reading(instant: str, value: float | None = 1.0, **changes: object) -> dict:
     """A stored pm10 reading of station 1."""
-    row = {"station_id": "1", "name": "One", "value": value, "unit": MICROGRAMS, "parameter": "pm10"}
-    return row | {"measure_date": at(instant)} | changes
+    row = {"station_id": "1", "name": "One", "value": value, "measure_date": at(instant)}
+    return row | {"unit": MICROGRAMS, "parameter": "pm10"} | changes
 
 
 def daily_row(day: str, value: float | None = 1.0, **changes: object) -> dict:

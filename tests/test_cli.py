@@ -81,6 +81,16 @@ def test_a_stream_takes_up_new_files_and_leaves_superseded_folders(spark, site,
     assert not any("v00000002" in path for path in expirable)
 
 
+def test_rewinding_lets_the_ingest_fetch_what_a_wrong_mark_skipped(spark, site):
+    save(site / "marks.json", {"1": "2030-01-01T00:00:00Z"})
+    (site / "list.csv").write_text("1;One\n")
+    run("load", "--checkpoint", site / "marks.json")
+    run("rewind")
+    run("ingest", "--stations", site / "list.csv", "--refresh-daily")
+    means = Warehouse(spark, site / "warehouse").daily.read()
+    assert as_tuples(means, "avg_value") == [(10,), (30,)]
+
+
 def test_a_query_runs_by_name(spark, odd_dir, tmp_path):
     run("query", "checkpoint_audit", "--data", odd_dir, "--out", tmp_path)
     assert "drift_seconds" in spark.read.parquet(str(tmp_path / "v00000001")).columns

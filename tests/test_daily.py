@@ -45,7 +45,8 @@ def filled(spark, warehouse):
     """Readings for 2 and 3 April, and outdated daily rows for 1 to 3 April."""
     readings = [reading("2024-04-02 10:00", 2.0), reading("2024-04-03 10:00", 3.0)]
     outdated = [daily_row(f"2024-04-0{day}", 99.0) for day in (1, 2, 3)]
-    run_load(warehouse, frame(spark, "measurements", readings), frame(spark, "daily_averages", outdated))
+    tables = frame(spark, "measurements", readings), frame(spark, "daily_averages", outdated)
+    run_load(warehouse, *tables)
     return warehouse
 
 

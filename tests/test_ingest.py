@@ -43,6 +43,7 @@ FEED = [
         ingest.checkpoint_advance: sql.CHECKPOINT_ADVANCE,
         ingest.checkpoint_audit: sql.CHECKPOINT_AUDIT,
         ingest.checkpoint_restore: sql.CHECKPOINT_RESTORE,
+        ingest.checkpoint_rewind: sql.CHECKPOINT_REWIND,
         ingest.create_and_load_tables: sql.CREATE_AND_LOAD_TABLES,
         ingest.feed_corrections: sql.FEED_CORRECTIONS,
         ingest.feed_late_arrivals: sql.FEED_LATE_ARRIVALS,
@@ -52,6 +53,7 @@ FEED = [
         ingest.ingest_page_plan: sql.INGEST_PAGE_PLAN,
         ingest.ingest_resume_points: sql.INGEST_RESUME_POINTS,
         ingest.ingest_run_metrics: sql.INGEST_RUN_METRICS,
+        ingest.ingest_skipped_readings: sql.INGEST_SKIPPED_READINGS,
         ingest.ingest_station_instant_key: sql.INGEST_STATION_INSTANT_KEY,
         ingest.page_backfill_ingest: sql.PAGE_BACKFILL_INGEST,
         ingest.page_json_query: sql.PAGE_JSON_QUERY,
@@ -63,7 +65,8 @@ def test_matches_its_sql(spark, data_dir, query, sql):
 
 
 def ingest_records(warehouse, records):
-    run_ingest(warehouse, frame(warehouse.spark, "feed_records", records), stations(warehouse.spark))
+    spark = warehouse.spark
+    run_ingest(warehouse, frame(spark, "feed_records", records), stations(spark))
 
 
 def assert_feed_is_ingested(warehouse):
@@ -115,7 +118,8 @@ def test_rejects_are_written_apart_with_their_raw_fields(spark, warehouse):
     folder = warehouse.folder("checked")
     publish_checked_feed(folder, frame(spark, "feed_records", FEED))
     (reject,) = spark.read.parquet(f"{folder.latest()}/status=bad_value").collect()
-    assert (reject.raw.value, reject.raw.period.datetime_from.utc) == ("n/a", "2024-04-08T11:00:00Z")
+    assert reject.raw.value == "n/a"
+    assert reject.raw.period.datetime_from.utc == "2024-04-08T11:00:00Z"
     assert spark.read.parquet(f"{folder.latest()}/status=valid").count() == 5
 
 

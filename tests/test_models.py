@@ -89,7 +89,8 @@ def test_warnings_rank_days_well_and_beat_the_base_rate(spark, medium_dir):
     above, below = days.probability[days.exceeded], days.probability[~days.exceeded]
     area_under_curve = np.greater.outer(above.to_numpy(), below.to_numpy()).mean()
     assert area_under_curve >= 0.75
-    assert ((days.probability - days.exceeded) ** 2).mean() < ((base_rate - days.exceeded) ** 2).mean()
+    brier_score = ((days.probability - days.exceeded) ** 2).mean()
+    assert brier_score < ((base_rate - days.exceeded) ** 2).mean()
 
 
 @pytest.mark.parametrize("predict", [forecast_days, exceedance_chances])

@@ -44,5 +44,5 @@ def test_ozone_spans_reach_into_a_day_without_readings(spark):
 def test_a_reading_leaves_the_trailing_mean_after_exactly_a_day(spark):
     times = ("00:00:00", "23:59:59.999")
     rows = [reading(f"2024-04-0{day} {time}") for day in range(1, 9) for time in times]
-    means = as_tuples(trailing_day_means(frame(spark, "measurements", rows)), "measure_date", "readings")
-    assert [count for _, count in means] == [1] + [2] * 15
+    means = trailing_day_means(frame(spark, "measurements", rows))
+    assert [row.readings for row in means.orderBy("measure_date").collect()] == [1] + [2] * 15

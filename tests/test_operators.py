@@ -58,7 +58,9 @@ def test_the_latest_row_wins_whole(spark):
     assert as_dicts(latest) == [{"key": 1, "rank": 2, "a": None, "rows": 3}]
 
 
-@pytest.mark.parametrize("recursive, place", [(False, {"x": None, "y": 3}), (True, {"x": 1, "y": 3})])
+@pytest.mark.parametrize(
+    "recursive, place", [(False, {"x": None, "y": 3}), (True, {"x": 1, "y": 3})]
+)
 def test_records_merge_field_by_field(spark, recursive, place):
     rows = [(1, 1, "old", {"x": 1, "y": 2}), (1, 2, None, {"x": None, "y": 3}), (2, 1, None, None)]
     records = frame(spark, "id int, age int, name string, place struct<x: int, y: int>", rows)
@@ -152,7 +154,8 @@ def test_clipping_is_the_same_in_hot_and_ordinary_groups(spark, skewed_values, l
 @pytest.mark.parametrize("min_length", [1, 2, 6])
 def test_runs_continue_across_days(spark, min_length):
     dice = random.Random(3)
-    values = [value for _ in range(150) for value in [dice.randrange(3)] * dice.choice([1, 1, 2, 9])]
+    lengths = dice.choices([1, 1, 2, 9], k=150)
+    values = [value for length in lengths for value in [dice.randrange(3)] * length]
     hours = itertools.accumulate(dice.choice([1, 5, 5, 40]) for _ in values)
     rows = [(at("2024-01-01") + timedelta(hours=hour), value) for hour, value in zip(hours, values)]
     runs = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row[1])]
@@ -167,7 +170,8 @@ def test_long_chains_and_stars_contract_to_their_components(spark):
     links = [*itertools.pairwise(nodes[:400]), *((nodes[400], leaf) for leaf in nodes[401:698])]
     links += [(nodes[698], nodes[699])] * 3
     labels = connected_components(frame(spark, "a bigint, b bigint", links), links_per_slice=40)
-    found = [{row["node"] for row in rows} for rows in grouped(as_dicts(labels), "component").values()]
+    members = grouped(as_dicts(labels), "component").values()
+    found = [{row["node"] for row in rows} for rows in members]
     assert sorted(found, key=len) == [set(nodes[698:]), set(nodes[400:698]), set(nodes[:400])]
 
 

@@ -6,15 +6,18 @@ from datetime import timedelta
 
 from smogmill.plans import quality
 from smogmill.plans.quality import sql
-from smogmill.plans.quality.audits import publish_screened_readings
+from smogmill.plans.quality.audits import ceiling_losses, publish_screened_readings
 from smogmill.sources.schemas import SERIES_KEY
 from smogmill.sources.tables import read_table
 from tests import brute_force
+from tests.samples import reading
 from tests.support import (
     EPOCH,
+    as_tuples,
     assert_matches_sql,
     assert_same_rows,
     for_each_query,
+    frame,
     grouped,
     sql_rows,
 )
@@ -24,9 +27,11 @@ KEPT_READINGS = "FROM measurements WHERE value BETWEEN 0 AND 1000"
 
 @for_each_query(
     {
+        quality.co_range_losses: sql.CO_RANGE_LOSSES,
         quality.daily_completeness: sql.DAILY_COMPLETENESS,
         quality.outlier_audit: sql.OUTLIER_AUDIT,
         quality.reading_gaps: sql.READING_GAPS,
+        quality.refetch_ranges: sql.REFETCH_RANGES,
         quality.robust_spikes: sql.ROBUST_SPIKES,
         quality.stuck_sensor_runs: sql.STUCK_SENSOR_RUNS,
     }
@@ -70,3 +75,10 @@ def test_kept_and_dropped_readings_are_written_apart(spark, warehouse, odd_dir):
     assert_same_rows(publish_screened_readings(readings, folder).drop("verdict"), readings)
     kept = spark.read.parquet(f"{folder.latest()}/verdict=kept")
     assert_same_rows(kept, sql_rows(KEPT_READINGS, odd_dir))
+
+
+def test_the_range_rule_can_hide_a_day_above_the_carbon_monoxide_norm(spark):
+    values = {"10:00": 1000.0, "11:00": 9000.0, "12:00": 99999.0}
+    rows = [reading(f"2024-04-01 {time}", value, parameter="co") for time, value in values.items()]
+    losses = ceiling_losses(frame(spark, "measurements", rows))
+    assert as_tuples(losses, "kept_mean", "full_mean", "hides_exceedance") == [(1000, 5000, True)]

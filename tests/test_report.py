@@ -33,6 +33,7 @@ MONDAY, TUESDAY = on("2024-04-08"), on("2024-04-09")
     {
         report.report_sorted_export: sql.REPORT_SORTED_EXPORT,
         report.report_station_parameter_grid: sql.REPORT_STATION_PARAMETER_GRID,
+        report.report_unit_audit: sql.REPORT_UNIT_AUDIT,
         report.short_list_series: sql.SHORT_LIST_SERIES,
         report.station_report: sql.STATION_REPORT,
     }

@@ -69,7 +69,8 @@ def test_files_hold_each_station_newest_first(warehouse):
     rows = [reading(f"2024-04-01 0{hour}:00", station_id=name) for hour in "132" for name in "ba"]
     upsert(warehouse, *rows)
     (file,) = Path(warehouse.root.path).glob("readings/*/*/*.parquet")
-    stored = [(row["station_id"], row["measure_date"].hour) for row in as_dicts(pq.read_table(file))]
+    in_file = as_dicts(pq.read_table(file))
+    stored = [(row["station_id"], row["measure_date"].hour) for row in in_file]
     assert stored == [("a", 3), ("a", 2), ("a", 1), ("b", 3), ("b", 2), ("b", 1)]
 
 

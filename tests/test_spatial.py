@@ -26,13 +26,13 @@ def test_matches_its_sql(spark, data_dir, query, sql):
 
 def test_smog_events_equal_the_components_of_all_links(spark, data_dir):
     above = f"WITH {DAY_VALUES} FROM day_values WHERE parameter = 'pm10' AND day_value > 15"
-    close = f"WITH {sql.DISTANCES} SELECT id::TEXT a, other_id::TEXT b FROM distances WHERE km <= 25"
+    close = f"WITH {sql.DISTANCES} FROM distances WHERE km <= 25"
     hits = {(row["day"], row["station_id"]): row["day_value"] for row in sql_rows(above, data_dir)}
-    nearby = grouped(sql_rows(close, data_dir), "a")
+    nearby = grouped(sql_rows(close, data_dir), "id")
 
     def linked(day, station):
-        candidates = [(day + timedelta(1), station), *((day, row["b"]) for row in nearby[(station,)])]
-        return filter(hits.__contains__, candidates)
+        beside = [(day, str(row["other_id"])) for row in nearby[(int(station),)]]
+        return [hit for hit in [(day + timedelta(1), station), *beside] if hit in hits]
 
     links = [(hit, other) for hit in hits for other in linked(*hit)]
     expected = [

@@ -76,7 +76,7 @@ def test_matches_its_sql(spark, small_dir, query, sql):
         run_uptime_sessions: sql.STREAM_UPTIME_SESSIONS,
     }
 )
-def test_batches_repeats_and_a_restart_change_nothing(spark, warehouse, landing, odd_dir, query, sql):
+def test_batches_and_restarts_change_nothing(spark, warehouse, landing, odd_dir, query, sql):
     records = pq.read_table(table_path(odd_dir, "feed_records")).to_pylist()
     listed = listed_stations(read_table(spark, odd_dir, "station_lines"))
     arguments = [listed] if query is run_stream_ingest else []
@@ -87,8 +87,9 @@ def test_batches_repeats_and_a_restart_change_nothing(spark, warehouse, landing,
 
 
 def test_a_replayed_or_older_batch_moves_neither_readings_nor_marks_back(spark, warehouse, landing):
-    newer = [feed_record(5, "2024-04-08T09:00:00Z", "5"), feed_record(6, "2024-04-08T10:00:00Z", "6")]
-    older = [feed_record(1, "2024-04-08T09:00:00Z", "1"), feed_record(2, "soon", "2")]
+    nine, ten = "2024-04-08T09:00:00Z", "2024-04-08T10:00:00Z"
+    newer = [feed_record(5, nine, "5"), feed_record(6, ten, "6")]
+    older = [feed_record(1, nine, "1"), feed_record(2, "soon", "2")]
     with stopped_at_write(3):
         run_stream_ingest(warehouse, landing.deliver(newer), stations(spark))
     readings = run_stream_ingest(warehouse, landing.deliver(older), stations(spark))

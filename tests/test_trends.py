@@ -44,7 +44,8 @@ def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(spark, data
     )
     groups = grouped(readings, "parameter", "unit", "day")
     for row in as_dicts(trends.approx_value_quantiles(spark, data_dir)):
-        values = [member["value"] for member in groups.pop((row["parameter"], row["unit"], row["day"]))]
+        members = groups.pop((row["parameter"], row["unit"], row["day"]))
+        values = [member["value"] for member in members]
         assert row["readings"] == len(values)
         for percent in (50, 90, 98):
             low = max(math.floor((percent - 0.5) / 100 * len(values)) - 1, 0)

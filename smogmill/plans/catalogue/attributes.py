@@ -102,22 +102,38 @@ def patch_locations(catalogue: DataFrame, patches: DataFrame, strict: bool = Fal
 
 
 def attribute_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each record's key-value pairs into a dictionary, with its name as one more entry."""
+    """Resolve each catalogue record's repeated attribute keys.
+
+    One row per record. Its name joins the ``dictionary`` as a last entry, and ``overwritten``
+    counts the pairs that lost to a later one.
+    """
     return dictionaries(read_table(spark, data_dir, "location_records"))
 
 
 def attribute_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep or remove attributes whose keys match by equality, prefix, suffix or pattern."""
+    """Pick out, or strip, the attributes that match :data:`KEY_FILTERS`.
+
+    One row per record and match ``mode``, with the matching pairs ``kept`` and the others
+    ``remaining``, both in their order.
+    """
     return split_attributes(read_table(spark, data_dir, "location_records"), KEY_FILTERS)
 
 
 def attribute_key_rename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rename attribute keys by ordered rules of equality, prefix, suffix or pattern."""
+    """Map attribute keys to common names by :data:`RENAME_RULES`.
+
+    One row per record, match ``mode`` and resulting key. The last pair that ends on a key wins, and
+    ``sources`` counts them all.
+    """
     return rename_attributes(read_table(spark, data_dir, "location_records"), RENAME_RULES)
 
 
 def location_apply_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each location's pending edits in order, all or nothing."""
+    """Carry out the pending edits to the locations' attributes.
+
+    One row per location. If all its edits succeed it has the resulting ``attributes``; otherwise it
+    has none, and names the first edit that failed.
+    """
     return patch_locations(
         read_table(spark, data_dir, "location_records"),
         read_table(spark, data_dir, "location_patches"),

@@ -81,17 +81,29 @@ def _in_crawl(catalogue: DataFrame, pick: Column) -> DataFrame:
 
 
 def location_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index each download by id and by name, exposing missing and duplicate keys."""
+    """Check whether ids and names identify the locations of each catalogue download.
+
+    One row per download, attribute and value. Only a value that is ``ok``, neither missing nor
+    duplicate, points to its ``entry_id``.
+    """
     return index_catalogue(read_table(spark, data_dir, "location_records"))
 
 
 def location_merge_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all catalogue downloads, field by field, into one record per location."""
+    """Combine all catalogue downloads into the best-known record of each location.
+
+    One row per id. Every field, latitude and longitude separately, comes from the last record that
+    gave it.
+    """
     return merge_crawls(read_table(spark, data_dir, "location_records"))
 
 
 def location_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what changed in the catalogue between its first and its last download."""
+    """Review what the catalogue's last download changes against its first.
+
+    Writes the full change set, and returns a row per location added or removed and per field
+    replaced.
+    """
     folder = Warehouse.for_one_run(spark, "catalogue").folder("catalogue_changes")
     catalogue = read_table(spark, data_dir, "location_records")
     return describe_changes(publish_change_set(catalogue, folder))

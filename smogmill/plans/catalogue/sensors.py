@@ -49,10 +49,17 @@ def month_requests(catalogue: DataFrame) -> DataFrame:
 
 
 def firmware_version_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort all sensors from oldest to newest firmware in natural version order."""
+    """Rank the sensors by firmware, so that the most outdated are updated first.
+
+    One row per sensor of the newest download that states a version. Numbers compare by value, so
+    1.9 precedes 1.10.
+    """
     return sensors_by_firmware(read_table(spark, data_dir, "location_records"))
 
 
 def backfill_month_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand locations into sensors and months: the work list for a history download."""
+    """Plan a history download as one request per sensor and month.
+
+    Each row has the days to ask for, from 2016 on, and a ``request_no`` within its location.
+    """
     return month_requests(read_table(spark, data_dir, "location_records"))

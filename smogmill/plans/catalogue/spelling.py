@@ -39,7 +39,11 @@ def normal_forms(
 
 
 def location_unicode_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise station names and find wanted localities that exact matching misses."""
+    """Find the stations that discovery misses because a locality's accents are encoded differently.
+
+    One row per catalogue record, with its name in all four normal forms and the flags ``wanted``
+    and ``missed``.
+    """
     return normal_forms(
         read_table(spark, data_dir, "location_records"),
         read_table(spark, data_dir, "wanted_localities"),

@@ -57,15 +57,26 @@ def record_labels(catalogue: DataFrame) -> DataFrame:
 
 
 def location_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Union, intersection and differences of each location's tags across downloads."""
+    """Tell which of a location's tags are lasting, and which come and go between downloads.
+
+    One row per id with tags: the union, intersection, difference and symmetric difference of its
+    lists, in order of first appearance.
+    """
     return tag_sets(read_table(spark, data_dir, "location_records"))
 
 
 def location_merge_tag_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each location's tag lists across downloads under the six list-merge rules."""
+    """Preview a location's tags under each rule for merging the downloads' lists.
+
+    One row per id and ``mode``: replace, keep, append or prepend, the last two also without the
+    older list's repeated tags.
+    """
     return merged_tags(read_table(spark, data_dir, "location_records"))
 
 
 def location_flags_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each record's tags and nested sensor flags into one ordered list of labels."""
+    """List every label on a catalogue record, so that tags and sensor flags can be searched alike.
+
+    One row per label, numbered in order. Nulls and the words None and null are left out.
+    """
     return record_labels(read_table(spark, data_dir, "location_records"))

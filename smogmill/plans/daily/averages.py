@@ -90,26 +90,41 @@ def comparable_daily_means(
 
 
 def daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop impossible readings, write the daily means and return the written table."""
+    """The nightly job: write the daily mean of every station and parameter.
+
+    Only values from 0 to 1000 count. Returns the written table, with one row per station, name, UTC
+    day, unit and parameter.
+    """
     warehouse = Warehouse.for_one_run(spark, "aggregate")
     store_daily_means(warehouse, daily_means(read_table(spark, data_dir, "measurements")))
     return warehouse.daily.read()
 
 
 def daily_average_station_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily means under a key of station and day only, counting the groups overwritten."""
+    """Show what is lost if daily means are keyed by station and day alone.
+
+    Writes them under that key. One group survives per row, and ``groups_lost`` counts the rest.
+    """
     table = Warehouse.for_one_run(spark, "aggregate").table("daily_by_station", DAILY_BY_STATION)
     table.upsert(one_mean_per_station_day(read_table(spark, data_dir, "measurements")))
     return table.read()
 
 
 def daily_average_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means over Polish calendar days, correct across daylight-saving changes."""
+    """Average over the calendar days that people in Poland live by, not those of UTC.
+
+    The daily table's columns, plus the number of ``readings`` and ``day_hours``, which is 23 or 25
+    when the clocks change.
+    """
     means = daily_means(read_table(spark, data_dir, "measurements"), zone=LOCAL_ZONE)
     hours = local_day_hours(F.col("day"), LOCAL_ZONE)
     return means.select(*DAILY_AVERAGES.names, "readings", hours.alias("day_hours"))
 
 
 def daily_average_common_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means that can be compared with the norms, high carbon monoxide included."""
+    """Average in µg/m³ throughout, so that every mean can be held against its norm.
+
+    One row per station, pollutant and UTC day. Spellings of a pollutant are merged, gases given by
+    volume are ``converted``, and co may reach 50,000.
+    """
     return comparable_daily_means(read_table(spark, data_dir, "measurements"))

@@ -51,7 +51,10 @@ def run_cycle(
 
 
 def scheduled_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed, refresh the daily means and return the report published from them."""
+    """Run one day's ingest, aggregation and report on a copy of the stored tables.
+
+    Returns the published report's daily rows, each with its pollutant's ``norm_value``.
+    """
     warehouse = Warehouse.for_one_run(spark, "cycle")
     run_load(
         warehouse,

@@ -105,14 +105,22 @@ def daily_discrepancies(
 
 
 def daily_average_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge recomputed means into a copy of the stored daily table, keeping older history."""
+    """Run the nightly job on a copy of a daily table that already holds history.
+
+    Returns the whole table afterwards, with the ``change`` made to each row. Nothing is deleted,
+    since the readings behind old rows may be gone.
+    """
     warehouse = Warehouse.for_one_run(spark, "aggregate")
     warehouse.daily.upsert(read_table(spark, data_dir, "daily_averages"))
     return merge_daily_means(warehouse, daily_means(read_table(spark, data_dir, "measurements")))
 
 
 def daily_average_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absorb new, late and corrected readings by refreshing only the days the feed touches."""
+    """Recompute just the station-days that the feed adds to or corrects.
+
+    Returns their daily rows with the number of ``readings`` behind each. They equal those of a full
+    recomputation, at the cost of the touched days alone.
+    """
     records = valid_records(check_records(read_feed_table(spark, data_dir)))
     stations = listed_stations(read_table(spark, data_dir, "station_lines"))
     arrivals = materialize(newest_versions(records).join(stations, "station_id"))
@@ -122,7 +130,11 @@ def daily_average_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored daily table against its readings and list the rows that are wrong."""
+    """Find where the stored daily table disagrees with the readings it should summarise.
+
+    One row per wrong key, with the stored and the fresh value. Days whose readings are gone are not
+    judged.
+    """
     return daily_discrepancies(
         read_table(spark, data_dir, "daily_averages"), read_table(spark, data_dir, "measurements")
     )

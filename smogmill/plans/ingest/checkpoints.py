@@ -153,7 +153,11 @@ def _newest_instants(readings: DataFrame) -> DataFrame:
 
 
 def checkpoint_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move each listed station's mark to its newest valid feed record and save the checkpoint."""
+    """Save the checkpoint as the feed's valid records of listed stations move it.
+
+    One row per station that has or gets a mark. A mark that isn't ``advanced`` keeps its old text,
+    even an unreadable one.
+    """
     records = valid_records(check_records(read_feed_table(spark, data_dir)))
     newest = records.groupBy("station_id").agg(F.max("measure_date").alias("measure_date"))
     stations = listed_stations(read_table(spark, data_dir, "station_lines"))
@@ -165,12 +169,20 @@ def checkpoint_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the checkpoint from saved copies, treating lost or corrupt files as empty."""
+    """Recover a lost checkpoint from whichever saved copies are intact.
+
+    One row per station, with its latest mark in any copy, the file it came from and the number of
+    ``copies`` that knew the station. Unusable files are logged and skipped.
+    """
     return restore_marks(read_table(spark, data_dir, "checkpoint_files"))
 
 
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stations whose next ingest would skip data or fetch it again."""
+    """Check that each checkpoint mark agrees with what is really stored.
+
+    One row per station with a mark or readings. A mark ``ahead`` of the newest reading makes the
+    next ingest skip data; one ``behind`` only fetches it again.
+    """
     return audit_marks(
         read_table(spark, data_dir, "station_checkpoints"),
         read_table(spark, data_dir, "measurements"),
@@ -178,7 +190,10 @@ def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the marks that would make the next ingest skip readings that were never stored."""
+    """Repair the marks that would make the next ingest skip readings it never stored.
+
+    Saves the repaired checkpoint and returns one row per mark that was set back.
+    """
     return rewind_checkpoint(
         Warehouse.for_one_run(spark, "checkpoint"),
         read_table(spark, data_dir, "station_checkpoints"),

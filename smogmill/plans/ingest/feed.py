@@ -102,7 +102,11 @@ def publish_checked_feed(folder: VersionedFolder, feed: DataFrame) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn feed records into typed readings and give each rejected record its reason."""
+    """Sort the feed into typed readings and rejects, and write both.
+
+    One row per ``record_id`` with its ``status``. The reading's columns are null unless it is
+    valid.
+    """
     folder = Warehouse.for_one_run(spark, "validation").folder("checked_feed")
     outcomes = publish_checked_feed(folder, read_feed_table(spark, data_dir))
     return outcomes.select("record_id", "station_id", "status", *_READING)

@@ -106,7 +106,11 @@ def one_reading_per_instant(records: DataFrame) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly ingest on the stored readings and return the resulting table."""
+    """The hourly job: bring the stored readings up to date with the feed.
+
+    Loads the readings and marks into a new warehouse, runs :func:`run_ingest` there and returns the
+    whole table afterwards, one row per station, parameter and instant.
+    """
     warehouse = Warehouse.for_one_run(spark, "ingest")
     run_load(
         warehouse,
@@ -119,7 +123,11 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_station_instant_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest under a key without the parameter, and show how many parameters it overwrites."""
+    """Show what is lost if readings are keyed by station and instant alone.
+
+    Ingests the whole feed under that key. Each row is the last record to arrive for it, and
+    ``parameters_lost`` counts the other parameters it overwrote.
+    """
     warehouse = Warehouse.for_one_run(spark, "ingest")
     table = warehouse.table("readings_by_instant", READINGS_BY_INSTANT)
     records = valid_records(check_records(read_feed_table(spark, data_dir)))
@@ -128,7 +136,11 @@ def ingest_station_instant_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_skipped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which valid readings the hourly ingest passes over, and whether the store lacks them."""
+    """Find the valid readings that the hourly ingest passes over without a reject.
+
+    One row per station and reason: it is ``unlisted``, or the readings lie ``before_history`` or
+    ``before_mark``. Those counted as ``missing`` or ``differing`` never reach the store.
+    """
     return skipped_readings(
         read_feed_table(spark, data_dir),
         listed_stations(read_table(spark, data_dir, "station_lines")),

@@ -48,7 +48,11 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def create_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the readings and daily tables, load the existing rows and account for every one."""
+    """Move existing readings and daily means into a new warehouse and prove that all arrived.
+
+    One row per table and station, counted from the written files, with its null values and its
+    first and last day.
+    """
     warehouse = Warehouse.for_one_run(spark, "load")
     run_load(
         warehouse,

@@ -136,20 +136,36 @@ def raw_value_counts(feed: DataFrame) -> DataFrame:
 
 
 def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each hourly ingest run: rows, repeats, rejects and first-time readings."""
+    """Give each hour of arrivals the figures for an ingest dashboard.
+
+    ``delivered`` counts rows and ``records`` distinct ids. Each record is ``rejected``, the first
+    for its reading (``new_readings``), or ``seen_again``.
+    """
     return hourly_run_counts(read_feed_table(spark, data_dir))
 
 
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the readings sent again with another value, which the upsert overwrites silently."""
+    """Keep a trail of the values that later records overwrite.
+
+    One row per valid record whose value differs from the previous record for the same station,
+    parameter and instant, with its ``version`` number and the time between the two.
+    """
     return corrections(read_feed_table(spark, data_dir))
 
 
 def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each station's delays and the records that a checkpointed ingest would miss."""
+    """Tell how far behind each station delivers, to judge what a checkpoint can miss.
+
+    One row per station, with its median and greatest delay in seconds. ``behind_mark`` counts
+    records older than something the station had delivered in an earlier fetch.
+    """
     return arrival_delays(read_feed_table(spark, data_dir))
 
 
 def feed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each raw value text per parameter, to reveal sentinels and junk."""
+    """Profile the feed's value texts, where sentinels such as -999 stand out.
+
+    One row per parameter and unparsed text, with its number of rows and stations and its ``share``
+    of the parameter's rows.
+    """
     return raw_value_counts(read_table(spark, data_dir, "feed_records"))

@@ -197,23 +197,39 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load station history from raw JSON pages into a readings table and return it."""
+    """Fill the readings table from downloaded history pages.
+
+    Returns one row per station, parameter and instant from 2016 on, with the ``page_id`` that
+    delivered it last. Broken pages and invalid records are set aside, and the checkpoint advances.
+    """
     warehouse = Warehouse.for_one_run(spark, "backfill", readings_grain="year")
     run_backfill(warehouse, spread(read_table(spark, data_dir, "feed_pages")))
     return warehouse.readings.read().select(*READING_KEY, "value", "unit", "page_id")
 
 
 def ingest_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each download run how it ended and where a restart resumes."""
+    """Tell the downloader how each of its runs ended and where to start the next.
+
+    One row per run. It is ``complete`` if it stopped at an empty page, ``failed`` at a broken one,
+    and otherwise ``unfinished``. ``resume_from`` covers the station's earlier runs too.
+    """
     return run_outcomes(spread(read_table(spark, data_dir, "feed_pages")))
 
 
 def ingest_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each station's backlog into pages of 1000 records and runs of 50 pages."""
+    """Estimate how many requests and runs it takes to catch up with each station.
+
+    One row per page of up to 1000 records from the station's mark on, 50 pages to a run, with the
+    time range it covers and its last record.
+    """
     marks = read_table(spark, data_dir, "station_checkpoints")
     return plan_pages(read_feed_table(spark, data_dir), marks)
 
 
 def page_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the parameters, flags, pm25 values and mass instants inside each raw page."""
+    """Look inside raw history pages without ingesting them.
+
+    One row per page: its number of records, their parameters and flags, the numeric pm25 values,
+    and the instants of readings given by mass. All are null for a broken page.
+    """
     return summarize_pages(spread(read_table(spark, data_dir, "feed_pages")))

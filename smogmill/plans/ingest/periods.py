@@ -34,5 +34,9 @@ def measuring_periods(
 
 
 def period_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert each record's measuring period to milliseconds, seconds, hours and days."""
+    """Turn measuring periods such as ``59mins 60secs`` into numbers.
+
+    One row per ``record_id``, in milliseconds, seconds, hours and days; all null if the text is
+    missing or unreadable.
+    """
     return measuring_periods(read_table(spark, data_dir, "feed_records"))

@@ -51,5 +51,9 @@ def estimate_fine_dust(readings: DataFrame, start: datetime.date = HELD_OUT_FROM
 
 
 def pm25_from_pm10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to estimate hourly pm25 from pm10, and apply it to the held-out hours."""
+    """Estimate fine dust for the stations and hours that measure only pm10.
+
+    Learns from the hours before April 2024. Returns each later hour with a pm10, its ``estimate``
+    and, for comparison, any measured pm25.
+    """
     return estimate_fine_dust(read_table(spark, data_dir, "measurements"))

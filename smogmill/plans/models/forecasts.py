@@ -93,10 +93,18 @@ def _training_days(days: DataFrame, start: datetime.date) -> DataFrame:
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast tomorrow's daily mean for each station and pollutant on the held-out months."""
+    """Forecast each station's pollutants one day ahead.
+
+    Learns from the days before 2024. Returns each later day that follows a measured one, with its
+    ``forecast`` and, where known, the ``actual`` value.
+    """
     return forecast_days(read_table(spark, data_dir, "daily_averages"))
 
 
 def exceedance_warning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the probability that a station's pm10 will be above its norm tomorrow."""
+    """Warn a day ahead that a station's pm10 is likely to pass its norm.
+
+    Learns from the days before 2024. Returns each later day that follows a measured one, with its
+    ``probability`` and, where known, whether it ``exceeded``.
+    """
     return exceedance_chances(read_table(spark, data_dir, "daily_averages"))

@@ -54,5 +54,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort stations into four types by the shape of their pm10 over the day."""
+    """Group stations by when in the day their pm10 peaks, which points to traffic or heating.
+
+    One row per station with seven readings in every hour of the day: its 24 relative means and its
+    ``cluster``, from 0 to 3.
+    """
     return cluster_profiles(day_profiles(read_table(spark, data_dir, "measurements")))

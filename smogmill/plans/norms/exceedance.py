@@ -97,20 +97,34 @@ def leading_pollutants(daily: DataFrame) -> DataFrame:
 
 
 def norm_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the days above the norm per station, pollutant and month."""
+    """Tell how often each station was above a norm, month by month.
+
+    One row per station, pollutant and month, with the days measured, the days above and the worst
+    day.
+    """
     return monthly_exceedances(read_table(spark, data_dir, "daily_averages"))
 
 
 def annual_norm_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each station's yearly means against the annual norms."""
+    """Give each station a yearly verdict on pm25, pm10 and no2.
+
+    One row per station, pollutant and year: it ``meets`` or ``exceeds`` the norm, or is
+    ``insufficient`` with under 75 % of its days measured.
+    """
     return annual_verdicts(read_table(spark, data_dir, "daily_averages"))
 
 
 def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find smog episodes: three or more consecutive days above the norm at one station."""
+    """Find the spells in which a station stays above a norm for three days or more.
+
+    One row per spell, with its dates, length, mean and peak.
+    """
     return episodes(read_table(spark, data_dir, "daily_averages"))
 
 
 def dominant_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each station-day one figure: the pollutant furthest above, or closest to, its norm."""
+    """Reduce each station-day to a single figure: its worst ratio of mean to norm.
+
+    Each row also names that pollutant, and counts those measured and those above their norm.
+    """
     return leading_pollutants(read_table(spark, data_dir, "daily_averages"))

@@ -41,10 +41,18 @@ def trailing_day_means(readings: DataFrame) -> DataFrame:
 
 
 def ozone_8h_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge ozone on its norm's own basis: each day's highest running eight-hour mean."""
+    """Hold ozone against its norm the way the norm is defined, over eight hours.
+
+    One row per station and UTC day, with the greatest mean of the spans that end in it and have
+    data in six hours.
+    """
     return ozone_day_peaks(read_table(spark, data_dir, "measurements"))
 
 
 def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing 24-hour mean at every reading, the basis of the so2 and co norms."""
+    """Smooth every series over 24 hours, the period of the so2 and co norms.
+
+    One row per kept reading, with the count and mean of the readings less than a day older, itself
+    included.
+    """
     return trailing_day_means(read_table(spark, data_dir, "measurements"))

@@ -114,32 +114,54 @@ def day_checksums(readings: DataFrame) -> DataFrame:
 
 
 def outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the readings into kept and dropped by the range rule, and count the reasons."""
+    """Account for what the range rule keeps and drops, and write both apart.
+
+    One row per station and parameter, with a count for each verdict and the extremes of the kept
+    values.
+    """
     folder = Warehouse.for_one_run(spark, "audit").folder("screened_readings")
     readings = read_table(spark, data_dir, "measurements")
     return verdict_counts(publish_screened_readings(readings, folder))
 
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many hours back each daily mean, days without any data included."""
+    """Tell how far each daily mean can be trusted.
+
+    One row per station, parameter and day of the table, even without data. A day is ``complete``
+    with kept values in 18 of its hours, else ``partial`` or ``missing``.
+    """
     return completeness(read_table(spark, data_dir, "measurements"))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each station's hourly record, as ranges to fetch again."""
+    """Find where a station's record of a parameter pauses for more than an hour.
+
+    One row per pause, between the two readings around it, with the ``missing_hours``.
+    """
     return hourly_gaps(read_table(spark, data_dir, "measurements"))
 
 
 def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each station's gaps into the fewest downloads that would fill them."""
+    """Merge each station's gaps into the fewest downloads that would fill them.
+
+    One row per time range, with the number of ``gaps`` it covers across all parameters.
+    """
     return download_ranges(read_table(spark, data_dir, "measurements"))
 
 
 def co_range_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the range rule, which ends below the co norm, understates carbon monoxide."""
+    """Show where the range rule, which ends below the co norm, understates carbon monoxide.
+
+    One row per station-day with a plausible reading dropped, and its mean with and without those
+    readings.
+    """
     return ceiling_losses(read_table(spark, data_dir, "measurements"))
 
 
 def station_day_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every station-day, so that two copies of the store can be compared cheaply."""
+    """Let two copies of the readings be compared without moving them.
+
+    One row per station and UTC day, with its number of readings and a checksum that doesn't depend
+    on their order.
+    """
     return day_checksums(read_table(spark, data_dir, "measurements"))

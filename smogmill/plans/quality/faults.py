@@ -39,15 +39,26 @@ def background_levels(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors that repeat one value for six readings or more."""
+    """Detect frozen sensors, whose values are plausible but never change.
+
+    One row per run of six or more equal kept readings in a series.
+    """
     return stuck_runs(read_table(spark, data_dir, "measurements"))
 
 
 def robust_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag in-range readings that lie far from their own series' median."""
+    """Detect readings that pass the range rule but are absurd for their own sensor.
+
+    One row per reading over ten median absolute deviations from the median of a series with at
+    least 24 readings; ``score`` is that signed distance.
+    """
     return spikes(read_table(spark, data_dir, "measurements"))
 
 
 def sigma_clipped_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each series' background level by repeated three-sigma clipping."""
+    """Estimate each series' background level, undisturbed by episodes and faults.
+
+    One row per series: how many readings survive repeated three-sigma clipping, how many steps that
+    took, and their mean and maximum.
+    """
     return background_levels(read_table(spark, data_dir, "measurements"))

@@ -259,6 +259,10 @@ def _axes() -> Column:
 
 
 def station_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dated HTML report: a chart per station, with norm lines and a legend."""
+    """Draw the report as linked HTML pages with one chart per station.
+
+    Returns one row per chart: its ``title``, how many lines, norm lines and points it draws, its
+    ``html`` and the ``page`` it is on.
+    """
     daily = read_table(spark, data_dir, "daily_averages")
     return run_chart_report(daily, DropFolder.for_one_run(spark), today())

@@ -101,22 +101,37 @@ def listed_series(daily: DataFrame, id_lines: DataFrame, parameter: str) -> Data
 
 
 def report_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole daily table in report order, with a running row number."""
+    """Hand out the whole daily table as files that read in report order.
+
+    ``row_no`` counts from 1 by station, parameter, day, name and unit. Ids sort as text and nulls
+    come last.
+    """
     folder = DropFolder.for_one_run(spark).part(today(), "export")
     return publish_sorted_export(read_table(spark, data_dir, "daily_averages"), folder)
 
 
 def report_station_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's table of contents: which pairs of station and parameter get a line."""
+    """Show which parameters each station's chart has, and which it lacks.
+
+    One row per station and known parameter, numbered in chart order, with its ``points`` and
+    whether it is ``plotted``.
+    """
     return chart_grid(read_table(spark, data_dir, "daily_averages"))
 
 
 def report_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the report's points whose unit is not that of their label or of their norm line."""
+    """Warn of chart lines whose label or norm doesn't fit the unit of their points.
+
+    One row per station, parameter and unit concerned, with the number and date range of the points.
+    """
     return misleading_points(read_table(spark, data_dir, "daily_averages"))
 
 
 def short_list_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the daily pm25 of the stations on the id-only list."""
+    """Pull the daily pm25 of a hand-picked set of stations.
+
+    The unchanged daily rows of the ids on the id-only list, once each however often an id is
+    listed.
+    """
     lines = read_table(spark, data_dir, "station_lines").where(F.col("list_name") == ID_ONLY_LIST)
     return listed_series(read_table(spark, data_dir, "daily_averages"), lines, "pm25")

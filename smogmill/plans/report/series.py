@@ -125,7 +125,11 @@ def _or_none(column: str) -> Column:
 
 
 def station_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily table as chart-ready series with titles, labels and norm lines."""
+    """The morning job: publish the daily table in the form that charts need.
+
+    Returns each daily row that has a parameter, with its chart's ``title``, its line's ``label``
+    and the norm to draw beside it.
+    """
     drop, report_date = DropFolder.for_one_run(spark), today()
     run_report(read_table(spark, data_dir, "daily_averages"), drop, report_date)
     return drop.read_series(report_date)

@@ -62,7 +62,11 @@ def deviations_from_neighbours(
 
 
 def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare daily pm10 with the stations within 10 km, to spot local sources and drift."""
+    """Spot local sources and drifting sensors by comparing pm10 with the stations within 10 km.
+
+    One row per station-day with at least two such neighbours, with their median and the station's
+    ``ratio`` to it.
+    """
     return deviations_from_neighbours(
         read_table(spark, data_dir, "measurements"), read_table(spark, data_dir, "location_records")
     )

@@ -40,5 +40,9 @@ def site_groups(catalogue: DataFrame, radius_km: float = 0.2) -> DataFrame:
 
 
 def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the catalogue ids that stand for one site, through chains of at most 200 metres."""
+    """Recognise the catalogue ids that are really one site.
+
+    One row per id. Ids joined by steps of at most 200 metres share the least of them as
+    ``site_id``; an id without a position is a site of its own.
+    """
     return site_groups(read_table(spark, data_dir, "location_records"))

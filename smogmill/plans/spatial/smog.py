@@ -44,7 +44,10 @@ def smog_events(
 
 
 def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connect days above the pm10 norm at nearby stations into events with extent and duration."""
+    """Trace smog as it spreads between stations up to 25 km apart and lasts over days.
+
+    One row per connected set of station-days above the pm10 norm, with its dates, extent and peak.
+    """
     return smog_events(
         read_table(spark, data_dir, "daily_averages"),
         read_table(spark, data_dir, "location_records"),

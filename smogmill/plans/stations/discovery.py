@@ -57,7 +57,11 @@ def run_discovery(
 
 
 def station_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stations of the wanted localities and write the station list."""
+    """Build the station list from the catalogue's newest download.
+
+    A record counts if it is in the default country and its locality is wanted, spelled exactly so.
+    Returns the ``station_id`` and ``name`` of each one written; an id recorded twice appears twice.
+    """
     return run_discovery(
         Warehouse.for_one_run(spark, "discovery"),
         read_table(spark, data_dir, "location_records"),

@@ -60,10 +60,18 @@ def newest_readings(readings: DataFrame, count: int = 5) -> DataFrame:
 
 
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell when each station carried which name, since a rename splits its daily groups."""
+    """Trace each station's renames, which explain why some of its days have two daily rows.
+
+    One row per period under one name, valid until the next begins, with the names up to then as a
+    list and as a ``trail``.
+    """
     return name_periods(read_table(spark, data_dir, "measurements"))
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the five newest stored readings of every station."""
+    """See at a glance what each station stored last.
+
+    Five rows per station, unfiltered, with ``recency`` 1 for the newest; parameters of one instant
+    are in name order.
+    """
     return newest_readings(read_table(spark, data_dir, "measurements"))

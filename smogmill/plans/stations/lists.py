@@ -101,18 +101,29 @@ def parse_csv_lines(
 
 
 def station_list_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the named and id-only station lists, flagging lines that a strict run refuses."""
+    """Check the hand-edited station lists before an ingest relies on them.
+
+    One row per line that is neither blank nor a comment. It is ``well_formed`` if its id is all
+    digits and it has one field in the id-only list or two in any other.
+    """
     return parse_station_lines(read_table(spark, data_dir, "station_lines"))
 
 
 def station_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the main list as quoted CSV, the way discovery writes it, flagging broken quotes."""
+    """Read the main station list with CSV quoting, to find quotes that an edit has broken.
+
+    One row per non-empty line, with its ``fields``, which are null if it is ``malformed``.
+    """
     lines = read_table(spark, data_dir, "station_lines")
     return parse_csv_lines(lines.where(F.col("list_name") == MAIN_LIST))
 
 
 def station_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the listed, the checkpointed and the reporting stations by set algebra."""
+    """Compare who is listed, who has a checkpoint mark and who has stored readings.
+
+    One row per set ``operation`` and station in its result. The ``difference`` holds the stations
+    that are listed but have neither mark nor readings.
+    """
     lines = read_table(spark, data_dir, "station_lines")
     sets = [
         parse_station_lines(lines.where(F.col("list_name") == MAIN_LIST)),

@@ -29,6 +29,10 @@ def merge_settings(
 
 
 def settings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each station's configuration layers, counting overrides and marking type clashes."""
+    """Work out the configuration in force for each station from its layers.
+
+    One row per station and pattern of :data:`LAYER_PATTERNS`. Lists are joined and maps overlaid in
+    name order; a mix of both is ``invalid``. Overrides are counted but not refused.
+    """
     settings = read_table(spark, data_dir, "station_settings")
     return merge_settings(settings, LAYER_PATTERNS, on_override="ignore")

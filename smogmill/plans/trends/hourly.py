@@ -63,16 +63,27 @@ def hourly_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample every series to clock hours and bridge short gaps by linear interpolation."""
+    """Put every series on an hourly grid, for methods that need regular steps.
+
+    One row per series and hour with readings, plus ``interpolated`` rows for gaps of up to six
+    hours.
+    """
     return filled_hours(read_table(spark, data_dir, "measurements"))
 
 
 def hourly_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per station and hour, with a column per pollutant and the share of fine dust."""
+    """Lay the pollutants side by side, one row per station and hour.
+
+    Each column is that hour's mean in µg/m³, and ``fine_share`` is pm25 divided by pm10.
+    """
     wide = pollutants_by_hour(read_table(spark, data_dir, "measurements"))
     return wide.withColumn("fine_share", F.try_divide("pm25", "pm10"))
 
 
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure at each station how closely its pollutants move together hour by hour."""
+    """Hint at shared sources by how a station's pollutants rise and fall together.
+
+    One row per station and two parameters with at least 24 common hours. The correlation is null if
+    either never changes.
+    """
     return hourly_correlations(read_table(spark, data_dir, "measurements"))

@@ -64,15 +64,26 @@ def seasonal_trends(
 
 
 def cumulative_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total of daily means per station and pollutant since the start of each year."""
+    """Follow how each station's dose of a pollutant builds up over the year.
+
+    One row per series and measured day. The running total and count start again every January.
+    """
     return exposure_so_far(read_table(spark, data_dir, "daily_averages"))
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each series' monthly mean with the same month a year earlier."""
+    """Compare months with the same season, a year apart.
+
+    One row per series and month with at least 15 measured days; the ``ratio`` is null without such
+    a month a year earlier.
+    """
     return yearly_changes(read_table(spark, data_dir, "daily_averages"))
 
 
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate trend from season in every long series, to tell whether the air is improving."""
+    """Tell whether the air is improving once the seasons are taken out.
+
+    One row per series with at least 365 measured days: its level at the start of 2024, its trend
+    per year, the size of its yearly swing and the fit's error.
+    """
     return seasonal_trends(read_table(spark, data_dir, "daily_averages"))

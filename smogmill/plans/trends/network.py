@@ -131,12 +131,19 @@ def active_stations(daily: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataF
 
 
 def worst_stations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten most polluted stations for each pollutant and month."""
+    """Name the ten stations with the highest monthly mean of each pollutant.
+
+    A station needs 20 measured days in the month; ties go to the lower id as text.
+    """
     return worst_stations(read_table(spark, data_dir, "daily_averages"))
 
 
 def locality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly pollution per locality, per country and overall."""
+    """Summarise each month by town, by country and for the whole network.
+
+    One row per parameter, month and area at each ``scope``. Every station-day weighs the same, and
+    stations unknown to the catalogue form an area of nulls.
+    """
     return area_means(
         read_table(spark, data_dir, "daily_averages"),
         read_table(spark, data_dir, "location_records"),
@@ -144,15 +151,27 @@ def locality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network-wide pattern of each pollutant by weekday and hour."""
+    """Show the network's weekly rhythm, such as rush hours and weekends.
+
+    One row per parameter, unit, weekday (Monday is 1) and UTC hour, with the mean and the exact
+    50th and 95th percentile.
+    """
     return week_profile(read_table(spark, data_dir, "measurements"))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of every pollutant, for choosing range limits and chart scales."""
+    """Sketch each parameter's distribution, to choose range limits and chart scales.
+
+    One row per parameter, unit and UTC day, and one with a null day over all days. Each percentile
+    is within half a percent of its rank.
+    """
     return sketched_quantiles(read_table(spark, data_dir, "measurements"))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many stations reported each pollutant in the last 7 and 30 days."""
+    """Follow the size of the reporting network over time.
+
+    One row per parameter and day, with the stations seen in the last 7 and 30 days, estimated to
+    within a few percent.
+    """
     return active_stations(read_table(spark, data_dir, "daily_averages"))

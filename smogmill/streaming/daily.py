@@ -75,6 +75,10 @@ def run_live_daily(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def stream_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily means current from the live feed, setting aside records over a day late."""
+    """Serve daily means during the day instead of the next morning.
+
+    One row per station, parameter, unit and UTC day. Corrections replace earlier values; records
+    fetched over 24 hours after their instant are set aside.
+    """
     warehouse = Warehouse.for_one_run(spark, "stream")
     return run_live_daily(warehouse, feed_table_stream(spark, data_dir))

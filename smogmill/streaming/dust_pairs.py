@@ -52,6 +52,10 @@ def run_dust_pairs(
 
 
 def stream_pm_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair pm25 and pm10 records as they arrive and flag more fine dust than total dust."""
+    """Catch faulty dust sensors as their records arrive.
+
+    One row per pm25 and pm10 record of the same station and instant, fetched within six hours of
+    each other. The pair is ``implausible`` if pm25 is the greater.
+    """
     warehouse = Warehouse.for_one_run(spark, "stream")
     return run_dust_pairs(warehouse, feed_table_stream(spark, data_dir))

@@ -66,7 +66,11 @@ def run_latest_state(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed as a stream into a keyed table, with per-station high-water marks."""
+    """Ingest the feed as a stream, taking records however late they come.
+
+    Returns the readings table: per listed station, parameter and instant from 2016 on, the record
+    with the highest ``record_id``.
+    """
     return run_stream_ingest(
         Warehouse.for_one_run(spark, "stream"),
         feed_table_stream(spark, data_dir),
@@ -75,6 +79,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live table of each station's newest reading per parameter, despite late arrivals."""
+    """Serve the current value of every station and parameter.
+
+    The record with the latest instant wins, so a straggler never replaces it. ``last_fetched_at``
+    tells when the pair last delivered anything.
+    """
     warehouse = Warehouse.for_one_run(spark, "stream")
     return run_latest_state(warehouse, feed_table_stream(spark, data_dir))

@@ -85,6 +85,10 @@ def _alarming_spans(hour_sums: DataFrame) -> DataFrame:
 
 
 def stream_ozone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert from the live feed when a sliding eight-hour ozone mean passes its norm."""
+    """Alert as soon as eight hours of ozone average above the norm.
+
+    One row per station and span, which starts on the hour and needs records in six of its hours.
+    Late and out-of-range records don't count.
+    """
     warehouse = Warehouse.for_one_run(spark, "stream")
     return run_ozone_alerts(warehouse, feed_table_stream(spark, data_dir))

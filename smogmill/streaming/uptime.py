@@ -49,6 +49,10 @@ def run_uptime_sessions(
 
 
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track from the live feed when each station keeps delivering, split by outages."""
+    """Follow when each station is delivering and when it has gone silent.
+
+    One row per stretch of fetches no more than 150 minutes apart, open ones included. Invalid
+    records count as signs of life too.
+    """
     warehouse = Warehouse.for_one_run(spark, "stream")
     return run_uptime_sessions(warehouse, feed_table_stream(spark, data_dir))

@@ -6,6 +6,7 @@ Days and hours are cut by arithmetic on the epoch, so the session's time zone ne
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 MICROS_PER_SECOND = 1_000_000
@@ -74,6 +75,11 @@ def hour_start(hour_number: Column) -> Column:
     return F.timestamp_seconds(hour_number * SECONDS_PER_HOUR)
 
 
+def utc_hour(instant: Column) -> Column:
+    """UTC hour of day of the instant, from 0 to 23."""
+    return F.pmod(epoch_hour(instant), HOURS_PER_DAY).cast("int")
+
+
 def utc_day(instant: Column) -> Column:
     """UTC date of the instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -11,7 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import micros_between, utc_day
+from smogmill.functions.instants import (
+    HOURS_PER_DAY,
+    epoch_hour,
+    hour_start,
+    micros_between,
+    utc_day,
+    utc_midnight,
+)
 from smogmill.operators.ordering import with_preceding
 from smogmill.session import materialize
 
@@ -105,30 +112,34 @@ def trailing_mean(
     )
 
 
-def fill_gaps(
-    rows: DataFrame, keys: Sequence[str], step: str, value: str, longest_gap: int
-) -> DataFrame:
-    """Bridge up to ``longest_gap`` missing steps of a resampled series by a straight line.
+def fill_hours(days: DataFrame, keys: Sequence[str], longest_gap: int) -> DataFrame:
+    """Turn each ``day``'s 24 hourly ``means`` into rows of ``hour_start`` and ``value``.
 
-    ``step`` numbers hours or days, so the calendar bounds the rows of a series. Added rows are
-    marked ``interpolated``.
+    Up to ``longest_gap`` empty hours between two others are bridged by a straight line, also
+    across midnight, and marked ``interpolated``.
     """
-    series = Window.partitionBy(*keys).orderBy(step)
-    distance, ahead = F.col("_distance"), F.col("_ahead")
-    missing = F.when(distance <= longest_gap + 1, distance - 1).otherwise(0)
-    on_line = F.col(value) + F.col("_rise") * ahead / distance
+    if not 0 <= longest_gap < HOURS_PER_DAY:
+        raise ValueError("only gaps of less than a day can be bridged")
+    series = Window.partitionBy(*keys).orderBy("day")
+    is_next_day = F.lead("day").over(series) == F.date_add("day", 1)
+    next_day = F.when(is_next_day, F.lead("means").over(series)).otherwise(F.array())
+    value, hour, distance, ahead = map(F.col, ("value", "_hour", "_distance", "_ahead"))
+
+    def later(hours: Column | int) -> Column:
+        return F.get("_two_days", hour + hours)
+
+    in_reach = (F.when(later(hours).isNotNull(), hours) for hours in range(1, longest_gap + 2))
+    on_line = value + (later(distance) - value) * ahead / distance
     return (
-        rows.withColumns(
-            {
-                "_distance": F.lead(step).over(series) - F.col(step),
-                "_rise": F.lead(value).over(series) - F.col(value),
-            }
-        )
-        .withColumn("_ahead", F.explode(F.sequence(F.lit(0), missing)))
+        days.withColumn("_two_days", F.concat("means", next_day))
+        .select("*", F.posexplode("means").alias("_hour", "value"))
+        .where(value.isNotNull())
+        .withColumn("_distance", F.coalesce(*in_reach, F.lit(1)))
+        .withColumn("_ahead", F.explode(F.sequence(F.lit(0), distance - 1)))
         .select(
             *keys,
-            (F.col(step) + ahead).alias(step),
-            F.when(ahead > 0, on_line).otherwise(F.col(value)).alias(value),
+            hour_start(epoch_hour(utc_midnight(F.col("day"))) + hour + ahead).alias("hour_start"),
+            F.when(ahead > 0, on_line).otherwise(value).alias("value"),
             (ahead > 0).alias("interpolated"),
         )
     )

@@ -78,7 +78,7 @@ def save_checkpoint(warehouse: Warehouse, marks: DataFrame) -> None:
 def load_checkpoint(spark: SparkSession, path: str | None) -> DataFrame:
     """The usable marks saved at ``path``. What is missing or corrupt only causes a warning."""
     restored = restore_marks(read_checkpoint_files(spark, path))
-    return restored.select("station_id", "last_date")
+    return materialize(restored.select("station_id", "last_date"))
 
 
 def advance_checkpoint(warehouse: Warehouse, marks: DataFrame, readings: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import history_start, parse_mark
+from smogmill.functions.instants import history_start
 from smogmill.operators.keyed import join_on_keys, latest_per_key
 from smogmill.operators.sizing import lookup_side
-from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint, since_checkpoint
+from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint, start_instant
 from smogmill.plans.ingest.feed import (
     check_records,
     newest_versions,
@@ -39,6 +39,13 @@ READINGS_BY_INSTANT = TableLayout(
 )
 
 
+def station_starts(stations: DataFrame, marks: DataFrame) -> DataFrame:
+    """The listed stations, each with the ``start`` from which its records are taken."""
+    marked = stations.join(marks, "station_id", "left")
+    start = start_instant(F.col("last_date")).alias("start")
+    return lookup_side(marked.select(*stations.columns, start))
+
+
 def run_ingest(warehouse: Warehouse, feed: DataFrame, stations: DataFrame) -> DataFrame:
     """Upsert the listed stations' valid records from their marks on; return those readings.
 
@@ -49,7 +56,8 @@ def run_ingest(warehouse: Warehouse, feed: DataFrame, stations: DataFrame) -> Da
     versions, rejects = sift_records(check_records(feed))
     # Versions collapse on their full key first. The joins by station come last, where Spark is
     # free to split a busy station's partition.
-    accepted = since_checkpoint(versions, marks).join(lookup_side(stations), "station_id")
+    listed = versions.join(station_starts(stations, marks), "station_id")
+    accepted = listed.where(F.col("measure_date") >= F.col("start")).drop("start")
     warehouse.feed_rejects.upsert(rejects)
     warehouse.readings.upsert(accepted)
     advance_checkpoint(warehouse, marks, accepted)
@@ -66,17 +74,15 @@ def skipped_readings(
     """
     instant, stored_row = F.col("measure_date"), F.col("stored")
     reason = (
-        F.when(F.col("listed").isNull(), "unlisted")
-        .when(instant >= F.coalesce("start", history_start()), None)
+        F.when(F.col("start").isNull(), "unlisted")
+        .when(instant >= F.col("start"), None)
         .when(instant < history_start(), "before_history")
         .otherwise("before_mark")
     )
-    starts = marks.select("station_id", parse_mark(F.col("last_date")).alias("start"))
-    listed = stations.select("station_id", F.lit(True).alias("listed"))
     skipped = materialize(
         newest_versions(
             valid_records(check_records(feed))
-            .join(lookup_side(listed.join(starts, "station_id", "left")), "station_id", "left")
+            .join(station_starts(stations, marks), "station_id", "left")
             .select(*READING_KEY, "record_id", "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
         )

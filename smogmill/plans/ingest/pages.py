@@ -60,6 +60,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("measure_date").isNull(), "bad_date")
         .when(F.col("value").isNull(), "bad_value")
         .when(F.col("record.parameter").isNull(), "no_parameter")
+        .when(F.col("measure_date") < history_start(), "before_history")
         .otherwise(VALID),
     )
     return parsed.select(
@@ -88,7 +89,7 @@ def run_backfill(warehouse: Warehouse, pages: DataFrame, stations: DataFrame | N
         .agg(F.min("page").alias("stop_page"))
     )
     read = (
-        checked.where((status == VALID) & (F.col("measure_date") >= history_start()))
+        checked.where(status == VALID)
         .join(lookup_side(stops), _RUN, "left")
         .where(F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
         .select(*READING_KEY, "value", "unit", "page_id", "place")

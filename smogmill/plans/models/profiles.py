@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import epoch_hour
+from smogmill.functions.instants import HOURS_PER_DAY, utc_hour
 from smogmill.functions.lists import collect_in_order
 from smogmill.plans.series import in_micrograms, kept_readings
 from smogmill.session import materialize
@@ -19,15 +19,16 @@ PROFILES_PER_PARTITION = 100_000
 
 def day_profiles(readings: DataFrame, parameter: str = "pm10", min_readings: int = 7) -> DataFrame:
     """Each well-covered station's 24 means by UTC hour of day, relative to their average."""
+    total = F.aggregate("means", F.lit(0.0), lambda so_far, mean: so_far + mean)
     return (
         kept_readings(in_micrograms(readings, [parameter]))
-        .groupBy("station_id", F.pmod(epoch_hour(F.col("measure_date")), 24).alias("hour"))
+        .groupBy("station_id", utc_hour(F.col("measure_date")).alias("hour"))
         .agg(F.avg("value").alias("mean"), F.count("*").alias("readings"))
         .where(F.col("readings") >= min_readings)
         .groupBy("station_id")
         .agg(collect_in_order(F.col("mean"), F.col("hour")).alias("means"))
-        .withColumn("level", F.aggregate("means", F.lit(0.0), lambda total, x: total + x) / 24)
-        .where((F.size("means") == 24) & (F.col("level") > 0))
+        .withColumn("level", total / HOURS_PER_DAY)
+        .where((F.size("means") == HOURS_PER_DAY) & (F.col("level") > 0))
         .withColumn("profile", F.transform("means", lambda mean: mean / F.col("level")))
         .select("station_id", "profile")
     )

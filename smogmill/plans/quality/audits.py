@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import MICROS_PER_HOUR, epoch_hour, micros_between, utc_day
+from smogmill.functions.instants import MICROS_PER_HOUR, micros_between, utc_day, utc_hour
 from smogmill.functions.pollutants import NORM_LEVELS, RAISED_LIMITS, micrograms_factor
 from smogmill.functions.text import crc32_of, lower_hex
 from smogmill.functions.values import RANGE_VERDICTS, in_range, range_verdict
@@ -69,9 +69,9 @@ def completeness(readings: DataFrame, enough_hours: int = HOURS_FOR_COMPLETE_DAY
     days that every task receives and the map of days that each pair collects.
     """
     instant, hours = F.col("measure_date"), F.col("hours")
-    dated = readings.withColumns({"day": utc_day(instant), "hour": F.pmod(epoch_hour(instant), 24)})
+    dated = readings.withColumns({"day": utc_day(instant), "hour": utc_hour(instant)})
     all_days = dated.select("day").distinct().agg(F.collect_list("day")).scalar()
-    hour_bit = F.when(in_range(F.col("value")), F.expr("shiftleft(1, int(hour))")).otherwise(0)
+    hour_bit = F.when(in_range(F.col("value")), F.expr("shiftleft(1, hour)")).otherwise(0)
     status = F.when(hours >= enough_hours, "complete").when(hours > 0, "partial")
     return (
         dated.where(F.col("parameter").isNotNull())

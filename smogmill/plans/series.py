@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import epoch_hour
+from smogmill.functions.instants import HOURS_PER_DAY, epoch_hour, utc_day, utc_hour
 from smogmill.functions.pollutants import is_micrograms
 from smogmill.functions.values import in_range
 
@@ -35,6 +35,22 @@ def hour_values(readings: DataFrame, keys: Sequence[str] = POLLUTANT_KEY) -> Dat
     )
 
 
+def hours_by_day(readings: DataFrame, keys: Sequence[str] = POLLUTANT_KEY) -> DataFrame:
+    """Per key and UTC ``day``, the kept readings' 24 hourly ``means``; null for an empty hour.
+
+    Hourly sensors have nothing to combine within an hour. In this form their rows still shrink to
+    one in 24 before they are shuffled.
+    """
+    instant = F.col("measure_date")
+    means = (F.avg(F.when(F.col("hour") == hour, F.col("value"))) for hour in range(HOURS_PER_DAY))
+    return (
+        kept_readings(readings)
+        .withColumns({"day": utc_day(instant), "hour": utc_hour(instant)})
+        .groupBy(*keys, "day")
+        .agg(F.array(*means).alias("means"))
+    )
+
+
 def day_values(daily: DataFrame, keys: Sequence[str] = POLLUTANT_KEY) -> DataFrame:
     """One ``day_value`` per key and day: the mean of the daily rows that a rename may have split.
 

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from smogmill.functions.instants import epoch_hour, hour_start
 from smogmill.functions.pollutants import POLLUTANTS
-from smogmill.operators.timeseries import fill_gaps
-from smogmill.plans.series import hour_values, in_micrograms, kept_readings
+from smogmill.operators.timeseries import fill_hours
+from smogmill.plans.series import hours_by_day, in_micrograms, kept_readings
 from smogmill.sources.schemas import SERIES_KEY
 from smogmill.sources.tables import read_table
 
 
 def filled_hours(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
     """Every series' hourly means, with gaps of up to ``longest_gap`` hours interpolated."""
-    filled = fill_gaps(hour_values(readings, SERIES_KEY), SERIES_KEY, "hour", "value", longest_gap)
-    start = hour_start(F.col("hour")).alias("hour_start")
-    return filled.select(*SERIES_KEY, start, "value", "interpolated")
+    return fill_hours(hours_by_day(readings, SERIES_KEY), SERIES_KEY, longest_gap)
 
 
 def pollutants_by_hour(readings: DataFrame, pollutants: tuple[str, ...] = POLLUTANTS) -> DataFrame:
@@ -33,27 +31,27 @@ def pollutants_by_hour(readings: DataFrame, pollutants: tuple[str, ...] = POLLUT
 def hourly_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     """Pearson correlation of each two parameters of a station over the hours they share.
 
-    Readings are reduced to one value per hour first, so only parameters are paired, however
-    densely a station measures.
+    Readings are reduced to one row per parameter and day first, so only parameters are paired,
+    however densely a station measures.
     """
-    measured = F.sort_array(F.collect_list(F.struct("parameter", "value")))
-    a, b = F.col("a.value"), F.col("b.value")
+    days = hours_by_day(in_micrograms(readings))
+    first, second = (
+        days.withColumnsRenamed({"parameter": f"parameter_{side}", "means": f"means_{side}"})
+        for side in "ab"
+    )
+    a, b = F.col("a"), F.col("b")
 
     def varies(value: Column) -> Column:
         return F.min(value) < F.max(value)
 
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        hour_values(in_micrograms(readings))
-        .groupBy("station_id", "hour")
-        .agg(measured.alias("measured"))
-        .select("*", F.posexplode("measured").alias("place", "a"))
-        .withColumn("b", F.explode(F.slice("measured", F.col("place") + 2, F.size("measured"))))
-        .groupBy(
-            "station_id",
-            F.col("a.parameter").alias("parameter_a"),
-            F.col("b.parameter").alias("parameter_b"),
-        )
+        first.join(second, ["station_id", "day"])
+        .where(F.col("parameter_a") < F.col("parameter_b"))
+        .select("*", F.posexplode("means_a").alias("hour", "a"))
+        .withColumn("b", F.get("means_b", "hour"))
+        .where(a.isNotNull() & b.isNotNull())
+        .groupBy("station_id", "parameter_a", "parameter_b")
         .agg(
             F.count("*").alias("hours"),
             F.when(varies(a) & varies(b), pearson).alias("correlation"),

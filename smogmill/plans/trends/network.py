@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import epoch_hour, utc_day
+from smogmill.functions.instants import utc_day, utc_hour
 from smogmill.operators.keyed import join_on_keys
 from smogmill.operators.quantiles import percent_place, value_counts, values_at_places
 from smogmill.plans.catalogue.crawls import newest_records
@@ -72,10 +72,7 @@ def week_profile(readings: DataFrame) -> DataFrame:
     instant = F.col("measure_date")
     keys = ["parameter", "unit", "weekday", "hour"]
     slotted = kept_readings(readings).withColumns(
-        {
-            "weekday": F.weekday(utc_day(instant)) + 1,
-            "hour": F.pmod(epoch_hour(instant), 24).cast("int"),
-        }
+        {"weekday": F.weekday(utc_day(instant)) + 1, "hour": utc_hour(instant)}
     )
     totals = slotted.groupBy(*keys).agg(
         F.count("*").alias("readings"),

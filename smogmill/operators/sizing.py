@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from smogmill.operators.keyed import join_on_keys
@@ -15,6 +17,9 @@ MOST_BROADCAST_BYTES = 32 * 2**20
 # Rows up to which a group, a few megabytes, may be gathered in one place.
 MOST_ROWS_IN_GROUP = 200_000
 
+# This many hot keys can be named in a filter, which lets the scan skip the other stations' data.
+MOST_KEYS_IN_FILTER = 16
+
 
 def lookup_side(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
     """Materialize the smaller side of a join, marked for broadcast only if it proves small.
@@ -35,8 +40,12 @@ def split_hot_groups(
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = materialize(sizes.where(F.col("_rows") > most_rows).select(*keys))
-    if hot.isEmpty():
+    first = hot.take(MOST_KEYS_IN_FILTER + 1)
+    if not first:
         return rows, None
+    if len(first) <= MOST_KEYS_IN_FILTER:
+        is_hot = reduce(operator.or_, map(_has_key, first))
+        return rows.where(~is_hot), rows.where(is_hot)
     hot = _broadcast_if_small(hot, MOST_BROADCAST_BYTES)
     return join_on_keys(rows, hot, keys, "left_anti"), join_on_keys(rows, hot, keys, "left_semi")
 
@@ -50,6 +59,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _has_key(key: Row) -> Column:
+    matches = (F.col(name).eqNullSafe(value) for name, value in key.asDict().items())
+    return reduce(operator.and_, matches)
+
+
 def _broadcast_if_small(stored: DataFrame, most_bytes: int) -> DataFrame:
     (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return F.broadcast(stored) if (size or 0) <= most_bytes else stored

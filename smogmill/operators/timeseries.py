@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import (
@@ -84,28 +84,33 @@ def merge_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str)
     )
 
 
+def trailing_total(total: Column, ordered: WindowSpec, span: int) -> Column:
+    """A sum or count over the rows less than ``span`` back in a window ordered by one number.
+
+    A sliding frame would add up the whole span again for each row. The difference of two running
+    totals takes linear time.
+    """
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expired = ordered.rangeBetween(Window.unboundedPreceding, -span)
+    return total.over(so_far) - F.coalesce(total.over(expired), F.lit(0))
+
+
 def trailing_mean(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, span_micros: int
 ) -> DataFrame:
     """``count`` and ``mean`` of the values in ``(time - span, time]``, at every row.
 
-    A sliding frame would add up the whole span again for each row. The difference of two running
-    sums gives every span in linear time. Each stretch of time is summed on its own, together with
-    a copy of the last span of the stretch before.
+    Each stretch of time is summed on its own, with a copy of the last span of the one before.
     """
     micros, length = F.col("_micros"), SPANS_PER_STRETCH * span_micros
     own = micros - F.pmod(micros, length)
     stretch = Window.partitionBy(*keys, "_stretch").orderBy(micros)
-    so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    expired = stretch.rangeBetween(Window.unboundedPreceding, -span_micros)
-
-    def in_span(total: Column) -> Column:
-        return total.over(so_far) - F.coalesce(total.over(expired), F.lit(0))
-
+    count = trailing_total(F.count("*"), stretch, span_micros)
+    total = trailing_total(F.sum(value), stretch, span_micros)
     return (
         rows.select(*keys, value, F.unix_micros(time).alias("_micros"))
         .withColumn("_stretch", F.explode(F.sequence(own, micros + span_micros, F.lit(length))))
-        .withColumns({"count": in_span(F.count("*")), "_sum": in_span(F.sum(value))})
+        .withColumns({"count": count, "_sum": total})
         .where(micros >= F.col("_stretch"))
         .withColumns({time: F.timestamp_micros(micros), "mean": F.col("_sum") / F.col("count")})
         .select(*keys, time, "count", "mean")

@@ -6,12 +6,13 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.pollutants import NORM_LEVELS, POLLUTANTS
 from smogmill.functions.values import HIGHEST_VALUE, LOWEST_VALUE
 from smogmill.operators.regression import fitted, least_squares
+from smogmill.operators.timeseries import trailing_total
 from smogmill.plans.series import POLLUTANT_KEY, day_values, in_micrograms
 from smogmill.session import materialize
 from smogmill.sources.tables import read_table
@@ -35,15 +36,17 @@ def days_to_predict(values: DataFrame) -> DataFrame:
     series = Window.partitionBy(*POLLUTANT_KEY).orderBy("day_number")
     value, tomorrow = F.col("day_value"), F.date_add("day", 1)
     logged = values.withColumns({"day_number": F.unix_date("day"), "level": F.log1p(value)})
+
+    def mean_level(days: int) -> Column:
+        total = trailing_total(F.sum("level"), series, days)
+        return total / trailing_total(F.count("*"), series, days)
+
     return logged.select(
         *POLLUTANT_KEY,
         tomorrow.alias("day"),
         value.alias("previous_value"),
         F.when(F.lead("day").over(series) == tomorrow, F.lead(value).over(series)).alias("actual"),
-        *(
-            F.avg("level").over(series.rangeBetween(1 - days, Window.currentRow)).alias(name)
-            for name, days in TRAILING_DAYS.items()
-        ),
+        *(mean_level(days).alias(name) for name, days in TRAILING_DAYS.items()),
     )
 
 

@@ -34,7 +34,8 @@ def hourly_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     Readings are reduced to one row per parameter and day first, so only parameters are paired,
     however densely a station measures.
     """
-    days = hours_by_day(in_micrograms(readings))
+    # Partitioned before the sides part, both read the same shuffle.
+    days = hours_by_day(in_micrograms(readings)).repartition("station_id", "day")
     first, second = (
         days.withColumnsRenamed({"parameter": f"parameter_{side}", "means": f"means_{side}"})
         for side in "ab"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogmill.functions.geo import position_of
-from smogmill.operators import proximity
+from smogmill.operators import proximity, sizing
 from smogmill.operators.clipping import sigma_clip
 from smogmill.operators.components import connected_components
 from smogmill.operators.keyed import join_on_keys, latest_per_key, merge_records
@@ -110,7 +110,9 @@ def test_only_inputs_with_few_splits_are_spread(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
-def test_splitting_off_hot_groups_loses_no_row(spark, skewed_values):
+@pytest.mark.parametrize("keys_in_filter", [1, 16], ids=["by_join", "by_filter"])
+def test_splitting_off_hot_groups_loses_no_row(spark, skewed_values, monkeypatch, keys_in_filter):
+    monkeypatch.setattr(sizing, "MOST_KEYS_IN_FILTER", keys_in_filter)
     rows = value_rows(spark, skewed_values)
     ordinary, hot = split_hot_groups(rows, ["key"], most_rows=150)
     assert {row.key for row in hot.collect()} == {"wide", None}

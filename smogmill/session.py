@@ -14,27 +14,30 @@ from smogmill.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+# Settings that Spark reads only when it starts.
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One ingest batch compiles more than the default 100 classes, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression dominates plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot station's join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress so well that the default floor of 4 MB per scan task leaves cores idle.
     "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default encoding, this one carries min/max statistics for time filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state lives on disk, so a long backlog doesn't have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One ingest batch compiles more than the default 100 classes, and the next needs them again.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column expression dominates plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -43,10 +46,21 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the library's defaults; ``conf`` overrides them.
 
-    The defaults only tune speed. Results are the same in any session and any time zone.
+    The SQL defaults also give way to ``spark-submit`` and the cluster's own configuration. They
+    only tune speed: results are the same in any session and any time zone.
     """
-    settings = {**SESSION_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    settings = {**STARTUP_DEFAULTS, **(conf or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    fill_in_settings(spark, SQL_DEFAULTS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults for which the session has no value of its own, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

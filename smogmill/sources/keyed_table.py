@@ -26,8 +26,8 @@ from smogmill.sources.tables import empty_table
 
 GRAINS = ("day", "month", "year")
 
-# Periods are hashed to this many shuffle partitions, which Spark then merges or splits by size.
-_PERIOD_SLOTS = 1024
+# Periods are hashed to at least this many partitions, which Spark then merges or splits by size.
+_PERIOD_SLOTS = 128
 
 # Up to this many new keys are sent to the stored rows; beyond it, both sides are shuffled.
 _MOST_BROADCAST_KEYS = 300_000
@@ -187,9 +187,10 @@ class KeyedTable:
     def _write(self, rows: DataFrame, staging: Folder) -> None:
         """Write files of even size, however large a period is, by station and newest first."""
         period, time = self._partition_column, self.layout.time_column
+        slots = max(_PERIOD_SLOTS, self._spark.sparkContext.defaultParallelism)
         (
             rows.withColumn(period, self._period(self._day()))
-            .hint("rebalance", _PERIOD_SLOTS, period)
+            .hint("rebalance", slots, period)
             .sortWithinPartitions(period, "station_id", *([F.desc(time)] if time else []))
             .write.partitionBy(period)
             .parquet(staging.path)

@@ -14,6 +14,7 @@ from smogmill.functions.instants import MICROS_PER_DAY, micros_between
 from smogmill.functions.pollutants import is_micrograms
 from smogmill.functions.values import in_range
 from smogmill.plans.ingest.feed import check_records, valid_records
+from smogmill.session import fill_in_settings
 from smogmill.sources.folders import Folder
 from smogmill.sources.landing import stream_feed
 from smogmill.sources.tables import table_path
@@ -94,12 +95,9 @@ def _run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings the session leaves open, for the moment a stream takes to copy them."""
     cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    filled_in = fill_in_settings(spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores})
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled_in:
             spark.conf.unset(key)

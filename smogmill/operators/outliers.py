@@ -24,12 +24,12 @@ def far_from_median(
     """The rows whose finite ``value`` is over ``threshold`` times ``mad`` from ``median_value``.
 
     Both figures are exact. Groups with fewer than ``min_rows`` rows or no deviation give nothing.
-    An ordinary group is gathered and judged in a single shuffle; a hot one is never gathered.
+    An ordinary group is gathered and screened in a single shuffle; a hot one is never gathered.
     """
     ordinary, hot = split_hot_groups(rows, keys, most_rows_in_task)
-    found = _judge_gathered(ordinary, keys, threshold)
+    found = _screen_gathered(ordinary, keys, threshold)
     if hot is not None:
-        found = found.unionByName(_judge_by_histogram(hot, keys, threshold))
+        found = found.unionByName(_screen_by_histogram(hot, keys, threshold))
     return found.where(F.col("total") >= min_rows).select(*rows.columns, "median_value", "mad")
 
 
@@ -41,7 +41,7 @@ def _is_far(value: Column, threshold: float) -> Column:
     return (F.col("mad") > 0) & (_distance(value) > threshold * F.col("mad"))
 
 
-def _judge_gathered(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+def _screen_gathered(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     member = F.struct(*(name for name in rows.columns if name not in keys))
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("total"), F.collect_list(member).alias("_members")
@@ -53,7 +53,7 @@ def _judge_gathered(rows: DataFrame, keys: Sequence[str], threshold: float) -> D
     return measured.select(*keys, "total", "median_value", "mad", F.inline(far))
 
 
-def _judge_by_histogram(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+def _screen_by_histogram(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     value = F.col("value")
     counts = materialize(value_counts(rows, keys, value))
     centres = lookup_side(medians(counts, keys, "median_value").drop("total"))

@@ -133,7 +133,7 @@ def daily_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the stored daily table disagrees with the readings it should summarise.
 
     One row per wrong key, with the stored and the fresh value. Days whose readings are gone are not
-    judged.
+    checked.
     """
     return daily_discrepancies(
         read_table(spark, data_dir, "daily_averages"), read_table(spark, data_dir, "measurements")

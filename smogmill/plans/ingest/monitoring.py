@@ -154,7 +154,7 @@ def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how far behind each station delivers, to judge what a checkpoint can miss.
+    """Tell how far behind each station delivers, and so what a checkpoint can miss.
 
     One row per station, with its median and greatest delay in seconds. ``behind_mark`` counts
     records older than something the station had delivered in an earlier fetch.

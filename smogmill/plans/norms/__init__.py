@@ -1,4 +1,4 @@
-"""Readings and daily means judged against the air-quality norms."""
+"""Readings and daily means held against the air-quality norms."""
 
 from smogmill.plans.norms.exceedance import (
     annual_norm_compliance,

@@ -50,7 +50,9 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
-        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+        moved = not target.exists() and self._files.rename(self._hadoop_path, target._hadoop_path)
+        # If the target appeared just after the check, Hadoop moves the source into it instead.
+        if not moved or (target / self._hadoop_path.getName()).exists():
             raise WriteConflict(f"could not publish {target.path}")
 
     @contextmanager
@@ -85,11 +87,15 @@ class VersionedFolder(Folder):
         """Each ``column=value`` subfolder's path in the newest version that holds it."""
         return {name.split("/")[1]: f"{self.path}/{name}" for name in self.find("v*/*=*")}
 
-    def superseded(self) -> list[str]:
-        """What newer versions have replaced: partitions, or whole versions if there are none."""
+    def superseded(self) -> Iterator[str]:
+        """The versions, and the partitions of other versions, that newer ones have replaced."""
         current = set(self.current_partitions().values())
-        written = self.find("v*/*=*") if current else self.versions()[:-1]
-        return [path for name in written if (path := f"{self.path}/{name}") not in current]
+        for version in (self / name for name in self.versions()[:-1]):
+            partitions = [f"{version.path}/{name}" for name in version.find("*=*")]
+            if current.isdisjoint(partitions):
+                yield version.path
+            else:
+                yield from (path for path in partitions if path not in current)
 
     def publish(self, write: Callable[[Folder], None]) -> str:
         """Let ``write`` fill a staging folder, make that the next version and return its path.

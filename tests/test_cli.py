@@ -77,7 +77,7 @@ def test_a_stream_takes_up_new_files_and_leaves_superseded_folders(spark, site,
 
     run("superseded")
     expirable = capsys.readouterr().out.splitlines()
-    assert f"{site}/warehouse/readings/v00000001/in_day=2024-04-08" in expirable
+    assert f"{site}/warehouse/readings/v00000001" in expirable
     assert not any("v00000002" in path for path in expirable)
 
 

@@ -12,7 +12,7 @@ from smogmill.errors import SettingsError, WriteConflict
 from smogmill.plans.ingest.feed import check_records, sift_records
 from smogmill.session import materialize, shared_folder
 from smogmill.sources import landing
-from smogmill.sources.folders import VersionedFolder
+from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.warehouse import Warehouse
 from tests.interruptions import stopped_at_write
 from tests.samples import daily_row, feed_record, reading
@@ -113,6 +113,16 @@ def test_the_slower_of_two_writers_is_turned_away(spark, tmp_path):
     assert Path(folder.latest(), "note").read_text() == "fast"
 
 
+def test_a_target_that_appears_just_before_the_rename_is_a_conflict_too(spark, tmp_path):
+    staging, target = Folder(spark, tmp_path / "_staging"), Folder(spark, tmp_path / "v00000001")
+    staging.write_text("note", "slow")
+    target.write_text("note", "fast")
+    target.exists = lambda: False
+    with pytest.raises(WriteConflict):
+        staging.move_to(target)
+    assert Path(target.path, "note").read_text() == "fast"
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))

@@ -56,5 +56,13 @@ def boxes_within(
     return _at_most(gap, radius_km)
 
 
+def box_inside(box: tuple[Column, Column], centre: Column, radius_km: float) -> Column:
+    """Whether even the farthest corner of a box is within ``radius_km`` of ``centre``."""
+    low, high = box
+    return _at_most(
+        lambda axis: F.greatest(centre[axis] - low[axis], high[axis] - centre[axis]), radius_km
+    )
+
+
 def _at_most(offset: Callable[[str], Column], radius_km: float) -> Column:
     return sum(length * length for length in map(offset, AXES)) <= chord_km(radius_km) ** 2

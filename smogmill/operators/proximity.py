@@ -9,28 +9,71 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.functions.geo import AXES, boxes_within, chord_km, per_axis, within
+from smogmill.functions.geo import AXES, box_inside, boxes_within, chord_km, per_axis, within
+from smogmill.operators.sizing import lookup_side
 from smogmill.session import materialize
 
 POSITIONS_PER_SALT = 256
 
+# From this many positions in one small cell on, it pays to look for interchangeable ones.
+CROWD = 64
 
-def positions_within(points: DataFrame, radius_km: float) -> DataFrame:
-    """Each distinct ``position`` with every ``neighbour`` position in reach, itself included.
 
-    Points that share a position count once, however many they are. A crowded cell is salted,
-    so that its comparisons spread over many tasks.
+def with_stand_in(points: DataFrame, radius_km: float) -> DataFrame:
+    """Add to each ``position`` a ``stand_in`` that has exactly the same points in reach.
+
+    A crowd at nearly one place needs only a few stand-ins, and so is never paired with itself.
+    Seen from a small cell, most points are in reach of all its members or of none. Only those on
+    the rim can tell members apart, so members that agree on the rim are interchangeable.
+    """
+    reach, position, other = chord_km(radius_km), F.col("position"), F.col("_other")
+    members = points.select(position).distinct().withColumn("_cell", _cell(position, reach / 4))
+    cells = members.groupBy("_cell").agg(F.count("*").alias("_size"), *_bounds(position))
+    crowds = materialize(cells.where(F.col("_size") >= CROWD))
+    if crowds.isEmpty():
+        return points.withColumn("stand_in", position)
+
+    # A cell's diagonal is under half the reach, so its rim lies within 1.5 reaches of its corner.
+    box = (F.col("_low"), F.col("_high"))
+    rim = (
+        members.select(position.alias("_other"))
+        .withColumn("_at", _cells_in_reach(other, 1.5 * reach))
+        .join(lookup_side(crowds.withColumn("_at", _cell(box[0], 3 * reach))), "_at")
+        .where(boxes_within(box, (other, other), radius_km) & ~box_inside(box, other, radius_km))
+        .select("_cell", "_other")
+    )
+    # The rim points in reach are summed up in a 128-bit fingerprint instead of being listed.
+    in_reach = within(position, other, radius_km)
+    halves = (F.bit_xor(F.when(in_reach, F.xxhash64(F.lit(seed), other))) for seed in (0, 1))
+    classed = materialize(
+        members.join(crowds, "_cell", "left_semi")
+        .join(lookup_side(rim), "_cell", "left")
+        .groupBy("position", "_cell")
+        .agg(F.struct("_cell", *halves).alias("_class"))
+    )
+    leaders = lookup_side(classed.groupBy("_class").agg(F.min(position).alias("stand_in")))
+    stand_ins = classed.join(leaders, "_class").select(position, "stand_in")
+    placed = points.join(stand_ins, "position", "left")
+    return materialize(placed.withColumn("stand_in", F.coalesce("stand_in", position)))
+
+
+def positions_within(centres: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+    """Each ``position`` of ``centres`` with every ``neighbour`` position of ``points`` in reach.
+
+    Rows that share a position count once, however many they are. A crowded cell is salted, so
+    that its comparisons spread over many tasks.
     """
-    reach = chord_km(radius_km)
-    position = F.col("position")
-    sites = points.select("position").distinct()
-    homed = sites.select(position.alias("neighbour"), _cell(position, 2 * reach).alias("_cell"))
+    reach, position = chord_km(radius_km), F.col("position")
+    homed = points.select(position.alias("neighbour"), _cell(position, 2 * reach).alias("_cell"))
+    homed = homed.distinct()
     salts = homed.groupBy("_cell").agg(F.ceil(F.count("*") / POSITIONS_PER_SALT).alias("_salts"))
     residents = homed.join(salts, "_cell").select(
         "neighbour", "_cell", F.pmod(F.xxhash64("neighbour"), F.col("_salts")).alias("_salt")
     )
     visitors = (
-        sites.withColumn("_cell", _cells_in_reach(position, reach))
+        centres.select(position)
+        .distinct()
+        .withColumn("_cell", _cells_in_reach(position, reach))
         .join(salts, "_cell")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     )
@@ -52,13 +95,8 @@ def chain_links(points: DataFrame, radius_km: float, scope: Sequence[str] = ())
     position, cell = F.col("position"), F.col("_cell")
     side = chord_km(radius_km) / math.sqrt(len(AXES))
     celled = points.withColumn("_cell", _cell(position, side))
-    cells = materialize(
-        celled.groupBy(*scope, "_cell").agg(
-            F.min("node").alias("a"),
-            per_axis(lambda axis: F.min(position[axis])).alias("_low"),
-            per_axis(lambda axis: F.max(position[axis])).alias("_high"),
-        )
-    )
+    hub = F.min("node").alias("a")
+    cells = materialize(celled.groupBy(*scope, "_cell").agg(hub, *_bounds(position)))
     inside = celled.join(cells, [*scope, "_cell"]).select("a", F.col("node").alias("b"))
 
     # Close points lie at most two cells apart on each axis.
@@ -93,6 +131,14 @@ def chain_links(points: DataFrame, radius_km: float, scope: Sequence[str] = ())
     return inside.unionByName(across).where(F.col("a") != F.col("b")).distinct()
 
 
+def _bounds(position: Column) -> tuple[Column, Column]:
+    """Aggregates for the low and the high corner of the box around a group's positions."""
+    return (
+        per_axis(lambda axis: F.min(position[axis])).alias("_low"),
+        per_axis(lambda axis: F.max(position[axis])).alias("_high"),
+    )
+
+
 def _cell(point: Column, side: float) -> Column:
     return per_axis(lambda axis: F.floor(point[axis] / side))
 

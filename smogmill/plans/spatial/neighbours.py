@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
-from smogmill.operators.proximity import positions_within
+from smogmill.operators.proximity import positions_within, with_stand_in
 from smogmill.operators.quantiles import value_counts, values_at_places
 from smogmill.plans.series import in_micrograms, kept_readings
 from smogmill.plans.spatial.sites import station_positions
@@ -23,8 +23,8 @@ def deviations_from_neighbours(
 ) -> DataFrame:
     """Each station-day's mean against the exact median of the other stations within the radius.
 
-    Stations at one position share one pool of values, their own included. Leaving out its own
-    value shifts a station's median by at most one place, so the pool's middle values suffice.
+    Stations with the same surroundings share one pool of values, their own included. Leaving out
+    its own shifts a station's median by at most one place, so the pool's middle values suffice.
     """
     own = F.col("day_value")
     located = materialize(
@@ -35,7 +35,8 @@ def deviations_from_neighbours(
     )
     offered = value_counts(located, ["position", "day"], own)
     offered = offered.withColumnRenamed("position", "neighbour")
-    pools = materialize(positions_within(located, radius_km)).join(offered, "neighbour")
+    centred = with_stand_in(located, radius_km).withColumn("position", F.col("stand_in"))
+    pools = materialize(positions_within(centred, located, radius_km)).join(offered, "neighbour")
     middles = values_at_places(
         pools,
         ["position", "day"],
@@ -49,7 +50,7 @@ def deviations_from_neighbours(
         return F.when(F.col(place) < own, F.col(place)).otherwise(F.col(f"after_{place}"))
 
     return (
-        located.join(middles.where(F.col("total") > min_neighbours), ["position", "day"])
+        centred.join(middles.where(F.col("total") > min_neighbours), ["position", "day"])
         .select(
             "station_id",
             "day",

@@ -204,13 +204,28 @@ def test_salted_cells_find_every_neighbour_once(spark, places, monkeypatch):
     monkeypatch.setattr(proximity, "POSITIONS_PER_SALT", 8)
     points = located(spark, places)
     found = (
-        proximity.positions_within(points, 1.5)
+        proximity.positions_within(points, points, 1.5)
         .join(points.toDF("a", "position"), "position")
         .join(points.toDF("b", "neighbour"), "neighbour")
     )
     assert as_tuples(found, "a", "b") == close_pairs(places, 1.5)
 
 
+def test_a_crowd_gets_few_stand_ins_with_the_same_neighbours(spark, places, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWD", 4)
+    on_the_rim = [(50.0135, 19.0), (50.0, 19.021)]
+    places += on_the_rim
+    points = located(spark, places)
+    assigned = proximity.with_stand_in(points, 1.5).join(points.toDF("by", "stand_in"), "stand_in")
+    stand_in = dict(as_tuples(assigned, "node", "by"))
+    neighbours = {node: set() for node in range(len(places))}
+    for a, b in close_pairs(places, 1.5):
+        neighbours[a].add(b)
+    assert all(neighbours[node] == neighbours[stand_in[node]] for node in neighbours)
+    assert len({frozenset(neighbours[node]) for node in range(60)}) >= 4
+    assert len({stand_in[node] for node in range(60)}) <= 20
+
+
 def test_few_links_connect_what_all_close_pairs_would(spark, places):
     links = as_tuples(proximity.chain_links(located(spark, places), 1.5), "a", "b")
     nodes = range(len(places))

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from smogmill.operators import proximity
 from smogmill.plans import spatial
 from smogmill.plans.spatial import sql
 from smogmill.plans.sql import DAY_VALUES
@@ -24,6 +25,11 @@ def test_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(spark, data_dir, query, sql)
 
 
+def test_shared_pools_give_the_same_deviations(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWD", 1)
+    assert_matches_sql(spark, data_dir, spatial.neighbour_deviation, sql.NEIGHBOUR_DEVIATION)
+
+
 def test_smog_events_equal_the_components_of_all_links(spark, data_dir):
     above = f"WITH {DAY_VALUES} FROM day_values WHERE parameter = 'pm10' AND day_value > 15"
     close = f"WITH {sql.DISTANCES} FROM distances WHERE km <= 25"

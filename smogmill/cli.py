@@ -84,9 +84,8 @@ def ingest(spark: SparkSession, settings: Namespace) -> None:
     """Hourly: validate new feed records, upsert them and advance the checkpoint."""
     warehouse = _warehouse(spark, settings)
     feed = landing.read_feed(spark, settings.feed, settings.format)
-    ingested = run_ingest(warehouse, feed, _stations(warehouse, settings))
-    if settings.refresh_daily:
-        run_refresh(warehouse, ingested)
+    follow_up = run_refresh if settings.refresh_daily else None
+    run_ingest(warehouse, feed, _stations(warehouse, settings), follow_up)
 
 
 def backfill(spark: SparkSession, settings: Namespace) -> None:

@@ -66,16 +66,18 @@ def positions_within(centres: DataFrame, points: DataFrame, radius_km: float) ->
     reach, position = chord_km(radius_km), F.col("position")
     homed = points.select(position.alias("neighbour"), _cell(position, 2 * reach).alias("_cell"))
     homed = homed.distinct()
-    salts = homed.groupBy("_cell").agg(F.ceil(F.count("*") / POSITIONS_PER_SALT).alias("_salts"))
-    residents = homed.join(salts, "_cell").select(
-        "neighbour", "_cell", F.pmod(F.xxhash64("neighbour"), F.col("_salts")).alias("_salt")
+    # Only crowded cells are looked up, which keeps this side small enough for Spark to broadcast.
+    crowded = homed.groupBy("_cell").count().where(F.col("count") > POSITIONS_PER_SALT)
+    salts = F.coalesce(F.ceil(F.col("count") / POSITIONS_PER_SALT), F.lit(1))
+    residents = homed.join(crowded, "_cell", "left").select(
+        "neighbour", "_cell", F.pmod(F.xxhash64("neighbour"), salts).alias("_salt")
     )
     visitors = (
         centres.select(position)
         .distinct()
         .withColumn("_cell", _cells_in_reach(position, reach))
-        .join(salts, "_cell")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        .join(crowded, "_cell", "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     return (
         visitors.join(residents, ["_cell", "_salt"])

@@ -1,7 +1,8 @@
 """Runs, gaps and trailing means of series that have at most one row per instant.
 
 A dense series is never sorted in one task. The windows here are partitioned by series and
-stretch of time, and only what crosses the border of a stretch is put together afterwards.
+stretch of time, and only what crosses the border of a stretch is put together afterwards. With
+instants in milliseconds, even the densest series has at most 86.4 million rows in a day.
 """
 
 from __future__ import annotations

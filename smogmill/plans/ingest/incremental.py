@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,22 +48,28 @@ def station_starts(stations: DataFrame, marks: DataFrame) -> DataFrame:
     return lookup_side(marked.select(*stations.columns, start))
 
 
-def run_ingest(warehouse: Warehouse, feed: DataFrame, stations: DataFrame) -> DataFrame:
-    """Upsert the listed stations' valid records from their marks on; return those readings.
+def run_ingest(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    stations: DataFrame,
+    follow_up: Callable[[Warehouse, DataFrame], None] | None = None,
+) -> None:
+    """Upsert the listed stations' valid records from their marks on, and advance the marks.
 
-    The marks move only after the readings are stored, and every write is keyed, so a run that
-    stops at any point can simply be started again.
+    A ``follow_up`` gets the accepted readings once they are stored. The marks move last and every
+    write is keyed, so a run that stops at any point can simply be started again.
     """
     marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
     versions, rejects = sift_records(check_records(feed))
-    # Versions collapse on their full key first. The joins by station come last, where Spark is
+    # Versions collapse on their full key first. The join by station comes last, where Spark is
     # free to split a busy station's partition.
     listed = versions.join(station_starts(stations, marks), "station_id")
     accepted = listed.where(F.col("measure_date") >= F.col("start")).drop("start")
     warehouse.feed_rejects.upsert(rejects)
     warehouse.readings.upsert(accepted)
+    if follow_up:
+        follow_up(warehouse, accepted)
     advance_checkpoint(warehouse, marks, accepted)
-    return accepted
 
 
 def skipped_readings(

@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from smogmill.cli import main
+from smogmill.cli import main, parse_settings
 from smogmill.plans.report.series import DropFolder
 from smogmill.sources.warehouse import Warehouse
+from tests.interruptions import stopped_at_write
 from tests.samples import feed_record, payload
 from tests.support import as_tuples, on, saved_marks
 
@@ -91,6 +92,17 @@ def test_rewinding_lets_the_ingest_fetch_what_a_wrong_mark_skipped(spark, site):
     assert as_tuples(means, "avg_value") == [(10,), (30,)]
 
 
+@pytest.mark.parametrize("write", [3, 4])
+def test_a_stopped_ingest_still_refreshes_all_its_days_when_run_again(spark, site, write):
+    (site / "list.csv").write_text("1;One\n")
+    settings = parse_settings(["ingest", "--stations", str(site / "list.csv"), "--refresh-daily"])
+    with stopped_at_write(write):
+        settings.job(spark, settings)
+    settings.job(spark, settings)
+    means = Warehouse(spark, site / "warehouse").daily.read()
+    assert as_tuples(means, "avg_value") == [(10,), (30,)]
+
+
 def test_a_query_runs_by_name(spark, odd_dir, tmp_path):
     run("query", "checkpoint_audit", "--data", odd_dir, "--out", tmp_path)
     assert "drift_seconds" in spark.read.parquet(str(tmp_path / "v00000001")).columns

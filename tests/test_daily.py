@@ -77,7 +77,7 @@ def test_a_refresh_drops_a_withdrawn_group_and_leaves_other_days_alone(spark, fi
 
 def test_an_ingest_can_be_followed_by_a_refresh_of_its_days(spark, filled):
     feed = frame(spark, "feed_records", [feed_record(1, "2024-04-03T11:00:00Z", "5")])
-    run_refresh(filled, run_ingest(filled, feed, stations(spark)))
+    run_ingest(filled, feed, stations(spark), follow_up=run_refresh)
     assert means_by_day(filled.daily.read()) == [(1, 99), (2, 99), (3, 4)]
 
 

@@ -123,7 +123,7 @@ def daily_average_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = valid_records(check_records(read_feed_table(spark, data_dir)))
     stations = listed_stations(read_table(spark, data_dir, "station_lines"))
-    arrivals = materialize(newest_versions(records).join(stations, "station_id"))
+    arrivals = materialize(newest_versions(records).join(lookup_side(stations), "station_id"))
     table = Warehouse.for_one_run(spark, "refresh").table("daily", DAILY.extended("readings"))
     refresh_touched_days(table, read_table(spark, data_dir, "measurements"), arrivals)
     return table.read()

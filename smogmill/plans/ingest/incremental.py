@@ -7,10 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import history_start
-from smogmill.operators.keyed import join_on_keys, latest_per_key
-from smogmill.operators.sizing import lookup_side
-from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint, start_instant
+from smogmill.operators.keyed import latest_per_key
+from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint, station_starts
 from smogmill.plans.ingest.feed import (
     check_records,
     newest_versions,
@@ -20,9 +18,8 @@ from smogmill.plans.ingest.feed import (
 )
 from smogmill.plans.ingest.load import run_load
 from smogmill.plans.stations.lists import listed_stations
-from smogmill.session import materialize
 from smogmill.sources.keyed_table import TableLayout
-from smogmill.sources.schemas import FLOAT, INSTANT, LONG, MEASUREMENTS, READING_KEY, TEXT, record
+from smogmill.sources.schemas import FLOAT, INSTANT, LONG, MEASUREMENTS, TEXT, record
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
 
@@ -41,13 +38,6 @@ READINGS_BY_INSTANT = TableLayout(
 )
 
 
-def station_starts(stations: DataFrame, marks: DataFrame) -> DataFrame:
-    """The listed stations, each with the ``start`` from which its records are taken."""
-    marked = stations.join(marks, "station_id", "left")
-    start = start_instant(F.col("last_date")).alias("start")
-    return lookup_side(marked.select(*stations.columns, start))
-
-
 def run_ingest(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -72,47 +62,6 @@ def run_ingest(
     advance_checkpoint(warehouse, marks, accepted)
 
 
-def skipped_readings(
-    feed: DataFrame, stations: DataFrame, marks: DataFrame, stored: DataFrame
-) -> DataFrame:
-    """Per station and ``reason``, the valid readings that an ingest passes over in silence.
-
-    ``missing`` counts those that are not among the ``stored`` readings, and ``differing`` those
-    stored with another value. The rest were only delivered again.
-    """
-    instant, stored_row = F.col("measure_date"), F.col("stored")
-    reason = (
-        F.when(F.col("start").isNull(), "unlisted")
-        .when(instant >= F.col("start"), None)
-        .when(instant < history_start(), "before_history")
-        .otherwise("before_mark")
-    )
-    skipped = materialize(
-        newest_versions(
-            valid_records(check_records(feed))
-            .join(station_starts(stations, marks), "station_id", "left")
-            .select(*READING_KEY, "record_id", "value", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
-    )
-    wanted = lookup_side(skipped.select(*READING_KEY))
-    twins = join_on_keys(stored, wanted, READING_KEY, "left_semi").select(
-        *READING_KEY, F.struct("value").alias("stored")
-    )
-    differs = stored_row.isNotNull() & ~stored_row["value"].eqNullSafe(F.col("value"))
-    return (
-        join_on_keys(skipped, twins, READING_KEY, "left")
-        .groupBy("station_id", "reason")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(stored_row.isNull()).alias("missing"),
-            F.count_if(differs).alias("differing"),
-            F.min(instant).alias("first_instant"),
-            F.max(instant).alias("last_instant"),
-        )
-    )
-
-
 def one_reading_per_instant(records: DataFrame) -> DataFrame:
     """What a store keyed by station and instant alone keeps, and how many parameters it loses."""
     versions, lost = newest_versions(records), F.count("*") - 1
@@ -147,17 +96,3 @@ def ingest_station_instant_key(spark: SparkSession, data_dir: str) -> DataFrame:
     records = valid_records(check_records(read_feed_table(spark, data_dir)))
     table.upsert(one_reading_per_instant(records))
     return table.read()
-
-
-def ingest_skipped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the valid readings that the hourly ingest passes over without a reject.
-
-    One row per station and reason: it is ``unlisted``, or the readings lie ``before_history`` or
-    ``before_mark``. Those counted as ``missing`` or ``differing`` never reach the store.
-    """
-    return skipped_readings(
-        read_feed_table(spark, data_dir),
-        listed_stations(read_table(spark, data_dir, "station_lines")),
-        read_table(spark, data_dir, "station_checkpoints"),
-        read_table(spark, data_dir, "measurements"),
-    )

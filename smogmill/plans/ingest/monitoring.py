@@ -1,4 +1,4 @@
-"""Health of the feed: what each run delivered, corrections, delays and junk values."""
+"""Health of the feed: what each run delivered, corrections, delays, losses and junk values."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smogmill.functions.instants import (
     SECONDS_PER_DAY,
     epoch_hour,
+    history_start,
     hour_start,
     seconds_between,
     utc_day,
@@ -16,13 +17,16 @@ from smogmill.operators.keyed import join_on_keys
 from smogmill.operators.ordering import with_preceding
 from smogmill.operators.quantiles import medians, value_counts
 from smogmill.operators.sizing import lookup_side
+from smogmill.plans.ingest.checkpoints import station_starts
 from smogmill.plans.ingest.feed import (
     VALID,
     check_records,
     dated_records,
+    newest_versions,
     read_feed_table,
     valid_records,
 )
+from smogmill.plans.stations.lists import listed_stations
 from smogmill.session import materialize
 from smogmill.sources.schemas import READING_KEY
 from smogmill.sources.tables import read_table
@@ -121,6 +125,47 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
     )
 
 
+def skipped_readings(
+    feed: DataFrame, stations: DataFrame, marks: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Per station and ``reason``, the valid readings that an ingest passes over in silence.
+
+    ``missing`` counts those that are not among the ``stored`` readings, and ``differing`` those
+    stored with another value. The rest were only delivered again.
+    """
+    instant, stored_row = F.col("measure_date"), F.col("stored")
+    reason = (
+        F.when(F.col("start").isNull(), "unlisted")
+        .when(instant >= F.col("start"), None)
+        .when(instant < history_start(), "before_history")
+        .otherwise("before_mark")
+    )
+    skipped = materialize(
+        newest_versions(
+            valid_records(check_records(feed))
+            .join(station_starts(stations, marks), "station_id", "left")
+            .select(*READING_KEY, "record_id", "value", reason.alias("reason"))
+            .where(F.col("reason").isNotNull())
+        )
+    )
+    wanted = lookup_side(skipped.select(*READING_KEY))
+    twins = join_on_keys(stored, wanted, READING_KEY, "left_semi").select(
+        *READING_KEY, F.struct("value").alias("stored")
+    )
+    differs = stored_row.isNotNull() & ~stored_row["value"].eqNullSafe(F.col("value"))
+    return (
+        join_on_keys(skipped, twins, READING_KEY, "left")
+        .groupBy("station_id", "reason")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(stored_row.isNull()).alias("missing"),
+            F.count_if(differs).alias("differing"),
+            F.min(instant).alias("first_instant"),
+            F.max(instant).alias("last_instant"),
+        )
+    )
+
+
 def raw_value_counts(feed: DataFrame) -> DataFrame:
     """How often, and from how many stations, each unparsed value text arrives per parameter."""
     sent = feed.select(F.col("parameter.name").alias("parameter"), "value", "station_id")
@@ -169,3 +214,17 @@ def feed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     of the parameter's rows.
     """
     return raw_value_counts(read_table(spark, data_dir, "feed_records"))
+
+
+def ingest_skipped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the valid readings that the hourly ingest passes over without a reject.
+
+    One row per station and reason: it is ``unlisted``, or the readings lie ``before_history`` or
+    ``before_mark``. Those counted as ``missing`` or ``differing`` never reach the store.
+    """
+    return skipped_readings(
+        read_feed_table(spark, data_dir),
+        listed_stations(read_table(spark, data_dir, "station_lines")),
+        read_table(spark, data_dir, "station_checkpoints"),
+        read_table(spark, data_dir, "measurements"),
+    )

@@ -98,7 +98,7 @@ def run_backfill(warehouse: Warehouse, pages: DataFrame, stations: DataFrame | N
     if stations is None:
         readings = readings.withColumn("name", F.lit(None).cast("string"))
     else:
-        readings = readings.join(stations, "station_id", "left")
+        readings = readings.join(lookup_side(stations), "station_id", "left")
     readings = materialize(readings)
 
     warehouse.page_rejects.upsert(checked.where(~status.isin(VALID, EMPTY_PAGE)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smogmill.functions.pollutants import is_micrograms
 from smogmill.operators.ordering import numbered
 from smogmill.operators.rows import preview
+from smogmill.operators.sizing import lookup_side
 from smogmill.plans.report.series import DropFolder, line_captions, report_order, today
 from smogmill.plans.stations.lists import ID_ONLY_LIST, list_entries
 from smogmill.session import materialize
@@ -95,7 +96,7 @@ def listed_series(daily: DataFrame, id_lines: DataFrame, parameter: str) -> Data
     wanted = list_entries(id_lines).select(F.col("line").alias("station_id")).distinct()
     return (
         daily.where(F.col("parameter") == parameter)
-        .join(wanted, "station_id", "left_semi")
+        .join(lookup_side(wanted), "station_id", "left_semi")
         .select("station_id", "name", "day", "unit", "avg_value")
     )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,8 @@ from smogmill.plans.series import in_micrograms, kept_readings
 from smogmill.session import materialize
 from smogmill.sources.tables import read_table
 
-SEEDS = (1, 2, 3)
+# Spread-out starts tend to give a lone odd station its own cluster, so random ones run too.
+STARTS = [(mode, seed) for mode in ("k-means||", "random") for seed in range(5)]
 PROFILES_PER_PARTITION = 100_000
 
 
@@ -35,7 +39,7 @@ def day_profiles(readings: DataFrame, parameter: str = "pm10", min_readings: int
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add each profile's ``cluster`` from the best of several k-means runs.
+    """Add each profile's ``cluster`` from the best of several k-means runs, made side by side.
 
     The seeding samples each partition, so the rows are laid out in a way that depends on nothing
     but the data. That makes a rerun give the same groups, on any cluster.
@@ -48,10 +52,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     laid_out = materialize(
         profiles.repartition(partitions, "station_id").sortWithinPartitions("station_id")
     ).withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=clusters, predictionCol="cluster", maxIter=100)
-    models = (kmeans.setSeed(seed).fit(laid_out) for seed in SEEDS)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(laid_out).drop("features")
+    with ThreadPoolExecutor(len(STARTS)) as pool:
+        runs = []
+        for mode, seed in STARTS:
+            kmeans = KMeans(k=clusters, initMode=mode, seed=seed, maxIter=100)
+            fit = inheritable_thread_target(profiles.sparkSession)(kmeans.fit)
+            runs.append(pool.submit(fit, laid_out))
+    best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+    return best.setPredictionCol("cluster").transform(laid_out).drop("features")
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,14 @@ def test_profiles_are_hourly_means_relative_to_their_average(spark, medium_dir):
     assert_same_rows(profiles, run_sql(expected, medium_dir))
 
 
+def spread_after_lloyd(profiles, seed):
+    centres = np.random.default_rng(seed).choice(profiles, 4, replace=False)
+    for _ in range(30):
+        labels = ((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        centres = np.stack([profiles[labels == label].mean(axis=0) for label in set(labels)])
+    return ((profiles[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+
+
 def test_clusters_are_tight_and_repeatable(spark, medium_dir):
     clustered = models.station_profile_clusters(spark, medium_dir)
     stations = as_pandas(clustered)
@@ -134,4 +142,12 @@ def test_clusters_are_tight_and_repeatable(spark, medium_dir):
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     spread = ((profiles - centres[labels]) ** 2).sum()
     assert spread <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert spread <= 1.02 * min(spread_after_lloyd(profiles, seed) for seed in range(100))
     assert_same_rows(cluster_profiles(clustered.drop("cluster").repartition(5)), clustered)
+
+
+def test_fewer_different_profiles_than_clusters_are_no_obstacle(spark):
+    rows = [("1", [1.0, 1.0]), ("2", [1.0, 1.0]), ("3", [0.0, 2.0])]
+    clustered = cluster_profiles(frame(spark, "station_id string, profile array<double>", rows))
+    first, second, third = (row.cluster for row in clustered.orderBy("station_id").collect())
+    assert first == second != third

@@ -18,6 +18,7 @@ from smogmill.sources.tables import read_table
 
 # Spread-out starts tend to give a lone odd station its own cluster, so random ones run too.
 STARTS = [(mode, seed) for mode in ("k-means||", "random") for seed in range(5)]
+FEWEST_PARTITIONS = 4
 PROFILES_PER_PARTITION = 100_000
 
 
@@ -48,7 +49,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     count = profiles.count()
     if count == 0:
         return profiles.withColumn("cluster", F.lit(0))
-    partitions = count // PROFILES_PER_PARTITION + 1
+    partitions = FEWEST_PARTITIONS + count // PROFILES_PER_PARTITION
     laid_out = materialize(
         profiles.repartition(partitions, "station_id").sortWithinPartitions("station_id")
     ).withColumn("features", array_to_vector(F.col("profile")))

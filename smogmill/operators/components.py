@@ -52,6 +52,18 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the least one it reaches over the links, two rows of ``ends``."""
+    root = np.arange(count)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _rank(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
@@ -75,14 +87,7 @@ def _slice_contractor(links_per_slice: int) -> Callable[[Batches], Batches]:
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_rank = np.argsort(np.r_[rank_a, rank_b][first], kind="stable")
         nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        return pa.record_batch({"node": nodes, "root": nodes[root]})
+        return pa.record_batch({"node": nodes, "root": nodes[least_connected(ends, len(nodes))]})
 
     def contract_all(batches: Batches) -> Batches:
         held, size = [], 0

@@ -172,19 +172,18 @@ def _anchor_rows(window: int, batches: Batches) -> Batches:
         for part in text_slices(batch["bytes"]):
             doc, variant = numpy_columns(batch[part], "doc", "variant")
             anchors, runs = _anchored_runs(batch["bytes"][part], window, ANCHOR_PERCENTS[0])
-            again = np.ones(len(anchors), bool)
-            again[np.unique(anchors, return_index=True)[1]] = False
-            known = Ranges(*(values[again] for values in runs)).merged()
-            row, start, end = (np.r_[values[~again], more] for values, more in zip(runs, known))
+            anchors, first, counts = np.unique(anchors, return_index=True, return_counts=True)
+            known = Ranges(*(np.delete(values, first) for values in runs)).merged()
+            row, start, end = (np.r_[values[first], more] for values, more in zip(runs, known))
             scattered = doc[known.row] + variant[known.row] + known.start
             yield pa.record_batch(
                 {
-                    "anchor": np.r_[anchors[~again], scattered],
+                    "anchor": np.r_[anchors, scattered],
                     "doc": doc[row],
                     "variant": variant[row],
                     "start": start,
                     "end": end,
-                    "repeated": np.arange(len(row)) >= len(row) - len(scattered),
+                    "repeated": np.r_[counts > 1, np.ones(len(scattered), bool)],
                 }
             )
 

@@ -19,9 +19,19 @@ BLOCKS = CONTAINERS | HEADINGS | set(
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 IMPLIED = set("html head body".split())
 
-# Tags whose content isn't markup, and tags that the next one of their kind closes.
+# Tags whose content isn't markup.
 RAW = set("script style textarea title".split())
-SELF_ENDING = set("a dd dt li option td th tr".split())
+
+# The open tags that the start of a tag closes.
+CLOSES = {
+    "a": {"a"},
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Tags, and words in a class, id or role, that mark what is never part of an article.
 NOISE_TAGS = set(
@@ -135,8 +145,8 @@ class Outline:
     def _start(self, name: str, attributes: str) -> None:
         if name in BLOCKS:
             self._close("p")
-        if name in SELF_ENDING and self._stack[-1].tag == name:
-            self._close(name)
+        while self._stack[-1].tag in CLOSES.get(name, ()):
+            self._close(self._stack[-1].tag)
         if name == "br":
             self._text(" ")
         if name in EMPTY or attributes.endswith("/") and name != "a":
@@ -154,15 +164,14 @@ class Outline:
         self._open[name] += 1
 
     def _close(self, name: str) -> None:
-        if name in BLOCKS:
+        """Close the innermost such tag and all inside it. Only a stray paragraph end has an effect."""
+        if name == "p":
             self._end_block()
-        for _ in range(len(self._stack) if self._open[name] else 0):
+        open_before = self._open[name]
+        while open_before and self._open[name] == open_before:
             if self._stack[-1].tag in BLOCKS:
                 self._end_block()
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == name:
-                break
+            self._open[self._stack.pop().tag] -= 1
 
     def _text(self, raw: str) -> None:
         if raw and not self._stack[-1].noise:

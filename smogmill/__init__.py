@@ -1,3 +1,10 @@
 """Air-quality ingest, daily aggregation, reporting and analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code they run, so executors need the third-party libraries but not this one.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -53,7 +53,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` nodes, the least one it reaches over the links, two rows of ``ends``."""
+    """For each of ``count`` nodes, the least that it reaches; a column of ``ends`` is a link."""
     root = np.arange(count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from smogmill.operators.keyed import join_on_keys
-from smogmill.session import materialize
+from smogmill.session import materialize_measuring
 
 MOST_BROADCAST_BYTES = 32 * 2**20
 
@@ -28,7 +29,28 @@ def lookup_side(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> Data
     large side too. A side beyond ``most_bytes`` is shuffled, and as a plain table it lets Spark
     split the join's skewed partitions, which it can't do right after an aggregate.
     """
-    return _broadcast_if_small(materialize(rows), most_bytes)
+    stored, (size,) = materialize_measuring(rows, estimated_bytes(rows, rows.columns))
+    return broadcast_if_small(stored, size, most_bytes)
+
+
+def estimated_bytes(rows: DataFrame, columns: Iterable[str]) -> Column:
+    """Aggregate for about how many bytes the given columns take, with eight for each value."""
+
+    def length(name: str) -> Column:
+        data_type = rows.schema[name].dataType
+        if isinstance(data_type, (ArrayType, MapType, StructType)):
+            return F.octet_length(F.to_json(name))
+        return F.octet_length(name) if isinstance(data_type, (BinaryType, StringType)) else F.lit(0)
+
+    total = F.sum(sum(8 + F.coalesce(length(name), F.lit(0)) for name in columns))
+    return F.coalesce(total, F.lit(0))
+
+
+def broadcast_if_small(
+    rows: DataFrame, size: int, most_bytes: int = MOST_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a join side for broadcast if its measured ``size`` allows it."""
+    return F.broadcast(rows) if size <= most_bytes else rows
 
 
 def split_hot_groups(
@@ -39,14 +61,18 @@ def split_hot_groups(
     Counting takes one more pass over the key columns of ``rows``.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = materialize(sizes.where(F.col("_rows") > most_rows).select(*keys))
-    first = hot.take(MOST_KEYS_IN_FILTER + 1)
-    if not first:
+    hot, (count, size) = materialize_measuring(
+        sizes.where(F.col("_rows") > most_rows).select(*keys),
+        F.count("*"),
+        estimated_bytes(rows, keys),
+    )
+    if not count:
         return rows, None
-    if len(first) <= MOST_KEYS_IN_FILTER:
-        is_hot = reduce(operator.or_, map(_has_key, first))
+    are_literals = not any(isinstance(field.dataType, StructType) for field in hot.schema)
+    if are_literals and count <= MOST_KEYS_IN_FILTER:
+        is_hot = reduce(operator.or_, map(_has_key, hot.collect()))
         return rows.where(~is_hot), rows.where(is_hot)
-    hot = _broadcast_if_small(hot, MOST_BROADCAST_BYTES)
+    hot = broadcast_if_small(hot, size)
     return join_on_keys(rows, hot, keys, "left_anti"), join_on_keys(rows, hot, keys, "left_semi")
 
 
@@ -62,8 +88,3 @@ def spread(scan: DataFrame) -> DataFrame:
 def _has_key(key: Row) -> Column:
     matches = (F.col(name).eqNullSafe(value) for name, value in key.asDict().items())
     return reduce(operator.and_, matches)
-
-
-def _broadcast_if_small(stored: DataFrame, most_bytes: int) -> DataFrame:
-    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(stored) if (size or 0) <= most_bytes else stored

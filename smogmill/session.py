@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogmill.errors import SettingsError
 
@@ -32,12 +35,6 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default encoding, this one carries min/max statistics for time filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state lives on disk, so a long backlog doesn't have to fit in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -63,6 +60,17 @@ def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     return unset
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """:func:`fill_in_settings` for the duration of a block."""
+    filled_in = fill_in_settings(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in filled_in:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -89,6 +97,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize` ``rows``, and compute small ``aggregates`` of them on the same pass.
+
+    The values come back in their JSON form. Counts and sums may be too high after a retried task.
+    """
+    named = (aggregate.alias(str(i)) for i, aggregate in enumerate(aggregates))
+    observed = rows.observe("measured", F.to_json(F.struct(*named), {"ignoreNullFields": "false"}))
+    stored = materialize(observed)
+    # An Observation would leave the session in a state in which MLlib models can't be applied.
+    metrics = observed._jdf.queryExecution().observedMetrics().apply("measured")
+    return stored, list(json.loads(metrics.getString(0)).values())
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="smogmill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this subpackage.
 """
-
-from pyspark import cloudpickle
-
-import smogmill
-
-# Tasks carry the code they run, so executors need the third-party libraries but not this one.
-cloudpickle.register_pickle_by_value(smogmill)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.operators.sizing import spread
-from smogmill.session import fill_in_settings, run_folder
+from smogmill.session import run_folder, session_defaults
 from smogmill.sources.tables import table_path
 
 SCHEMAS = {
@@ -35,12 +35,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = run_folder(spark, label)
-    added = fill_in_settings(spark, RELEASE_SHUFFLES)
-    try:
+    with session_defaults(spark, RELEASE_SHUFFLES):
         rows.write.option("parquet.block.size", 32 * 2**20).parquet(folder, compression="zstd")
-    finally:
-        for key in added:
-            spark.conf.unset(key)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

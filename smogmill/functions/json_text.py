@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _STANDARD_JSON = {
     "timeZone": "UTC",
 }
 
+# No document can know this text, so none can fake its own end.
+_END_MARKER = uuid.uuid4().hex
+
 
 def parse_record(text: Column, schema: StructType | str) -> Column:
     """Read a JSON object by a declared schema; a member of the wrong shape alone becomes null."""
@@ -27,15 +31,15 @@ def array_records(text: Column, fields: str) -> Column:
 
     An element or member that doesn't fit the declared ``fields`` becomes null on its own.
     """
-    at_once = _whole_document(text, f"array<struct<{fields}>>", _parse_through_variant)
+    at_once = _whole_variant(text, f"array<struct<{fields}>>")
     # The variant parser is several times faster, but refuses an object that repeats a member.
-    elements = _whole_document(text, "array<string>", parse_record)
+    elements = _whole_document(text, "array<string>", [_END_MARKER])
     return F.coalesce(at_once, F.transform(elements, lambda item: parse_record(item, fields)))
 
 
 def object_members(text: Column) -> Column:
     """The key-value pairs in order, or null unless the text is exactly one complete JSON object."""
-    return F.map_entries(_whole_document(text, "map<string, string>", parse_record))
+    return F.map_entries(_whole_document(text, "map<string, string>", {"end": _END_MARKER}))
 
 
 def if_string(member: Column) -> Column:
@@ -49,13 +53,23 @@ def if_number(member: Column) -> Column:
     return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), member.try_cast("double"))
 
 
-def _parse_through_variant(text: Column, fields: str) -> Column:
-    return F.try_parse_json(text).try_cast(f"struct<{fields}>")
+def _followed_by(text: Column, end: object) -> Column:
+    """An array of the document and ``end``. Spark stops reading after the first complete value,
+    but it finds ``end`` in second place only if nothing is cut off and nothing trails."""
+    return F.concat(F.lit("["), text, F.lit(f",{json.dumps(end)}]"))
+
+
+def _whole_variant(text: Column, data_type: str) -> Column:
+    def document(both: Column) -> Column:
+        is_whole = F.try_variant_get(both, "$[1]", "string") == _END_MARKER
+        return F.when(is_whole, F.try_variant_get(both, "$[0]", data_type))
+
+    return computed_once(F.try_parse_json(_followed_by(text, _END_MARKER)), document)
+
 
+def _whole_document(text: Column, data_type: str, end: list | dict) -> Column:
+    def document(both: Column) -> Column:
+        is_whole = F.to_json(F.get(both, 1)) == json.dumps(end, separators=",:")
+        return F.when(is_whole, F.get(both, 0))
 
-def _whole_document(text: Column, data_type: str, parse: Callable[[Column, str], Column]) -> Column:
-    # Spark stops reading after the first complete value. A member placed behind the document
-    # is reached only if nothing is cut off and nothing trails.
-    enveloped = F.concat(F.lit('{"document":'), text, F.lit(',"reached_end":true}'))
-    envelope = parse(enveloped, f"document {data_type}, reached_end boolean")
-    return computed_once(envelope, lambda read: F.when(read["reached_end"], read["document"]))
+    return computed_once(parse_record(_followed_by(text, end), f"array<{data_type}>"), document)

@@ -91,11 +91,13 @@ def test_only_one_complete_json_array_has_records(spark):
         '[{"a": "first", "a": "last"}, 5]': ["last", None],
     }
     refused = ['[{"a": 1}', "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]", "{}", '"[]"', "", None]
+    refused += ['[{"a": 1}],"meta":{"found":1}', "[1]]", "[1]] x", "[1],", "null", " ", "5"]
     assert_maps(spark, values, accepted | dict.fromkeys(refused))
 
 
 def test_only_one_complete_json_object_has_members(spark):
     refused = dict.fromkeys(['{"a": "1"', '{"a": "1"}}', '[{"a": "1"}]', "null", ""])
+    refused |= dict.fromkeys(['{"1": "a"}, "2": "b"', '{"1": "a"}, {"end": "b"}]'])
     expected = {'{"b": "1", "a": null, "b": 2}': ["b", "a", "b"], "{}": []}
     assert_maps(spark, object_members(F.col("x"))["key"], expected | refused)
 

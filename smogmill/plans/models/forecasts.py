@@ -23,8 +23,6 @@ HELD_OUT_FROM = datetime.date(2024, 1, 1)
 TRAILING_DAYS = {"last_day": 1, "last_week": 7, "last_month": 30}
 FEATURES = tuple(TRAILING_DAYS)
 
-# With fewer training days than this, nothing is learned and a simple rule predicts instead.
-MIN_TRAINING_DAYS = 30
 PENALTY = 1e-4
 
 
@@ -53,18 +51,17 @@ def days_to_predict(values: DataFrame) -> DataFrame:
 def forecast_days(daily: DataFrame, start: datetime.date = HELD_OUT_FROM) -> DataFrame:
     """Forecast the days from ``start`` on by one autoregression per pollutant, fitted before it.
 
-    A pollutant without enough history is forecast by its previous value.
+    A pollutant without any training day is forecast by its previous value.
     """
     days = materialize(days_to_predict(day_values(in_micrograms(daily, POLLUTANTS))))
     training = _training_days(days, start).withColumn("level", F.log1p("actual"))
     models = least_squares(training, ["parameter"], "level", FEATURES, PENALTY)
-    usable = models.where(F.col("samples") >= MIN_TRAINING_DAYS)
     predicted = F.coalesce(F.expm1(fitted(FEATURES)), "previous_value")
     forecast = F.least(F.greatest(predicted, F.lit(LOWEST_VALUE)), F.lit(HIGHEST_VALUE))
     # There is at most one model for each of the six pollutants, so broadcasting them is safe.
     return (
         days.where(F.col("day") >= F.lit(start))
-        .join(F.broadcast(usable), "parameter", "left")
+        .join(F.broadcast(models), "parameter", "left")
         .select(*POLLUTANT_KEY, "day", "previous_value", "actual", forecast.alias("forecast"))
     )
 
@@ -74,7 +71,7 @@ def exceedance_chances(
 ) -> DataFrame:
     """The ``probability`` of a day above the norm, by logistic regression on days before ``start``.
 
-    Without enough history of both outcomes, every day gets the smoothed past share.
+    Unless both outcomes have occurred there is no fit, and every day gets the smoothed past share.
     """
     days = days_to_predict(day_values(in_micrograms(daily, [pollutant])))
     days = materialize(days.withColumn("exceeded", F.col("actual") > NORM_LEVELS[pollutant]))
@@ -83,7 +80,7 @@ def exceedance_chances(
     coming = days.where(F.col("day") >= F.lit(start))
 
     total, above = training.agg(F.count("*"), F.count_if("exceeded")).first()
-    if total >= MIN_TRAINING_DAYS and 0 < above < total:
+    if 0 < above < total:
         coming = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(training).transform(coming)
         probability = vector_to_array(F.col("probability"))[1]
     else:

@@ -110,6 +110,18 @@ def test_predictions_exist_even_with_nothing_to_learn_from(spark):
     assert estimate_fine_dust(readings).first().estimate == pytest.approx(6)
 
 
+def test_a_short_history_is_learned_from_like_a_long_one(spark):
+    def alternating(days):
+        rows = [
+            daily_row(str(on("2023-12-31") - timedelta(n)), 10.0 + n % 2 * 30) for n in range(days)
+        ]
+        return frame(spark, "daily_averages", rows)
+
+    for daily in map(alternating, (8, 30, 31)):
+        assert forecast_days(daily).first().forecast == pytest.approx(40, rel=0.02)
+        assert exceedance_chances(daily).first().probability > 0.9
+
+
 def test_profiles_are_hourly_means_relative_to_their_average(spark, medium_dir):
     expected = f"""
         WITH {KEPT}, hours AS (

@@ -10,6 +10,10 @@ from smogmill.functions.text import WHITE_SPACE
 # Readings outside these bounds, both included, are taken to be sensor faults.
 LOWEST_VALUE = 0
 HIGHEST_VALUE = 1000
+
+# What instruments send in place of a value when they have none.
+FAULT_CODES = (-999, 9999)
+
 RANGE_VERDICTS = ("kept", "too_low", "too_high", "nan_values", "null_values")
 
 _NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf)|nan"
@@ -25,7 +29,8 @@ def in_range(
     value: Column, low: Column | float = LOWEST_VALUE, high: Column | float = HIGHEST_VALUE
 ) -> Column:
     """The range rule. Null never passes, nor does NaN, which Spark sorts above all numbers."""
-    return value.between(low, high)
+    # Parquet orders -0.0 below 0, and would skip data that holds nothing else in range.
+    return value.between(-0.0 if not isinstance(low, Column) and low == 0 else low, high)
 
 
 def range_verdict(value: Column, low: float = LOWEST_VALUE, high: float = HIGHEST_VALUE) -> Column:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import MICROS_PER_HOUR, micros_between, utc_day, utc_hour
 from smogmill.functions.pollutants import NORM_LEVELS, RAISED_LIMITS, micrograms_factor
 from smogmill.functions.text import crc32_of, lower_hex
-from smogmill.functions.values import RANGE_VERDICTS, in_range, range_verdict
+from smogmill.functions.values import FAULT_CODES, RANGE_VERDICTS, in_range, range_verdict
 from smogmill.operators.timeseries import gaps, merge_intervals
 from smogmill.plans.series import POLLUTANT_KEY
 from smogmill.sources.folders import VersionedFolder
@@ -38,17 +40,20 @@ def verdict_counts(screened: DataFrame) -> DataFrame:
     )
 
 
-def ceiling_losses(readings: DataFrame, pollutant: str = "co") -> DataFrame:
+def ceiling_losses(
+    readings: DataFrame, pollutant: str = "co", fault_codes: Sequence[float] = FAULT_CODES
+) -> DataFrame:
     """Station-days on which the range rule drops high readings that are physically possible.
 
     ``kept_mean`` is what the rule leaves and ``full_mean`` includes those readings, both in µg/m³.
-    ``hides_exceedance`` tells that only the full mean is above the norm.
+    ``hides_exceedance`` tells that only the full mean is above the norm. ``fault_codes`` are no
+    readings and count nowhere.
     """
     value, norm = F.col("value"), NORM_LEVELS[pollutant]
     micrograms = value.cast("double") * micrograms_factor(F.lit(pollutant), F.col("unit"))
     hidden = (F.col("full_mean") > norm) & (F.coalesce("kept_mean", F.lit(0)) <= norm)
     return (
-        readings.where(F.col("parameter") == pollutant)
+        readings.where((F.col("parameter") == pollutant) & ~value.isin(list(fault_codes)))
         .where(in_range(micrograms, high=RAISED_LIMITS[pollutant]))
         .groupBy("station_id", utc_day(F.col("measure_date")).alias("day"))
         .agg(

@@ -53,7 +53,7 @@ SELECT station_id, measure_date::DATE AS day, count(*) AS readings,
        full_mean > 4000 AND (kept_mean > 4000) IS NOT TRUE AS hides_exceedance
 FROM (SELECT *, value * CASE WHEN unit IN {MICROGRAMS} THEN 1 WHEN unit = 'mg/m³' THEN 1000
                              WHEN unit = 'ppb' THEN 1.145e0 WHEN unit = 'ppm' THEN 1145 END AS mass
-      FROM measurements WHERE parameter = 'co')
+      FROM measurements WHERE parameter = 'co' AND value <> 9999)
 WHERE mass BETWEEN 0 AND 50000 GROUP BY station_id, day HAVING dropped > 0
 """
 

@@ -15,11 +15,11 @@ from smogmill.functions.instants import (
     whole_seconds,
 )
 from smogmill.functions.json_text import object_members
-from smogmill.operators.rows import expand, select_once
+from smogmill.operators.rows import expand
 from smogmill.operators.sizing import lookup_side
 from smogmill.plans.ingest.feed import check_records, read_feed_table, valid_records
 from smogmill.plans.stations.lists import listed_stations
-from smogmill.session import materialize
+from smogmill.session import materialize, materialize_measuring
 from smogmill.sources.landing import read_checkpoint_files
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
@@ -73,13 +73,17 @@ def advance_marks(marks: DataFrame, readings: DataFrame) -> DataFrame:
 
 def save_checkpoint(warehouse: Warehouse, marks: DataFrame) -> None:
     """Publish the marks as JSON objects from station id to text, in files of bounded size."""
-    files = marks.count() // MARKS_PER_FILE + 1
-    entries = F.sort_array(F.collect_list(F.struct("station_id", "last_date")))
-    bodies = marks.groupBy(F.pmod(F.xxhash64("station_id"), F.lit(files))).agg(
-        F.to_json(F.map_from_entries(entries)).alias("body")
-    )
-    writer = bodies.select("body").write.option("maxRecordsPerFile", 1)
-    warehouse.checkpoint.publish(lambda staging: writer.text(staging.path))
+    marks, (count,) = materialize_measuring(marks, F.count("*"))
+    _save_counted(warehouse, marks, count)
+
+
+def merge_checkpoint(warehouse: Warehouse, marks: DataFrame) -> None:
+    """Add ``marks`` to the saved ones; where both have a station, the later mark stays."""
+    if saved := warehouse.checkpoint.latest():
+        both = marks.unionByName(load_checkpoint(warehouse.spark, saved))
+        readable = both.where(parse_mark(F.col("last_date")).isNotNull())
+        marks = readable.groupBy("station_id").agg(F.max("last_date").alias("last_date"))
+    save_checkpoint(warehouse, marks)
 
 
 def load_checkpoint(spark: SparkSession, path: str | None) -> DataFrame:
@@ -90,8 +94,8 @@ def load_checkpoint(spark: SparkSession, path: str | None) -> DataFrame:
 
 def advance_checkpoint(warehouse: Warehouse, marks: DataFrame, readings: DataFrame) -> DataFrame:
     """Save the marks as advanced by ``readings``, which must be stored first; return the moves."""
-    moves = materialize(advance_marks(marks, readings))
-    save_checkpoint(warehouse, moves.select("station_id", F.col("new_mark").alias("last_date")))
+    moves, (count,) = materialize_measuring(advance_marks(marks, readings), F.count("*"))
+    _save_counted(warehouse, moves.withColumnRenamed("new_mark", "last_date"), count)
     return moves
 
 
@@ -100,8 +104,11 @@ def restore_marks(files: DataFrame) -> DataFrame:
 
     A file that isn't one complete JSON object counts as empty; nothing is salvaged from it.
     """
-    opened = select_once(files, "file_id", members=object_members(F.col("body")))
-    total, readable = opened.agg(F.count("*"), F.count("members")).first()
+    opened, (total, readable) = materialize_measuring(
+        files.select("file_id", object_members(F.col("body")).alias("members")),
+        F.count("*"),
+        F.count("members"),
+    )
     if total == 0:
         log.warning("no checkpoint found; every station starts from %s", HISTORY_START)
     elif readable < total:
@@ -135,14 +142,19 @@ def audit_marks(marks: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def rewind_checkpoint(warehouse: Warehouse, marks: DataFrame, readings: DataFrame) -> DataFrame:
+def rewind_checkpoint(
+    warehouse: Warehouse, marks: DataFrame, readings: DataFrame, restart_empty: bool = False
+) -> DataFrame:
     """Set the marks that are ahead of ``readings`` back to them, and return those moves.
 
     An ingest never moves a mark backwards, so after readings were lost it would skip them for
-    good. A station without any reading starts again from the beginning of history.
+    good. A station without any reading keeps its mark, unless ``restart_empty`` orders a download
+    of its whole history.
     """
     stored_until = F.greatest("newest", history_start())
     is_ahead = parse_mark(F.col("last_date")) > stored_until
+    if not restart_empty:
+        is_ahead &= F.col("newest").isNotNull()
     moves = materialize(
         marks.join(_newest_instants(readings), "station_id", "left").select(
             "station_id",
@@ -155,6 +167,16 @@ def rewind_checkpoint(warehouse: Warehouse, marks: DataFrame, readings: DataFram
     return moves.where(F.col("new_mark").isNotNull())
 
 
+def _save_counted(warehouse: Warehouse, marks: DataFrame, count: int) -> None:
+    files = count // MARKS_PER_FILE + 1
+    entries = F.sort_array(F.collect_list(F.struct("station_id", "last_date")))
+    bodies = marks.groupBy(F.pmod(F.xxhash64("station_id"), F.lit(files))).agg(
+        F.to_json(F.map_from_entries(entries)).alias("body")
+    )
+    writer = bodies.select("body").write.option("maxRecordsPerFile", 1)
+    warehouse.checkpoint.publish(lambda staging: writer.text(staging.path))
+
+
 def _newest_instants(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id").agg(whole_seconds(F.max("measure_date")).alias("newest"))
 

@@ -42,23 +42,26 @@ def run_ingest(
     warehouse: Warehouse,
     feed: DataFrame,
     stations: DataFrame,
-    follow_up: Callable[[Warehouse, DataFrame], None] | None = None,
+    before_storing: Callable[[Warehouse, DataFrame], None] | None = None,
+    from_marks: bool = True,
 ) -> None:
     """Upsert the listed stations' valid records from their marks on, and advance the marks.
 
-    A ``follow_up`` gets the accepted readings once they are stored. The marks move last and every
-    write is keyed, so a run that stops at any point can simply be started again.
+    Without ``from_marks``, records count from the start of history, however late they come.
+    ``before_storing`` gets the accepted readings while the stored ones are still as they were. The
+    marks move last and every write is keyed, so a run that stops can simply be started again.
     """
     marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
     versions, rejects = sift_records(check_records(feed))
     # Versions collapse on their full key first. The join by station comes last, where Spark is
     # free to split a busy station's partition.
-    listed = versions.join(station_starts(stations, marks), "station_id")
+    starts = station_starts(stations, marks if from_marks else marks.limit(0))
+    listed = versions.join(starts, "station_id")
     accepted = listed.where(F.col("measure_date") >= F.col("start")).drop("start")
     warehouse.feed_rejects.upsert(rejects)
+    if before_storing:
+        before_storing(warehouse, accepted)
     warehouse.readings.upsert(accepted)
-    if follow_up:
-        follow_up(warehouse, accepted)
     advance_checkpoint(warehouse, marks, accepted)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
-from smogmill.plans.ingest.checkpoints import save_checkpoint
+from smogmill.plans.ingest.checkpoints import merge_checkpoint
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
 
@@ -19,15 +19,16 @@ def run_load(
 ) -> None:
     """Load whatever is given, and create the two tables if they are still absent.
 
-    Rows are upserted, so a second run neither fails nor duplicates. A row without station or
-    time fails the load and leaves its table as it was.
+    What is stored already stays, and so does the later of two marks. A second run therefore neither
+    fails, duplicates nor undoes an ingest. A row without station or time fails the load and leaves
+    its table as it was.
     """
     for table, rows in ((warehouse.readings, readings), (warehouse.daily, daily)):
         if rows is not None:
-            table.upsert(rows)
+            table.insert_missing(rows)
         table.create()
     if marks is not None:
-        save_checkpoint(warehouse, marks)
+        merge_checkpoint(warehouse, marks)
 
 
 def stored_row_counts(warehouse: Warehouse) -> DataFrame:

@@ -102,7 +102,7 @@ def run_backfill(warehouse: Warehouse, pages: DataFrame, stations: DataFrame | N
     readings = materialize(readings)
 
     warehouse.page_rejects.upsert(checked.where(~status.isin(VALID, EMPTY_PAGE)))
-    warehouse.readings.upsert(readings, rank="page_id")
+    warehouse.readings.upsert(readings)
     marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
     advance_checkpoint(warehouse, marks, readings)
 

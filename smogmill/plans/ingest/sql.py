@@ -65,7 +65,7 @@ SELECT station_id, last_date AS old_mark, strftime(stored_until, '%Y-%m-%dT%H:%M
 FROM station_checkpoints c, LATERAL (
     SELECT greatest(max(measure_date), {HISTORY_START}) AS stored_until
     FROM measurements m WHERE m.station_id = c.station_id)
-WHERE {mark("last_date")} > stored_until
+WHERE {mark("last_date")} > stored_until AND station_id IN (SELECT station_id FROM measurements)
 """
 
 INGEST_SKIPPED_READINGS = f"""

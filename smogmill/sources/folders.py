@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.errors import WriteConflict
 
-_VERSION = re.compile(r"v\d{8}")
+_ANY_VERSION = "v" + "[0-9]" * 8
 
 
 class Folder:
@@ -48,6 +47,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file in the folder."""
+        stream = self._files.open((self / name)._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
         moved = not target.exists() and self._files.rename(self._hadoop_path, target._hadoop_path)
@@ -76,35 +83,42 @@ class VersionedFolder(Folder):
 
     def versions(self) -> list[str]:
         """Names of the published versions, oldest first."""
-        return [name for name in self.find("v*") if _VERSION.fullmatch(name)]
+        return self.find(_ANY_VERSION)
+
+    @staticmethod
+    def name_of(number: int) -> str:
+        """The name of a version's folder."""
+        return f"v{number:08d}"
+
+    def version(self, number: int) -> Folder:
+        """A version's folder."""
+        return self / self.name_of(number)
+
+    def latest_number(self) -> int:
+        """The number of the version in force, or 0. No version is opened to find it."""
+        in_order = self._files.globStatus((self / _ANY_VERSION)._hadoop_path)
+        return int(in_order[len(in_order) - 1].getPath().getName()[1:]) if in_order else 0
 
     def latest(self) -> str | None:
         """Path of the version in force, if any has been published."""
-        versions = self.versions()
-        return f"{self.path}/{versions[-1]}" if versions else None
-
-    def current_partitions(self) -> dict[str, str]:
-        """Each ``column=value`` subfolder's path in the newest version that holds it."""
-        return {name.split("/")[1]: f"{self.path}/{name}" for name in self.find("v*/*=*")}
-
-    def superseded(self) -> Iterator[str]:
-        """The versions, and the partitions of other versions, that newer ones have replaced."""
-        current = set(self.current_partitions().values())
-        for version in (self / name for name in self.versions()[:-1]):
-            partitions = [f"{version.path}/{name}" for name in version.find("*=*")]
-            if current.isdisjoint(partitions):
-                yield version.path
-            else:
-                yield from (path for path in partitions if path not in current)
+        number = self.latest_number()
+        return self.version(number).path if number else None
+
+    def superseded(self, in_use: Iterable[str] = ()) -> Iterator[str]:
+        """The older versions, or those of their partitions that aren't ``in_use``."""
+        in_use = set(in_use)
+        for version in self.versions()[:-1]:
+            partitions = self.find(f"{version}/*=*/*=*")
+            unused = [name for name in partitions if name not in in_use]
+            for name in [version] if unused == partitions else unused:
+                yield f"{self.path}/{name}"
 
     def publish(self, write: Callable[[Folder], None]) -> str:
         """Let ``write`` fill a staging folder, make that the next version and return its path.
 
         Raises :class:`WriteConflict` if another writer has published in the meantime.
         """
-        versions = self.versions()
-        number = int(versions[-1][1:]) + 1 if versions else 1
-        target = self / f"v{number:08d}"
+        target = self.version(self.latest_number() + 1)
         with self.scratch() as staging:
             write(staging)
             staging.move_to(target)

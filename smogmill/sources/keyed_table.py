@@ -1,16 +1,16 @@
 """Keyed upserts on plain Parquet, which has no ``MERGE INTO``.
 
-A table is partitioned by time. A write merges the new rows with the partitions they touch and
-publishes just those partitions as the table's next version; each partition is read from the
-newest version that holds it. So a write costs what it touches, and unlike an overwrite in place
-it loses nothing if it stops halfway.
+A table is partitioned by time and by buckets of stations. A write appends the rows whose keys are
+new and rewrites only the partitions in which a stored row changes. It publishes those files as the
+table's next version, so unlike an overwrite in place it loses nothing if it stops halfway.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime
-from collections.abc import Iterable
+import zlib
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +18,24 @@ from pyspark.sql.types import StructField, StructType
 
 from smogmill.errors import SettingsError
 from smogmill.functions.instants import utc_day
-from smogmill.operators.keyed import join_on_keys, latest_per_key
-from smogmill.session import materialize
+from smogmill.operators.keyed import join_on_keys
+from smogmill.operators.sizing import broadcast_if_small, estimated_bytes, lookup_side
+from smogmill.session import materialize_measuring, session_defaults
 from smogmill.sources.folders import Folder, VersionedFolder
+from smogmill.sources.manifest import Manifest, Partition
 from smogmill.sources.schemas import DATE, LONG
 from smogmill.sources.tables import empty_table
 
 GRAINS = ("day", "month", "year")
 
-# Periods are hashed to at least this many partitions, which Spark then merges or splits by size.
-_PERIOD_SLOTS = 128
+# A partition that has been appended to this often is rewritten next, to keep its files few.
+MOST_APPENDS = 12
 
-# Up to this many new keys are sent to the stored rows; beyond it, both sides are shuffled.
-_MOST_BROADCAST_KEYS = 300_000
+# Partitions are hashed to at least this many tasks, which Spark then merges or splits by size.
+_WRITE_SLOTS = 128
+
+# The rows that a write stages, and the partitions whose earlier rows it replaces.
+Change = tuple[DataFrame, set[Partition]]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -38,14 +43,15 @@ class TableLayout:
     """Columns, key and partitioning of a table of per-station rows.
 
     ``time_column`` must not change for a given key. Choose a ``grain`` at which one partition
-    fills large files. Writers may leave out the ``optional`` columns, which then read as null.
+    fills large files. Of two rows with one key, the one that is greater in the ``precedence``
+    columns wins, else the one written last. Writers may leave those out; null ranks lowest.
     """
 
     schema: StructType
     key: tuple[str, ...]
     time_column: str | None = None
     grain: str = "day"
-    optional: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS:
@@ -58,98 +64,156 @@ class TableLayout:
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, where null matches null."""
+    """A Parquet table with one row per key, where null matches null.
+
+    The number of station ``buckets`` counts only when the table is created.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, buckets: int = 1):
+        if buckets < 1:
+            raise SettingsError("a table needs at least one bucket")
         self.layout = layout
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._partition_column = f"in_{layout.grain}"
+        self._empty = Manifest(0, f"in_{layout.grain}", buckets, {})
+
+    def version(self) -> int:
+        """The number of the version in force; 0 before the table is created."""
+        return self._folder.latest_number()
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if self._folder.latest() is None:
-            self._folder.publish_rows(self._scan([]))
+        if not self.version():
+            self._folder.publish(lambda staging: self._manifest().write_next(staging, set()))
 
     def require(self) -> None:
         """Fail unless the table exists, so that a mistyped path doesn't pass for an empty one."""
-        if self._folder.latest() is None:
+        if not self.version():
             raise SettingsError(f"there is no table at {self._folder.path}")
 
     def read(self, since: datetime.date | None = None) -> DataFrame:
         """All rows as they are now, or those from a UTC day on; earlier partitions stay closed."""
-        stored = self._partitions()
-        if since is None:
-            return self._scan(stored.values())
-        first = max((period for period in stored if period <= since.isoformat()), default="")
-        recent = self._scan(path for period, path in stored.items() if period >= first)
-        return recent.where(self._day() >= F.lit(since))
+        manifest = self._manifest()
+        rows = self._scan(manifest, self._within(manifest, since, None))
+        return rows if since is None else rows.where(self._day() >= F.lit(since))
+
+    def read_station(
+        self, station_id: str, first: datetime.date | None = None, last: datetime.date | None = None
+    ) -> DataFrame:
+        """One station's rows in the periods that hold these UTC days; only its bucket opens."""
+        manifest = self._manifest()
+        bucket = zlib.crc32(station_id.encode()) % manifest.buckets
+        wanted = (part for part in self._within(manifest, first, last) if part.bucket == bucket)
+        return self._scan(manifest, wanted).where(F.col("station_id") == station_id)
 
     def read_days(self, station_days: DataFrame) -> DataFrame:
         """The rows of the given ``station_id`` and ``day`` pairs; only their partitions open."""
-        touched = self._touched(station_days, F.col("day"))
-        return self._match_days(self._scan(touched.values()), station_days, "left_semi")
+        return self._match_days(self._manifest(), station_days, "left_semi")[0]
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of the given rows; only their partitions open."""
+        manifest = self._manifest()
+        keys, touched, size = self._located(manifest, keys, self._day(), self.layout.key)
+        return self._match_keys(self._scan(manifest, touched), keys, size, "left_semi")
 
-    def upsert(self, rows: DataFrame, rank: str | None = None) -> None:
-        """Insert or replace ``rows``, whose keys must not repeat.
+    def read_changed(self, version: int) -> DataFrame:
+        """All rows of the partitions that were written to after ``version``."""
+        manifest = self._manifest()
+        changed = (part for part, held in manifest.sources.items() if held[-1] > version)
+        return self._scan(manifest, changed)
 
-        A new row replaces the stored one. If ``rank`` names a column, the row in which it is
-        greater wins instead, so that the order of writes doesn't matter.
+    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, and remove those ``withdrawn``; no key may occur twice.
+
+        Rows that are stored already, or that lose by precedence, cause no write.
         """
-        incoming = self._conformed(rows)
-        self._folder.publish(lambda staging: self._write(self._merged(incoming, rank), staging))
+        incoming = self._conformed(rows).withColumn("_gone", F.lit(False))
+        if withdrawn is not None:
+            incoming = incoming.union(self._conformed(withdrawn).withColumn("_gone", F.lit(True)))
+        self._publish(lambda manifest: self._merge(manifest, incoming, self._beats_stored()))
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose keys aren't stored yet; no key may occur twice."""
+        incoming = self._conformed(rows).withColumn("_gone", F.lit(False))
+        self._publish(lambda manifest: self._merge(manifest, incoming, F.lit(False)))
 
     def replace_days(self, rows: DataFrame, station_days: DataFrame) -> None:
         """Make ``rows`` the only rows of the given station-days; all others stay as they are."""
 
-        def write(staging: Folder) -> None:
-            touched = self._touched(station_days, F.col("day"))
-            kept = self._match_days(self._scan(touched.values()), station_days, "left_anti")
-            self._write(_together(kept, self._conformed(rows)), staging)
-            # A partition that lost all its rows must still hide its older versions.
-            for period in touched:
-                (staging / f"{self._partition_column}={period}").create()
-
-        self._folder.publish(write)
-
-    def _merged(self, incoming: DataFrame, rank: str | None) -> DataFrame:
-        """The new content of every partition into which ``incoming`` falls."""
-        partitions, key = self._partitions(), self.layout.key
-        if not partitions:
-            return incoming
-        incoming = materialize(incoming)
-        counts = self._rows_per_period(incoming, self._day())
-        touched = sorted(counts.keys() & partitions.keys())
-        stored = self._scan(partitions[period] for period in touched)
-        contested = self._period(self._day()).isin([F.lit(day).cast(DATE) for day in touched])
-        if rank is not None:
-            winners = latest_per_key(_together(stored, incoming.where(contested)), key, [rank])
-            return _together(winners, incoming.where(~contested))
-        replaced = incoming.where(contested).select(*key)
-        if sum(counts[period] for period in touched) <= _MOST_BROADCAST_KEYS:
-            replaced = F.broadcast(replaced)
-        return _together(join_on_keys(stored, replaced, key, "left_anti"), incoming)
-
-    def _partitions(self) -> dict[str, str]:
-        """The current folder of each period, which is named by its first day."""
-        current = {}
-        for name, path in self._folder.current_partitions().items():
-            column, period = name.split("=")
-            if column != self._partition_column:
-                raise SettingsError(f"{path} is not partitioned by {self.layout.grain}")
-            current[period] = path
-        return current
-
-    def _touched(self, rows: DataFrame, day: Column) -> dict[str, str]:
-        """The stored partitions into which ``rows`` fall."""
-        stored = self._partitions()
-        periods = self._rows_per_period(rows, day) if stored else {}
-        return {period: path for period, path in stored.items() if period in periods}
-
-    def _rows_per_period(self, rows: DataFrame, day: Column) -> dict[str, int]:
-        """The calendar bounds what is collected here."""
-        counts = rows.groupBy(self._period(day).alias("start")).count()
-        return dict(counts.select(F.col("start").cast("string"), "count").collect())
+        def change(manifest: Manifest) -> Change:
+            kept, touched = self._match_days(manifest, station_days, "left_anti")
+            return kept.unionByName(self._conformed(rows)), touched
+
+        self._publish(change)
+
+    def _merge(self, manifest: Manifest, incoming: DataFrame, beats_stored: Column) -> Change:
+        """Only the stored rows whose keys collide are compared, and only losers cause a rewrite."""
+        key, names = self.layout.key, self.layout.schema.names
+        if not manifest.sources:
+            return incoming.where(~F.col("_gone")).select(names), set()
+        incoming, touched, size = self._located(manifest, incoming, self._day(), key)
+        rewritten = {part for part in touched if len(manifest.sources.get(part, ())) > MOST_APPENDS}
+        if touched & manifest.sources.keys():
+            rivals = self._match_keys(self._scan(manifest, touched), incoming, size, "left_semi")
+            rivals = lookup_side(rivals.select(*key, F.struct(names).alias("_stored")))
+            replaces = F.col("_stored").isNotNull()
+            incoming, (changed,) = materialize_measuring(
+                join_on_keys(incoming, rivals, key, "left").where(~replaces | beats_stored),
+                F.collect_set(F.when(replaces, self._partition(manifest, self._day()))),
+            )
+            rewritten |= _as_partitions(changed)
+        kept = self._match_keys(self._scan(manifest, rewritten), incoming, size, "left_anti")
+        return kept.unionByName(incoming.where(~F.col("_gone")).select(names)), rewritten
+
+    def _beats_stored(self) -> Column:
+        stored, ranks = F.col("_stored"), self.layout.precedence
+        differs = ~F.struct(self.layout.schema.names).eqNullSafe(stored)
+        if ranks:
+            differs &= F.struct(*ranks) >= F.struct(*(stored[name].alias(name) for name in ranks))
+        return F.col("_gone") | differs
+
+    def _manifest(self) -> Manifest:
+        manifest = Manifest.read(self._folder)
+        if manifest is None and not self.version():
+            return self._empty
+        if manifest is None or manifest.period_column != self._empty.period_column:
+            raise SettingsError(f"{self._folder.path} is not partitioned by {self.layout.grain}")
+        return manifest
+
+    def _within(
+        self, manifest: Manifest, first: datetime.date | None, last: datetime.date | None
+    ) -> list[Partition]:
+        """A period's name starts with the year, month or day that all its days have in common."""
+        shared = {"year": len("yyyy"), "month": len("yyyy-MM"), "day": None}[self.layout.grain]
+        low, high = str(first or datetime.date.min)[:shared], str(last or datetime.date.max)
+        bounded = first is not None or last is not None
+        return [part for part in manifest.sources if not bounded or low <= part.period <= high]
+
+    def _located(
+        self, manifest: Manifest, rows: DataFrame, day: Column, key: Iterable[str]
+    ) -> tuple[DataFrame, set[Partition], int]:
+        """Materialize ``rows``, and tell their partitions and the bytes of their keys.
+
+        The calendar and the buckets bound what is collected here.
+        """
+        partitions = F.collect_set(self._partition(manifest, day))
+        rows, (touched, size) = materialize_measuring(rows, partitions, estimated_bytes(rows, key))
+        return rows, _as_partitions(touched), size
+
+    def _match_keys(self, stored: DataFrame, rows: DataFrame, size: int, how: str) -> DataFrame:
+        key = self.layout.key
+        return join_on_keys(stored, broadcast_if_small(rows.select(*key), size), key, how)
+
+    def _match_days(self, manifest: Manifest, station_days: DataFrame, how: str) -> Change:
+        """The rows of the touched partitions that are, or aren't, on the station-days."""
+        if not manifest.sources:
+            return self._scan(manifest, []), set()
+        key = ["station_id", "_day"]
+        days = station_days.select("station_id", "day").toDF(*key)
+        days, touched, size = self._located(manifest, days, F.col("_day"), key)
+        stored = self._scan(manifest, touched).withColumn("_day", self._day())
+        matched = stored.join(broadcast_if_small(days, size), key, how)
+        return matched.select(self.layout.schema.names), touched
 
     def _day(self) -> Column:
         column = self.layout.time_column
@@ -158,44 +222,54 @@ class KeyedTable:
         is_date = self.layout.schema[column].dataType == DATE
         return F.col(column) if is_date else utc_day(F.col(column))
 
-    def _period(self, day: Column) -> Column:
-        return day if self.layout.grain == "day" else F.trunc(day, self.layout.grain)
+    def _partition_columns(self, manifest: Manifest, day: Column) -> dict[str, Column]:
+        period = day if self.layout.grain == "day" else F.trunc(day, self.layout.grain)
+        return {manifest.period_column: period, "bucket": F.crc32("station_id") % manifest.buckets}
 
-    def _match_days(self, rows: DataFrame, station_days: DataFrame, how: str) -> DataFrame:
-        wanted = station_days.select("station_id", F.col("day").alias("_day"))
-        matched = rows.withColumn("_day", self._day()).join(wanted, ["station_id", "_day"], how)
-        return matched.select(rows.columns)
+    def _partition(self, manifest: Manifest, day: Column) -> Column:
+        return F.concat_ws("/", *self._partition_columns(manifest, day).values())
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
+    def _scan(self, manifest: Manifest, partitions: Iterable[Partition]) -> DataFrame:
+        paths = [f"{self._folder.path}/{folder}" for folder in manifest.folders(partitions)]
         if not paths:
             return empty_table(self._spark, self.layout.schema)
-        return self._spark.read.schema(self.layout.schema).parquet(*paths)
+        # Left alone, Spark would list the folders with one task for each.
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with session_defaults(self._spark, listing):
+            return self._spark.read.schema(self.layout.schema).parquet(*paths)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Cast to the table's schema; a row without station or time fails the write."""
-        left_out = set(self.layout.optional) - set(rows.columns)
+        left_out = set(self.layout.precedence) - set(rows.columns)
         columns = []
         for field in self.layout.schema:
-            column = F.col(field.name).cast(field.dataType)
+            column = F.lit(None) if field.name in left_out else F.col(field.name)
+            column = column.cast(field.dataType)
             if field.name in ("station_id", self.layout.time_column):
                 column = F.coalesce(column, F.raise_error(f"refused a row without {field.name}"))
-            if field.name not in left_out:
-                columns.append(column.alias(field.name))
+            columns.append(column.alias(field.name))
         return rows.select(columns)
 
-    def _write(self, rows: DataFrame, staging: Folder) -> None:
-        """Write files of even size, however large a period is, by station and newest first."""
-        period, time = self._partition_column, self.layout.time_column
-        slots = max(_PERIOD_SLOTS, self._spark.sparkContext.defaultParallelism)
-        (
-            rows.withColumn(period, self._period(self._day()))
-            .hint("rebalance", slots, period)
-            .sortWithinPartitions(period, "station_id", *([F.desc(time)] if time else []))
-            .write.partitionBy(period)
-            .parquet(staging.path)
-        )
-
-
-def _together(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.unionByName(incoming, allowMissingColumns=True)
+    def _publish(self, change: Callable[[Manifest], Change]) -> None:
+        """Write files of even size, however large a partition is, by station and newest first."""
+
+        def write(staging: Folder) -> None:
+            manifest, time = self._manifest(), self.layout.time_column
+            rows, rewritten = change(manifest)
+            folders = self._partition_columns(manifest, self._day())
+            slots = max(_WRITE_SLOTS, self._spark.sparkContext.defaultParallelism)
+            (
+                rows.withColumns(folders)
+                .hint("rebalance", slots, *folders)
+                .sortWithinPartitions(*folders, "station_id", *([F.desc(time)] if time else []))
+                .write.partitionBy(*folders)
+                .parquet(staging.path)
+            )
+            manifest.write_next(staging, rewritten)
+
+        self._folder.publish(write)
+
+
+def _as_partitions(names: Iterable[str]) -> set[Partition]:
+    return {Partition(period, int(bucket)) for period, bucket in (n.split("/") for n in names)}

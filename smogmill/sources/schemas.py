@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 FLOAT = FloatType()

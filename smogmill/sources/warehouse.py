@@ -11,13 +11,20 @@ from smogmill.session import run_folder
 from smogmill.sources import schemas
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.keyed_table import KeyedTable, TableLayout
+from smogmill.sources.manifest import Manifest
 from smogmill.sources.schemas import FEED_PAYLOAD, INSTANT, INT, LONG, TEXT, record
 
-# A reading names the feed record or the history page that delivered it, if any did.
+STATION_BUCKETS = 16
+
+# A warehouse that serves one run gets a bucket for this many of the cluster's cores.
+CORES_PER_BUCKET = 8
+
+# A reading names the feed record or the history page that delivered it, if any did. Whoever writes
+# it, the highest record wins, then the highest page, and a loaded reading loses to both.
 _DELIVERY_IDS = ("record_id", "page_id")
 
 READINGS = TableLayout(schemas.MEASUREMENTS, schemas.READING_KEY, "measure_date").extended(
-    *_DELIVERY_IDS, optional=_DELIVERY_IDS
+    *_DELIVERY_IDS, precedence=_DELIVERY_IDS
 )
 DAILY = TableLayout(schemas.DAILY_AVERAGES, schemas.DAILY_KEY, "day", grain="month")
 FEED_REJECTS = TableLayout(
@@ -35,30 +42,41 @@ PAGE_REJECTS = TableLayout(
 class Warehouse:
     """Readings, daily means, rejects, the checkpoint and the station list of one network.
 
-    Readings are partitioned by day. A small network or a thin archive gets larger files with
-    ``readings_grain`` set to ``month`` or ``year``; the choice is fixed by the first write.
+    Readings are partitioned by day and by ``buckets`` of stations. A small network or a thin
+    archive gets larger files with fewer buckets, or with ``readings_grain`` set to ``month`` or
+    ``year``. Both choices are fixed by a table's first write.
     """
 
-    def __init__(self, spark: SparkSession, root: str, readings_grain: str = "day") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        readings_grain: str = "day",
+        buckets: int = STATION_BUCKETS,
+    ) -> None:
         if not root:
             raise SettingsError("the warehouse folder is not set")
         self.spark = spark
         self.root = Folder(spark, root)
+        self.buckets = buckets
         self.readings = self.table("readings", dataclasses.replace(READINGS, grain=readings_grain))
         self.daily = self.table("daily", DAILY)
-        self.feed_rejects = self.table("feed_rejects", FEED_REJECTS)
-        self.page_rejects = self.table("page_rejects", PAGE_REJECTS)
+        self.feed_rejects = KeyedTable(spark, (self.root / "feed_rejects").path, FEED_REJECTS)
+        self.page_rejects = KeyedTable(spark, (self.root / "page_rejects").path, PAGE_REJECTS)
         self.checkpoint = self.folder("checkpoint")
         self.station_list = self.folder("station_list")
 
     @classmethod
-    def for_one_run(cls, spark: SparkSession, label: str, readings_grain: str = "day") -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, run_folder(spark, label), readings_grain)
+    def for_one_run(
+        cls, spark: SparkSession, label: str, readings_grain: str = "day", fewest_buckets: int = 1
+    ) -> Warehouse:
+        """A new, empty warehouse in the shared folder, with buckets to suit the cluster."""
+        buckets = max(fewest_buckets, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
+        return cls(spark, run_folder(spark, label), readings_grain, buckets)
 
     def table(self, name: str, layout: TableLayout) -> KeyedTable:
         """A keyed table under the root."""
-        return KeyedTable(self.spark, f"{self.root.path}/{name}", layout)
+        return KeyedTable(self.spark, f"{self.root.path}/{name}", layout, self.buckets)
 
     def folder(self, name: str) -> VersionedFolder:
         """An output under the root that is replaced as a whole."""
@@ -66,4 +84,8 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders that newer versions have replaced, to be expired once no job reads them."""
-        return [path for name in self.root.find("*") for path in self.folder(name).superseded()]
+        paths = []
+        for folder in map(self.folder, self.root.find("*")):
+            manifest = Manifest.read(folder)
+            paths += folder.superseded(manifest.folders(manifest.sources) if manifest else ())
+        return paths

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
-from smogmill.operators.sizing import spread
 from smogmill.plans.daily.upkeep import station_days
 from smogmill.plans.ingest.feed import VALID, check_records, sift_records
 from smogmill.plans.series import kept_readings
@@ -37,6 +36,7 @@ TIMELY_READINGS = TableLayout(
     ),
     key=READING_KEY,
     time_column="measure_date",
+    precedence=("record_id",),
 )
 LIVE_DAILY = TableLayout(
     record(station_id=TEXT, parameter=TEXT, unit=TEXT, day=DATE, avg_value=DOUBLE, readings=LONG),
@@ -59,9 +59,9 @@ def run_live_daily(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     flagged = F.when((status == VALID) & arrived_late(), "late").otherwise(status)
 
     def write(batch: DataFrame) -> None:
-        timely, rejects = sift_records(check_records(spread(batch)).withColumn("status", flagged))
+        timely, rejects = sift_records(check_records(batch).withColumn("status", flagged))
         set_aside.upsert(rejects)
-        readings.upsert(timely, rank="record_id")
+        readings.upsert(timely)
         touched = materialize(station_days(timely))
         means = (
             kept_readings(readings.read_days(touched))

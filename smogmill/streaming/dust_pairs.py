@@ -5,50 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogmill.functions.instants import MICROS_PER_HOUR, micros_between
+from smogmill.plans.daily.upkeep import station_days
+from smogmill.sources.keyed_table import TableLayout
+from smogmill.sources.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, record
 from smogmill.sources.warehouse import Warehouse
 from smogmill.streaming.runner import (
-    LANDING_DELAY,
+    CONCENTRATIONS,
     feed_table_stream,
-    run_appending,
+    run_batches,
     timely_concentrations,
 )
 
 PAIRING_HOURS = 6
 
+DUST_PAIRS = TableLayout(
+    record(
+        pm25_record_id=LONG,
+        pm10_record_id=LONG,
+        station_id=TEXT,
+        measure_date=INSTANT,
+        pm25=DOUBLE,
+        pm10=DOUBLE,
+        implausible=BOOLEAN,
+    ),
+    key=("pm25_record_id", "pm10_record_id"),
+    time_column="measure_date",
+)
+
 
-def run_dust_pairs(
-    warehouse: Warehouse, feed: DataFrame, landing_delay: str = LANDING_DELAY
-) -> DataFrame:
+def run_dust_pairs(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Pair the pm25 and pm10 records of one station and instant, and return their table.
 
-    Partners must be fetched within :data:`PAIRING_HOURS` of each other, which also tells the
-    join when it may forget a record.
+    Each batch joins the stored records of the days it touches, so partners meet in whichever
+    order they land. Pairs that are stored already aren't written again.
     """
+    records = warehouse.table("dust_records", CONCENTRATIONS)
+    pairs = warehouse.table("dust_pairs", DUST_PAIRS)
+
+    def write(batch: DataFrame) -> None:
+        arrived = timely_concentrations(batch, "pm25", "pm10")
+        records.insert_missing(arrived)
+        pairs.insert_missing(_paired(records.read_days(station_days(arrived))))
+
+    run_batches(warehouse, "dust_pairs", feed, write)
+    return pairs.read()
+
+
+def _paired(records: DataFrame) -> DataFrame:
+    """A plain join of two scans, whose skewed partitions Spark can split."""
 
     def side(pollutant: str) -> DataFrame:
-        return timely_concentrations(feed, pollutant, landing_delay).alias(pollutant)
-
-    fine_fetch, total_fetch = F.col("pm25.fetched_at"), F.col("pm10.fetched_at")
-    patience = F.expr(f"INTERVAL {PAIRING_HOURS} HOURS")
-    partners = [
-        F.col("pm25.station_id") == F.col("pm10.station_id"),
-        F.col("pm25.measure_date") == F.col("pm10.measure_date"),
-        total_fetch.between(fine_fetch - patience, fine_fetch + patience),
-    ]
-    pairs = (
+        own = {"record_id": f"{pollutant}_record_id", "fetched_at": f"{pollutant}_fetch"}
+        rows = records.where(F.col("parameter") == pollutant).drop("parameter")
+        return rows.withColumnsRenamed({**own, "value": pollutant})
+
+    apart = F.abs(micros_between(F.col("pm25_fetch"), F.col("pm10_fetch")))
+    return (
         side("pm25")
-        .join(side("pm10"), partners)
-        .select(
-            F.col("pm25.record_id").alias("pm25_record_id"),
-            F.col("pm10.record_id").alias("pm10_record_id"),
-            "pm25.station_id",
-            "pm25.measure_date",
-            F.col("pm25.value").alias("pm25"),
-            F.col("pm10.value").alias("pm10"),
-            (F.col("pm25.value") > F.col("pm10.value")).alias("implausible"),
-        )
+        .join(side("pm10"), ["station_id", "measure_date"])
+        .where(apart <= PAIRING_HOURS * MICROS_PER_HOUR)
+        .withColumn("implausible", F.col("pm25") > F.col("pm10"))
     )
-    return run_appending(warehouse, "dust_pairs", pairs)
 
 
 def stream_pm_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

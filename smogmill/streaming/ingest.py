@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import history_start
 from smogmill.operators.keyed import latest_per_key
-from smogmill.operators.sizing import lookup_side, spread
-from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint
-from smogmill.plans.ingest.feed import check_records, sift_records, valid_records
+from smogmill.plans.ingest.feed import check_records, valid_records
+from smogmill.plans.ingest.incremental import run_ingest
 from smogmill.plans.stations.lists import listed_stations
+from smogmill.session import materialize
 from smogmill.sources.keyed_table import TableLayout
 from smogmill.sources.schemas import FLOAT, INSTANT, LONG, TEXT, record
 from smogmill.sources.tables import read_table
@@ -37,31 +38,26 @@ def run_stream_ingest(warehouse: Warehouse, feed: DataFrame, stations: DataFrame
     The table itself is the state. The highest ``record_id`` wins there and marks only rise, so
     neither the order of batches nor a replay changes anything.
     """
-    stations = lookup_side(stations)
-
-    def write(batch: DataFrame) -> None:
-        versions, rejects = sift_records(check_records(spread(batch)))
-        recent = versions.where(F.col("measure_date") >= history_start())
-        accepted = recent.join(stations, "station_id")
-        warehouse.feed_rejects.upsert(rejects)
-        warehouse.readings.upsert(accepted, rank="record_id")
-        marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
-        advance_checkpoint(warehouse, marks, accepted)
-
+    write = partial(run_ingest, warehouse, stations=stations, from_marks=False)
     run_batches(warehouse, "ingest", feed, write)
     return warehouse.readings.read().drop("page_id")
 
 
 def run_latest_state(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Keep each station's newest reading per parameter; the state is one row for each of them."""
+    """Keep each station's newest reading per parameter; the table itself is the state."""
     table = warehouse.table("latest_state", LATEST_STATE)
-    newest = latest_per_key(
-        valid_records(check_records(feed)),
-        LATEST_STATE.key,
-        ["measure_date", "record_id"],
-        last_fetched_at=F.max("fetched_at"),
-    )
-    run_batches(warehouse, "latest_state", newest, table.upsert)
+
+    def newest(records: DataFrame) -> DataFrame:
+        order, last_fetch = ["measure_date", "record_id"], F.max("fetched_at")
+        winners = latest_per_key(records, LATEST_STATE.key, order, last_fetched_at=last_fetch)
+        return winners.drop("fetched_at")
+
+    def write(batch: DataFrame) -> None:
+        arrived = materialize(newest(valid_records(check_records(batch))))
+        both = arrived.unionByName(table.read_keys(arrived))
+        table.upsert(newest(both.withColumnRenamed("last_fetched_at", "fetched_at")))
+
+    run_batches(warehouse, "latest_state", feed, write)
     return table.read()
 
 

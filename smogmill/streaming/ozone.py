@@ -12,17 +12,12 @@ from smogmill.sources.keyed_table import TableLayout
 from smogmill.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from smogmill.sources.warehouse import Warehouse
 from smogmill.streaming.runner import (
-    LANDING_DELAY,
+    CONCENTRATIONS,
     feed_table_stream,
     run_batches,
     timely_concentrations,
 )
 
-HOUR_SUMS = TableLayout(
-    record(station_id=TEXT, hour=INSTANT, fetch_day=INSTANT, total=DOUBLE, records=LONG),
-    key=("station_id", "hour", "fetch_day"),
-    time_column="hour",
-)
 ALERTS = TableLayout(
     record(station_id=TEXT, span_start=INSTANT, span_end=INSTANT, records=LONG, mean_value=DOUBLE),
     key=("station_id", "span_start"),
@@ -30,47 +25,39 @@ ALERTS = TableLayout(
 )
 
 
-def run_ozone_alerts(
-    warehouse: Warehouse, feed: DataFrame, landing_delay: str = LANDING_DELAY
-) -> DataFrame:
+def run_ozone_alerts(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Keep one alert for every sliding span above the norm, and return their table.
 
-    The stream keeps one sum per station, clock hour and day of arrival, and lets go of it when
-    that day has passed. Spans are put together from those sums after each batch, so an alert
-    appears at once, is never repeated, and is withdrawn if later records lower the mean.
+    Each batch is stored by record, and the spans that start on the days it can reach are worked
+    out again. So an alert appears at once, is never repeated, and is withdrawn if later records
+    lower the mean.
     """
-    hour_sums = warehouse.table("ozone_hours", HOUR_SUMS)
+    records = warehouse.table("ozone_records", CONCENTRATIONS)
     alerts = warehouse.table("ozone_alerts", ALERTS)
 
     def write(batch: DataFrame) -> None:
-        updated = materialize(batch)
-        hour_sums.upsert(updated)
-        earliest_span = hour_start(epoch_hour(F.col("hour")) - (OZONE_SPAN_HOURS - 1))
-        start_days = F.explode(F.array(utc_day(earliest_span), utc_day(F.col("hour"))))
-        touched = materialize(updated.select("station_id", start_days.alias("day")).distinct())
+        arrived, instant = timely_concentrations(batch, "o3"), F.col("measure_date")
+        records.insert_missing(arrived)
+        earliest_span = hour_start(epoch_hour(instant) - (OZONE_SPAN_HOURS - 1))
+        start_days = F.explode(F.array(utc_day(earliest_span), utc_day(instant)))
+        touched = materialize(arrived.select("station_id", start_days.alias("day")).distinct())
         needed = touched.withColumn("day", F.explode(F.array("day", F.date_add("day", 1))))
         spans = (
-            _alarming_spans(hour_sums.read_days(needed))
+            _alarming_spans(records.read_days(needed))
             .withColumn("day", utc_day(F.col("span_start")))
             .join(touched, ["station_id", "day"], "left_semi")
         )
         alerts.replace_days(spans, touched)
 
-    sums = (
-        timely_concentrations(feed, "o3", landing_delay)
-        .groupBy(
-            "station_id",
-            hour_start(epoch_hour(F.col("measure_date"))).alias("hour"),
-            F.window("fetched_at", "1 day"),
-        )
-        .agg(F.sum("value").alias("total"), F.count("*").alias("records"))
-        .withColumn("fetch_day", F.col("window.start"))
-    )
-    run_batches(warehouse, "ozone_alerts", sums, write)
+    run_batches(warehouse, "ozone_alerts", feed, write)
     return alerts.read()
 
 
-def _alarming_spans(hour_sums: DataFrame) -> DataFrame:
+def _alarming_spans(records: DataFrame) -> DataFrame:
+    hour = hour_start(epoch_hour(F.col("measure_date"))).alias("hour")
+    hour_sums = records.groupBy("station_id", hour).agg(
+        F.sum("value").alias("total"), F.count("*").alias("records")
+    )
     hour_bit = F.pow(2, F.pmod(epoch_hour(F.col("hour")), OZONE_SPAN_HOURS)).cast("int")
     return (
         hour_sums.groupBy("station_id", F.window("hour", f"{OZONE_SPAN_HOURS} hours", "1 hour"))

@@ -1,37 +1,40 @@
-"""Running a stream over whatever has landed, resuming from its saved progress."""
+"""Running a stream over whatever has landed, resuming from its saved progress.
+
+The streams keep their state in keyed tables and use no watermark, so a file counts however late
+and in whatever order it lands.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from smogmill.functions.instants import MICROS_PER_DAY, micros_between
 from smogmill.functions.pollutants import is_micrograms
 from smogmill.functions.values import in_range
+from smogmill.operators.sizing import spread
 from smogmill.plans.ingest.feed import check_records, valid_records
-from smogmill.session import fill_in_settings
-from smogmill.sources.folders import Folder
+from smogmill.session import materialize
+from smogmill.sources.keyed_table import TableLayout
 from smogmill.sources.landing import stream_feed
+from smogmill.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from smogmill.sources.tables import table_path
 from smogmill.sources.warehouse import Warehouse
 
-# How far a file may land out of fetch order. Watermarks follow ``fetched_at``, our own clock, and
-# never a sensor's: one clock that runs ahead must not make everyone else's records late.
-LANDING_DELAY = "1 day"
-
-_STREAM_DEFAULTS = {
-    # Merge a busy station's sessions in every task before they are shuffled to one.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # The next run's first batch evicts old state anyway, so no empty batch is run for it.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-log = logging.getLogger(__name__)
+CONCENTRATIONS = TableLayout(
+    record(
+        record_id=LONG,
+        station_id=TEXT,
+        fetched_at=INSTANT,
+        parameter=TEXT,
+        measure_date=INSTANT,
+        value=DOUBLE,
+    ),
+    key=("record_id",),
+    time_column="measure_date",
+)
 
 
 def feed_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,60 +47,25 @@ def arrived_late() -> Column:
     return micros_between(F.col("measure_date"), F.col("fetched_at")) > MICROS_PER_DAY
 
 
-def each_record_once(records: DataFrame, landing_delay: str) -> DataFrame:
-    """Drop repeated deliveries, remembering an id only until the watermark has passed it."""
-    watermarked = records.withWatermark("fetched_at", landing_delay)
-    return watermarked.dropDuplicates(["record_id", "fetched_at"])
-
-
-def timely_concentrations(feed: DataFrame, pollutant: str, landing_delay: str) -> DataFrame:
-    """One pollutant's records in µg/m³ that are valid, in range and not late, each once."""
-    wanted = (F.col("parameter.name") == pollutant) & is_micrograms(F.col("parameter.units"))
-    records = valid_records(check_records(feed.where(wanted), value_type="double"))
-    usable = records.where(in_range(F.col("value")) & ~arrived_late()).drop("unit", "parameter")
-    return each_record_once(usable, landing_delay)
-
-
-def progress_folder(warehouse: Warehouse, name: str) -> Folder:
-    """Where a stream keeps its offsets and state."""
-    return warehouse.root / f"streams/{name}"
+def timely_concentrations(batch: DataFrame, *pollutants: str) -> DataFrame:
+    """The pollutants' records in µg/m³ that are valid, in range and not late, each once."""
+    wanted = F.col("parameter.name").isin(*pollutants) & is_micrograms(F.col("parameter.units"))
+    records = valid_records(check_records(batch.where(wanted), value_type="double"))
+    usable = records.where(in_range(F.col("value")) & ~arrived_late())
+    return materialize(usable.select(CONCENTRATIONS.schema.names).distinct())
 
 
 def run_batches(
-    warehouse: Warehouse, name: str, stream: DataFrame, write: Callable[[DataFrame], None]
+    warehouse: Warehouse, name: str, feed: DataFrame, write: Callable[[DataFrame], None]
 ) -> None:
-    """Hand each batch of new or updated rows to ``write``, which must be safe to repeat."""
-    writer = stream.writeStream.outputMode("update")
-    _run(warehouse, name, writer.foreachBatch(lambda batch, _: write(batch)))
-
-
-def run_appending(warehouse: Warehouse, name: str, stream: DataFrame) -> DataFrame:
-    """Append the stream's final rows, exactly once, to a Parquet table, and return that table."""
-    path = (warehouse.root / name).path
-    _run(warehouse, name, stream.writeStream.format("parquet").option("path", path))
-    return warehouse.spark.read.schema(stream.schema).parquet(path)
-
-
-def _run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
-    writer = writer.option("checkpointLocation", progress_folder(warehouse, name).path)
-    with _stream_defaults(warehouse.spark):
-        query = writer.trigger(availableNow=True).start()
+    """Hand each batch of new records to ``write``, which must be safe to repeat, and then stop."""
+    query = (
+        feed.writeStream.foreachBatch(lambda batch, _: write(spread(batch)))
+        .option("checkpointLocation", (warehouse.root / f"streams/{name}").path)
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        log.warning("%s ignored %d rows that landed later than the landing delay", name, dropped)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings the session leaves open, for the moment a stream takes to copy them."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    filled_in = fill_in_settings(spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores})
-    try:
-        yield
-    finally:
-        for key in filled_in:
-            spark.conf.unset(key)

@@ -2,50 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smogmill.functions.instants import MICROS_PER_SECOND, epoch_hour, micros_between, utc_day
+from smogmill.session import materialize
+from smogmill.sources.keyed_table import TableLayout
+from smogmill.sources.schemas import INSTANT, LONG, TEXT, record
 from smogmill.sources.warehouse import Warehouse
-from smogmill.streaming.runner import (
-    LANDING_DELAY,
-    each_record_once,
-    feed_table_stream,
-    progress_folder,
-    run_appending,
-)
+from smogmill.streaming.runner import feed_table_stream, run_batches
 
-OUTAGE = "150 minutes"
+# It is longer than an hour, so the fetches of one clock hour always share a session.
+OUTAGE_MINUTES = 150
 
-_NAME = "closed_sessions"
+FETCHES = TableLayout(
+    record(record_id=LONG, station_id=TEXT, fetched_at=INSTANT),
+    key=("record_id",),
+    time_column="fetched_at",
+)
+DAY_SESSIONS = TableLayout(
+    record(station_id=TEXT, first_fetch=INSTANT, last_fetch=INSTANT, records=LONG),
+    key=("station_id", "first_fetch"),
+    time_column="first_fetch",
+)
 
 
-def run_uptime_sessions(
-    warehouse: Warehouse, feed: DataFrame, landing_delay: str = LANDING_DELAY
-) -> DataFrame:
-    """Track sessions split by silences longer than :data:`OUTAGE`, and return them all.
+def run_uptime_sessions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Track sessions split by silences longer than :data:`OUTAGE_MINUTES`, and return them all.
 
-    A session is appended to the table of closed sessions once the watermark shows that nothing
-    can extend it. The others stay in the stream's state for the next run; a snapshot of them is
-    published from there.
+    Each batch is stored by record, and the sessions within the days it touches are worked out
+    again, so a late file can close an old outage. At the end of a run those sessions, at most ten
+    per station and day, are joined across midnights and published.
     """
-    sessions = (
-        each_record_once(feed.select("record_id", "station_id", "fetched_at"), landing_delay)
-        .groupBy("station_id", F.session_window("fetched_at", OUTAGE))
+    fetches = warehouse.table("uptime_fetches", FETCHES)
+    day_sessions = warehouse.table("uptime_days", DAY_SESSIONS)
+    fetched = F.col("fetched_at")
+    day = utc_day(fetched).alias("day")
+
+    def write(batch: DataFrame) -> None:
+        arrived = materialize(batch.select(FETCHES.schema.names).distinct())
+        fetches.insert_missing(arrived)
+        touched = materialize(arrived.select("station_id", day).distinct())
+        hours = (
+            fetches.read_days(touched)
+            .groupBy("station_id", day, epoch_hour(fetched).alias("hour"))
+            .agg(
+                F.min(fetched).alias("first_fetch"),
+                F.max(fetched).alias("last_fetch"),
+                F.count("*").alias("records"),
+            )
+        )
+        day_sessions.replace_days(_joined(hours, "station_id", "day"), touched)
+
+    run_batches(warehouse, "uptime", feed, write)
+    return warehouse.folder("sessions").publish_rows(_joined(day_sessions.read(), "station_id"))
+
+
+def _joined(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Join each group's stretches, which don't overlap, wherever no outage lies between them."""
+    in_time = Window.partitionBy(*keys).orderBy("first_fetch")
+    silence = micros_between(F.lag("last_fetch").over(in_time), F.col("first_fetch"))
+    return (
+        stretches.withColumn("outage", silence > OUTAGE_MINUTES * 60 * MICROS_PER_SECOND)
+        .withColumn("session", F.count_if("outage").over(in_time))
+        .groupBy(*keys, "session")
         .agg(
-            F.min("fetched_at").alias("first_fetch"),
-            F.max("fetched_at").alias("last_fetch"),
-            F.count("*").alias("records"),
+            F.min("first_fetch").alias("first_fetch"),
+            F.max("last_fetch").alias("last_fetch"),
+            F.sum("records").alias("records"),
         )
-        .drop("session_window")
+        .drop("session")
     )
-    closed = run_appending(warehouse, _NAME, sessions)
-    progress = progress_folder(warehouse, _NAME)
-    if not progress.find("commits/*"):
-        return closed
-    state = warehouse.spark.read.format("statestore").load(progress.path)
-    still_open = state.select("key.station_id", "value.min", "value.max", "value.count")
-    snapshot = warehouse.folder("open_sessions").publish_rows(still_open.toDF(*closed.columns))
-    return closed.unionByName(snapshot)
 
 
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The live tables, whatever the batch boundaries, stops and restarts."""
 
+import json
 import os
 import time
 
@@ -7,6 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from smogmill import streaming
+from smogmill.plans.ingest.incremental import run_ingest
+from smogmill.plans.ingest.load import run_load
+from smogmill.plans.ingest.pages import run_backfill
 from smogmill.plans.stations.lists import listed_stations
 from smogmill.sources.landing import stream_feed
 from smogmill.sources.schemas import FEED_RECORDS
@@ -18,7 +22,7 @@ from smogmill.streaming.ingest import run_latest_state, run_stream_ingest
 from smogmill.streaming.ozone import run_ozone_alerts
 from smogmill.streaming.uptime import run_uptime_sessions
 from tests.interruptions import stopped_at_write
-from tests.samples import feed_record, stations
+from tests.samples import feed_record, payload, reading, stations
 from tests.support import (
     arrow_table,
     as_tuples,
@@ -26,6 +30,7 @@ from tests.support import (
     assert_same_rows,
     at,
     for_each_query,
+    frame,
     run_sql,
     saved_marks,
 )
@@ -76,16 +81,44 @@ def test_matches_its_sql(spark, small_dir, query, sql):
         run_uptime_sessions: sql.STREAM_UPTIME_SESSIONS,
     }
 )
-def test_batches_and_restarts_change_nothing(spark, warehouse, landing, odd_dir, query, sql):
+def test_file_order_and_restarts_change_nothing(spark, warehouse, landing, odd_dir, query, sql):
     records = pq.read_table(table_path(odd_dir, "feed_records")).to_pylist()
     listed = listed_stations(read_table(spark, odd_dir, "station_lines"))
     arguments = [listed] if query is run_stream_ingest else []
     third = len(records) // 3
-    query(warehouse, landing.deliver(records[:third]), *arguments)
-    feed = landing.deliver(records[: 2 * third], records)
+    oldest, middle, newest = records[:third], records[third : 2 * third], records[2 * third :]
+    query(warehouse, landing.deliver(newest + middle[::2]), *arguments)
+    feed = landing.deliver(middle + oldest[::2], oldest + newest)
     assert_same_rows(query(warehouse, feed, *arguments), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize("order", ["load page ingest stream", "stream ingest page load"])
+def test_no_writer_moves_a_reading_or_a_mark_back(spark, warehouse, landing, order):
+    ten = "2024-04-08T10:00:00Z"
+    loaded = frame(spark, "measurements", [reading("2024-04-08 10:00", 1.0)])
+    marks = frame(spark, "station_checkpoints", [("1", "2024-04-08T08:00:00Z")])
+    page = frame(
+        spark, "feed_pages", [(9, "1", 1, 1, at("2024-04-09"), json.dumps([payload(ten, 2)]))]
+    )
+    first, correction = frame(
+        spark, "feed_records", [feed_record(1, ten, "3")]
+    ), feed_record(2, ten, "4")
+    writers = {
+        "load": lambda: run_load(warehouse, readings=loaded, marks=marks),
+        "page": lambda: run_backfill(warehouse, page),
+        "ingest": lambda: run_ingest(warehouse, first, stations(spark)),
+        "stream": lambda: run_stream_ingest(
+            warehouse, landing.deliver([correction]), stations(spark)
+        ),
+    }
+    best = 0
+    for name in [*order.split(), "ingest", "page", "load"]:
+        writers[name]()
+        best = max(best, list(writers).index(name) + 1)
+        assert as_tuples(warehouse.readings.read(), "value") == [(best,)]
+        assert best == 1 or saved_marks(warehouse) == {"1": ten}
+
+
 def test_a_replayed_or_older_batch_moves_neither_readings_nor_marks_back(spark, warehouse, landing):
     nine, ten = "2024-04-08T09:00:00Z", "2024-04-08T10:00:00Z"
     newer = [feed_record(5, nine, "5"), feed_record(6, ten, "6")]

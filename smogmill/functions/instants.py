@@ -3,6 +3,11 @@
 Days and hours are cut by arithmetic on the epoch, so the session's time zone never matters.
 """
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+from itertools import chain, pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,6 +95,22 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
+def covering_days(instant: Column, day_numbers: Iterable[int], most_ranges: int = 16) -> Column:
+    """A filter that Parquet scans can use, true at least on the UTC days given as days from 1970.
+
+    Only the widest gaps between those days are left out, so that the filter stays short.
+    """
+    days = sorted(day_numbers)
+    if not days:
+        return F.lit(False)
+    gaps = [(day + 1, later) for day, later in pairwise(days) if later > day + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most_ranges - 1]
+    edges = sorted([days[0], days[-1] + 1, *chain(*widest)])
+    starts = [F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in edges]
+    ranges = ((instant >= low) & (instant < high) for low, high in zip(starts[::2], starts[1::2]))
+    return reduce(operator.or_, ranges)
+
+
 def local_day(instant: Column, zone: str) -> Column:
     """Date of the instant on the wall clock of ``zone``."""
     return utc_day(instant if zone == "UTC" else F.from_utc_timestamp(instant, zone))

@@ -17,6 +17,12 @@ _TESTS = {
     "regex": lambda name, target: name.rlike(rf"\A(?:{target})"),
     "search": lambda name, target: name.rlike(target),
 }
+_TEXT_TESTS = {
+    **_TESTS,
+    "regex": lambda name, target: re.match(target, name),
+    "search": lambda name, target: re.search(target, name),
+}
+MATCH_MODES = tuple(_TESTS)
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,7 @@ class NameMatch:
 
     def __post_init__(self) -> None:
         if self.mode not in _TESTS:
-            raise ValueError(f"unknown match mode {self.mode!r}; choose from {tuple(_TESTS)}")
+            raise ValueError(f"unknown match mode {self.mode!r}; choose from {MATCH_MODES}")
         if isinstance(self.targets, str) or not self.targets or not all(self.targets):
             raise ValueError("targets must be a list of one or more non-empty texts")
         if self.mode in ("regex", "search"):
@@ -45,3 +51,7 @@ class NameMatch:
     def __call__(self, name: Column) -> Column:
         """Whether ``name`` matches; null for a null name."""
         return reduce(operator.or_, (_TESTS[self.mode](name, target) for target in self.targets))
+
+    def accepts(self, name: str) -> bool:
+        """The same test for a name that is known before any job runs, such as a column's."""
+        return any(_TEXT_TESTS[self.mode](name, target) for target in self.targets)

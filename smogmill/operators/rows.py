@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.errors import DataError
+from smogmill.functions.matching import NameMatch
 
 PREVIEW_ROWS = 5
 
@@ -25,6 +26,16 @@ def select_once(rows: DataFrame, *kept: Column | str, **costly: Column) -> DataF
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
+def keep_columns(rows: DataFrame, match: NameMatch) -> DataFrame:
+    """Only the columns whose names match."""
+    return rows.drop(*(name for name in rows.columns if not match.accepts(name)))
+
+
+def remove_columns(rows: DataFrame, match: NameMatch) -> DataFrame:
+    """Only the columns whose names don't match."""
+    return rows.drop(*filter(match.accepts, rows.columns))
+
+
 def row_per_variant(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
     """Generator of one row per variant: its name under ``label``, then its own columns."""
     rows = (
@@ -58,8 +69,13 @@ def refuse_any(offenders: DataFrame, problem: str) -> None:
         raise DataError(f"{problem}, such as {example.asDict()}")
 
 
+def previews_wanted() -> bool:
+    """Whether :func:`preview` will compute rows at the present log level."""
+    return log.isEnabledFor(logging.INFO)
+
+
 def preview(rows: DataFrame, title: str) -> None:
     """Log the first few rows, for whoever reads the job's log."""
-    if log.isEnabledFor(logging.INFO):
+    if previews_wanted():
         lines = (str(row.asDict()) for row in rows.take(PREVIEW_ROWS))
         log.info("%s:\n%s", title, "\n".join(lines))

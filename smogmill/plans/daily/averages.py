@@ -13,7 +13,8 @@ from smogmill.functions.pollutants import POLLUTANTS, RAISED_LIMITS, micrograms_
 from smogmill.functions.text import trimmed
 from smogmill.functions.values import HIGHEST_VALUE, LOWEST_VALUE, in_range
 from smogmill.operators.keyed import latest_per_key
-from smogmill.operators.rows import preview, select_once
+from smogmill.operators.rows import preview, previews_wanted, select_once
+from smogmill.session import materialize
 from smogmill.sources.schemas import DAILY_AVERAGES, DAILY_KEY
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import DAILY, Warehouse
@@ -41,15 +42,27 @@ def daily_means(
 
 
 def run_aggregate(warehouse: Warehouse, since: datetime.date | None = None) -> None:
-    """The nightly job: recompute the stored readings' daily means, all or from a day on."""
-    warehouse.readings.require()
-    store_daily_means(warehouse, daily_means(warehouse.readings.read(since)))
+    """The nightly job: recompute the daily means of the readings that changed since its last run.
+
+    A partition of the readings holds whole station-days, so this equals a full recomputation. The
+    first run covers everything. With ``since``, all days from then on are recomputed instead.
+    """
+    readings, progress = warehouse.readings, warehouse.folder("aggregated_readings")
+    readings.require()
+    if since is not None:
+        store_daily_means(warehouse, daily_means(readings.read(since)))
+        return
+    version = readings.version()
+    store_daily_means(warehouse, daily_means(readings.read_changed(progress.latest_number())))
+    progress.version(version).create()
 
 
 def store_daily_means(warehouse: Warehouse, means: DataFrame) -> None:
-    """Upsert the means and log a few written rows. Other stored rows are never deleted."""
+    """Upsert the means and log a few of them. Other stored rows are never deleted."""
+    if previews_wanted():
+        means = materialize(means.select(warehouse.daily.layout.schema.names))
     warehouse.daily.upsert(means)
-    preview(warehouse.daily.read(), "daily table")
+    preview(means, "daily means written")
 
 
 def one_mean_per_station_day(readings: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.functions.instants import utc_day
+from smogmill.functions.instants import covering_days, utc_day
 from smogmill.functions.values import in_range
 from smogmill.operators.keyed import join_on_keys
-from smogmill.operators.sizing import lookup_side
+from smogmill.operators.sizing import broadcast_if_small, estimated_bytes, lookup_side
 from smogmill.plans.daily.averages import daily_means, store_daily_means
 from smogmill.plans.ingest.feed import (
     check_records,
@@ -19,11 +19,11 @@ from smogmill.plans.ingest.feed import (
     valid_records,
 )
 from smogmill.plans.stations.lists import listed_stations
-from smogmill.session import materialize
+from smogmill.session import materialize, materialize_measuring
 from smogmill.sources.keyed_table import KeyedTable
 from smogmill.sources.schemas import DAILY_AVERAGES, DAILY_KEY, READING_KEY
 from smogmill.sources.tables import read_table
-from smogmill.sources.warehouse import DAILY, Warehouse
+from smogmill.sources.warehouse import DAILY, READINGS, Warehouse
 
 STALE_TOLERANCE = 0.001
 
@@ -36,27 +36,58 @@ def station_days(readings: DataFrame) -> DataFrame:
 
 
 def on_station_days(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings that fall on the given pairs of ``station_id`` and UTC ``day``."""
-    dated = readings.withColumn("day", utc_day(F.col("measure_date")))
-    return dated.join(lookup_side(days), _STATION_DAY, "left_semi").select(readings.columns)
+    """The readings that fall on the given pairs of ``station_id`` and UTC ``day``.
+
+    The days reach the scan as ranges of instants; the calendar bounds how many are collected.
+    """
+    days, (numbers, size) = materialize_measuring(
+        days, F.collect_set(F.unix_date("day")), estimated_bytes(days, _STATION_DAY)
+    )
+    return (
+        readings.where(covering_days(F.col("measure_date"), numbers))
+        .withColumn("day", utc_day(F.col("measure_date")))
+        .join(broadcast_if_small(days, size), _STATION_DAY, "left_semi")
+        .select(readings.columns)
+    )
 
 
 def refresh_touched_days(daily: KeyedTable, stored: DataFrame, arrivals: DataFrame) -> None:
-    """Recompute only the station-days into which ``arrivals`` fall.
+    """Upsert the means of only the station-days into which ``arrivals`` fall.
 
-    Arrivals replace ``stored`` readings of the same key. The refreshed days end up as a full
-    recomputation would leave them, even where a correction empties a group.
+    Arrivals replace ``stored`` readings of the same key, unless those take precedence. A daily row
+    is removed only if stored readings backed it and all of them were withdrawn or moved to another
+    group. History whose readings are gone stays.
     """
-    touched = materialize(station_days(arrivals))
-    unchanged = join_on_keys(on_station_days(stored, touched), arrivals, READING_KEY, "left_anti")
-    current = unchanged.unionByName(arrivals.select(stored.columns))
-    daily.replace_days(daily_means(current), touched)
+    _refresh(daily, on_station_days(stored, station_days(arrivals)), arrivals)
+
 
+def run_refresh(warehouse: Warehouse, arrivals: DataFrame) -> None:
+    """:func:`refresh_touched_days` for readings about to be stored; only their partitions open."""
+    _refresh(warehouse.daily, warehouse.readings.read_days(station_days(arrivals)), arrivals)
 
-def run_refresh(warehouse: Warehouse, ingested: DataFrame) -> None:
-    """Bring the daily means up to date with just-stored readings, opening only their days."""
-    touched = materialize(station_days(ingested))
-    warehouse.daily.replace_days(daily_means(warehouse.readings.read_days(touched)), touched)
+
+def _refresh(daily: KeyedTable, stored: DataFrame, arrivals: DataFrame) -> None:
+    """``stored`` holds the readings of the touched station-days and no others."""
+    ranks = [name for name in READINGS.precedence if name in stored.columns]
+
+    def versions(rows: DataFrame, name: str, on_a_tie: int) -> DataFrame:
+        rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        version = F.struct(*ranks, F.lit(on_a_tie).alias("on_a_tie"), "name", "unit", "value")
+        return rows.select(*READING_KEY, version.alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    was_and_is = F.array(F.when(new > old, old), F.greatest(old, new))
+    counted = F.when(F.col("is_current") == 1, F.col("value"))
+    groups = materialize(
+        join_on_keys(versions(stored, "old", 0), versions(arrivals, "new", 1), READING_KEY, "full")
+        .select(*READING_KEY, F.posexplode(was_and_is).alias("is_current", "version"))
+        .select("*", "version.*", utc_day(F.col("measure_date")).alias("day"))
+        .where(in_range(F.col("value")))
+        .groupBy(*DAILY_KEY)
+        .agg(F.avg(counted).alias("avg_value"), F.count(counted).alias("readings"))
+    )
+    is_backed = F.col("readings") > 0
+    daily.upsert(groups.where(is_backed), withdrawn=groups.where(~is_backed))
 
 
 def merge_daily_means(warehouse: Warehouse, means: DataFrame) -> DataFrame:

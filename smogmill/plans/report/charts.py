@@ -21,7 +21,8 @@ from smogmill.sources.folders import Folder
 from smogmill.sources.tables import read_table
 
 CHARTS_PER_PAGE = 50
-PAGE_NAME = "page-%05d.html"
+STATIONS_PER_LIST = 2_000
+INDEX_NAME = "index.html"
 
 # A parameter has the same colour in every chart: on a light and on a dark page. Others are grey
 # and named at the end of their line.
@@ -57,8 +58,12 @@ _PAGE = (
     '<!DOCTYPE html>\n<html lang="en"><head><meta charset="utf-8"/>'
     "<title>Air quality report {date}</title><style>{style}</style></head><body>"
     "<h1>Daily mean pollution, report of {date}</h1>"
-    "<nav>Page {page} of {pages} {links}</nav>\n{charts}\n</body></html>"
+    "{up}\n{content}\n</body></html>"
 )
+_TO_INDEX = f'<nav><a href="../../{INDEX_NAME}">All stations</a></nav>'
+_LIST_ENTRY = '<p><a href="{link}">Stations {first} to {last}</a></p>'
+_STATION_ENTRY = '<p><a href="../../{link}#chart-{place}">{title}</a>: {parameters}</p>'
+_ANCHORED = '<section id="chart-{place}">{html}</section>'
 _CHART = (
     '<figure><figcaption>{title}</figcaption><svg viewBox="0 0 960 380" role="img"'
     ' aria-label="{title}">{axes}<text x="470" y="372" text-anchor="middle">Date</text>'
@@ -86,7 +91,7 @@ _DATE_TICK = '<text x="{x}" y="350" text-anchor="middle">{day}</text>'
 
 
 def station_charts(daily: DataFrame) -> DataFrame:
-    """Per station its ``title``, its numbers of lines, norm lines and points, and its ``html``.
+    """Per station: ``title``, ``parameters``, numbers of lines, norm lines and points, ``html``.
 
     Rows that share a parameter and day make one point, their mean. A line breaks at a day
     without a finite value.
@@ -109,6 +114,7 @@ def station_charts(daily: DataFrame) -> DataFrame:
         F.count("parameter").alias("lines"),
         F.count("norm_value").alias("norm_lines"),
         F.coalesce(F.sum(F.array_size("points")), F.lit(0)).alias("point_count"),
+        F.array_join(F.sort_array(F.collect_list("parameter")), ", ").alias("parameters"),
         in_order(_marks()).alias("marks"),
         in_order(F.when(F.col("parameter").isNotNull(), _legend_row())).alias("legend"),
     )
@@ -120,7 +126,7 @@ def station_charts(daily: DataFrame) -> DataFrame:
         legend=F.col("legend"),
     )
     counts = ["lines", "norm_lines", "point_count"]
-    return charts.select("station_id", "title", *counts, html.alias("html"))
+    return charts.select("station_id", "title", "parameters", *counts, html.alias("html"))
 
 
 def run_chart_report(
@@ -128,37 +134,49 @@ def run_chart_report(
     drop: DropFolder,
     report_date: datetime.date,
     charts_per_page: int = CHARTS_PER_PAGE,
+    stations_per_list: int = STATIONS_PER_LIST,
 ) -> DataFrame:
-    """Publish the charts, in station order, as linked pages; return them with their ``page``."""
-    charts = numbered(materialize(station_charts(daily)), ["station_id"], "page")
-    charts = charts.withColumn("page", F.ceil(F.col("page") / charts_per_page))
-    page, page_count = F.col("page"), math.ceil(charts.count() / charts_per_page)
-
-    def link(text: str, target: Column) -> Column:
-        anchor = F.format_string(f'<a href="{PAGE_NAME}">{text}</a>', target)
-        return F.when(target.between(1, page_count), anchor)
-
-    body = filled(
-        _PAGE,
-        date=F.lit(report_date),
-        style=F.lit(_STYLE),
-        page=page,
-        pages=page_count,
-        links=F.concat_ws(" ", link("previous", page - 1), link("next", page + 1)),
-        charts=F.array_join(collect_in_order(F.col("html"), F.col("station_id")), "\n"),
+    """Publish the charts in station order, and return them with their ``page``.
+
+    ``index.html`` leads to lists of stations, and each station to its chart. Tasks write pages and
+    lists under names that Spark picks, so each level links to the files it finds below it.
+    """
+    spark = daily.sparkSession
+    places = numbered(daily.select("station_id").distinct(), ["station_id"], "place")
+    charts = materialize(
+        station_charts(daily)
+        .join(places, "station_id")
+        .withColumn("page", F.ceil(F.col("place") / charts_per_page))
     )
-    pages = charts.groupBy("page").agg(body.alias("body"))
+    entries = charts.withColumn("list", F.ceil(F.col("place") / stations_per_list))
+    frame = {"date": report_date, "style": _STYLE}
+
+    def publish_level(rows: DataFrame, level: str, item: Column, staging: Folder) -> DataFrame:
+        """Write one file per value of the column ``level``, and tell the ``link`` to each."""
+        content = F.array_join(collect_in_order(item, F.col("place")), "\n")
+        fixed = {name: F.lit(text) for name, text in {**frame, "up": _TO_INDEX}.items()}
+        files = rows.groupBy(level).agg(filled(_PAGE, content=content, **fixed).alias("value"))
+        files.write.partitionBy(level).text((staging / f"{level}s").path)
+        listed = spark.read.format("binaryFile").load((staging / f"{level}s").path)
+        number = F.regexp_extract("path", r"=(\d+)/[^/]+$", 1).cast("bigint")
+        return listed.select(number.alias(level), F.substring_index("path", "/", -3).alias("link"))
 
     def write(staging: Folder) -> None:
-        with staging.scratch() as parts:
-            pages.write.partitionBy("page").text(parts.path)
-            # Spark picks the names of its files, but pages need names to link to.
-            for part in parts.find("page=*/part-*"):
-                number = int(part.removeprefix("page=").partition("/")[0])
-                (parts / part).move_to(staging / (PAGE_NAME % number))
+        place, link = F.col("place"), F.col("link")
+        chart = filled(_ANCHORED, place=place, html=F.col("html"))
+        pages = publish_level(charts, "page", chart, staging)
+        names = {name: escaped(F.col(name)) for name in ("title", "parameters")}
+        entry = filled(_STATION_ENTRY, link=link, place=place, **names)
+        lists = publish_level(entries.join(pages, "page"), "list", entry, staging)
+        ends = {"first": escaped(F.min("station_id")), "last": escaped(F.max("station_id"))}
+        ranges = entries.join(lists, "list").groupBy("list", link)
+        # One row per list is collected.
+        items = sorted(ranges.agg(filled(_LIST_ENTRY, link=link, **ends)).collect())
+        content = "\n".join(item for _, _, item in items)
+        staging.write_text(INDEX_NAME, _PAGE.format(up="", content=content, **frame))
 
     drop.part(report_date, "charts").publish(write)
-    return charts
+    return charts.drop("place")
 
 
 def _line_points(daily: DataFrame) -> DataFrame:
@@ -259,10 +277,10 @@ def _axes() -> Column:
 
 
 def station_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the report as linked HTML pages with one chart per station.
+    """Draw the report as HTML pages with one chart per station, behind an index of the stations.
 
-    Returns one row per chart: its ``title``, how many lines, norm lines and points it draws, its
-    ``html`` and the ``page`` it is on.
+    Returns one row per chart: its ``title`` and ``parameters``, how many lines, norm lines and
+    points it draws, its ``html`` and the ``page`` it is on.
     """
     daily = read_table(spark, data_dir, "daily_averages")
     return run_chart_report(daily, DropFolder.for_one_run(spark), today())

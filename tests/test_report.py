@@ -114,13 +114,23 @@ def test_a_line_meets_its_norm_at_the_norm_and_breaks_at_a_missing_day(spark):
     assert ys[1] == figure.find("svg/line[@stroke-dasharray]").get("y1")
 
 
-def test_pages_hold_the_charts_in_station_order_and_link_to_each_other(spark, drop, odd_dir):
+@pytest.mark.usefixtures("many_partitions")
+def test_the_index_leads_to_every_chart_in_station_order_and_back(spark, drop, odd_dir):
+    def links(file):
+        return [
+            (a.text, *a.get("href").partition("#")[::2]) for a in ElementTree.parse(file).iter("a")
+        ]
+
     daily = read_table(spark, odd_dir, "daily_averages")
-    charts = run_chart_report(daily, drop, MONDAY, charts_per_page=3).orderBy("station_id")
-    files = sorted(Path(drop.part(MONDAY, "charts").latest()).glob("*.html"))
-    pages = [ElementTree.parse(file) for file in files]
-    titles = [caption.text for page in pages for caption in page.iter("figcaption")]
-    assert titles == [chart.title for chart in charts.collect()]
-    links = [[anchor.get("href") for anchor in page.iter("a")] for page in pages]
-    first, second, third = (file.name for file in files)
-    assert links == [[second], [first, third], [second]]
+    charts = run_chart_report(daily, drop, MONDAY, charts_per_page=3, stations_per_list=4)
+    index = Path(drop.part(MONDAY, "charts").latest(), "index.html")
+    titles, pages = [], set()
+    for station_list in (index.parent / target for _, target, _ in links(index)):
+        for title, target, anchor in links(station_list)[1:]:
+            page = (station_list.parent / target).resolve()
+            assert ElementTree.parse(page).findtext(f".//*[@id='{anchor}']//figcaption") == title
+            assert (page.parent / links(page)[0][1]).samefile(index)
+            titles.append(title)
+            pages.add(page)
+    assert titles == [chart.title for chart in charts.orderBy("station_id").collect()]
+    assert len(pages) == 3 and len(links(index)) > 1

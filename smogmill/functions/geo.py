@@ -39,6 +39,14 @@ def chord_km(great_circle_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(great_circle_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def great_circle_km(first: tuple[Column, Column], second: tuple[Column, Column]) -> Column:
+    """The haversine distance between two pairs of latitude and longitude in degrees."""
+    north, east, other_north, other_east = map(F.radians, (*first, *second))
+    across = F.cos(north) * F.cos(other_north) * F.sin((east - other_east) / 2) ** 2
+    haversine = F.least(F.sin((north - other_north) / 2) ** 2 + across, F.lit(1))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine))
+
+
 def within(first: Column, second: Column, radius_km: float) -> Column:
     """Whether two positions are at most ``radius_km`` apart along the globe."""
     return _at_most(lambda axis: first[axis] - second[axis], radius_km)

@@ -5,85 +5,20 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.functions.geo import AXES, box_inside, boxes_within, chord_km, per_axis, within
-from smogmill.operators.sizing import lookup_side
-from smogmill.session import materialize
+from smogmill.functions.geo import AXES, boxes_within, chord_km, per_axis, within
+from smogmill.session import materialize, materialize_measuring
 
-POSITIONS_PER_SALT = 256
+# Two boxes with up to this many positions each are compared position by position.
+MOST_COMPARED = 64
 
-# From this many positions in one small cell on, it pays to look for interchangeable ones.
-CROWD = 64
-
-
-def with_stand_in(points: DataFrame, radius_km: float) -> DataFrame:
-    """Add to each ``position`` a ``stand_in`` that has exactly the same points in reach.
-
-    A crowd at nearly one place needs only a few stand-ins, and so is never paired with itself.
-    Seen from a small cell, most points are in reach of all its members or of none. Only those on
-    the rim can tell members apart, so members that agree on the rim are interchangeable.
-    """
-    reach, position, other = chord_km(radius_km), F.col("position"), F.col("_other")
-    members = points.select(position).distinct().withColumn("_cell", _cell(position, reach / 4))
-    cells = members.groupBy("_cell").agg(F.count("*").alias("_size"), *_bounds(position))
-    crowds = materialize(cells.where(F.col("_size") >= CROWD))
-    if crowds.isEmpty():
-        return points.withColumn("stand_in", position)
-
-    # A cell's diagonal is under half the reach, so its rim lies within 1.5 reaches of its corner.
-    box = (F.col("_low"), F.col("_high"))
-    rim = (
-        members.select(position.alias("_other"))
-        .withColumn("_at", _cells_in_reach(other, 1.5 * reach))
-        .join(lookup_side(crowds.withColumn("_at", _cell(box[0], 3 * reach))), "_at")
-        .where(boxes_within(box, (other, other), radius_km) & ~box_inside(box, other, radius_km))
-        .select("_cell", "_other")
-    )
-    # The rim points in reach are summed up in a 128-bit fingerprint instead of being listed.
-    in_reach = within(position, other, radius_km)
-    halves = (F.bit_xor(F.when(in_reach, F.xxhash64(F.lit(seed), other))) for seed in (0, 1))
-    classed = materialize(
-        members.join(crowds, "_cell", "left_semi")
-        .join(lookup_side(rim), "_cell", "left")
-        .groupBy("position", "_cell")
-        .agg(F.struct("_cell", *halves).alias("_class"))
-    )
-    leaders = lookup_side(classed.groupBy("_class").agg(F.min(position).alias("stand_in")))
-    stand_ins = classed.join(leaders, "_class").select(position, "stand_in")
-    placed = points.join(stand_ins, "position", "left")
-    return materialize(placed.withColumn("stand_in", F.coalesce("stand_in", position)))
-
-
-def positions_within(centres: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
-    """Each ``position`` of ``centres`` with every ``neighbour`` position of ``points`` in reach.
-
-    Rows that share a position count once, however many they are. A crowded cell is salted, so
-    that its comparisons spread over many tasks.
-    """
-    reach, position = chord_km(radius_km), F.col("position")
-    homed = points.select(position.alias("neighbour"), _cell(position, 2 * reach).alias("_cell"))
-    homed = homed.distinct()
-    # Only crowded cells are looked up, which keeps this side small enough for Spark to broadcast.
-    crowded = homed.groupBy("_cell").count().where(F.col("count") > POSITIONS_PER_SALT)
-    salts = F.coalesce(F.ceil(F.col("count") / POSITIONS_PER_SALT), F.lit(1))
-    residents = homed.join(crowded, "_cell", "left").select(
-        "neighbour", "_cell", F.pmod(F.xxhash64("neighbour"), salts).alias("_salt")
-    )
-    visitors = (
-        centres.select(position)
-        .distinct()
-        .withColumn("_cell", _cells_in_reach(position, reach))
-        .join(crowded, "_cell", "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    )
-    return (
-        visitors.join(residents, ["_cell", "_salt"])
-        .where(within(position, F.col("neighbour"), radius_km))
-        .select("position", "neighbour")
-    )
+# A doubtful box is cut into cells this many times smaller, but not below about a micrometre.
+REFINEMENT = 4
+SMALLEST_CELL_KM = 1e-9
 
 
 def chain_links(points: DataFrame, radius_km: float, scope: Sequence[str] = ()) -> DataFrame:
@@ -91,49 +26,33 @@ def chain_links(points: DataFrame, radius_km: float, scope: Sequence[str] = ())
 
     ``points`` has ``node`` and ``position``; only points that agree in ``scope`` can be linked.
     The grid is so fine that all points of a cell are in reach of each other, so each is linked
-    just to the cell's hub. Two cells are linked once, if a semi-join finds any close pair across
-    their border. The number of links therefore stays linear, however crowded a place is.
+    just to the cell's hub, and two cells need one link at most. The boxes around their points
+    mostly decide whether they get it. Crowded boxes that leave it in doubt are cut finer, and only
+    small ones are compared position by position.
     """
-    position, cell = F.col("position"), F.col("_cell")
-    side = chord_km(radius_km) / math.sqrt(len(AXES))
-    celled = points.withColumn("_cell", _cell(position, side))
-    hub = F.min("node").alias("a")
-    cells = materialize(celled.groupBy(*scope, "_cell").agg(hub, *_bounds(position)))
-    inside = celled.join(cells, [*scope, "_cell"]).select("a", F.col("node").alias("b"))
+    side, cell = chord_km(radius_km) / math.sqrt(len(AXES)), F.col("_key._cell")
+    keyed = points.withColumn("_key", _cell_key(scope, side))
+    cells = materialize(_boxes(keyed, ["_key"], F.min("node").alias("a")))
+    links = [keyed.join(cells, "_key").select("a", F.col("node").alias("b"))]
 
     # Close points lie at most two cells apart on each axis.
-    others = cells.select(
-        *scope,
-        _cell(cell, 4).alias("_block"),
-        cell.alias("_other_cell"),
-        F.col("a").alias("b"),
-        F.col("_low").alias("_other_low"),
-        F.col("_high").alias("_other_high"),
-    )
-    other_box = (F.col("_other_low"), F.col("_other_high"))
-    adjacent = (
-        cells.withColumn("_block", _cells_in_reach(cell, 2))
+    scoped = cells.select("*", *(f"_key.{name}" for name in scope))
+    others = _as_other(scoped.withColumn("_block", cell_of(cell, 4))).withColumnRenamed("a", "b")
+    pairs = (
+        scoped.withColumn("_block", cells_in_reach(cell, 2))
         .join(others, [*scope, "_block"])
-        .where(cell < F.col("_other_cell"))
-        .where(boxes_within((F.col("_low"), F.col("_high")), other_box, radius_km))
-    )
-    spots = celled.select(*scope, "_cell", "position").distinct()
-    other_spots = spots.toDF(*(f"_spot_{name}" for name in scope), "_spot_cell", "_spot")
-    is_partner = [
-        *(F.col(name) == F.col(f"_spot_{name}") for name in scope),
-        F.col("_other_cell") == F.col("_spot_cell"),
-        within(position, F.col("_spot"), radius_km),
-    ]
-    across = (
-        spots.join(adjacent, [*scope, "_cell"])
-        .where(boxes_within((position, position), other_box, radius_km))
-        .join(other_spots, is_partner, "left_semi")
-        .select("a", "b")
+        .where(cell < F.col("_other_key._cell"))
     )
-    return inside.unionByName(across).where(F.col("a") != F.col("b")).distinct()
+    spots = keyed.select("_key", "position").distinct()
+    while pairs is not None:
+        side /= REFINEMENT
+        found, doubtful = _decide(pairs, spots, radius_km, side >= SMALLEST_CELL_KM)
+        links.append(found)
+        pairs, spots = (None, None) if doubtful is None else _refined(doubtful, spots, scope, side)
+    return reduce(DataFrame.unionByName, links).where(F.col("a") != F.col("b")).distinct()
 
 
-def _bounds(position: Column) -> tuple[Column, Column]:
+def bounds(position: Column) -> tuple[Column, Column]:
     """Aggregates for the low and the high corner of the box around a group's positions."""
     return (
         per_axis(lambda axis: F.min(position[axis])).alias("_low"),
@@ -141,12 +60,73 @@ def _bounds(position: Column) -> tuple[Column, Column]:
     )
 
 
-def _cell(point: Column, side: float) -> Column:
+def cell_of(point: Column, side: float) -> Column:
+    """The cell of a cubic grid in which the point lies."""
     return per_axis(lambda axis: F.floor(point[axis] / side))
 
 
-def _cells_in_reach(point: Column, reach: float) -> Column:
+def cells_in_reach(point: Column, reach: float) -> Column:
     """Generator of the eight cells of side ``2 * reach`` that the point's reach can touch."""
     lowest = {axis: F.floor((point[axis] - reach) / (2 * reach)) for axis in AXES}
     choices = ([(lowest[axis] + step).alias(axis) for step in (0, 1)] for axis in AXES)
     return F.explode(F.array(*(F.struct(*corner) for corner in itertools.product(*choices))))
+
+
+def _cell_key(scope: Sequence[str], side: float) -> Column:
+    return F.struct(*scope, cell_of(F.col("position"), side).alias("_cell"))
+
+
+def _boxes(spots: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Each group's ``_box``: its corners, its number of rows and one of its positions."""
+    position = F.col("position")
+    box = F.struct(*bounds(position), F.count("*").alias("size"), F.min(position).alias("sample"))
+    return spots.groupBy(*keys).agg(box.alias("_box"), *more)
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    names = ("_key", "_box", "_parent", "position")
+    return rows.withColumnsRenamed({name: f"_other_{name.lstrip('_')}" for name in names})
+
+
+def _decide(
+    pairs: DataFrame, spots: DataFrame, radius_km: float, may_refine: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The links that these pairs of boxes prove, and the crowded pairs that are still in doubt."""
+    one, other = F.col("_box"), F.col("_other_box")
+    is_small = (F.greatest(one["size"], other["size"]) <= MOST_COMPARED) | F.lit(not may_refine)
+    state = (
+        F.when(within(one["sample"], other["sample"], radius_km), "linked")
+        .when(is_small, "small")
+        .otherwise("crowded")
+    )
+    near = boxes_within((one["_low"], one["_high"]), (other["_low"], other["_high"]), radius_km)
+    pairs, (crowded,) = materialize_measuring(
+        pairs.where(near).select("a", "b", "_key", "_other_key", state.alias("state")),
+        F.count_if(F.col("state") == "crowded"),
+    )
+    linked = pairs.where(F.col("state") == "linked").select("a", "b")
+    still_open = pairs.join(linked, ["a", "b"], "left_anti") if crowded else pairs
+    compared = (
+        still_open.where(F.col("state") == "small")
+        .join(spots, "_key")
+        .join(_as_other(spots), "_other_key")
+        .where(within(F.col("position"), F.col("_other_position"), radius_km))
+    )
+    doubtful = still_open.where(F.col("state") == "crowded") if crowded else None
+    return linked.unionByName(compared.select("a", "b")), doubtful
+
+
+def _refined(
+    pairs: DataFrame, spots: DataFrame, scope: Sequence[str], side: float
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of the parts of these boxes in a grid of ``side``, and the spots in those parts."""
+    wanted = pairs.select(F.explode(F.array("_key", "_other_key")).alias("_key"))
+    finer = {"_parent": F.col("_key"), "_key": _cell_key([f"_key.{name}" for name in scope], side)}
+    spots = materialize(spots.join(wanted.distinct(), "_key", "left_semi").withColumns(finer))
+    parts = _boxes(spots, ["_parent", "_key"])
+    part_pairs = (
+        pairs.withColumnsRenamed({"_key": "_parent", "_other_key": "_other_parent"})
+        .join(parts, "_parent")
+        .join(_as_other(parts), "_other_parent")
+    )
+    return part_pairs, spots.drop("_parent")

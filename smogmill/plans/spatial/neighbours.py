@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
-from smogmill.operators.proximity import positions_within, with_stand_in
-from smogmill.operators.quantiles import value_counts, values_at_places
+from smogmill.operators.nearby_medians import middles_within
+from smogmill.operators.quantiles import value_counts
 from smogmill.plans.series import in_micrograms, kept_readings
 from smogmill.plans.spatial.sites import station_positions
 from smogmill.session import materialize
@@ -23,8 +23,8 @@ def deviations_from_neighbours(
 ) -> DataFrame:
     """Each station-day's mean against the exact median of the other stations within the radius.
 
-    Stations with the same surroundings share one pool of values, their own included. Leaving out
-    its own shifts a station's median by at most one place, so the pool's middle values suffice.
+    A position's pool of values includes the station's own. Leaving that out shifts the median by at
+    most one place, so the pool's three middle values suffice.
     """
     own = F.col("day_value")
     located = materialize(
@@ -33,30 +33,21 @@ def deviations_from_neighbours(
         .agg(F.avg("value").alias("day_value"))
         .join(station_positions(catalogue), "station_id")
     )
-    offered = value_counts(located, ["position", "day"], own)
-    offered = offered.withColumnRenamed("position", "neighbour")
-    centred = with_stand_in(located, radius_km).withColumn("position", F.col("stand_in"))
-    pools = materialize(positions_within(centred, located, radius_km)).join(offered, "neighbour")
-    middles = values_at_places(
-        pools,
-        ["position", "day"],
-        lower=lambda total: F.floor(total / 2),
-        after_lower=lambda total: F.floor(total / 2) + 1,
-        upper=lambda total: F.ceil(total / 2),
-        after_upper=lambda total: F.ceil(total / 2) + 1,
-    )
+    middles = middles_within(value_counts(located, ["position", "day"], own), ["day"], radius_km)
 
-    def without_own(place: str) -> Column:
-        return F.when(F.col(place) < own, F.col(place)).otherwise(F.col(f"after_{place}"))
+    def without_own(index: Column | int) -> Column:
+        value = F.get("middles", index)
+        return F.when(value < own, value).otherwise(F.get("middles", index + 1))
 
+    lower, upper = without_own(0), without_own((F.col("total") % 2).cast("int"))
     return (
-        centred.join(middles.where(F.col("total") > min_neighbours), ["position", "day"])
+        located.join(middles.where(F.col("total") > min_neighbours), ["position", "day"])
         .select(
             "station_id",
             "day",
             own,
             (F.col("total") - 1).cast("int").alias("neighbours"),
-            ((without_own("lower") + without_own("upper")) / 2).alias("neighbour_median"),
+            ((lower + upper) / 2).alias("neighbour_median"),
         )
         .withColumn("ratio", F.try_divide(own, "neighbour_median"))
     )

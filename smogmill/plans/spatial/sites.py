@@ -14,11 +14,16 @@ from smogmill.session import materialize
 from smogmill.sources.tables import read_table
 
 
+def location_coordinates(catalogue: DataFrame) -> DataFrame:
+    """Each ``id`` with the newest ``latitude`` and ``longitude`` that are possible."""
+    possible = is_on_globe(F.col("coordinates.latitude"), F.col("coordinates.longitude"))
+    return newest_records(catalogue.where(possible), "coordinates").select("id", "coordinates.*")
+
+
 def location_positions(catalogue: DataFrame) -> DataFrame:
-    """Each ``id`` with the ``position`` of its newest record that has possible coordinates."""
-    latitude, longitude = F.col("coordinates.latitude"), F.col("coordinates.longitude")
-    located = newest_records(catalogue.where(is_on_globe(latitude, longitude)), "coordinates")
-    return located.select("id", position_of(latitude, longitude).alias("position"))
+    """:func:`location_coordinates` as a ``position`` in space."""
+    position = position_of(F.col("latitude"), F.col("longitude"))
+    return location_coordinates(catalogue).select("id", position.alias("position"))
 
 
 def station_positions(catalogue: DataFrame) -> DataFrame:

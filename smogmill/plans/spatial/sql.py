@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the spatial analyses, by haversine distance over all pairs."""
 
-from smogmill.plans.sql import KEPT, MICROGRAMS
+from smogmill.plans.sql import DAY_VALUES, KEPT, MICROGRAMS
 
 DISTANCES = """
 positions AS (
@@ -38,3 +38,24 @@ reached(id, member) AS (
 )
 SELECT id, min(member) AS site_id, count(*) AS site_size FROM reached GROUP BY id
 """
+
+MONTHLY_POLLUTION_MAP = f"""
+WITH {DAY_VALUES}, {DISTANCES},
+months AS (
+    SELECT station_id, parameter, month, avg(day_value) AS mean FROM day_values GROUP BY ALL
+),
+grid_rows AS (
+    SELECT *, radians((cell_y + 0.5e0) / 10) AS cell_north
+    FROM positions, range(-900, 900) t(cell_y) WHERE abs(cell_north - north) < 0.005
+),
+reach AS (
+    SELECT id, cell_y::INT AS cell_y, cell_x::INT AS cell_x, 2 * 6371 * asin(least(1, sqrt(
+               sin((north - cell_north) / 2) ^ 2 + cos(north) * cos(cell_north)
+               * sin((east - radians((cell_x + 0.5e0) / 10)) / 2) ^ 2))) AS km
+    FROM grid_rows, range(-1800, 1800) t(cell_x) WHERE km <= 25
+)
+SELECT parameter, month, cell_y, cell_x, count(*) AS stations,
+       sum(mean / greatest(km, 1) ^ 2) / sum(1 / greatest(km, 1) ^ 2) AS estimate,
+       min(km) AS nearest_km
+FROM months JOIN reach ON station_id = id::VARCHAR GROUP BY ALL
+"""

@@ -1,12 +1,13 @@
 """Analyses that relate stations by distance."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from smogmill.operators import proximity
+from smogmill.operators.nearby_medians import middles_within
 from smogmill.plans import spatial
-from smogmill.plans.spatial import sql
+from smogmill.plans.spatial import neighbours, sql
 from smogmill.plans.sql import DAY_VALUES
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, for_each_query, grouped, sql_rows
@@ -18,6 +19,7 @@ pytestmark = pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir"], indi
 @for_each_query(
     {
         spatial.colocated_site_groups: sql.COLOCATED_SITE_GROUPS,
+        spatial.monthly_pollution_map: sql.MONTHLY_POLLUTION_MAP,
         spatial.neighbour_deviation: sql.NEIGHBOUR_DEVIATION,
     }
 )
@@ -25,8 +27,8 @@ def test_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(spark, data_dir, query, sql)
 
 
-def test_shared_pools_give_the_same_deviations(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(proximity, "CROWD", 1)
+def test_boxes_halved_by_spark_give_the_same_deviations(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "middles_within", partial(middles_within, most_rows=12))
     assert_matches_sql(spark, data_dir, spatial.neighbour_deviation, sql.NEIGHBOUR_DEVIATION)
 
 

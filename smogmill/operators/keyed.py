@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from smogmill.functions.lists import MERGE_MODES, collect_in_order, merge_lists
 
 
 def join_on_keys(
@@ -48,18 +50,27 @@ def merge_records(
     order: Sequence[str],
     /,
     recursive: bool = False,
+    list_mode: str = "replace",
     **totals: Column,
 ) -> DataFrame:
     """Merge each key's rows field by field: the last non-null value by ``order`` wins.
 
-    A list replaces the earlier one whole, and so does a struct unless the merge is ``recursive``.
+    A struct replaces the earlier one whole, unless the merge is ``recursive``. Lists are merged
+    under ``list_mode``; only ``replace`` and ``keep`` do without gathering a key's lists.
     """
+    if list_mode not in MERGE_MODES:
+        raise ValueError(f"unknown list mode {list_mode!r}; choose from {tuple(MERGE_MODES)}")
 
     def merged(value: Column, data_type: DataType) -> Column:
         if recursive and isinstance(data_type, StructType):
             parts = (merged(value[part.name], part.dataType).alias(part.name) for part in data_type)
             return F.when(F.count(value) > 0, F.struct(*parts))
-        return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+        place = F.when(value.isNotNull(), F.struct(*order))
+        if not isinstance(data_type, ArrayType) or list_mode == "replace":
+            return F.max_by(value, place)
+        if list_mode == "keep":
+            return F.min_by(value, place)
+        return merge_lists(F.array_compact(collect_in_order(value, place)), list_mode)
 
     fields = [field for field in rows.schema if field.name not in (*keys, *order)]
     return rows.groupBy(*keys).agg(

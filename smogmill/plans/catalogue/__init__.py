@@ -11,7 +11,11 @@ from smogmill.plans.catalogue.crawls import (
     location_snapshot_diff,
     location_unique_index,
 )
-from smogmill.plans.catalogue.sensors import backfill_month_requests, firmware_version_order
+from smogmill.plans.catalogue.sensors import (
+    backfill_month_requests,
+    firmware_version_order,
+    sensor_inventory_merge,
+)
 from smogmill.plans.catalogue.spelling import location_unicode_forms
 from smogmill.plans.catalogue.tags import (
     location_flags_flatten,
@@ -33,4 +37,5 @@ __all__ = [
     "location_tag_sets",
     "location_unicode_forms",
     "location_unique_index",
+    "sensor_inventory_merge",
 ]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import history_start, utc_day
+from smogmill.functions.lists import MERGE_MODES
 from smogmill.functions.versions import version_key
+from smogmill.operators.keyed import merge_records
 from smogmill.operators.ordering import numbered
 from smogmill.operators.rows import expand
 from smogmill.plans.catalogue.crawls import newest_crawl, newest_records
@@ -48,6 +52,35 @@ def month_requests(catalogue: DataFrame) -> DataFrame:
     return expand(locations, request=requests).select("id", "request_no", "request.*")
 
 
+def sensor_inventory(catalogue: DataFrame, list_mode: str = "replace") -> DataFrame:
+    """One record per location and parameter, merged from all ``versions`` of that sensor."""
+    versions = (
+        expand(catalogue, sensor=F.col("sensors"))
+        .select("id", "crawl", "entry_id", "sensor_no", "sensor.*", "coordinates", "tags")
+        .where(F.col("parameter").isNotNull())
+    )
+    merged = merge_records(
+        versions,
+        ["id", "parameter"],
+        ["crawl", "entry_id", "sensor_no"],
+        recursive=True,
+        list_mode=list_mode,
+        versions=F.count("*"),
+    )
+    fields = ["versions", "firmware", "first_day", "last_day", "coordinates.*", "flags", "tags"]
+    return merged.select("id", "parameter", F.lit(list_mode).alias("mode"), *fields)
+
+
+def sensor_inventory_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the inventory of sensors from all catalogue downloads, under each rule for lists.
+
+    One row per location, parameter and list ``mode``. Plain and nested fields have their last known
+    value; ``flags`` and ``tags`` are merged by the mode.
+    """
+    catalogue = read_table(spark, data_dir, "location_records")
+    return reduce(DataFrame.union, (sensor_inventory(catalogue, mode) for mode in MERGE_MODES))
+
+
 def firmware_version_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sensors by firmware, so that the most outdated are updated first.
 

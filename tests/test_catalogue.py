@@ -159,3 +159,34 @@ def test_a_strict_index_refuses_a_bad_key(spark, second_name, problem):
     records = frame(spark, "location_records", [(1, 1, 7, "a"), (2, 1, 8, second_name)])
     with pytest.raises(DataError, match=problem):
         index_catalogue(records, strict=True)
+
+
+def test_the_sensor_inventory_equals_a_plain_merge(spark, data_dir):
+    rules = {
+        "replace": lambda old, new: new,
+        "keep": lambda old, new: old,
+        "append": lambda old, new: old + new,
+        "prepend": lambda old, new: new + old,
+        "append_rp": lambda old, new: [item for item in old if item not in new] + new,
+        "prepend_rp": lambda old, new: new + [item for item in old if item not in new],
+    }
+    versions = [
+        record | (record["coordinates"] or {}) | sensor
+        for record in sql_rows("FROM location_records ORDER BY crawl, entry_id", data_dir)
+        for sensor in record["sensors"] or []
+        if sensor and sensor["parameter"] is not None
+    ]
+
+    def merged(rows, names, rule):
+        given = {name: [row[name] for row in rows if row.get(name) is not None] for name in names}
+        return {name: reduce(rule, values or [None]) for name, values in given.items()}
+
+    plain = ["firmware", "first_day", "last_day", "latitude", "longitude"]
+    expected = [
+        {"id": location, "parameter": parameter, "mode": mode, "versions": len(rows)}
+        | merged(rows, plain, rules["replace"])
+        | merged(rows, ["flags", "tags"], rule)
+        for (location, parameter), rows in grouped(versions, "id", "parameter").items()
+        for mode, rule in rules.items()
+    ]
+    assert_same_rows(catalogue.sensor_inventory_merge(spark, data_dir), expected)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogmill.functions.geo import position_of
-from smogmill.operators import proximity, sizing
+from smogmill.operators import nearby_medians, proximity, sizing
 from smogmill.operators.clipping import sigma_clip
 from smogmill.operators.components import connected_components
 from smogmill.operators.keyed import join_on_keys, latest_per_key, merge_records
@@ -70,6 +70,15 @@ def test_records_merge_field_by_field(spark, recursive, place):
     )
 
 
+def test_lists_inside_nested_records_merge_by_mode(spark):
+    rows = [(1, 2, {"tags": ["b", "c"]}), (1, 1, {"tags": ["b", "a"]}), (1, 3, {"tags": None})]
+    records = frame(spark, "id int, age int, site struct<tags: array<string>>", rows)
+    merged = merge_records(records, ["id"], ["age"], recursive=True, list_mode="append_rp")
+    assert merged.first().site.tags == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="unknown list mode"):
+        merge_records(records, ["id"], ["age"], list_mode="shuffle")
+
+
 def test_later_loops_may_depend_on_earlier_ones(spark):
     loops = expand(spark.range(1), a=F.lit([2, 3]), b=F.sequence(F.lit(2), F.col("a")))
     assert as_tuples(loops, "a_no", "a", "b_no", "b") == [(1, 2, 1, 2), (2, 3, 1, 2), (2, 3, 2, 3)]
@@ -200,33 +209,48 @@ def close_pairs(places, radius_km):
     return [(a, b) for (a, p), (b, q) in pairs if brute_force.great_circle_km(p, q) <= radius_km]
 
 
-def test_salted_cells_find_every_neighbour_once(spark, places, monkeypatch):
-    monkeypatch.setattr(proximity, "POSITIONS_PER_SALT", 8)
-    points = located(spark, places)
-    found = (
-        proximity.positions_within(points, points, 1.5)
-        .join(points.toDF("a", "position"), "position")
-        .join(points.toDF("b", "neighbour"), "neighbour")
+@pytest.mark.parametrize("most_rows", [10_000, 150], ids=["halved in numpy", "and in spark"])
+def test_middles_within_a_radius_equal_those_of_all_pairs(spark, places, monkeypatch, most_rows):
+    monkeypatch.setattr(nearby_medians, "MOST_DIRECT_PAIRS", 50)
+    dice = random.Random(7)
+    places += [(50 + dice.uniform(-0.02, 0.02), 19 + dice.uniform(-0.03, 0.03)) for _ in range(300)]
+    offers = [
+        (node, float(dice.randint(0, 200)), dice.randint(1, 3)) for node in range(len(places))
+    ]
+    points = located(spark, places).join(
+        frame(spark, "node bigint, value double, weight bigint", offers), "node"
     )
-    assert as_tuples(found, "a", "b") == close_pairs(places, 1.5)
-
-
-def test_a_crowd_gets_few_stand_ins_with_the_same_neighbours(spark, places, monkeypatch):
-    monkeypatch.setattr(proximity, "CROWD", 4)
-    on_the_rim = [(50.0135, 19.0), (50.0, 19.021)]
-    places += on_the_rim
-    points = located(spark, places)
-    assigned = proximity.with_stand_in(points, 1.5).join(points.toDF("by", "stand_in"), "stand_in")
-    stand_in = dict(as_tuples(assigned, "node", "by"))
-    neighbours = {node: set() for node in range(len(places))}
+    middles = nearby_medians.middles_within(points, [], 1.5, most_rows).join(points, "position")
+    pools = [[] for _ in places]
     for a, b in close_pairs(places, 1.5):
-        neighbours[a].add(b)
-    assert all(neighbours[node] == neighbours[stand_in[node]] for node in neighbours)
-    assert len({frozenset(neighbours[node]) for node in range(60)}) >= 4
-    assert len({stand_in[node] for node in range(60)}) <= 20
-
-
-def test_few_links_connect_what_all_close_pairs_would(spark, places):
+        pools[a] += [offers[b][1]] * offers[b][2]
+    for (_, total, values), pool in zip(
+        as_tuples(middles, "node", "total", "middles"), pools, strict=True
+    ):
+        assert total == len(pool)
+        assert total < 3 or values == sorted(pool)[total // 2 - 1 :][:3]
+
+
+def test_four_times_the_crowd_is_far_less_than_sixteen_times_the_work(monkeypatch):
+    settle, random_values, work = nearby_medians._settle, np.random.default_rng(0), []
+
+    def counting(centres, pool, limit):
+        is_direct = len(centres) * len(pool) <= nearby_medians.MOST_DIRECT_PAIRS
+        work[-1] += len(pool) * (len(centres) if is_direct else 1)
+        return settle(centres, pool, limit)
+
+    monkeypatch.setattr(nearby_medians, "_settle", counting)
+    for count in (2_000, 8_000):
+        pool = random_values.uniform(0, [20, 20, 0, 0, 0], (count, 5)) + [0, 0, 0, 0, 1]
+        pool[:, 3] = np.arange(count)
+        work.append(0)
+        counting(pool[:, :3].copy(), pool, 100)
+    assert work[1] < 8.5 * work[0]
+
+
+@pytest.mark.parametrize("most_compared", [64, 1])
+def test_few_links_connect_what_all_close_pairs_would(spark, places, monkeypatch, most_compared):
+    monkeypatch.setattr(proximity, "MOST_COMPARED", most_compared)
     links = as_tuples(proximity.chain_links(located(spark, places), 1.5), "a", "b")
     nodes = range(len(places))
     assert brute_force.components(nodes, links) == brute_force.components(
@@ -235,6 +259,15 @@ def test_few_links_connect_what_all_close_pairs_would(spark, places):
     assert len(links) < 2 * len(places)
 
 
+@pytest.mark.parametrize("bridge, groups", [([], 2), ([(0.00101, 0.00099)], 1)])
+def test_crowds_whose_boxes_are_in_reach_link_only_if_two_points_are(spark, bridge, groups):
+    # Two slanting rows of points 1.501 km apart, and one point that stands 1.6 m out of its row.
+    shift, steps = 1.501 / 111.19493 / 2**0.5, [n * 1e-6 for n in range(3_000)]
+    places = [*((d, d) for d in steps), *((d + shift, d - shift) for d in steps), *bridge]
+    links = as_tuples(proximity.chain_links(located(spark, places), 1.5), "a", "b")
+    assert len(brute_force.components(range(len(places)), links)) == groups
+
+
 def test_least_squares_agrees_with_numpy(spark):
     samples = np.random.default_rng(6).normal(size=(50, 3))
     rows = frame(spark, "a double, b double, y double", map(tuple, samples.tolist()))

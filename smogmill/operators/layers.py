@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from smogmill.session import materialize
 
 OVERRIDE_POLICIES = ("error", "warn", "ignore")
 
+_PRESET = "struct<section string, setting string, value string>"
+
 log = logging.getLogger(__name__)
 
 
@@ -27,8 +29,6 @@ def merge_layers(layers: DataFrame, keys: Sequence[str], on_override: str = "err
     ``merged_list``. In ``merged_map`` each key has its last value, and ``overrides`` counts the
     pairs that changed an earlier one; ``on_override`` says what that leads to.
     """
-    if on_override not in OVERRIDE_POLICIES:
-        raise ValueError(f"unknown policy {on_override!r}; choose from {OVERRIDE_POLICIES}")
     has_list, has_map = F.col("list_value").isNotNull(), F.col("map_value").isNotNull()
     kinds = layers.groupBy(*keys).agg(
         F.count("*").cast("int").alias("layers"),
@@ -52,6 +52,46 @@ def merge_layers(layers: DataFrame, keys: Sequence[str], on_override: str = "err
             "overrides": F.when(is_map, F.coalesce("overrides", F.lit(0))),
         }
     )
+    return _under_policy(merged, keys, on_override)
+
+
+def merge_nested_maps(
+    layers: DataFrame,
+    groups: DataFrame,
+    order: Sequence[str],
+    initial: Mapping[str, Mapping[str, str]],
+    on_override: str = "error",
+) -> DataFrame:
+    """Lay the ``map_value`` of each group's layers, in ``order``, over a nested initial value.
+
+    A key nests at its first dot, and keys without one are skipped. Each row of ``groups`` gets a
+    row per ``section`` and ``setting``, with the final ``value``, the ``order`` columns of the
+    layer that set it (null for the initial value) and how many ``overrides`` changed it.
+    """
+    key, keys = F.col("entry.key"), groups.columns
+    section, setting = (F.split(key, r"\.", 2)[part] for part in (0, 1))
+    entries = (
+        expand(layers, entry=keyed_pairs(F.col("map_value")))
+        .where(key.contains("."))
+        .withColumns({"section": section, "setting": setting})
+        .select(*keys, "section", "setting", "entry.value", *order, "entry_no")
+    )
+    presets = [
+        F.struct(*map(F.lit, (name, *setting))).cast(_PRESET)
+        for name, settings in initial.items()
+        for setting in settings.items()
+    ]
+    if presets:
+        preset = groups.select("*", F.inline(F.array(presets)))
+        entries = entries.unionByName(preset, allowMissingColumns=True)
+    setting_key = [*keys, "section", "setting"]
+    merged = _last_values(entries, setting_key, [*order, "entry_no"]).drop("entry_no")
+    return _under_policy(merged, setting_key, on_override)
+
+
+def _under_policy(merged: DataFrame, keys: Sequence[str], on_override: str) -> DataFrame:
+    if on_override not in OVERRIDE_POLICIES:
+        raise ValueError(f"unknown policy {on_override!r}; choose from {OVERRIDE_POLICIES}")
     if on_override == "ignore":
         return merged
     merged = materialize(merged)
@@ -63,20 +103,23 @@ def merge_layers(layers: DataFrame, keys: Sequence[str], on_override: str = "err
     return merged
 
 
+def _last_values(entries: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last entry, with the number of ``overrides`` that changed its ``value``."""
+    compared = with_preceding(entries, keys, order, previous=(F.max, F.struct(*order, "value")))
+    previous = F.col("previous")
+    changes = previous.isNotNull() & ~previous["value"].eqNullSafe(F.col("value"))
+    return latest_per_key(compared, keys, order, overrides=F.count_if(changes)).drop("previous")
+
+
 def _merged_maps(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only each key's last value is collected, however many layers set it."""
     order = ["name", "entry_no"]
     entries = expand(layers, entry=keyed_pairs(F.col("map_value"))).select(*keys, *order, "entry.*")
-    compared = with_preceding(
-        entries, [*keys, "key"], order, previous=(F.max, F.struct(*order, "value"))
-    )
-    previous = F.col("previous")
-    changes = previous.isNotNull() & ~previous["value"].eqNullSafe(F.col("value"))
     return (
-        latest_per_key(compared, [*keys, "key"], order, changes=F.count_if(changes))
+        _last_values(entries, [*keys, "key"], order)
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(pair(F.col("key"), F.col("value")))).alias("merged_map"),
-            F.sum("changes").cast("int").alias("overrides"),
+            F.sum("overrides").cast("int").alias("overrides"),
         )
     )

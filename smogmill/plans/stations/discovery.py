@@ -32,15 +32,21 @@ DEFAULT_LOCALITIES = (
 
 
 def find_stations(
-    catalogue: DataFrame, localities: DataFrame, country_id: int = DEFAULT_COUNTRY_ID
+    catalogue: DataFrame,
+    localities: DataFrame,
+    country_id: int = DEFAULT_COUNTRY_ID,
+    each_once: bool = False,
 ) -> DataFrame:
-    """The newest download's records in the country whose locality is wanted, by exact text."""
-    return (
-        newest_crawl(catalogue)
-        .where(F.col("country_id") == country_id)
-        .join(localities, "locality", "left_semi")
-        .select(F.col("id").cast("string").alias("station_id"), "name")
-    )
+    """The newest download's records in the country whose locality is wanted, by exact text.
+
+    With ``each_once``, an id that is recorded several times has the name of its first record.
+    """
+    station_id = F.col("id").cast("string").alias("station_id")
+    records = newest_crawl(catalogue).where(F.col("country_id") == country_id)
+    records = records.join(localities, "locality", "left_semi")
+    if each_once:
+        return records.groupBy(station_id).agg(F.min_by("name", "entry_id").alias("name"))
+    return records.select(station_id, "name")
 
 
 def run_discovery(
@@ -48,9 +54,10 @@ def run_discovery(
     catalogue: DataFrame,
     localities: DataFrame,
     country_id: int = DEFAULT_COUNTRY_ID,
+    each_once: bool = False,
 ) -> DataFrame:
     """Publish the stations found as ``id;name`` lines; on failure the previous list stays."""
-    stations = materialize(find_stations(catalogue, localities, country_id))
+    stations = materialize(find_stations(catalogue, localities, country_id, each_once))
     writer = stations.write.options(**PUBLISHED_LIST_FORMAT)
     warehouse.station_list.publish(lambda staging: writer.csv(staging.path))
     return stations

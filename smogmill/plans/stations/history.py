@@ -1,15 +1,23 @@
-"""What the stored readings say about each station: its names and its newest values."""
+"""What the stored readings say about each station: its names, its history, its newest values."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
+from smogmill.operators.ordering import numbered
 from smogmill.operators.sizing import lookup_side
 from smogmill.operators.timeseries import equal_runs
 from smogmill.session import materialize
+from smogmill.sources.schemas import MEASUREMENTS
 from smogmill.sources.tables import read_table
+from smogmill.sources.warehouse import Warehouse
+
+RESEARCH_MAST = "4170"
+EASTER_WEEK = [datetime(2024, *day, hour=12, tzinfo=timezone.utc) for day in ((3, 25), (4, 2))]
 
 
 def name_periods(readings: DataFrame) -> DataFrame:
@@ -59,6 +67,45 @@ def newest_readings(readings: DataFrame, count: int = 5) -> DataFrame:
     return ranked.where(F.col("recency") <= count)
 
 
+def station_history(
+    warehouse: Warehouse,
+    station_id: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """One station's stored readings from ``start`` up to but not including ``end``, newest first.
+
+    Only the station's bucket in the periods of that range is opened. ``row_no`` counts from 1.
+    """
+    warehouse.readings.require()
+    days = (instant and instant.astimezone(timezone.utc).date() for instant in (start, end))
+    readings = warehouse.readings.read_station(station_id, *days).select(MEASUREMENTS.names)
+    if start is not None:
+        readings = readings.where(F.col("measure_date") >= start)
+    if end is not None:
+        readings = readings.where(F.col("measure_date") < end)
+    order = [F.desc("measure_date"), F.asc_nulls_last("parameter")]
+    return numbered(readings, order, "row_no").select("row_no", *MEASUREMENTS.names)
+
+
+def station_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all readings, and answer two requests without scanning the whole store.
+
+    ``history`` is everything from the research mast, and ``range`` the Easter week of the station
+    with the least id. Each ``request`` numbers its readings newest first.
+    """
+    readings = read_table(spark, data_dir, "measurements")
+    warehouse = Warehouse.for_one_run(spark, "history", fewest_buckets=4)
+    warehouse.readings.upsert(readings)
+    (least_id,) = readings.agg(F.min("station_id")).first()
+    requests = {"history": [RESEARCH_MAST], "range": [least_id or "", *EASTER_WEEK]}
+    history, in_range = (
+        station_history(warehouse, *request).select(F.lit(name).alias("request"), "*")
+        for name, request in requests.items()
+    )
+    return history.union(in_range)
+
+
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each station's renames, which explain why some of its days have two daily rows.
 

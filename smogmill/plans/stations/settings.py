@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.matching import NameMatch
-from smogmill.operators.layers import merge_layers
-from smogmill.operators.rows import row_per_variant
+from smogmill.functions.values import HIGHEST_VALUE, LOWEST_VALUE
+from smogmill.operators.layers import merge_layers, merge_nested_maps
+from smogmill.operators.rows import refuse_any, row_per_variant
+from smogmill.plans.catalogue.crawls import newest_records
+from smogmill.session import materialize
 from smogmill.sources.tables import read_table
 
 LAYER_PATTERNS = {
@@ -18,6 +21,8 @@ LAYER_PATTERNS = {
     "regex": NameMatch("search", ["site|region"]),
 }
 
+INITIAL_LIMITS = {"all": {"min": str(LOWEST_VALUE), "max": str(HIGHEST_VALUE)}}
+
 
 def merge_settings(
     settings: DataFrame, patterns: Mapping[str, NameMatch], on_override: str = "error"
@@ -28,6 +33,49 @@ def merge_settings(
     return merge_layers(selected, ["station_id", "pattern"], on_override)
 
 
+def merge_group_limits(
+    settings: DataFrame,
+    catalogue: DataFrame,
+    group_by: Sequence[str] = ("country_id", "locality"),
+    pattern: NameMatch = LAYER_PATTERNS["prefix"],
+    initial: Mapping[str, Mapping[str, str]] = INITIAL_LIMITS,
+    on_override: str = "error",
+    strict: bool = False,
+) -> DataFrame:
+    """Merge the matching map layers of all stations in a group, by station and name.
+
+    A station's group is the ``group_by`` fields of its newest catalogue record, or nulls. A strict
+    run fails on a matching layer that is no map; otherwise it is skipped.
+    """
+    places = newest_records(catalogue, *group_by)
+    places = places.select(F.col("id").cast("string").alias("station_id"), *group_by)
+    grouped = settings.withColumnRenamed("name", "layer").join(places, "station_id", "left")
+    grouped = materialize(grouped)
+    selected = grouped.where(pattern(F.col("layer")))
+    is_map = F.col("map_value").isNotNull() & F.col("list_value").isNull()
+    order, groups = ["station_id", "layer"], grouped.select(*group_by).distinct()
+    if strict:
+        refuse_any(selected.where(~is_map).select(order), "a selected layer is no map")
+    merged = merge_nested_maps(selected.where(is_map), groups, order, initial, on_override)
+    number = F.row_number().over(Window.partitionBy(*group_by).orderBy("section", "setting"))
+    return merged.select(
+        *group_by, "section", "setting", number.alias("setting_no"), "value", *order, "overrides"
+    )
+
+
+def locality_limits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the limits in force for each locality from those of its stations.
+
+    One row per locality, section and setting, starting from the range rule. ``station_id`` and
+    ``layer`` tell who set it last, and ``overrides`` how often it changed on the way.
+    """
+    return merge_group_limits(
+        read_table(spark, data_dir, "station_settings"),
+        read_table(spark, data_dir, "location_records"),
+        on_override="ignore",
+    )
+
+
 def settings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the configuration in force for each station from its layers.
 

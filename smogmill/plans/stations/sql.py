@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the station jobs."""
 
-from smogmill.plans.sql import LISTED
+from smogmill.plans.sql import LISTED, NEWEST_LOCATIONS
 
 STATION_DISCOVERY = """
 SELECT id::VARCHAR AS station_id, name FROM location_records
@@ -82,3 +82,43 @@ SELECT station_id, pattern, layers, kind, if(kind = 'list', items, NULL) AS merg
        if(kind = 'map', coalesce(changes, 0), NULL) AS overrides
 FROM stacks LEFT JOIN maps USING (station_id, pattern)
 """
+
+STATION_HISTORY_READ = """
+SELECT request, row_number() OVER (
+           PARTITION BY request ORDER BY measure_date DESC, parameter NULLS LAST) AS row_no,
+       * EXCLUDE (request)
+FROM (SELECT 'history' AS request, * FROM measurements WHERE station_id = '4170'
+      UNION ALL
+      SELECT 'range', * FROM measurements
+      WHERE station_id = (SELECT min(station_id) FROM measurements)
+        AND measure_date >= '2024-03-25 12:00:00+00' AND measure_date < '2024-04-02 12:00:00+00')
+"""
+
+LOCALITY_LIMITS_MERGE = f"""
+WITH {NEWEST_LOCATIONS},
+layers AS (
+    SELECT country_id, locality, s.*
+    FROM station_settings s LEFT JOIN locations ON station_id = id::VARCHAR
+),
+steps AS (
+    SELECT country_id, locality, split_part(e.key, '.', 1) AS section,
+           e.key[strpos(e.key, '.') + 1 :] AS setting, e.value, station_id, name AS layer, place
+    FROM (SELECT *, unnest(map_value) AS e, generate_subscripts(map_value, 1) AS place
+          FROM layers WHERE starts_with(name, 'limits_') AND list_value IS NULL)
+    WHERE contains(e.key, '.')
+    UNION ALL
+    SELECT DISTINCT country_id, locality, 'all', setting, value, NULL, NULL, NULL
+    FROM layers, (VALUES ('min', '0'), ('max', '1000')) initial(setting, value)
+),
+compared AS (
+    SELECT *, row_number() OVER turns AS turn,
+           turn > 1 AND value IS DISTINCT FROM lag(value) OVER turns AS changes
+    FROM steps WINDOW turns AS (PARTITION BY country_id, locality, section, setting
+                                ORDER BY station_id NULLS FIRST, layer, place)
+)
+SELECT country_id, locality, section, setting,
+       rank() OVER (PARTITION BY country_id, locality ORDER BY section, setting) AS setting_no,
+       last(value ORDER BY turn) AS value, last(station_id ORDER BY turn) AS station_id,
+       last(layer ORDER BY turn) AS layer, count(*) FILTER (changes) AS overrides
+FROM compared GROUP BY country_id, locality, section, setting
+"""

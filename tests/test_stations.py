@@ -11,7 +11,7 @@ from smogmill.plans import stations
 from smogmill.plans.stations import sql
 from smogmill.plans.stations.discovery import run_discovery
 from smogmill.plans.stations.lists import parse_csv_lines, parse_station_lines, published_stations
-from smogmill.plans.stations.settings import LAYER_PATTERNS, merge_settings
+from smogmill.plans.stations.settings import LAYER_PATTERNS, merge_group_limits, merge_settings
 from tests.interruptions import stopped_at_write
 from tests.support import (
     as_tuples,
@@ -26,6 +26,8 @@ from tests.support import (
 @for_each_query(
     {
         stations.latest_readings: sql.LATEST_READINGS,
+        stations.locality_limits_merge: sql.LOCALITY_LIMITS_MERGE,
+        stations.station_history_read: sql.STATION_HISTORY_READ,
         stations.settings_merge: sql.SETTINGS_MERGE,
         stations.station_discovery: sql.STATION_DISCOVERY,
         stations.station_id_sets: sql.STATION_ID_SETS,
@@ -109,3 +111,25 @@ def test_an_override_can_be_refused_or_warned_about(spark, caplog):
         merged = merge_settings(settings, LAYER_PATTERNS, on_override="warn")
     assert "in 1 merged settings" in caplog.text
     assert merged.first().merged_map[0].value == "b"
+
+
+def test_the_stations_of_a_group_merge_onto_the_initial_value(spark):
+    layers = [
+        ("9", "limits_a", None, [("co.max.day", None), ("all.min", "0")]),
+        ("10", "limits_b", None, [("co.max.day", "5"), ("dotless", "x"), None]),
+        ("10", "limits_list", ["co"], None),
+        ("11", "other", None, [("all.min", "7")]),
+    ]
+    places = [{"entry_id": n, "crawl": 1, "id": n, "country_id": 77} for n in (9, 10)]
+    tables = frame(spark, "station_settings", layers), frame(spark, "location_records", places)
+    options = {"group_by": ["country_id"], "initial": {"all": {"min": "0"}}}
+    merged = merge_group_limits(*tables, on_override="ignore", **options)
+    assert as_tuples(merged, *merged.columns) == [
+        (None, "all", "min", 1, "0", None, None, 0),
+        (77, "all", "min", 1, "0", "9", "limits_a", 0),
+        (77, "co", "max.day", 2, None, "9", "limits_a", 1),
+    ]
+    with pytest.raises(DataError, match="overrides an earlier value"):
+        merge_group_limits(*tables, **options)
+    with pytest.raises(DataError, match="is no map"):
+        merge_group_limits(*tables, on_override="ignore", strict=True)

@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.errors import SettingsError
+from smogmill.functions.matching import MATCH_MODES, NameMatch
+from smogmill.operators.rows import keep_columns, remove_columns
 from smogmill.plans.daily.averages import run_aggregate
 from smogmill.plans.daily.cycle import run_cycle
+from smogmill.plans.daily.exchange import import_daily, loadable_rows
 from smogmill.plans.daily.upkeep import run_refresh
 from smogmill.plans.ingest.checkpoints import load_checkpoint, rewind_checkpoint
 from smogmill.plans.ingest.incremental import run_ingest
@@ -27,13 +30,15 @@ from smogmill.plans.ingest.pages import run_backfill
 from smogmill.plans.report.charts import run_chart_report
 from smogmill.plans.report.series import DropFolder, run_report, today
 from smogmill.plans.stations.discovery import DEFAULT_COUNTRY_ID, DEFAULT_LOCALITIES, run_discovery
+from smogmill.plans.stations.history import station_history
 from smogmill.plans.stations.lists import listed_stations, published_stations
 from smogmill.registry import named_queries
 from smogmill.session import build_session
 from smogmill.sources import landing, schemas
+from smogmill.sources.csv_files import write_csv
 from smogmill.sources.folders import VersionedFolder
 from smogmill.sources.keyed_table import GRAINS
-from smogmill.sources.warehouse import Warehouse
+from smogmill.sources.warehouse import STATION_BUCKETS, Warehouse
 from smogmill.streaming.daily import run_live_daily
 from smogmill.streaming.dust_pairs import run_dust_pairs
 from smogmill.streaming.ingest import run_latest_state, run_stream_ingest
@@ -75,6 +80,9 @@ def load(spark: SparkSession, settings: Namespace) -> None:
         given["readings"] = spark.read.schema(schemas.MEASUREMENTS).parquet(settings.readings)
     if settings.daily:
         given["daily"] = spark.read.schema(schemas.DAILY_AVERAGES).parquet(settings.daily)
+    if settings.daily_csv:
+        imported = import_daily(spark, settings.daily_csv, settings.delimiter, strict=True)
+        given["daily"] = loadable_rows(imported)
     if settings.checkpoint:
         given["marks"] = load_checkpoint(spark, settings.checkpoint)
     run_load(_warehouse(spark, settings), **given)
@@ -100,7 +108,7 @@ def rewind(spark: SparkSession, settings: Namespace) -> None:
     warehouse = _warehouse(spark, settings)
     warehouse.readings.require()
     marks = load_checkpoint(spark, warehouse.checkpoint.latest())
-    moves = rewind_checkpoint(warehouse, marks, warehouse.readings.read())
+    moves = rewind_checkpoint(warehouse, marks, warehouse.readings.read(), settings.restart_empty)
     log.info("set %d marks back", moves.count())
 
 
@@ -134,13 +142,28 @@ def stream(spark: SparkSession, settings: Namespace) -> None:
         LIVE_TABLES[settings.table](warehouse, feed)
 
 
+def history(spark: SparkSession, settings: Namespace) -> None:
+    """Show or save one station's stored readings, newest first."""
+    warehouse = _warehouse(spark, settings)
+    _hand_out(station_history(warehouse, settings.station, settings.start, settings.end), settings)
+
+
+def export(spark: SparkSession, settings: Namespace) -> None:
+    """Publish the daily table as CSV files with header rows."""
+    daily = _warehouse(spark, settings).daily
+    daily.require()
+    rows = daily.read()
+    for choose, names in ((keep_columns, settings.keep), (remove_columns, settings.remove)):
+        if names:
+            rows = choose(rows, NameMatch(settings.match, names))
+    VersionedFolder(spark, settings.out).publish(
+        lambda staging: write_csv(rows, staging.path, settings.delimiter, settings.byte_order_mark)
+    )
+
+
 def query(spark: SparkSession, settings: Namespace) -> None:
     """Run a named query on a folder of input tables, and show or save its result."""
-    result = named_queries()[settings.name](spark, settings.data)
-    if settings.out:
-        VersionedFolder(spark, settings.out).publish_rows(result)
-    else:
-        result.show()
+    _hand_out(named_queries()[settings.name](spark, settings.data), settings)
 
 
 def superseded(spark: SparkSession, settings: Namespace) -> None:
@@ -164,6 +187,7 @@ def parse_settings(arguments: Sequence[str] | None = None) -> Namespace:
             command.add_argument(f"--{name}", default=preset, required=not preset, help=meaning)
         if "warehouse" in folders:
             command.add_argument("--grain", choices=GRAINS, default="day", help="of the readings")
+            command.add_argument("--buckets", type=int, default=STATION_BUCKETS, help="of stations")
         if landed:
             command.add_argument("--format", choices=landing.FILE_FORMATS, default="json")
         if listed:
@@ -179,7 +203,10 @@ def parse_settings(arguments: Sequence[str] | None = None) -> Namespace:
 
     command = add(load, "warehouse")
     command.add_argument("--readings", help="Parquet table of readings")
-    command.add_argument("--daily", help="Parquet table of daily means")
+    daily = command.add_mutually_exclusive_group()
+    daily.add_argument("--daily", help="Parquet table of daily means")
+    daily.add_argument("--daily-csv", help="folder of CSV files of daily means, with header rows")
+    command.add_argument("--delimiter", default=",")
     command.add_argument("--checkpoint", help="JSON object from station id to mark")
 
     command = add(ingest, "warehouse", "feed", landed=True, listed=True)
@@ -188,10 +215,11 @@ def parse_settings(arguments: Sequence[str] | None = None) -> Namespace:
     command = add(backfill, "warehouse", landed=True, listed=True)
     command.add_argument("--pages", required=True, help="folder of response pages")
 
-    add(rewind, "warehouse")
+    command = add(rewind, "warehouse")
+    command.add_argument("--restart-empty", action="store_true", help="even without readings")
 
     command = add(aggregate, "warehouse")
-    command.add_argument("--since", type=iso_date, help="first day to recompute (default: all)")
+    command.add_argument("--since", type=iso_date, help="first day to redo (default: what changed)")
 
     add(report, "warehouse", "drop")
     add(cycle, "warehouse", "feed", "drop", landed=True, listed=True)
@@ -200,6 +228,20 @@ def parse_settings(arguments: Sequence[str] | None = None) -> Namespace:
     command.add_argument("table", choices=["readings", *LIVE_TABLES])
     command.add_argument("--files-per-batch", type=int)
 
+    command = add(history, "warehouse")
+    command.add_argument("station", help="its id")
+    command.add_argument("--start", type=_instant, help="first instant, in UTC unless it says so")
+    command.add_argument("--end", type=_instant, help="first instant to leave out")
+    command.add_argument("--out", help="folder to publish the readings in, as Parquet")
+
+    command = add(export, "warehouse")
+    command.add_argument("--out", required=True, help="folder to publish the files in")
+    command.add_argument("--keep", nargs="+", help="columns to keep (default: all)")
+    command.add_argument("--remove", nargs="+", help="columns to leave out")
+    command.add_argument("--match", choices=MATCH_MODES, default="equal", help="of those names")
+    command.add_argument("--delimiter", default=",")
+    command.add_argument("--byte-order-mark", action="store_true")
+
     command = add(query)
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
     command.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
@@ -227,7 +269,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(spark: SparkSession, settings: Namespace) -> Warehouse:
-    return Warehouse(spark, settings.warehouse, settings.grain)
+    return Warehouse(spark, settings.warehouse, settings.grain, settings.buckets)
+
+
+def _instant(text: str) -> datetime.datetime:
+    instant = datetime.datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=datetime.timezone.utc)
+
+
+def _hand_out(result: DataFrame, settings: Namespace) -> None:
+    if settings.out:
+        VersionedFolder(result.sparkSession, settings.out).publish_rows(result)
+    else:
+        result.show()
 
 
 def _stations(warehouse: Warehouse, settings: Namespace) -> DataFrame:

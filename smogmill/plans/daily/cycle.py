@@ -1,22 +1,27 @@
-"""A whole day's work in order: ingest, aggregate, report."""
+"""Several jobs in order: a whole day's work, and the first run of a new warehouse."""
 
 from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogmill.operators.sizing import lookup_side, spread
 from smogmill.plans.daily.averages import run_aggregate
 from smogmill.plans.ingest.feed import read_feed_table
 from smogmill.plans.ingest.incremental import run_ingest
 from smogmill.plans.ingest.load import run_load
+from smogmill.plans.ingest.pages import run_backfill
 from smogmill.plans.report.charts import run_chart_report
 from smogmill.plans.report.series import DropFolder, run_report, today
-from smogmill.plans.stations.lists import listed_stations
+from smogmill.plans.stations.discovery import run_discovery
+from smogmill.plans.stations.lists import listed_stations, published_stations
+from smogmill.sources.folders import Folder
 from smogmill.sources.schemas import DAILY_AVERAGES
 from smogmill.sources.tables import read_table
-from smogmill.sources.warehouse import Warehouse
+from smogmill.sources.warehouse import DAILY, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +46,69 @@ def run_cycle(
     }
     if charts:
         stages["charts"] = lambda: run_chart_report(warehouse.daily.read(), drop, day)
+    _run_unfinished(warehouse.root / f"cycles/{day}", stages)
+
+
+def run_setup(
+    warehouse: Warehouse,
+    catalogue: DataFrame,
+    localities: DataFrame,
+    pages: DataFrame,
+    feed: DataFrame,
+    drop: DropFolder,
+    day: datetime.date,
+) -> None:
+    """Take a new warehouse from the catalogue to its first report, resuming like a cycle.
+
+    Both loads follow the published station list. The feed is taken whatever the marks say, since
+    the history has just moved them, and where both hold a reading the feed's wins.
+    """
+
+    def load_history() -> None:
+        stations = published_stations(warehouse)
+        listed = pages.join(lookup_side(stations), "station_id", "left_semi")
+        run_backfill(warehouse, listed, stations)
+
+    def load_feed() -> None:
+        run_ingest(warehouse, feed, published_stations(warehouse), from_marks=False)
+
+    stages = {
+        "create": lambda: run_load(warehouse),
+        "discover": lambda: run_discovery(warehouse, catalogue, localities, each_once=True),
+        "history": load_history,
+        "feed": load_feed,
+        "aggregate": lambda: run_aggregate(warehouse),
+        "report": lambda: run_report(warehouse.daily.read(), drop, day),
+    }
+    _run_unfinished(warehouse.root / "cycles/setup", stages)
+
+
+def _run_unfinished(progress: Folder, stages: Mapping[str, Callable[[], object]]) -> None:
     for name, stage in stages.items():
-        finished = warehouse.root / f"cycles/{day}/{name}"
-        if finished.exists():
-            log.info("%s has already run for %s", name, day)
+        if (progress / name).exists():
+            log.info("%s has already run, as %s records", name, progress.path)
         else:
             stage()
-            finished.create()
+            (progress / name).create()
+
+
+def first_run_from_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up an empty warehouse: discover stations, load their history and feed, and report.
+
+    Returns the written daily table, with the number of ``readings`` behind each mean.
+    """
+    warehouse = Warehouse.for_one_run(spark, "setup", readings_grain="year")
+    warehouse.daily = warehouse.table("daily", DAILY.extended("readings", grain="year"))
+    run_setup(
+        warehouse,
+        read_table(spark, data_dir, "location_records"),
+        read_table(spark, data_dir, "wanted_localities"),
+        spread(read_table(spark, data_dir, "feed_pages")),
+        read_feed_table(spark, data_dir),
+        DropFolder.for_one_run(spark),
+        today(),
+    )
+    return warehouse.daily.read()
 
 
 def scheduled_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

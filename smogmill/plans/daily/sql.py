@@ -1,7 +1,9 @@
 """DuckDB SQL for the results of the daily jobs."""
 
+from smogmill.plans.ingest.sql import PAGE_BACKFILL_INGEST
 from smogmill.plans.sql import (
     BLANKS,
+    HISTORY_START,
     INGESTED,
     LAST_VERSION,
     LISTED,
@@ -97,3 +99,29 @@ SELECT station_id, pollutant AS parameter, measure_date::DATE AS day,
        count(*) FILTER (factor <> 1) AS converted
 FROM factors WHERE value * factor BETWEEN 0 AND highest GROUP BY ALL
 """
+
+FIRST_RUN_FROM_CATALOGUE = f"""
+WITH {RECORDS},
+discovered AS (
+    SELECT id::VARCHAR AS station_id, nullif(first(name ORDER BY entry_id), '') AS name
+    FROM location_records
+    WHERE crawl = (SELECT max(crawl) FROM location_records) AND country_id = 77
+      AND locality IN (SELECT locality FROM wanted_localities)
+    GROUP BY id
+),
+delivered AS (
+    FROM ({PAGE_BACKFILL_INGEST})
+    UNION ALL BY NAME FROM valid WHERE measure_date >= {HISTORY_START}
+),
+merged AS (SELECT * FROM delivered JOIN discovered USING (station_id) {LAST_VERSION}),
+{_means_of("merged")}
+SELECT * EXCLUDE (mean) FROM means
+"""
+
+DAILY_CSV_EXCHANGE = """
+SELECT station_id, if(month(day) % 2 = 1, coalesce(name, ''), NULL) AS name, day, avg_value,
+       coalesce(unit, '') AS unit, coalesce(parameter, '') AS parameter,
+       if(month(day) % 2 = 1, ['station_id', 'name', 'day', 'avg_value', 'unit', 'parameter'],
+          ['day', 'parameter', 'unit', 'avg_value', 'station_id']) AS header
+FROM daily_averages
+"""

@@ -57,7 +57,7 @@ def test_the_jobs_lead_from_raw_files_to_the_report(spark, site, caplog):
         ("Żory; rynek (ID: 1)", on("2020-01-01"), 5),
         ("Żory; rynek (ID: 1)", on("2024-04-08"), 30),
     ]
-    assert (site / "drop/air_quality_report_2024-04-09/charts/v00000001/page-00001.html").exists()
+    assert (site / "drop/air_quality_report_2024-04-09/charts/v00000001/index.html").exists()
     assert saved_marks(Warehouse(spark, site / "warehouse")) == {"1": "2024-04-08T11:00:00Z"}
     assert "'avg_value': 30.0" in caplog.text
 
@@ -87,6 +87,8 @@ def test_rewinding_lets_the_ingest_fetch_what_a_wrong_mark_skipped(spark, site):
     (site / "list.csv").write_text("1;One\n")
     run("load", "--checkpoint", site / "marks.json")
     run("rewind")
+    assert saved_marks(Warehouse(spark, site / "warehouse")) == {"1": "2030-01-01T00:00:00Z"}
+    run("rewind", "--restart-empty")
     run("ingest", "--stations", site / "list.csv", "--refresh-daily")
     means = Warehouse(spark, site / "warehouse").daily.read()
     assert as_tuples(means, "avg_value") == [(10,), (30,)]
@@ -103,6 +105,31 @@ def test_a_stopped_ingest_still_refreshes_all_its_days_when_run_again(spark, sit
     assert as_tuples(means, "avg_value") == [(10,), (30,)]
 
 
+def test_a_station_is_read_and_the_daily_table_moves_as_csv(spark, site):
+    (site / "list.csv").write_text("1;One\n2;Two\n")
+    run("ingest", "--stations", site / "list.csv", "--refresh-daily")
+    run(
+        "history",
+        "1",
+        "--start",
+        "2024-04-07T10:00",
+        "--end",
+        "2024-04-08T13:00+02:00",
+        "--out",
+        site / "one",
+    )
+    assert as_tuples(
+        spark.read.parquet(str(site / "one/v00000001")), "row_no", "value"
+    ) == [(1, 20), (2, 10)]
+
+    run("export", "--out", site / "csv", "--match", "regex", "--keep", "[^n]", "--remove", "un")
+    run("load", "--warehouse", site / "copy", "--daily-csv", site / "csv")
+    copied = Warehouse(spark, site / "copy").daily.read()
+    assert as_tuples(copied, "name", "unit", "avg_value") == [
+        (None, None, mean) for mean in (10, 30, 50)
+    ]
+
+
 def test_a_query_runs_by_name(spark, odd_dir, tmp_path):
     run("query", "checkpoint_audit", "--data", odd_dir, "--out", tmp_path)
     assert "drift_seconds" in spark.read.parquet(str(tmp_path / "v00000001")).columns

@@ -4,17 +4,27 @@ import pytest
 
 from smogmill.errors import SettingsError
 from smogmill.plans import daily
-from smogmill.plans.daily import sql
+from smogmill.plans.daily import averages, sql
 from smogmill.plans.daily.averages import daily_means, run_aggregate
-from smogmill.plans.daily.cycle import run_cycle
-from smogmill.plans.daily.upkeep import refresh_touched_days, run_refresh
+from smogmill.plans.daily.cycle import run_cycle, run_setup
+from smogmill.plans.daily.upkeep import on_station_days, refresh_touched_days, run_refresh
 from smogmill.plans.ingest.incremental import run_ingest
 from smogmill.plans.ingest.load import run_load
 from smogmill.plans.report.series import DropFolder
 from smogmill.sources.tables import read_table
+from smogmill.sources.warehouse import Warehouse
 from tests.interruptions import stopped_at_write
 from tests.samples import daily_row, feed_record, reading, stations
-from tests.support import as_tuples, assert_matches_sql, for_each_query, frame, on, physical_plan
+from tests.support import (
+    as_tuples,
+    assert_matches_sql,
+    assert_same_rows,
+    for_each_query,
+    frame,
+    on,
+    physical_plan,
+    run_sql,
+)
 
 
 @for_each_query(
@@ -25,7 +35,9 @@ from tests.support import as_tuples, assert_matches_sql, for_each_query, frame,
         daily.daily_average_station_day_key: sql.DAILY_AVERAGE_STATION_DAY_KEY,
         daily.daily_average_touched_days: sql.DAILY_AVERAGE_TOUCHED_DAYS,
         daily.daily_average_upsert: sql.DAILY_AVERAGE_UPSERT,
+        daily.daily_csv_exchange: sql.DAILY_CSV_EXCHANGE,
         daily.daily_table_reconcile: sql.DAILY_TABLE_RECONCILE,
+        daily.first_run_from_catalogue: sql.FIRST_RUN_FROM_CATALOGUE,
         daily.scheduled_cycle: sql.SCHEDULED_CYCLE,
     }
 )
@@ -35,7 +47,7 @@ def test_matches_its_sql(spark, data_dir, query, sql):
 
 def test_daily_means_filter_at_the_scan_and_shuffle_once(spark, odd_dir):
     plan = physical_plan(daily_means(read_table(spark, odd_dir, "measurements")))
-    assert "GreaterThanOrEqual(value,0.0), LessThanOrEqual(value,1000.0)" in plan
+    assert "GreaterThanOrEqual(value,-0.0), LessThanOrEqual(value,1000.0)" in plan
     assert "partial_avg" in plan
     assert plan.count("hashpartitioning") == 1
 
@@ -77,7 +89,7 @@ def test_a_refresh_drops_a_withdrawn_group_and_leaves_other_days_alone(spark, fi
 
 def test_an_ingest_can_be_followed_by_a_refresh_of_its_days(spark, filled):
     feed = frame(spark, "feed_records", [feed_record(1, "2024-04-03T11:00:00Z", "5")])
-    run_ingest(filled, feed, stations(spark), follow_up=run_refresh)
+    run_ingest(filled, feed, stations(spark), before_storing=run_refresh)
     assert means_by_day(filled.daily.read()) == [(1, 99), (2, 99), (3, 4)]
 
 
@@ -90,3 +102,71 @@ def test_the_cycle_resumes_where_it_stopped(spark, filled, tmp_path, write):
     run_cycle(filled, feed, stations(spark), drop, day)
     assert means_by_day(drop.read_series(day)) == [(1, 99), (2, 2), (3, 4)]
     assert len(filled.checkpoint.versions()) == 1
+
+
+def refresh_with(warehouse, *records):
+    spark = warehouse.spark
+    run_ingest(warehouse, frame(spark, "feed_records", records), stations(spark), run_refresh)
+    return as_tuples(warehouse.daily.read(), "parameter", "unit", "avg_value")
+
+
+def test_late_records_leave_history_without_readings_alone(spark, warehouse):
+    history = [daily_row("2023-01-01", 9.0, parameter=name) for name in ("no2", "o3", "pm10")]
+    run_load(warehouse, daily=frame(spark, "daily_averages", history))
+    late = "2023-01-01T10:00:00Z"
+    means = refresh_with(
+        warehouse, feed_record(1, late, "5"), feed_record(2, late, "-999", "1", "o3")
+    )
+    assert [
+        (parameter, mean) for parameter, _, mean in means
+    ] == [("no2", 9), ("o3", 9), ("pm10", 5)]
+
+
+def test_a_refresh_follows_a_reading_to_another_unit_and_ignores_its_old_version(warehouse):
+    original = feed_record(1, "2024-04-03T11:00:00Z", "5")
+    corrected = original | {"record_id": 2, "parameter": {"name": "pm10", "units": "ppb"}}
+    refresh_with(warehouse, original)
+    assert refresh_with(warehouse, corrected) == [("pm10", "ppb", 5)]
+    assert refresh_with(warehouse, original) == [("pm10", "ppb", 5)]
+
+
+def test_touched_days_reach_the_scan_as_separate_ranges(spark, odd_dir):
+    touched = [("1", on(day)) for day in ("2000-01-01", "2024-04-01", "2024-04-02")]
+    days = frame(spark, "station_id string, day date", touched)
+    plan = physical_plan(on_station_days(read_table(spark, odd_dir, "measurements"), days))
+    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert pushed.count(
+        "GreaterThanOrEqual(measure_date"
+    ) == pushed.count("LessThan(measure_date") == 2
+
+
+def test_a_second_cycle_opens_only_changed_partitions(spark, filled, tmp_path, monkeypatch):
+    opened = []
+
+    def noting_files(readings):
+        opened.append({path.split("/")[-3] for path in readings.inputFiles()})
+        return daily_means(readings)
+
+    monkeypatch.setattr(averages, "daily_means", noting_files)
+    for day in (4, 5):
+        feed = frame(
+            spark, "feed_records", [feed_record(day, f"2024-04-03T1{day}:00:00Z", str(day))]
+        )
+        run_cycle(filled, feed, stations(spark), DropFolder(spark, tmp_path), on(f"2024-04-0{day}"))
+    assert opened == [{"in_day=2024-04-02", "in_day=2024-04-03"}, {"in_day=2024-04-03"}]
+    recomputed = means_by_day(daily_means(filled.readings.read()))
+    assert means_by_day(filled.daily.read()) == [(1, 99), *recomputed] == [(1, 99), (2, 2), (3, 4)]
+
+
+@pytest.mark.parametrize("write", [6, 8], ids=["in_history", "in_feed"])
+def test_the_first_run_resumes_where_it_stopped(spark, odd_dir, tmp_path, write):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", "year", buckets=2)
+    names = ("location_records", "wanted_localities", "feed_pages", "feed_records")
+    inputs = [read_table(spark, odd_dir, name) for name in names]
+    drop, day = DropFolder(spark, tmp_path / "drop"), on("2024-04-15")
+    with stopped_at_write(write):
+        run_setup(warehouse, *inputs, drop, day)
+    run_setup(warehouse, *inputs, drop, day)
+    expected = run_sql(sql.FIRST_RUN_FROM_CATALOGUE, odd_dir).drop_columns("readings")
+    assert_same_rows(warehouse.daily.read(), expected)
+    assert not drop.read_series(day).isEmpty()

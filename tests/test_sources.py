@@ -1,5 +1,6 @@
 """Keyed tables, published folders and landing files. The broken files are made up for the tests."""
 
+import csv
 import json
 import os
 from pathlib import Path
@@ -8,10 +9,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from smogmill.errors import SettingsError, WriteConflict
+from smogmill.errors import DataError, SettingsError, WriteConflict
 from smogmill.plans.ingest.feed import check_records, sift_records
 from smogmill.session import materialize, shared_folder
-from smogmill.sources import landing
+from smogmill.sources import keyed_table, landing
+from smogmill.sources.csv_files import read_csv, write_csv
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.warehouse import Warehouse
 from tests.interruptions import stopped_at_write
@@ -32,7 +34,46 @@ def test_an_upsert_replaces_by_key_and_rewrites_only_touched_days(warehouse):
     upsert(warehouse, reading("2024-04-01 23:59", 1.0), unnamed, reading("2024-04-02 10:00", 3.0))
     upsert(warehouse, unnamed | {"value": 20.0}, reading("2024-04-03 00:00", 4.0))
     assert stored_values(warehouse) == [1, 3, 4, 20]
-    assert warehouse.superseded() == [f"{warehouse.root.path}/readings/v00000001/in_day=2024-04-02"]
+    replaced = f"{warehouse.root.path}/readings/v00000001/in_day=2024-04-02/bucket=7"
+    assert warehouse.superseded() == [replaced]
+
+
+def rows_written(warehouse):
+    """Rows per folder in the newest version of the readings."""
+    files = Path(warehouse.folder("readings").latest()).glob("*/*/*.parquet")
+    return {"/".join(file.parts[-3:-1]): pq.read_metadata(file).num_rows for file in files}
+
+
+def test_a_late_record_rewrites_one_bucket_and_a_new_or_repeated_one_none(warehouse):
+    rows = [reading(f"2024-04-0{day}", station_id=str(n)) for day in "12" for n in range(160)]
+    upsert(warehouse, *rows)
+    bucket = "in_day=2024-04-01/bucket=7"
+    in_bucket = rows_written(warehouse)[bucket]
+    upsert(warehouse, reading("2024-04-01", 2.0))
+    assert rows_written(warehouse) == {bucket: in_bucket} and in_bucket < 20
+    upsert(warehouse, reading("2024-04-01 01:00", 3.0), *rows[100:])
+    assert rows_written(warehouse) == {bucket: 1}
+    assert stored_values(warehouse) == [1] * 319 + [2, 3]
+
+
+def test_a_station_is_read_from_its_own_bucket_whatever_a_later_reader_assumes(spark, warehouse):
+    upsert(
+        warehouse, *(reading(f"2024-04-0{day}", station_id=name) for day in "123" for name in "1żc")
+    )
+    readings = Warehouse(spark, warehouse.root.path, buckets=3).readings
+    whole = readings.read_station("ż")
+    one_day = readings.read_station("ż", on("2024-04-02"), on("2024-04-02"))
+    assert [(rows.count(), len(rows.inputFiles())) for rows in (whole, one_day)] == [(3, 3), (1, 1)]
+    assert len(readings.read().inputFiles()) > 3
+
+
+def test_many_appends_are_compacted_and_superseded_folders_are_not_needed(warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_APPENDS", 1)
+    for hour in range(4):
+        upsert(warehouse, reading(f"2024-04-01 0{hour}:00", float(hour)))
+    assert [Path(path).name for path in warehouse.superseded()] == ["v00000001", "v00000002"]
+    opened = {Path(file).parts[-4] for file in warehouse.readings.read().inputFiles()}
+    assert opened == {"v00000003", "v00000004"} and stored_values(warehouse) == [0, 1, 2, 3]
 
 
 def test_a_reader_keeps_its_snapshot_during_later_writes(warehouse):
@@ -46,7 +87,7 @@ def test_the_higher_rank_wins_in_any_order_of_writes(spark, warehouse):
     upsert(warehouse, reading("2024-04-01", 0.0))
     for rank in (5, 9, 7):
         row = frame(spark, "measurements", [reading("2024-04-01", float(rank))])
-        warehouse.readings.upsert(row.selectExpr("*", f"{rank} AS record_id"), rank="record_id")
+        warehouse.readings.upsert(row.selectExpr("*", f"{rank} AS record_id"))
     assert as_tuples(warehouse.readings.read(), "value", "record_id") == [(9, 9)]
 
 
@@ -65,10 +106,11 @@ def test_rows_without_station_or_time_are_refused(warehouse, column):
     assert stored_values(warehouse) == []
 
 
-def test_files_hold_each_station_newest_first(warehouse):
+def test_files_hold_each_station_newest_first(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, buckets=1)
     rows = [reading(f"2024-04-01 0{hour}:00", station_id=name) for hour in "132" for name in "ba"]
     upsert(warehouse, *rows)
-    (file,) = Path(warehouse.root.path).glob("readings/*/*/*.parquet")
+    (file,) = Path(warehouse.root.path).glob("readings/*/*/*/*.parquet")
     in_file = as_dicts(pq.read_table(file))
     stored = [(row["station_id"], row["measure_date"].hour) for row in in_file]
     assert stored == [("a", 3), ("a", 2), ("a", 1), ("b", 3), ("b", 2), ("b", 1)]
@@ -175,3 +217,49 @@ def test_station_lines_keep_their_file_order(spark, tmp_path):
     assert as_tuples(lines, "line_id", "line") == list(
         enumerate(["9;Żory", "", "# note", "1;Kraków"], start=1)
     )
+
+
+@pytest.mark.parametrize("delimiter, marked", [(",", False), (";", True)])
+def test_awkward_texts_come_back_from_csv_exactly(spark, tmp_path, delimiter, marked):
+    texts = [
+        '"', 'a"b', '""x', "a,b;c", " a ", "\t", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "µ", ""
+    ]
+    rows = [(a, b) for a in texts for b in texts] + [("first", "second"), (None, None)]
+    write_csv(
+        frame(spark, "first string, second string", rows), f"{tmp_path}/a b", delimiter, marked
+    )
+    expected = sorted((a or "", b or "") for a, b in rows)
+    assert as_tuples(
+        read_csv(spark, str(tmp_path), delimiter, strict=True), "first", "second"
+    ) == expected
+
+    by_others = []
+    for file in tmp_path.glob("*/*.csv"):
+        with file.open(encoding="utf-8", newline="") as lines:
+            header, *records = csv.reader(lines, delimiter=delimiter, strict=True)
+        assert header == ["\ufeff" * marked + "first", "second"]
+        by_others += map(tuple, records)
+    assert sorted(by_others) == expected
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b'id,"full name"\r\n1,Ann\r\n')
+    (tmp_path / "two.csv").write_bytes(b"role,id\n,2\n")
+    assert as_tuples(read_csv(spark, str(tmp_path)), "id", "full name", "role", "header") == [
+        ("1", "Ann", None, ["id", "full name"]),
+        ("2", None, "", ["role", "id"]),
+    ]
+
+
+@pytest.mark.parametrize("record", ['1,"a"b"c"', '1,"never closed'])
+def test_only_a_strict_read_fails_on_malformed_quoting(spark, tmp_path, record):
+    (tmp_path / "broken.csv").write_text(f"id,name\n{record}\n")
+    assert len(read_csv(spark, str(tmp_path)).collect()) == 1
+    with pytest.raises(Exception, match="quote"):
+        read_csv(spark, str(tmp_path), strict=True).collect()
+
+
+def test_a_header_that_repeats_a_name_is_refused(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text("id,ID\n1,2\n")
+    with pytest.raises(DataError, match="repeats a name"):
+        read_csv(spark, str(tmp_path))

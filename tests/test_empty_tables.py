@@ -1,10 +1,16 @@
 """A network that has delivered nothing yet is no reason for any query to fail."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from smogmill.registry import named_queries
+from tests.result_columns import RESULT_COLUMNS
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert named_queries()[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result_with_the_promised_columns(spark, empty_dir, name):
+    result = named_queries()[name](spark, empty_dir)
+    assert result.collect() == []
+    if name in RESULT_COLUMNS:
+        promised = StructType.fromDDL(RESULT_COLUMNS[name])
+        assert result.schema.simpleString() == promised.simpleString()

@@ -15,6 +15,8 @@ from smogmill.session import materialize_measuring
 
 MOST_BROADCAST_BYTES = 32 * 2**20
 
+_BYTES_PER_ROW = 32
+
 # Rows up to which a group, a few megabytes, may be gathered in one place.
 MOST_ROWS_IN_GROUP = 200_000
 
@@ -34,7 +36,7 @@ def lookup_side(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> Data
 
 
 def estimated_bytes(rows: DataFrame, columns: Iterable[str]) -> Column:
-    """Aggregate for about how many bytes the given columns take, with eight for each value."""
+    """Aggregate for about how many bytes the given columns take in a join's hash table."""
 
     def length(name: str) -> Column:
         data_type = rows.schema[name].dataType
@@ -42,7 +44,7 @@ def estimated_bytes(rows: DataFrame, columns: Iterable[str]) -> Column:
             return F.octet_length(F.to_json(name))
         return F.octet_length(name) if isinstance(data_type, (BinaryType, StringType)) else F.lit(0)
 
-    total = F.sum(sum(8 + F.coalesce(length(name), F.lit(0)) for name in columns))
+    total = F.sum(_BYTES_PER_ROW + sum(8 + F.coalesce(length(name), F.lit(0)) for name in columns))
     return F.coalesce(total, F.lit(0))
 
 

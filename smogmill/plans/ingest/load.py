@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
 from smogmill.plans.ingest.checkpoints import merge_checkpoint
+from smogmill.session import side_by_side
+from smogmill.sources.keyed_table import KeyedTable
 from smogmill.sources.tables import read_table
 from smogmill.sources.warehouse import Warehouse
 
@@ -23,12 +27,16 @@ def run_load(
     fails, duplicates nor undoes an ingest. A row without station or time fails the load and leaves
     its table as it was.
     """
-    for table, rows in ((warehouse.readings, readings), (warehouse.daily, daily)):
+
+    def load(table: KeyedTable, rows: DataFrame | None) -> None:
         if rows is not None:
             table.insert_missing(rows)
         table.create()
+
+    loads = [partial(load, warehouse.readings, readings), partial(load, warehouse.daily, daily)]
     if marks is not None:
-        merge_checkpoint(warehouse, marks)
+        loads.append(partial(merge_checkpoint, warehouse, marks))
+    side_by_side(warehouse.spark, loads)
 
 
 def stored_row_counts(warehouse: Warehouse) -> DataFrame:

@@ -7,9 +7,11 @@ import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +112,18 @@ def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFra
     return stored, list(json.loads(metrics.getString(0)).values())
 
 
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> None:
+    """Run independent jobs at once, so that one's last tasks leave no cores idle.
+
+    All run to their end; then the first failure, if any, is raised.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="smogmill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -34,6 +34,8 @@ MOST_APPENDS = 12
 # Partitions are hashed to at least this many tasks, which Spark then merges or splits by size.
 _WRITE_SLOTS = 128
 
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+
 # The rows that a write stages, and the partitions whose earlier rows it replaces.
 Change = tuple[DataFrame, set[Partition]]
 
@@ -130,12 +132,12 @@ class KeyedTable:
         incoming = self._conformed(rows).withColumn("_gone", F.lit(False))
         if withdrawn is not None:
             incoming = incoming.union(self._conformed(withdrawn).withColumn("_gone", F.lit(True)))
-        self._publish(lambda manifest: self._merge(manifest, incoming, self._beats_stored()))
+        self._publish(lambda manifest: self._merge(manifest, incoming, may_replace=True))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys aren't stored yet; no key may occur twice."""
         incoming = self._conformed(rows).withColumn("_gone", F.lit(False))
-        self._publish(lambda manifest: self._merge(manifest, incoming, F.lit(False)))
+        self._publish(lambda manifest: self._merge(manifest, incoming, may_replace=False))
 
     def replace_days(self, rows: DataFrame, station_days: DataFrame) -> None:
         """Make ``rows`` the only rows of the given station-days; all others stay as they are."""
@@ -146,31 +148,35 @@ class KeyedTable:
 
         self._publish(change)
 
-    def _merge(self, manifest: Manifest, incoming: DataFrame, beats_stored: Column) -> Change:
-        """Only the stored rows whose keys collide are compared, and only losers cause a rewrite."""
-        key, names = self.layout.key, self.layout.schema.names
-        if not manifest.sources:
-            return incoming.where(~F.col("_gone")).select(names), set()
-        incoming, touched, size = self._located(manifest, incoming, self._day(), key)
-        rewritten = {part for part in touched if len(manifest.sources.get(part, ())) > MOST_APPENDS}
-        if touched & manifest.sources.keys():
-            rivals = self._match_keys(self._scan(manifest, touched), incoming, size, "left_semi")
-            rivals = lookup_side(rivals.select(*key, F.struct(names).alias("_stored")))
-            replaces = F.col("_stored").isNotNull()
-            incoming, (changed,) = materialize_measuring(
-                join_on_keys(incoming, rivals, key, "left").where(~replaces | beats_stored),
-                F.collect_set(F.when(replaces, self._partition(manifest, self._day()))),
-            )
-            rewritten |= _as_partitions(changed)
-        kept = self._match_keys(self._scan(manifest, rewritten), incoming, size, "left_anti")
+    def _merge(self, manifest: Manifest, incoming: DataFrame, may_replace: bool) -> Change:
+        """Only the stored rows whose keys collide are ranked, and only losers cause a rewrite."""
+        key, names, wins = self.layout.key, self.layout.schema.names, F.col("_wins")
+        kept, rewritten = self._scan(manifest, []), set()
+        if manifest.sources:
+            incoming, touched, size = self._located(manifest, incoming, self._day(), key)
+            if touched := touched & manifest.sources.keys():
+                duels = self._duels(self._scan(manifest, touched), incoming, size)
+                duels, (changed, size) = materialize_measuring(
+                    duels.withColumn("_wins", wins & F.lit(may_replace)),
+                    F.collect_set(F.when(wins, self._partition(manifest, self._day()))),
+                    estimated_bytes(duels, key),
+                )
+                crumbled = {part for part in touched if len(manifest.sources[part]) > MOST_APPENDS}
+                rewritten = _as_partitions(changed) | crumbled
+                stored = self._scan(manifest, rewritten)
+                kept = self._match_keys(stored, duels.where(wins), size, "left_anti")
+                incoming = self._match_keys(incoming, duels.where(~wins), size, "left_anti")
         return kept.unionByName(incoming.where(~F.col("_gone")).select(names)), rewritten
 
-    def _beats_stored(self) -> Column:
-        stored, ranks = F.col("_stored"), self.layout.precedence
-        differs = ~F.struct(self.layout.schema.names).eqNullSafe(stored)
-        if ranks:
-            differs &= F.struct(*ranks) >= F.struct(*(stored[name].alias(name) for name in ranks))
-        return F.col("_gone") | differs
+    def _duels(self, stored: DataFrame, incoming: DataFrame, key_bytes: int) -> DataFrame:
+        """The stored rows whose key comes in again, and whether that row differs and ``_wins``."""
+        key, values = self.layout.key, [F.col(name) for name in self.layout.schema.names]
+        digest = F.xxhash64(*values, *(value.isNull() for value in values))
+        rank = F.struct(*self.layout.precedence)
+        claims = incoming.select(*key, "_gone", digest.alias("_digest"), rank.alias("_rank"))
+        wins = F.col("_gone") | ((F.col("_digest") != digest) & (F.col("_rank") >= rank))
+        duels = join_on_keys(stored, broadcast_if_small(claims, key_bytes), key)
+        return duels.select(*values, wins.alias("_wins"))
 
     def _manifest(self) -> Manifest:
         manifest = Manifest.read(self._folder)
@@ -233,9 +239,9 @@ class KeyedTable:
         paths = [f"{self._folder.path}/{folder}" for folder in manifest.folders(partitions)]
         if not paths:
             return empty_table(self._spark, self.layout.schema)
-        # Left alone, Spark would list the folders with one task for each.
+        # Left alone, Spark lists more than 32 folders in a job with one task for each.
         cores = str(self._spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        listing = {f"{_LISTING}.threshold": "128", f"{_LISTING}.parallelism": cores}
         with session_defaults(self._spark, listing):
             return self._spark.read.schema(self.layout.schema).parquet(*paths)
 

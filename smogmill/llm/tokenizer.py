@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from smogmill.llm.arrays import binary_array, bytes_of, offsets_of
 from smogmill.llm.words import byte_mask
 
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED_BYTES = 12 * 2**20
 
 # Larger slices repeat more words, and segments need little working memory.
-ENCODER_SLICE_BYTES = 2 * 2**20
+ENCODER_SLICE_BYTES = 4 * 2**20
 
 _SEGMENTS_PER_CALL = 2_000
 _WHITE_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 _LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 _PROBE = "It's 2.5 o'clock,  isn't it?\n\n\tYes... \N{NO-BREAK SPACE} naïve, ΟΔΟΣ. x \n"
 
 
@@ -57,26 +61,48 @@ class SegmentEncoder:
         self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._spelling = _letter_spelling(self._tokenizer)
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode texts without nulls, adding no special tokens."""
         segments, offsets = split_segments(texts)
         coded = segments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MOST_REMEMBERED:
-            self._known.clear()
-        new = [segment for segment in distinct if segment not in self._known]
-        for start in range(0, len(new), _SEGMENTS_PER_CALL):
-            self._learn(new[start : start + _SEGMENTS_PER_CALL])
-        ids = pa.array([self._known[segment] for segment in distinct], pa.large_binary())
-        return Encoded(segments, ids.take(coded.indices), offsets)
-
-    def _learn(self, segments: list[str]) -> None:
+        # The segments that came first are the frequent ones, so the later half is forgotten.
+        while self._known.nbytes > MOST_REMEMBERED_BYTES:
+            half = len(self._known) // 2
+            self._known, self._ids = self._known[:half], self._ids[:half]
+        self._learn(coded.dictionary.filter(self._places(coded.dictionary) < 0))
+        ids = self._ids.take(self._places(coded.dictionary)).take(coded.indices)
+        return Encoded(segments, ids, offsets)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each segment is among the known ones, or -1. Only the smaller side is hashed."""
+        found, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        return places
+
+    def _learn(self, segments: pa.Array) -> None:
+        is_word = pc.and_(pc.match_substring_regex(segments, _PLAIN_WORD), bool(self._spelling))
+        words, others = segments.filter(is_word), segments.filter(pc.invert(is_word))
+        learned = [
+            encode(group.slice(start, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
+            for group, encode in ((words, self._encode_words), (others, self._encode_any))
+            for start in range(0, len(group), _SEGMENTS_PER_CALL)
+        ]
+        self._known = pa.concat_arrays([self._known, words, others])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """A plain word is one pre-token, so it can skip the steps that take most of the time."""
+        pre_tokens = "\n".join(words).translate(self._spelling).split("\n")
+        tokens = list(map(self._tokenizer.model.tokenize, pre_tokens))
+        return _id_lists([token.id for word in tokens for token in word], list(map(len, tokens)))
+
+    def _encode_any(self, segments: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(segments))
-        ids = binary_array(np.array(encoding.ids, "<u4").view(np.uint8), 4 * offsets_of(counts))
-        self._known.update(zip(segments, ids.to_numpy(zero_copy_only=False)))
+        owners = np.array(encoding.word_ids, np.int64)
+        return _id_lists(encoding.ids, np.bincount(owners, minlength=len(segments)))
 
 
 def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -96,3 +122,24 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
+def _id_lists(ids: list[int], counts: Sequence[int]) -> pa.Array:
+    return binary_array(np.array(ids, "<u4").view(np.uint8), 4 * offsets_of(counts))
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each letter, and a leading space, turns into in a pre-token; empty unless the tokenizer
+    makes one pre-token of a plain word, letter by letter."""
+
+    def pre_tokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(not text or text.isalpha() for text in added):
+        return {}
+    spelling = {ord(letter): "".join(pre_tokens(letter)) for letter in _LATIN_LETTERS}
+    spelling[ord(" ")] = "".join(pre_tokens(" a")).removesuffix("a")
+    word = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
+    return spelling if pre_tokens(word) == [word.translate(spelling)] else {}

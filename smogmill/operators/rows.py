@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from smogmill.errors import DataError
 from smogmill.functions.matching import NameMatch
@@ -49,7 +50,8 @@ def expand(rows: DataFrame, **levels: Column) -> DataFrame:
     """Nested loops over array columns, where a later list may depend on the earlier items.
 
     Each level adds its item under its name, and the item's place from 1 as ``<name>_no``.
-    Independent lists give their Cartesian product; an empty or null list gives no rows.
+    Independent lists give their Cartesian product; an empty or null list gives no rows. The items
+    of a map are its ``key`` and ``value`` pairs, in key order.
     """
     if not levels:
         raise ValueError("give at least one list to expand")
@@ -57,6 +59,8 @@ def expand(rows: DataFrame, **levels: Column) -> DataFrame:
         place = f"{name}_no"
         if name in rows.columns or place in rows.columns:
             raise ValueError(f"the level name {name!r} is already taken")
+        if isinstance(rows.select(items).schema[0].dataType, MapType):
+            items = F.sort_array(F.map_entries(items))
         rows = rows.select("*", F.posexplode(items).alias(place, name))
         rows = rows.withColumn(place, F.col(place) + 1)
     return rows

@@ -17,15 +17,16 @@ from smogmill.plans.catalogue.crawls import newest_crawl, newest_records
 from smogmill.sources.tables import read_table
 
 
-def sensors_by_firmware(catalogue: DataFrame) -> DataFrame:
-    """The last download's sensors, numbered from oldest to newest firmware in ``sort_no``."""
+def sensors_by_firmware(catalogue: DataFrame, newest_first: bool = False) -> DataFrame:
+    """The last download's sensors, numbered by firmware in ``sort_no``; ties keep their order."""
     sensors = (
         expand(newest_crawl(catalogue), sensor=F.col("sensors.firmware"))
         .select("entry_id", "sensor_no", F.col("sensor").alias("firmware"))
         .where(F.col("firmware").isNotNull())
         .withColumn("version", version_key(F.col("firmware")))
     )
-    return numbered(sensors, ["version", "entry_id", "sensor_no"], "sort_no").drop("version")
+    version = F.desc("version") if newest_first else F.asc("version")
+    return numbered(sensors, [version, "entry_id", "sensor_no"], "sort_no").drop("version")
 
 
 def month_requests(catalogue: DataFrame) -> DataFrame:

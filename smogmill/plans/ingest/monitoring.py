@@ -169,10 +169,12 @@ def skipped_readings(
 def raw_value_counts(feed: DataFrame) -> DataFrame:
     """How often, and from how many stations, each unparsed value text arrives per parameter."""
     sent = feed.select(F.col("parameter.name").alias("parameter"), "value", "station_id")
-    counts = sent.groupBy("parameter", "value").agg(
-        F.count("*").alias("occurrences"), F.count_distinct("station_id").alias("stations")
+    counts = materialize(
+        sent.groupBy("parameter", "value").agg(
+            F.count("*").alias("occurrences"), F.count_distinct("station_id").alias("stations")
+        )
     )
-    totals = sent.groupBy("parameter").agg(F.count("*").alias("total"))
+    totals = lookup_side(counts.groupBy("parameter").agg(F.sum("occurrences").alias("total")))
     return (
         join_on_keys(counts, totals, ["parameter"])
         .withColumn("share", F.col("occurrences") / F.col("total"))

@@ -50,7 +50,7 @@ def chart_grid(daily: DataFrame) -> DataFrame:
     numbers = F.sequence(F.lit(1), F.lit(max(parameters.count(), 1)))
     return (
         stations.withColumn("parameter_no", F.explode(numbers))
-        .join(parameters, "parameter_no")
+        .join(lookup_side(parameters), "parameter_no")
         .join(points, ["station_id", "parameter"], "left")
         .select(
             "station_id",

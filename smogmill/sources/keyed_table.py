@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from smogmill.errors import SettingsError
 from smogmill.functions.instants import utc_day
 from smogmill.operators.keyed import join_on_keys
-from smogmill.operators.sizing import broadcast_if_small, estimated_bytes, lookup_side
+from smogmill.operators.sizing import broadcast_if_small, estimated_bytes
 from smogmill.session import materialize_measuring, session_defaults
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.manifest import Manifest, Partition

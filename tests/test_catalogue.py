@@ -17,6 +17,7 @@ from smogmill.plans.catalogue.crawls import (
     oldest_crawl,
     publish_change_set,
 )
+from smogmill.plans.catalogue.sensors import sensors_by_firmware
 from smogmill.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
@@ -190,3 +191,10 @@ def test_the_sensor_inventory_equals_a_plain_merge(spark, data_dir):
         for mode, rule in rules.items()
     ]
     assert_same_rows(catalogue.sensor_inventory_merge(spark, data_dir), expected)
+
+
+def test_the_newest_firmware_can_come_first_without_reversing_ties(spark):
+    sensors = [{"firmware": version} for version in ("1.9", "1.10", "1.9")]
+    records = frame(spark, "location_records", [{"entry_id": 1, "crawl": 1, "sensors": sensors}])
+    ranked = sensors_by_firmware(records, newest_first=True).orderBy("sort_no")
+    assert [row.sensor_no for row in ranked.collect()] == [2, 1, 3]

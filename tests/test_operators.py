@@ -79,6 +79,12 @@ def test_lists_inside_nested_records_merge_by_mode(spark):
         merge_records(records, ["id"], ["age"], list_mode="shuffle")
 
 
+def test_a_loop_over_a_map_goes_by_key(spark):
+    sensors = F.expr("map('pm10', array(1), 'no2', array(3, 2))")
+    loops = expand(spark.range(1), sensor=sensors, month=F.col("sensor.value"))
+    assert as_tuples(loops, "sensor_no", "month_no", "month") == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]
+
+
 def test_later_loops_may_depend_on_earlier_ones(spark):
     loops = expand(spark.range(1), a=F.lit([2, 3]), b=F.sequence(F.lit(2), F.col("a")))
     assert as_tuples(loops, "a_no", "a", "b_no", "b") == [(1, 2, 1, 2), (2, 3, 1, 2), (2, 3, 2, 3)]

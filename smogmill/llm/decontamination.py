@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,12 +31,15 @@ from smogmill.llm.arrays import (
 from smogmill.llm.batches import with_computed
 from smogmill.llm.tables import stored, text_of, unused_name
 from smogmill.llm.words import Words, split_words
+from smogmill.operators.sizing import lookup_side
 
 WINDOW_WORDS = 10
 
 # Benchmark text per broadcast. Its hash set is about six times as large.
 MOST_BENCHMARK_BYTES = 16 * 2**20
 
+_IDS_TYPE = "array<string>"
+
 
 def flag_contamination(
     documents: DataFrame,
@@ -57,15 +61,25 @@ def flag_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     shares = math.ceil((size or 1) / most_benchmark_bytes)
-    flagged = documents.withColumns(
-        {"hit_spans": F.array().cast(RANGES_TYPE), "item_ids": F.array().cast("array<string>")}
-    )
-    for share in range(shares):
-        if share:
-            flagged = stored(flagged, "contamination")
+
+    def scan(rows: DataFrame, share: int) -> DataFrame:
         in_share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share
-        flagged = _scan(flagged, WindowSet.of(items.where(in_share).toArrow(), window_words))
-    return flagged.withColumn("contaminated", F.col("n_hit") > 0)
+        return _scan(rows, WindowSet.of(items.where(in_share).toArrow(), window_words))
+
+    no_hits = {"hit_spans": F.array().cast(RANGES_TYPE), "item_ids": F.array().cast(_IDS_TYPE)}
+    if shares == 1:
+        return scan(documents.withColumns(no_hits), 0)
+
+    # The other shares leave only their hits behind, which the first one then adds to.
+    key = unused_name(documents, "key")
+    keyed = documents.drop(*no_hits).withColumn(key, F.sha2(text_of(), 256))
+    texts, hits = keyed.select(key, "text").withColumns(no_hits), []
+    for share in range(1, shares):
+        found = scan(texts, share).where("contaminated").select(key, *no_hits)
+        hits.append(stored(found.distinct(), "benchmark-hits"))
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in no_hits)
+    earlier = reduce(DataFrame.union, hits).groupBy(key).agg(*gathered)
+    return scan(keyed.join(lookup_side(earlier), key, "left").drop(key), 0)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -170,10 +184,11 @@ def _scan(flagged: DataFrame, window_set: WindowSet) -> DataFrame:
         return np.diff(words.offsets), spans.totals(count), spans.to_arrow(count), items
 
     found = unused_name(flagged, "found")
-    schema = f"n_words bigint, n_hit bigint, hit_spans {RANGES_TYPE}, {found} array<string>"
+    schema = f"n_words bigint, n_hit bigint, hit_spans {RANGES_TYPE}, {found} {_IDS_TYPE}"
     scanned = with_computed(flagged, scan, [text_of(), F.col("hit_spans")], schema)
-    item_ids = F.sort_array(F.array_union("item_ids", F.array_compact(found)))
-    return scanned.withColumn("item_ids", item_ids).drop(found)
+    item_ids = F.array_union(F.coalesce("item_ids", F.array()), F.array_compact(found))
+    summary = {"item_ids": F.sort_array(item_ids), "contaminated": F.col("n_hit") > 0}
+    return scanned.withColumns(summary).drop(found)
 
 
 def _rolling_hashes(ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -68,7 +68,9 @@ def brute_force(text):
 @pytest.mark.parametrize("most_bytes", [10**6, 200], ids=["one broadcast", "several"])
 def test_hits_equal_a_brute_force_search(spark, most_bytes):
     flagged = flag_contamination(documents(spark, DOCUMENTS), benchmark(spark), 10, most_bytes)
-    found = flagged.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated")
+    found = flagged.selectExpr(
+        "doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"
+    )
     assert bag(found) == Counter((doc_id, *brute_force(text)) for doc_id, text in DOCUMENTS)
 
 
@@ -91,7 +93,8 @@ def test_hash_collisions_are_no_hits(monkeypatch):
 def test_spans_or_documents_are_removed_and_other_columns_stay(spark):
     rows = [(1, "Äh: short ITEM; rest"), (2, "clean"), (3, None)]
     given = with_clashing_columns(documents(spark, rows), "n_hit")
-    cut, kept = cut_contaminated(given, benchmark(spark)), drop_contaminated(given, benchmark(spark))
+    cut = cut_contaminated(given, benchmark(spark))
+    kept = drop_contaminated(given, benchmark(spark))
     assert bag(cut, "doc_id", "text") == Counter([(1, "Äh: ; rest"), *rows[1:]])
     assert bag(kept, "doc_id", "n_hit") == Counter([(2, "n_hit"), (3, "n_hit")])
     assert cut.columns == kept.columns == given.columns

@@ -88,5 +88,5 @@ def generated_findings(
         lead, shape = map(draw.choice, draw.choice(SECRETS if is_secret else LOOK_ALIKES))
         before = _FIELD.sub(fill, draw.choice(["", "{word}.\n", "{Word} {word}, {word} "]) + lead)
         quote = before[-1] if before.endswith(("'", '"')) else ""
-        after = quote + _FIELD.sub(fill, draw.choice(["", "\n{Word}", ". {Word}", " {word} {word}"]))
-        yield Sighting(before, _FIELD.sub(fill, shape), after), is_secret
+        after = _FIELD.sub(fill, draw.choice(["", "\n{Word}", ". {Word}", " {word} {word}"]))
+        yield Sighting(before, _FIELD.sub(fill, shape), quote + after), is_secret

@@ -24,7 +24,9 @@ BATCH_SIZE, TRAINING_STEPS, LEARNING_RATE = 32, 600, 0.01
 
 # Characters beyond ASCII share code 127. Classes: other, digit, lower case, upper case.
 _CODES, _ZONES = 128, 3
-_CLASS_OF = np.array([c.isdigit() + 2 * c.islower() + 3 * c.isupper() for c in map(chr, range(128))])
+_CLASS_OF = np.array(
+    [c.isdigit() + 2 * c.islower() + 3 * c.isupper() for c in map(chr, range(128))]
+)
 
 # Which rows of the embedding add up for each zone and character.
 _PARTS = np.hstack(

@@ -25,6 +25,7 @@ from smogmill.llm.secret_examples import generated_findings
 from smogmill.llm.secret_network import (
     CONTEXT_AFTER,
     CONTEXT_BEFORE,
+    WINDOW_CHARS,
     Network,
     Sighting,
     sigmoid,
@@ -75,16 +76,18 @@ def fit_secret_model(
 ) -> SecretModel:
     """Train on labelled ``findings``: (before, value, after, is_secret).
 
-    At most ``most_findings`` distinct ones are used, picked by a hash; those without a value or a
-    label are ignored. ``generated`` findings in common shapes are added, which may be 0 where
-    reviewed ones abound. A quarter of the values is held out to calibrate, and the threshold is
-    one half, or as much lower as ``target_recall`` of their secrets requires.
+    At most ``most_findings`` distinct ones are used, picked by a hash; a long value counts once for
+    each window, and findings without a value or a label are ignored. ``generated`` findings in
+    common shapes are added, which may be 0 where reviewed ones abound. A quarter of the values is
+    held out to calibrate, and the threshold is one half, or as much lower as ``target_recall`` of
+    their secrets requires.
     """
+    windows = f"(?s).{{1,{WINDOW_CHARS}}}"
     sample = (
-        findings.where((F.col("value") != "") & F.col("is_secret").isNotNull())
+        findings.where(F.col("is_secret").isNotNull())
         .select(
             F.right(text_of("before"), F.lit(CONTEXT_BEFORE)).alias("before"),
-            "value",
+            F.explode(F.regexp_extract_all("value", F.lit(windows), 0)).alias("value"),
             F.left(text_of("after"), F.lit(CONTEXT_AFTER)).alias("after"),
             F.col("is_secret").cast("boolean"),
         )
@@ -132,7 +135,7 @@ def with_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, model: SecretModel, marker: str = REDACTION) -> DataFrame:
-    """Put ``marker`` in place of each run of secret characters in ``text``; nothing else changes."""
+    """Replace each run of secret characters in ``text`` by ``marker``; null texts stay null."""
     name = unused_name(documents, "redacted")
     kernel = partial(_redacted_column, model, marker)
     redacted = with_computed(documents, kernel, [text_of()], f"{name} string")

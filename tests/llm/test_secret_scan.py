@@ -43,7 +43,8 @@ EDGE_CASES = [
 
 
 def rule_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [(*m.span(2), "assign", 6) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE)]
     spans += [(*m.span(), "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [(*m.span(), "hex", 24) for m in re.finditer("[0-9a-f]+", text)]
@@ -57,7 +58,9 @@ def as_frame(spark, findings):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [(n, f"{prose(n, 9)}password={HEX} {prose(n, 9)}mail{n}.example.com") for n in range(40)]
+    texts = [
+        (n, f"{prose(n, 9)}password={HEX} {prose(n, 9)}mail{n}.example.com") for n in range(40)
+    ]
     return fit_secret_model(rule_labelled_findings(documents(spark, texts + ODD_DOCUMENTS)))
 
 

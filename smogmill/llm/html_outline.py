@@ -33,20 +33,27 @@ CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in a class, id or role, that mark what is never part of an article.
+# What is never part of an article: tags, whole words in a class, id or role, and stems in them.
 NOISE_TAGS = set(
     "aside audio button canvas dialog footer form header iframe menu nav noscript object select "
     "svg template video".split()
 )
 NOISE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads alert aside foot gdpr modal nav promo related replies reply respond share side social "
+    "tags teaser".split()
 )
+NOISE_STEMS = (
+    "advert banner breadcrumb comment complementary consent contentinfo cookie copyright disqus "
+    "footer header login masthead menu navbar navigation newsletter notice pagination popup "
+    "sidebar signup sponsor subscri toolbar topbar widget".split()
+)
+
+# Layouts put these marks on wrappers of the whole page too, so a main or article tag lifts them.
+WRAPPER_MARKS = set("ad ads form side sidebar".split())
 
-# A container is credited with this share of each inner container's score. An article takes all of
-# it and a bonus, so that it beats its own body and keeps its headline.
+# A container is credited with this share of each inner container's score, but with all of its
+# sections'. So that a headline stays with its text, one that only adds headings takes all of it
+# too, and an article a bonus on top.
 INHERITED_SHARE, ARTICLE_BONUS = 0.6, 1.25
 
 _TAG = re.compile(
@@ -55,6 +62,7 @@ _TAG = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NOISE_STEM = re.compile(f"(?:{'|'.join(NOISE_STEMS)})(?!ary)")
 _MODIFIER = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_].*")
 
 
@@ -64,12 +72,13 @@ class Block(NamedTuple):
     container: int
     text: str
     own_chars: int
+    is_heading: bool
 
 
 class _Open(NamedTuple):
     tag: str
     container: int
-    noise: bool
+    marks: frozenset[str]
 
 
 class Outline:
@@ -81,8 +90,8 @@ class Outline:
 
     def __init__(self, html: str):
         self.parents, self.steps, self.blocks = [0], [""], []
-        self._stack, self._open = [_Open("", 0, False)], Counter()
-        self._parts, self._own_chars = [], 0
+        self._stack, self._open = [_Open("", 0, frozenset())], Counter()
+        self._parts, self._unlinked, self._links = [], [], 0
         at = 0
         while tag := _TAG.search(html, at):
             self._text(html[at : tag.start()])
@@ -130,16 +139,25 @@ class Outline:
         return " ".join(block.text for block in self.blocks if container <= block.container < end)
 
     def _scores(self) -> list[float]:
-        scores = [0.0] * len(self.parents)
-        is_article = [step.partition(".")[0] == "article" for step in self.steps]
+        prose, headings = [0] * len(self.parents), [0] * len(self.parents)
         for block in self.blocks:
-            scores[block.container] += block.own_chars
-        chars = scores.copy()
+            (headings if block.is_heading else prose)[block.container] += block.own_chars
+        scores = [float(sum(own)) for own in zip(prose, headings)]
+        largest_child = [0] * len(scores)
         for number in range(len(scores) - 1, 0, -1):
-            if is_article[number]:
-                scores[number] = ARTICLE_BONUS * chars[number]
-            chars[self.parents[number]] += chars[number]
-            scores[self.parents[number]] += INHERITED_SHARE * scores[number]
+            parent, child = self.parents[number], largest_child[number]
+            tag = self.steps[number].partition(".")[0]
+            if tag == "article":
+                scores[number] = ARTICLE_BONUS * (prose[number] + headings[number])
+            elif child and prose[child] == prose[number] and headings[child] < headings[number]:
+                scores[number] = scores[child] + headings[number] - headings[child]
+            if not largest_child[parent] or prose[number] > prose[largest_child[parent]]:
+                largest_child[parent] = number
+            prose[parent] += prose[number]
+            headings[parent] += headings[number]
+            scores[parent] += scores[number] * (
+                1 if parent and tag == "section" else INHERITED_SHARE
+            )
         return scores
 
     def _start(self, name: str, attributes: str) -> None:
@@ -151,20 +169,23 @@ class Outline:
             self._text(" ")
         if name in EMPTY or attributes.endswith("/") and name != "a":
             return
-        _, container, noise = self._stack[-1]
-        classes, marks = _read_attributes(attributes) if attributes and not noise else ([], set())
-        marks |= {name} & NOISE_TAGS
+        _, container, marks = self._stack[-1]
+        if name in ("main", "article") and marks <= WRAPPER_MARKS and not self._open["article"]:
+            marks = frozenset()
+        classes, own_marks = _read_attributes(attributes) if attributes else ([], set())
+        own_marks |= {name} & NOISE_TAGS
         # The header of an article holds its headline.
-        noise = noise or bool(marks - {"header"} if self._open["article"] else marks)
-        if name in CONTAINERS and not noise:
+        marks |= own_marks - {"header"} if self._open["article"] else own_marks
+        self._links += name == "a" and not marks
+        if name in CONTAINERS and not marks:
             self.parents.append(container)
             self.steps.append(".".join([name, *sorted({re.sub(r"\d+", "#", c) for c in classes})]))
             container = len(self.parents) - 1
-        self._stack.append(_Open(name, container, noise))
+        self._stack.append(_Open(name, container, marks))
         self._open[name] += 1
 
     def _close(self, name: str) -> None:
-        """Close the innermost such tag and all inside it. Only a stray paragraph end has an effect."""
+        """Close the innermost such tag and all inside it. A stray ``</p>`` still ends a block."""
         if name == "p":
             self._end_block()
         open_before = self._open[name]
@@ -174,18 +195,20 @@ class Outline:
             self._open[self._stack.pop().tag] -= 1
 
     def _text(self, raw: str) -> None:
-        if raw and not self._stack[-1].noise:
+        if raw and not self._stack[-1].marks:
             self._parts.append(unescape(raw))
-            self._own_chars += 0 if self._open["a"] else len(self._parts[-1].strip())
+            if not self._open["a"]:
+                self._unlinked.append(self._parts[-1])
 
     def _end_block(self) -> None:
-        if not self._parts:
-            return
-        text = " ".join("".join(self._parts).split())
-        is_menu_entry = self._open["li"] and not self._own_chars
-        if text and not is_menu_entry:
-            self.blocks.append(Block(self._stack[-1].container, text, self._own_chars))
-        self._parts, self._own_chars = [], 0
+        """Links with no words beside them are a menu, if they are several or stand in a list."""
+        if text := " ".join("".join(self._parts).split()):
+            own = "".join(self._unlinked).strip()
+            is_menu = self._links >= (1 if self._open["li"] else 2) and not re.search(r"\w", own)
+            if not is_menu:
+                is_heading = any(map(self._open.__getitem__, HEADINGS))
+                self.blocks.append(Block(self._stack[-1].container, text, len(own), is_heading))
+        self._parts, self._unlinked, self._links = [], [], 0
 
 
 def _read_attributes(attributes: str) -> tuple[list[str], set[str]]:
@@ -193,7 +216,7 @@ def _read_attributes(attributes: str) -> tuple[list[str], set[str]]:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     classes = [_MODIFIER.sub("", name) for name in values.get("class", "").split()]
     names = " ".join([*classes, values.get("id", ""), values.get("role", "")])
-    marks = NOISE_WORDS.intersection(re.findall("[a-z]+", names))
+    marks = NOISE_WORDS.intersection(re.findall("[a-z]+", names)).union(_NOISE_STEM.findall(names))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         marks.add("hidden")
     return [name for name in classes if name], marks

@@ -20,7 +20,7 @@ CLUTTERED = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></he
 <div class="body"><p>First <b>bo</b>ld\n  <a href="x>y">link</a>.<br>Next &amp;lt; &#228;<p>Second
 <div class="ad">Buy</div><script>var t="</p><p>no";</script><!-- <p>no</p> -->
 <ul><li>item<li><a href="/more">More stories</a></ul><form><p>Sign up</form>1 < 2</div>
-<section class="comments"><article><p>A reader's remark, longer than all the rest.</article></section>
+<section class="comments"><article><p>A remark, longer than all the rest.</article></section>
 </article><aside>Side</aside></div><footer>Foot</footer></body></html>"""
 
 
@@ -36,13 +36,26 @@ def own_text(page):
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
         ("<MAIN><P>a</P><P hidden>b</P><p style='display: none'>c<p>d&nbsp; e", "a d e"),
-        ("<div><section>one</section><section>two</section><section>six</section></div>", "one two six"),
+        (
+            "<div><section>one</section><section>two</section><section>seventeenth</section></div>",
+            "one two seventeenth",
+        ),
         ("<article>cut off <a href='x", "cut off"),
         ("<p>a</span></div>b<script>never closed", "ab"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
         ("<div>" * 50_000 + "deep" + "<b>" * 50_000 + "</i>" * 50_000, "deep"),
+        (
+            "<div><div><h1>Title</h1></div><div>A longer story.</div></div>Rest",
+            "Title A longer story.",
+        ),
+        ("<form><div class=sidebar-left><article>Story</article><p>Side</div></form>", "Story"),
+        ("<div>Story<div class=userComments><article>A long remark</article></div></div>", "Story"),
+        (
+            "<div class=commentary><p><a>Home</a> | <a>News</a><p><a>Source</a><p>Story",
+            "Source Story",
+        ),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_single_pages(page, text):
     assert own_text(page) == text

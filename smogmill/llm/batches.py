@@ -12,10 +12,14 @@ from pyspark.sql.types import StructType
 
 from smogmill.llm.arrays import chunks, run_offsets
 from smogmill.llm.tables import unused_name
+from smogmill.session import fill_in_settings
 
 # Kernels need some tens of bytes for each byte of text, so they get this much text at a time.
 SLICE_BYTES = 2**20
 
+# Spark's own limit of 64 MB is held several times over on its way to Python and back.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[..., Sequence]
 
@@ -32,6 +36,7 @@ def with_computed(
     ``kernel`` takes one Arrow array per input and returns one array or list per new column. The
     first input is the text by whose size batches are sliced. Only the inputs leave the JVM.
     """
+    fill_in_settings(rows.sparkSession, SMALL_BATCHES)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -50,6 +55,12 @@ def with_computed(
     return rows.withColumn(result, once).withColumns(new_columns).drop(result)
 
 
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts, in batches of a few megabytes."""
+    fill_in_settings(rows.sparkSession, SMALL_BATCHES)
+    return rows.mapInArrow(function, schema)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch of texts, or of vectors, into slices of about ``slice_bytes``; none is cut."""
     if pa.types.is_list(texts.type):

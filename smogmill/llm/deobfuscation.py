@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.llm.arrays import binary_array, expand, offsets_of, rows_of, run_offsets
-from smogmill.llm.batches import Batches, text_slices, with_computed
+from smogmill.llm.batches import Batches, map_texts, text_slices, with_computed
 from smogmill.llm.tables import text_of
 from smogmill.llm.words import ALL_BUT_WHITE_SPACE, split_words
 
@@ -114,8 +114,7 @@ class CharacterModel(NamedTuple):
 def fit_character_model(documents: DataFrame) -> CharacterModel:
     """Count the character n-grams of every ``text``. The table has a fixed size of 10 MB."""
     counts = (
-        documents.select(text_of().alias("text"))
-        .mapInArrow(_count_grams, "gram int, count bigint")
+        map_texts(documents.select(text_of().alias("text")), _count_grams, "gram int, count bigint")
         .groupBy("gram")
         .agg(F.sum("count").alias("count"))
         .toArrow()

@@ -41,6 +41,7 @@ from smogmill.llm.arrays import (
 from smogmill.llm.batches import (
     SLICE_BYTES,
     Batches,
+    map_texts,
     numpy_columns,
     text_slices,
     whole_groups,
@@ -108,8 +109,7 @@ def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     """The ranges of window starts whose anchor occurs more than once in the corpus."""
     schema = f"anchor bigint, {_PLACE}, end bigint, repeated boolean"
     return (
-        texts.select("key.*", "bytes")
-        .mapInArrow(partial(_anchor_rows, window), schema)
+        map_texts(texts.select("key.*", "bytes"), partial(_anchor_rows, window), schema)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_repeated_anchors, schema)
@@ -121,7 +121,7 @@ def _bucketed_stretches(texts: DataFrame, window: int, most_in_bucket: int) -> D
     settled, schema = [], f"anchor bigint, {_PLACE}, bytes binary"
     for percent in ANCHOR_PERCENTS:
         earliest = (
-            texts.mapInArrow(partial(_stretch_rows, window, percent), schema)
+            map_texts(texts, partial(_stretch_rows, window, percent), schema)
             .groupBy("anchor", "bytes")
             .agg(F.min(F.struct("doc", "variant", "start")).alias("place"))
             .select("anchor", "place.*", "bytes")

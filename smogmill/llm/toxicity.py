@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.llm.arrays import bytes_of, eight_bytes, list_array, mixed, rows_of
-from smogmill.llm.batches import Batches, numpy_columns, text_slices, with_computed
+from smogmill.llm.batches import Batches, map_texts, numpy_columns, text_slices, with_computed
 from smogmill.llm.deobfuscation import CharacterModel, fit_character_model, with_restored_text
 from smogmill.llm.tables import shuffle_width, text_of, unused_name
 from smogmill.llm.words import split_words
@@ -157,7 +157,7 @@ def _telling_terms(restored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     share = toxic / texts
     against = F.coalesce((texts - toxic) * F.log((1 - share) / (1 - prior)), F.lit(0))
     best = (
-        restored.mapInArrow(_count_terms, "term bigint, texts bigint, toxic bigint")
+        map_texts(restored, _count_terms, "term bigint, texts bigint, toxic bigint")
         .groupBy("term")
         .agg(F.when(share > prior, toxic * F.log(share / prior) + against).alias("evidence"))
         .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("term") != 0))

@@ -199,7 +199,7 @@ def _search(index: DataFrame, probes: DataFrame, space: _Space, k: int) -> DataF
     return (
         index.unionByName(probes)
         .withColumn("turn", 2 * F.col("part") + F.col("floor").isNotNull().cast("int"))
-        .repartition(shuffle_width(index), "part")
+        .repartitionById(shuffle_width(index), F.col("part").cast("int"))
         .sortWithinPartitions("turn", "id")
         .mapInArrow(partial(_search_parts, space, k), "query_id bigint, vec_id bigint, score double")
     )

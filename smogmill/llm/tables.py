@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogmill.operators.sizing import spread
 from smogmill.session import run_folder, session_defaults
 from smogmill.sources.tables import table_path
 
@@ -23,8 +22,14 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan the declared columns of a table, on all cores even if it is one small file."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    """Scan the declared columns of a table.
+
+    A small table in a single file may be a single row group, so it is dealt out over the cores.
+    """
+    scan = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) == 1
+    return scan.repartition(cores) if is_small else scan
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

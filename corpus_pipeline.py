@@ -7,17 +7,21 @@ a null text or id pass through like others, and an empty input gives an empty ou
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.llm.decontamination import drop_contaminated
-from smogmill.llm.packing import pack_pieces, tokenize_pieces
+from smogmill.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from smogmill.llm.queries import PACKING_VOCABULARY, is_held_out
 from smogmill.llm.secret_scan import fit_secret_model, redact_secrets, rule_labelled_findings
 from smogmill.llm.simhash import drop_near_duplicates
 from smogmill.llm.tables import read_corpus_table, stored, unused_name
 from smogmill.llm.tokenizer import tokenizer_file
 from smogmill.llm.toxicity import drop_toxic, fit_toxicity
+from smogmill.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +74,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each reads what the one before wrote to the shared folder."""
+    """Apply all stages to ``documents``; each reads the table that the one before wrote."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the sequences, as Parquet")
+    settings = parser.parse_args(arguments)
+    packed = run(build_session("corpus pipeline"), settings.data)
+    assemble_sequences(packed).write.parquet(settings.out)
+
+
+if __name__ == "__main__":
+    main()

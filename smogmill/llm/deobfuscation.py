@@ -218,10 +218,11 @@ def _other_readings(points: np.ndarray, symbols: np.ndarray, unit: np.ndarray) -
     stretch = np.repeat(runs, runs)
     repeated = inner & (np.diff(points, prepend=-1) == 0) & (symbols != MARK)
     odd = np.flatnonzero(inner & ~latin)
+    spacers = odd[np.isin(points[odd], list(map(ord, SPACERS)))]
     readings = [
         (np.flatnonzero(repeated & (stretch == 2)), _NOTHING, DOUBLE_COST),
         (np.flatnonzero(repeated & (stretch > 2)), _NOTHING, STRETCH_COST),
-        (odd[np.isin(points[odd], list(map(ord, SPACERS))) & inner[odd + 1]], _NOTHING, SPACER_COST),
+        (spacers[inner[spacers + 1]], _NOTHING, SPACER_COST),
     ]
     for written, letters in DISGUISES.items():
         at = odd[points[odd] == ord(written)]

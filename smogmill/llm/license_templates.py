@@ -59,6 +59,7 @@ _APACHE = """
     except in compliance with the License.
 """
 _MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+_RESERVATION = "[[Copyright <<holder:8>>]] All rights reserved."
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 # The GNU licences: short name, the word before "General Public License", and versions.
@@ -105,7 +106,7 @@ TEMPLATES = (
     Template("apache header", "apache-2", _APACHE),
     Template("mpl header", "mpl-2", _MPL),
     Template("unlicense text", "unlicense", _UNLICENSE),
-    Template("reservation", "all-rights-reserved", "[[Copyright <<holder:8>>]] All rights reserved"),
+    Template("reservation", "all-rights-reserved", _RESERVATION),
     _notice("mit", "MIT {{license|licence}}"),
     Template("mit tag", "mit", f"{_TAG} MIT"),
     _notice("apache-2", "Apache [[License]] [[version]] {{2|v2}} [[.0]]"),

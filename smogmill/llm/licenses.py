@@ -1,4 +1,4 @@
-"""Licence scans by template: a text matches only if all mandatory wording is there, word for word."""
+"""Licence scans by template: a text matches only if it has all the mandatory wording."""
 
 from __future__ import annotations
 

@@ -20,11 +20,12 @@ from smogmill.operators.sizing import lookup_side
 WINNING_PATHS = 3
 FEWEST_VOTES = 2
 
+_UP_TO_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
+
 
 def host_of(url: str = "url") -> Column:
     """The host of a URL in lower case, or null if it has none."""
-    host = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)", 1)
-    return F.nullif(host, F.lit(""))
+    return F.nullif(F.regexp_extract(F.lower(url), _UP_TO_HOST, 1), F.lit(""))
 
 
 def host_paths(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.llm.arrays import chunks, expand, list_array, offsets_of, run_offsets
-from smogmill.llm.batches import Batches, numpy_columns, with_computed
+from smogmill.llm.batches import Batches, Kernel, numpy_columns, with_computed
 from smogmill.llm.kd_tree import KdTree
 from smogmill.llm.tables import shuffle_width
 from smogmill.session import materialize
@@ -41,6 +41,7 @@ MOST_SAMPLED = 32_768
 
 _CELLS_PER_BLOCK = 2**21
 _ROUNDING_SLACK = 1e-9
+_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 def nearest_neighbours(
@@ -69,18 +70,9 @@ def nearest_neighbours(
     (size,) = points.unionByName(queries).agg(F.max(F.size("vector"))).first()
     directions = np.random.default_rng(0).normal(size=((size or 0) + 1, projections))
     space = _Space(directions, longest or 1.0, chi_square_quantile(confidence, projections))
+    router = _fit_router(points, count, space, rows_per_part, most_sampled)
 
-    sampled = points.orderBy(F.xxhash64("id")).limit(most_sampled)
-    sample = with_computed(sampled, space.project_column, [F.col("vector")], "at array<double>")
-    sample = pc.list_flatten(sample.select("at").toArrow()["at"]).to_numpy().reshape(-1, projections)
-    top = KdTree.fit(sample, min(math.ceil(count / rows_per_part), len(sample) // 8))
-    points = with_computed(points, partial(_cells, space, top), [F.col("vector")], "cell bigint")
-    parts = np.zeros(top.leaves, np.int64)
-    for cell, rows in points.groupBy("cell").count().collect():
-        parts[cell] = math.ceil(rows / rows_per_part)
-    router = _Router(space, top, offsets_of(parts))
-
-    def routed(rows: DataFrame, route) -> DataFrame:
+    def routed(rows: DataFrame, route: Kernel) -> DataFrame:
         inputs = [F.col("vector"), F.xxhash64("id"), F.col("floor")]
         rows = with_computed(rows, route, inputs, "parts array<bigint>", 2**16)
         return rows.select(F.explode("parts").alias("part"), "id", "vector", "floor")
@@ -154,7 +146,7 @@ class _Space(NamedTuple):
         return (list(self.project_points(self.dense(vectors))),)
 
     def reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """The squared projected distance at which the test rules out scores of ``floors`` or more."""
+        """The squared projected distance from which the test rules out scores above ``floors``."""
         cosines = floors / (np.linalg.norm(queries, axis=1) * self.longest)
         return self.quantile * (2 - 2 * cosines + _ROUNDING_SLACK)
 
@@ -194,6 +186,22 @@ class _Router(NamedTuple):
         return self.first_part[cells] + salts.to_numpy() % counts
 
 
+def _fit_router(
+    points: DataFrame, count: int, space: _Space, rows_per_part: int, most_sampled: int
+) -> _Router:
+    """Fit the top of the tree to a sample, and size its leaves by counting all points."""
+    sampled = points.orderBy(F.xxhash64("id")).limit(most_sampled)
+    sampled = with_computed(sampled, space.project_column, [F.col("vector")], "at array<double>")
+    sample = pc.list_flatten(sampled.select("at").toArrow()["at"]).to_numpy()
+    sample = sample.reshape(-1, space.directions.shape[1])
+    top = KdTree.fit(sample, min(math.ceil(count / rows_per_part), len(sample) // 8))
+    points = with_computed(points, partial(_cells, space, top), [F.col("vector")], "cell bigint")
+    parts = np.zeros(top.leaves, np.int64)
+    for cell, rows in points.groupBy("cell").count().collect():
+        parts[cell] = math.ceil(rows / rows_per_part)
+    return _Router(space, top, offsets_of(parts))
+
+
 def _search(index: DataFrame, probes: DataFrame, space: _Space, k: int) -> DataFrame:
     """Each part's points arrive first, having no floor; its queries then stream past them."""
     return (
@@ -201,7 +209,7 @@ def _search(index: DataFrame, probes: DataFrame, space: _Space, k: int) -> DataF
         .withColumn("turn", 2 * F.col("part") + F.col("floor").isNotNull().cast("int"))
         .repartitionById(shuffle_width(index), F.col("part").cast("int"))
         .sortWithinPartitions("turn", "id")
-        .mapInArrow(partial(_search_parts, space, k), "query_id bigint, vec_id bigint, score double")
+        .mapInArrow(partial(_search_parts, space, k), _FOUND)
     )
 
 
@@ -236,7 +244,8 @@ class _Part:
 
     def search(self, probes: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """Verify projected neighbours, nearest first, until each query's stopping test holds."""
-        (ids, floors), queries = numpy_columns(probes, "id", "floor"), self.space.dense(probes["vector"])
+        ids, floors = numpy_columns(probes, "id", "floor")
+        queries = self.space.dense(probes["vector"])
         reach = self.space.reach(queries, floors)
         distances = self._projected_distances(self.space.project_queries(queries), reach)
         in_order = np.argsort(distances, axis=1)

@@ -62,7 +62,8 @@ def pack_pieces(
     unplaced = pieces.drop("sequence_id", "offset")
     table = stored(unplaced.withColumn(row, F.monotonically_increasing_id()), "pieces")
     order = ["length", "doc_id", "piece", row]
-    ranked = numbered(table.where(F.col("length").between(1, capacity)).select(order), order, "rank")
+    fitting = table.where(F.col("length").between(1, capacity))
+    ranked = numbered(fitting.select(order), order, "rank")
     histogram = dict(ranked.groupBy("length").count().collect())
 
     # A slot is one length in one kind of bin, so their number is bounded by the capacity alone.

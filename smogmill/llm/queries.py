@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a data folder, as a function of (spark, data_dir)."""
+"""The operators applied to a data folder's whole tables, as functions of (spark, data_dir)."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ The suffix array of a corpus is built bucket by bucket. A window's bucket is its
 hash among the shorter strings inside it, so equal windows always meet. Neighbouring windows mostly
 share their anchor and travel together as one stretch of text.
 
-1. Only anchors are shuffled. Windows whose anchor occurs once can't repeat, and stay where they are.
+1. Only anchors are shuffled. Windows whose anchor occurs once can't repeat and never travel.
 2. The other stretches are cut out, and equal ones are reduced to the earliest before the shuffle.
    A bucket that is still crowded is cut again with longer anchors.
 3. Deep-shallow sorting orders each bucket's suffixes, which shows every window's first occurrence.
@@ -79,9 +79,9 @@ def remove_repeats(
         raise ValueError("window_bytes must be at least 8")
     texts = documents.select(document_key().alias("key"), text_of().cast("binary").alias("bytes"))
     suspects = stored(_by_document(_suspect_windows(texts, window_bytes), "suspects"), "suspects")
-    marked = texts.join(suspects, "key").select("key.*", F.lit(0).alias("start"), "bytes", "suspects")
+    marked = texts.join(suspects, "key").select("key.*", "bytes", "suspects")
     firsts = (
-        _bucketed_stretches(marked, window_bytes, most_in_bucket)
+        _bucketed_stretches(marked.withColumn("start", F.lit(0)), window_bytes, most_in_bucket)
         .repartition(shuffle_width(documents), "anchor")
         .sortWithinPartitions("anchor", "doc", "variant", "start")
         .mapInArrow(partial(_first_windows, window_bytes), f"{_PLACE}, end bigint")
@@ -224,7 +224,7 @@ def _stretch_rows(window: int, percent: int, batches: Batches) -> Batches:
 
 
 def _first_windows(window: int, batches: Batches) -> Batches:
-    """The ranges of windows that are first occurrences, from stretches sorted by anchor and place."""
+    """The ranges of first occurrences among stretches that are sorted by anchor and place."""
     for batch in whole_groups(batches, "anchor"):
         anchors, doc, variant, base = numpy_columns(batch, "anchor", "doc", "variant", "start")
         data, offsets = bytes_of(batch["bytes"])

@@ -112,7 +112,7 @@ class SegmentTree:
         while self.width > 1 and not self.chars[3]:
             levels = (2**level for level in range(1, self.width.bit_length()))
             left = [0, *(node for first in levels for node in range(first, first + first // 2))]
-            self.chars, self.tokens = ([sums[i] for i in left] for sums in (self.chars, self.tokens))
+            self.chars, self.tokens = [self.chars[i] for i in left], [self.tokens[i] for i in left]
 
 
 @dataclass
@@ -144,7 +144,7 @@ def _build_trees(encoder: SegmentEncoder, texts: pa.Array) -> tuple:
     level = np.maximum(np.frexp(node)[1] - 1, 0)
     segments_below = (widths[row] >> level) * SEGMENTS_PER_LEAF * (node > 0)
     first = encoded.offsets[row] + (node - (1 << level)) * segments_below
-    first, after = (np.minimum(at, encoded.offsets[1:][row]) for at in (first, first + segments_below))
+    first, after = np.minimum([first, first + segments_below], encoded.offsets[1:][row])
     chars, tokens = _running_sums(encoded)
     trees = (pa.array(sums[after] - sums[first], pa.int32()) for sums in (chars, tokens))
     return np.diff(tokens[encoded.offsets]), *(list_array(row, len(texts), tree) for tree in trees)
@@ -173,7 +173,8 @@ def _edit_documents(
         if segments > count * MOST_SEGMENTS_PER_LEAF:
             count = segments // SEGMENTS_PER_LEAF
         cuts = list(pairwise(first + segments * leaf // count for leaf in range(count + 1)))
-        trees[row].replace(leaves, *([before[b] - before[a] for a, b in cuts] for before in running))
+        new_chars, new_tokens = ([before[b] - before[a] for a, b in cuts] for before in running)
+        trees[row].replace(leaves, new_chars, new_tokens)
     for tree in trees:
         tree.trim()
     columns = zip(*((tree.tokens[1], tree.chars, tree.tokens) for tree in trees))

@@ -140,12 +140,13 @@ def _count_terms(batches: Batches) -> Batches:
     """In how many texts, and in how many toxic ones, each term of a slice occurs."""
     for batch in batches:
         for part in text_slices(batch["restored"]):
-            words, (toxic,) = split_words(batch["restored"][part]), numpy_columns(batch[part], "toxic")
+            words = split_words(batch["restored"][part])
+            (is_toxic,) = numpy_columns(batch[part], "toxic")
             terms, index = np.unique_inverse(_word_terms(words.values))
             keys, _ = np.unique_counts(words.places.row[:, None] << 32 | index)
             row, index = np.divmod(keys, 2**32)
-            texts, toxic = (np.bincount(i, minlength=len(terms)) for i in (index, index[toxic[row]]))
-            yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
+            toxic = np.bincount(index[is_toxic[row]], minlength=len(terms))
+            yield pa.record_batch({"term": terms, "texts": np.bincount(index), "toxic": toxic})
 
 
 def _telling_terms(restored: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -22,16 +22,18 @@ from tests.llm.corpora import (
     write_corpus,
 )
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"
+}
 BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and
-the following disclaimer.
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
 * Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution. """
-NO_ENDORSEMENT = """3. Neither the name of {} nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission."""
+NO_ENDORSEMENT = """3. Neither the name of {} nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
 
 
 def phrase_search(doc_id, text):
@@ -43,7 +45,9 @@ def phrase_search(doc_id, text):
         if words[at : at + len(phrase)] == phrase
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    return doc_id, len(words), len(places), min(
+        starts, default=None
+    ), max(starts, default=None), labels
 
 
 def test_the_query_finds_the_phrases_that_a_plain_search_finds(spark, medium_dir, tmp_path):
@@ -96,7 +100,9 @@ def random_template(draw, depth=0):
 
 def test_the_automaton_accepts_what_the_same_regular_expression_does():
     draw = random.Random(0)
-    templates = [t for t in (random_template(draw) for _ in range(60)) if not re.fullmatch(t[1], "")]
+    templates = [
+        t for t in (random_template(draw) for _ in range(60)) if not re.fullmatch(t[1], "")
+    ]
     texts = ["".join(draw.choices("abcd", k=draw.randint(0, 14))) for _ in range(40)]
     words = split_words(pa.array([" ".join(text) for text in texts]))
     expected = {

@@ -23,7 +23,9 @@ def recall(found, vectors, query_ids, k):
         assert [row["rank"] for row in rows] == list(range(1, k + 1))
         assert [row.score for row in rows] == pytest.approx([scores[r.vec_id] for r in rows], 1e-12)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        hits += len({r.vec_id for r in rows} & set(sorted(scores, key=lambda i: (-scores[i], i))[:k]))
+        hits += len(
+            {r.vec_id for r in rows} & set(sorted(scores, key=lambda i: (-scores[i], i))[:k])
+        )
     return hits / (k * len(query_ids))
 
 

@@ -57,7 +57,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, many_partition
     pieces = tokenize_pieces(with_clashing_columns(documents(spark, rows), "pieces"), path, 64)
     packed = pack_pieces(with_clashing_columns(pieces, "offset"), 64)
     assert_clashing_columns_kept(packed)
-    placed, sequences = packed.collect(), {r.sequence_id: r for r in assemble_sequences(packed).collect()}
+    placed = packed.collect()
+    sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert sorted(sequences) == list(range(count_gapless_sequences(placed, 64)))
     read_back = Counter(
         (*row[:4], sequences[row.sequence_id].token_ids[4 * row.offset :][: 4 * row.length])
@@ -93,10 +94,14 @@ def test_configurations_solve_the_case_on_which_best_fit_alone_wastes_two_ninths
 def test_a_plan_holds_every_item_once_at_any_scale(seed):
     draw = random.Random(seed)
     capacity, most = draw.choice([1, 7, 100, 300]), draw.choice([1, 20, 10**10])
-    histogram = {draw.randint(1, capacity): draw.randint(1, most) for _ in range(draw.randint(1, 200))}
+    histogram = {
+        draw.randint(1, capacity): draw.randint(1, most) for _ in range(draw.randint(1, 200))
+    }
     planned = Counter()
     for bins in plan_bins(histogram, capacity, groups=draw.choice([1, 8, 64])):
-        assert 0 <= bins.free == capacity - sum(length * repeats for length, repeats in bins.contents)
+        assert 0 <= bins.free == capacity - sum(
+            length * repeats for length, repeats in bins.contents
+        )
         for length, repeats in bins.contents:
             planned[length] += repeats * bins.count
     assert planned == histogram

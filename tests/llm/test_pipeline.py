@@ -43,7 +43,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     }
     masked = "the password=[REDACTED] is here"
     assert docs.where("doc_id = 204").select("text", "n_chars").collect() == [(masked, len(masked))]
-    assert bag(corpus_pipeline.run(spark, folder).where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+    packed = corpus_pipeline.run(spark, folder)
+    assert bag(packed.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+
+
+def test_the_command_line_writes_sequences(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "a"), (2, "a b c d")])
+    corpus_pipeline.main(["--data", folder, "--out", f"{folder}/out"])
+    (sequence,) = spark.read.parquet(f"{folder}/out").collect()
+    assert (sequence.offsets, len(sequence.token_ids)) == ([0, 5], 4 * 7)
 
 
 @pytest.mark.parametrize(

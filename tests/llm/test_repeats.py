@@ -52,7 +52,9 @@ def assert_equals_brute_force(spark, rows, window=100, **options):
 def test_the_query_equals_brute_force(spark, medium_dir):
     expected = Counter(
         (doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in brute_force(table_rows(medium_dir, "documents", "doc_id", "text"))
+        for doc_id, size, runs, kept in brute_force(
+            table_rows(medium_dir, "documents", "doc_id", "text")
+        )
     )
     assert bag(queries.repeated_bytes(spark, medium_dir)) == expected
 
@@ -104,7 +106,9 @@ def test_other_columns_stay_and_a_cut_character_is_marked(spark):
     assert bag(cut, "kept_text") == Counter([("0123456ä",), ("x\N{REPLACEMENT CHARACTER}!",)])
 
 
-@pytest.mark.parametrize("length, shallow_depth", [(8, 16), (100, 16), (100, 0), (37, 8), (37, 999)])
+@pytest.mark.parametrize(
+    "length, shallow_depth", [(8, 16), (100, 16), (100, 0), (37, 8), (37, 999)]
+)
 def test_suffixes_are_sorted_within_their_buckets(length, shallow_depth):
     random_bytes = np.random.default_rng(length)
     data = np.tile(random_bytes.choice([0, 97, 255], 41), 90).astype(np.uint8)

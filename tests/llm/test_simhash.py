@@ -51,7 +51,9 @@ def brute_force(rows):
     group = components(prints, close_pairs(prints))
 
     def least_id(value):
-        return min((i for i, other in printed if other in group[value] and i is not None), default=None)
+        return min(
+            (i for i, other in printed if other in group[value] and i is not None), default=None
+        )
 
     return Counter((doc_id, f"{value:016x}", least_id(value)) for doc_id, value in printed)
 

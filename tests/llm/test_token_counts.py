@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from smogmill.llm.tokenizer import SegmentEncoder, tokenizer_file
+from smogmill.llm import tokenizer as segments
 from smogmill.llm.token_counts import EDITS_TYPE, apply_edits, with_edits, with_token_trees
+from smogmill.llm.tokenizer import SegmentEncoder, tokenizer_file
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_clashing_columns_kept,
@@ -42,10 +43,13 @@ def whole_ids(name, texts):
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-def test_segments_encode_like_whole_texts(name):
-    draw = random.Random(0)
-    texts = [tricky_text(draw, 30) for _ in range(5_000)]
-    encoded = SegmentEncoder(tokenizer_file(name)).encode(pa.array(texts))
+def test_segments_encode_like_whole_texts_whatever_is_remembered(name, monkeypatch):
+    monkeypatch.setattr(segments, "MOST_REMEMBERED_BYTES", 20_000)
+    draw, letters = random.Random(0), [" "] * 9 + [c for c in map(chr, range(400)) if c.isalpha()]
+    texts = [tricky_text(draw, 30) + "".join(draw.choices(letters, k=3)) for _ in range(5_000)]
+    encoder = SegmentEncoder(tokenizer_file(name))
+    encoder.encode(pa.array(texts[::2]))
+    encoded = encoder.encode(pa.array(texts))
     ids = encoded.ids.to_pylist()
     joined = [b"".join(ids[a:b]) for a, b in zip(encoded.offsets, encoded.offsets[1:])]
     assert [memoryview(data).cast("I").tolist() for data in joined] == whole_ids(name, texts)
@@ -69,7 +73,9 @@ def test_counts_and_trees_stay_exact_over_successive_edits(spark, name):
         for _ in range(3):
             cuts = sorted(draw.choices(range(len(current) + 1), k=2 * draw.randint(0, 4)))
             ends = [draw.choice([a, min(a + 1, b), b]) for a, b in zip(cuts[::2], cuts[1::2])]
-            edits = [(a, b, tricky_text(draw, draw.choice([0, 2, 900]))) for a, b in zip(cuts[::2], ends)]
+            edits = [
+                (a, b, tricky_text(draw, draw.choice([0, 2, 900]))) for a, b in zip(cuts[::2], ends)
+            ]
             for start, end, replacement in reversed(edits):
                 current = current[:start] + replacement + current[end:]
             steps.append(edits)
@@ -90,7 +96,9 @@ def test_counts_and_trees_stay_exact_over_successive_edits(spark, name):
 def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(spark):
     path, text = tokenizer_file(VOCABULARIES[0]), prose(0, 300_000)
     schema = "doc_id bigint, start bigint, end bigint, replacement string"
-    edits = frame(spark, schema, [(1, 70_000, 70_003, "new")] * 2 + [(3, 0, 1, "x"), (None, 0, 1, "x")])
+    edits = frame(
+        spark, schema, [(1, 70_000, 70_003, "new")] * 2 + [(3, 0, 1, "x"), (None, 0, 1, "x")]
+    )
     given = with_clashing_columns(documents(spark, [(1, text), (2, "same")]), "N_TOKENS", "edits")
     edited = apply_edits(with_edits(with_token_trees(given, path), edits), path)
     long, untouched = edited.select("doc_id", "n_tokens", "n_reencoded").orderBy("doc_id").collect()
@@ -112,7 +120,8 @@ def test_odd_edits_have_defined_results(spark):
         ([(3, 3, "2"), (3, 3, "1")], "abc21def"),
         ([(0, 6, "")], ""),
     ]
-    path, schema = tokenizer_file(VOCABULARIES[0]), f"text string, edits {EDITS_TYPE}, wanted string"
+    path = tokenizer_file(VOCABULARIES[0])
+    schema = f"text string, edits {EDITS_TYPE}, wanted string"
     given = frame(spark, schema, [("abcdef", *case) for case in cases]).coalesce(1)
     edited = apply_edits(with_token_trees(given, path), path)
     assert bag(edited, "text", "wanted") == Counter((wanted, wanted) for _, wanted in cases)

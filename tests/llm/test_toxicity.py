@@ -45,7 +45,9 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def text_with(seed, *words):
-    return "".join(prose(10 * seed + n, 25) + f"{word} " for n, word in enumerate([*words, "hello"]))
+    return "".join(
+        prose(10 * seed + n, 25) + f"{word} " for n, word in enumerate([*words, "hello"])
+    )
 
 
 CORPUS = [

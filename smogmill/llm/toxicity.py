@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.llm.arrays import bytes_of, eight_bytes, list_array, mixed, rows_of
+from smogmill.llm.arrays import (
+    bytes_of,
+    eight_bytes,
+    expand,
+    list_array,
+    mixed,
+    offsets_of,
+    rows_of,
+)
 from smogmill.llm.batches import Batches, map_texts, numpy_columns, text_slices, with_computed
 from smogmill.llm.deobfuscation import CharacterModel, fit_character_model, with_restored_text
 from smogmill.llm.tables import shuffle_width, text_of, unused_name
@@ -35,6 +43,9 @@ LEAST_EVIDENCE = 3.0
 # A term's strength is its count per USUAL_WORDS to this power; short texts count as FEWEST_WORDS.
 DAMPING, USUAL_WORDS, FEWEST_WORDS = 0.75, 200, 50
 
+# A longer text is scored in equal passages, so that much clean text can't hide a toxic part.
+PASSAGE_WORDS = 1_000
+
 # The hazard of a text without any toxic term.
 LEAK = 0.005
 
@@ -50,9 +61,16 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        row, term, strength = _strengths(self.characters.restore(texts), self.terms)
-        return -np.expm1(-LEAK - np.bincount(row, strength * self.weights[term], len(texts)))
+        """The probability that each text is toxic, which is that of its worst passage."""
+        words = split_words(self.characters.restore(texts))
+        sizes = np.diff(words.offsets)
+        counts = sizes // PASSAGE_WORDS + 1
+        row = rows_of(counts)
+        starts = words.offsets[row] + expand(0 * counts, counts) * sizes[row] // counts[row]
+        lengths = np.diff(starts, append=len(words.values))
+        passage, term, strength = _strengths(words.values, lengths, self.terms)
+        hazards = np.bincount(passage, strength * self.weights[term], len(row))
+        return -np.expm1(-LEAK - np.maximum.reduceat(hazards, offsets_of(counts)[:-1]))
 
 
 def fit_toxicity(
@@ -118,20 +136,20 @@ def _word_terms(words: pa.Array) -> np.ndarray:
     return np.stack([mixed(mixed(head) + tail), *stems], axis=1).view(np.int64)
 
 
-def _strengths(restored: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The row, the index and the strength of each of the ``terms`` that occurs in a text."""
-    words = split_words(restored)
-    found = _word_terms(words.values)
+def _strengths(words: pa.Array, lengths: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For rows of ``lengths`` words: the row, index and strength of each term found in one."""
+    found = _word_terms(words)
     known = pc.index_in(found.ravel(), pa.array(terms)).fill_null(-1).to_numpy()
     at = np.flatnonzero(known >= 0)
-    keys, counts = np.unique_counts(words.places.row[at // found.shape[1]] << 32 | known[at])
+    keys, counts = np.unique_counts(rows_of(lengths)[at // found.shape[1]] << 32 | known[at])
     row, term = np.divmod(keys, 2**32)
-    size = np.maximum(np.diff(words.offsets), FEWEST_WORDS) / USUAL_WORDS
+    size = np.maximum(lengths, FEWEST_WORDS) / USUAL_WORDS
     return row, term, (counts / size[row]) ** DAMPING
 
 
 def _term_lists(terms: np.ndarray, restored: pa.Array) -> list[pa.Array]:
-    row, term, strength = _strengths(restored, terms)
+    words = split_words(restored)
+    row, term, strength = _strengths(words.values, np.diff(words.offsets), terms)
     columns = term.astype(np.int32), strength.astype(np.float32)
     return [list_array(row, len(restored), pa.array(column)) for column in columns]
 

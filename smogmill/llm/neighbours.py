@@ -33,8 +33,12 @@ from smogmill.session import materialize
 NEIGHBOURS = 20
 PROJECTIONS = 12
 CONFIDENCE = 0.97
-ROWS_PER_PART = 8_192
-ROWS_PER_LEAF = 128
+
+# A query is sent once for each part in its reach, so parts grow with the root of the index size.
+FEWEST_PER_PART, MOST_PER_PART = 2**13, 2**17
+
+# A part's tree has up to this many leaves, and a search of it verifies in as many steps.
+LEAVES_PER_PART = 128
 
 # The top of the tree is fitted on the projections of at most this many vectors.
 MOST_SAMPLED = 32_768
@@ -50,7 +54,7 @@ def nearest_neighbours(
     k: int = NEIGHBOURS,
     confidence: float = CONFIDENCE,
     projections: int = PROJECTIONS,
-    rows_per_part: int = ROWS_PER_PART,
+    rows_per_part: int | None = None,
     most_sampled: int = MOST_SAMPLED,
 ) -> DataFrame:
     """For each of ``queries``, the ``k`` of ``vectors`` found to have the largest inner product.
@@ -70,6 +74,8 @@ def nearest_neighbours(
     (size,) = points.unionByName(queries).agg(F.max(F.size("vector"))).first()
     directions = np.random.default_rng(0).normal(size=((size or 0) + 1, projections))
     space = _Space(directions, longest or 1.0, chi_square_quantile(confidence, projections))
+    if rows_per_part is None:
+        rows_per_part = min(max(32 * math.isqrt(count), FEWEST_PER_PART), MOST_PER_PART)
     router = _fit_router(points, count, space, rows_per_part, most_sampled)
 
     def routed(rows: DataFrame, route: Kernel) -> DataFrame:
@@ -235,7 +241,8 @@ class _Part:
     def __init__(self, space: _Space, points: pa.RecordBatch):
         vectors = space.dense(points["vector"])
         projected = space.project_points(vectors)
-        self.space, self.tree = space, KdTree.fit(projected, len(points) // ROWS_PER_LEAF)
+        self.step = max(len(points), FEWEST_PER_PART) // LEAVES_PER_PART
+        self.space, self.tree = space, KdTree.fit(projected, len(points) // self.step)
         leaves = self.tree.leaf_of(projected)
         order = np.argsort(leaves, kind="stable")
         self.leaf_offsets = offsets_of(np.bincount(leaves, minlength=self.tree.leaves))
@@ -250,7 +257,7 @@ class _Part:
         distances = self._projected_distances(self.space.project_queries(queries), reach)
         in_order = np.argsort(distances, axis=1)
         scores, best = np.full(distances.shape, -np.inf), np.full((len(ids), k), -np.inf)
-        active, step = np.arange(len(ids)), max(k, 64)
+        active, step = np.arange(len(ids)), max(k, self.step)
         for done in range(0, len(self.ids), step):
             active = active[distances[active, in_order[active, done]] <= reach[active]]
             if not len(active):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
@@ -62,6 +62,7 @@ _TAG = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _NOISE_STEM = re.compile(f"(?:{'|'.join(NOISE_STEMS)})(?!ary)")
 _MODIFIER = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_].*")
 
@@ -92,7 +93,7 @@ class Outline:
         self.parents, self.steps, self.blocks = [0], [""], []
         self._stack, self._open = [_Open("", 0, frozenset())], Counter()
         self._parts, self._unlinked, self._links = [], [], 0
-        at = 0
+        at, html = 0, _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
         while tag := _TAG.search(html, at):
             self._text(html[at : tag.start()])
             at, name = tag.end(), (tag[2] or "").lower()
@@ -108,19 +109,15 @@ class Outline:
 
     def best_container(self, paths: Sequence[str] = ()) -> int:
         """The best-scoring container on the first of ``paths`` that holds text, or of the page."""
-        scores = self._scores()
+        scores, children = self._scores(), defaultdict(list)
+        for number, edge in enumerate(zip(self.parents, self.steps)):
+            children[edge].append(number)
         for path in paths:
-            reached = {0}
+            reached = [0]
             for step in path.split():
-                reached = {
-                    number
-                    for number, parent in enumerate(self.parents)
-                    if parent in reached and self.steps[number] == step
-                }
-                if not reached:
-                    break
+                reached = [child for parent in reached for child in children[parent, step]]
             if any(scores[number] for number in reached):
-                return max(sorted(reached), key=scores.__getitem__)
+                return max(reached, key=scores.__getitem__)
         return max(range(len(scores)), key=scores.__getitem__)
 
     def path(self, container: int) -> str:

@@ -61,6 +61,12 @@ def test_single_pages(page, text):
     assert own_text(page) == text
 
 
+def test_a_very_deep_path_and_an_endless_reference_are_no_obstacle():
+    outline = Outline("<div>" * 50_000 + f"a&#{'9' * 5_000};")
+    path = outline.path(outline.best_container())
+    assert outline.text(outline.best_container([path])) == "a\N{REPLACEMENT CHARACTER}"
+
+
 def layout(number, story):
     teaser = "Unmarked words about the site that outweigh a short story."
     return f'<div class="left">{teaser}</div><div class="story-{number} wide"><p>{story}</div>'

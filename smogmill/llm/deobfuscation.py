@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.llm.arrays import binary_array, expand, offsets_of, rows_of, run_offsets
+from smogmill.llm.arrays import binary_array, chunks, expand, offsets_of, rows_of, run_offsets
 from smogmill.llm.batches import Batches, map_texts, text_slices, with_computed
 from smogmill.llm.tables import text_of
 from smogmill.llm.words import ALL_BUT_WHITE_SPACE, split_words
@@ -46,6 +46,7 @@ MOST_SYMBOL_COST = 12.0
 # Longer runs without white space are decoded in parts of this many characters.
 LATTICE_CHARS = 64
 
+_ARCS_PER_BLOCK = 2**17
 _FIRST_LETTER = 3
 _CONTEXTS = SYMBOLS ** (ORDER - 1)
 _NOTHING = -1
@@ -73,24 +74,30 @@ class CharacterModel(NamedTuple):
         at = np.flatnonzero(open_to_doubt[unit])
         if not len(at):
             return units
-        arcs = _Arcs(*map(np.concatenate, zip((at, points[at], np.zeros(len(at))), arcs)))
+        arcs = _Arcs(at, points[at], np.zeros(len(at))).joined_by(arcs)
         place = np.arange(len(points)) - offsets_of(lengths)[unit]
         is_last = (place == lengths[unit] - 1) | (place % LATTICE_CHARS == LATTICE_CHARS - 1)
-        read = self._viterbi(arcs, at[place[at] % LATTICE_CHARS == 0], is_last)[at]
+        starts, read = at[place[at] % LATTICE_CHARS == 0], np.full(len(points), _NOTHING)
+        arc_offsets = offsets_of(np.bincount(arcs.at, minlength=len(points)))
+        for block in chunks(np.diff(arc_offsets[starts], append=len(arcs.at)), _ARCS_PER_BLOCK):
+            path = self._viterbi(arcs, arc_offsets, starts[block], is_last)
+            read[arcs.at[path]] = arcs.point[path]
+        read = read[at]
         read[place[at] == lengths[unit[at]] - 1] = ord("\n")
         words = read[read != _NOTHING].astype("<u4").tobytes().decode("utf-32-le").split("\n")
         return pc.replace_with_mask(units, pa.array(open_to_doubt), pa.array(words[:-1]))
 
-    def _viterbi(self, arcs: _Arcs, starts: np.ndarray, is_last: np.ndarray) -> np.ndarray:
-        """The code point read at each position, decoding all lattices in step."""
-        at, points, costs = (values[np.argsort(arcs.at, kind="stable")] for values in arcs)
-        fan = np.bincount(at, minlength=len(is_last))
-        first_arc = offsets_of(fan)
+    def _viterbi(
+        self, arcs: _Arcs, arc_offsets: np.ndarray, starts: np.ndarray, is_last: np.ndarray
+    ) -> np.ndarray:
+        """The arcs of the cheapest path through each lattice, decoding all of them in step."""
+        at, points, costs = arcs
         position, context, cost = starts, np.zeros(len(starts), np.int64), np.zeros(len(starts))
         going, trail = np.arange(len(starts)), []
         while len(going):
-            parent = np.repeat(going, fan[position[going]])
-            arc = expand(first_arc[position[going]], fan[position[going]])
+            first_arc = arc_offsets[position[going]]
+            fan = arc_offsets[position[going] + 1] - first_arc
+            parent, arc = np.repeat(going, fan), expand(first_arc, fan)
             symbol, silent = self.symbols[points[arc]], points[arc] == _NOTHING
             gram = context[parent] * SYMBOLS + symbol
             cost = cost[parent] + costs[arc] + np.where(silent, 0, self.costs[gram])
@@ -103,12 +110,12 @@ class CharacterModel(NamedTuple):
             trail.append((parent[best], arc))
             position, going = at[arc] + 1, np.flatnonzero(~is_last[at[arc]])
 
-        read, chosen = np.full(len(is_last), _NOTHING), np.zeros(0, np.int64)
+        path, chosen = [], np.zeros(0, np.int64)
         for parent, arc in reversed(trail):
             chosen = np.r_[chosen, np.flatnonzero(is_last[at[arc]])]
-            read[at[arc[chosen]]] = points[arc[chosen]]
+            path.append(arc[chosen])
             chosen = parent[chosen]
-        return read
+        return np.concatenate(path)
 
 
 def fit_character_model(documents: DataFrame) -> CharacterModel:
@@ -139,6 +146,12 @@ class _Arcs(NamedTuple):
     point: np.ndarray
     cost: np.ndarray
 
+    def joined_by(self, others: _Arcs) -> _Arcs:
+        """These and the other readings, in order of position."""
+        both = _Arcs(*map(np.concatenate, zip(self, others)))
+        by_position = np.argsort(both.at, kind="stable")
+        return _Arcs(*(values[by_position] for values in both))
+
 
 def _restore_column(model: CharacterModel, texts: pa.Array) -> tuple[pa.Array]:
     return (model.restore(texts),)
@@ -224,8 +237,10 @@ def _other_readings(points: np.ndarray, symbols: np.ndarray, unit: np.ndarray) -
         (np.flatnonzero(repeated & (stretch > 2)), _NOTHING, STRETCH_COST),
         (spacers[inner[spacers + 1]], _NOTHING, SPACER_COST),
     ]
+    # No word has a letter three times in a row, so only the first two of a run can stand for one.
+    signs = odd[~(repeated[odd] & repeated[odd - 1])]
     for written, letters in DISGUISES.items():
-        at = odd[points[odd] == ord(written)]
+        at = signs[points[signs] == ord(written)]
         readings += [(at, ord(letter), DISGUISE_COST) for letter in letters]
     places, read, costs = zip(*readings)
     counts = list(map(len, places))

@@ -105,7 +105,7 @@ def test_disguised_insults_score_like_plain_ones(model):
 
 
 def test_the_end_of_a_very_long_text_counts(model):
-    long = prose(1, 150_000) + "x1" * 5_000
+    long = prose(1, 150_000) + "x1" * 50_000 + "*" * 500_000
     clean, toxic = model.score(pa.array([long, long + " idiot moron"]))
     assert clean < 0.5 < toxic
 

@@ -20,6 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from smogmill.llm.arrays import (
     chunks,
     eight_bytes,
     expand,
+    list_array,
     mixed,
     offsets_of,
     rows_at,
@@ -79,20 +81,21 @@ def remove_repeats(
         raise ValueError("window_bytes must be at least 8")
     texts = documents.select(document_key().alias("key"), text_of().cast("binary").alias("bytes"))
     suspects = stored(_by_document(_suspect_windows(texts, window_bytes), "suspects"), "suspects")
-    marked = texts.join(suspects, "key").select("key.*", "bytes", "suspects")
-    firsts = (
-        _bucketed_stretches(marked.withColumn("start", F.lit(0)), window_bytes, most_in_bucket)
+    regions = stored(_suspect_regions(texts.join(suspects, "key"), window_bytes), "regions")
+    sorted_windows = (
+        _bucketed_stretches(regions, window_bytes, most_in_bucket)
         .repartition(shuffle_width(documents), "anchor")
         .sortWithinPartitions("anchor", "doc", "variant", "start")
         .mapInArrow(partial(_first_windows, window_bytes), f"{_PLACE}, end bigint")
     )
+    firsts = stored(_by_document(sorted_windows, "firsts"), "firsts")
 
     key, windows = unused_name(documents, "key"), unused_name(documents, "windows")
-    verdicts = suspects.join(_by_document(firsts, "firsts"), "key", "left").select(
+    marks = suspects.join(firsts, "key", "left").select(
         F.col("key").alias(key), F.struct("suspects", "firsts").alias(windows)
     )
     cut = with_computed(
-        documents.withColumn(key, document_key()).join(verdicts, key, "left"),
+        documents.withColumn(key, document_key()).join(marks, key, "left"),
         partial(_cut_later_windows, window_bytes),
         [text_of(), F.col(windows)["suspects"], F.col(windows)["firsts"]],
         f"removed_spans {RANGES_TYPE}, kept binary",
@@ -116,8 +119,16 @@ def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _suspect_regions(marked: DataFrame, window: int) -> DataFrame:
+    """The place and the bytes of each longest run of suspect windows."""
+    inputs = [F.col("bytes"), F.col("suspects")]
+    schema = "regions array<struct<start: bigint, bytes: binary>>"
+    cut = with_computed(marked, partial(_cut_regions, window), inputs, schema)
+    return cut.select("key.*", F.inline("regions"))
+
+
 def _bucketed_stretches(texts: DataFrame, window: int, most_in_bucket: int) -> DataFrame:
-    """The distinct stretches of suspect windows at their earliest places, in bounded buckets."""
+    """The distinct stretches of the texts at their earliest places, in bounded buckets."""
     settled, schema = [], f"anchor bigint, {_PLACE}, bytes binary"
     for percent in ANCHOR_PERCENTS:
         earliest = (
@@ -130,8 +141,7 @@ def _bucketed_stretches(texts: DataFrame, window: int, most_in_bucket: int) -> D
         settled.append(calm)
         if crowded is None:
             break
-        end = F.length("bytes") - window + 1
-        texts = crowded.withColumn("suspects", F.array(F.struct(F.lit(0), end)).cast(RANGES_TYPE))
+        texts = crowded
     else:
         settled.append(crowded)
     return reduce(DataFrame.unionByName, settled)
@@ -199,28 +209,34 @@ def _repeated_anchors(batches: Batches) -> Batches:
         carried = [rows[-1:]]
 
 
+def _cut_regions(window: int, texts: pa.Array, suspects: pa.Array) -> tuple[pa.Array]:
+    data, offsets = bytes_of(texts)
+    row, start, end = Ranges.from_arrow(suspects).merged()
+    content = _excerpts(data, offsets[row] + start, end - start + window - 1)
+    regions = pa.StructArray.from_arrays([start, content], ["start", "bytes"])
+    return (list_array(row, len(texts), regions),)
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return binary_array(data[expand(starts, sizes)], offsets_of(sizes))
+
+
 def _stretch_rows(window: int, percent: int, batches: Batches) -> Batches:
-    """The bytes under each run of suspect windows."""
+    """The bytes under each run of windows. Stretches overlap, so they are cut out in blocks."""
     for batch in batches:
         for part in text_slices(batch["bytes"]):
-            texts = batch[part]
-            doc, variant, base = numpy_columns(texts, "doc", "variant", "start")
-            data, offsets = bytes_of(texts["bytes"])
-            anchors, runs = _anchored_runs(texts["bytes"], window, percent)
-            at = offsets[runs.row] + runs.start
-            wanted = np.flatnonzero(Ranges.from_arrow(texts["suspects"]).to_mask(offsets)[at])
+            doc, variant, base = numpy_columns(batch[part], "doc", "variant", "start")
+            data, offsets = bytes_of(batch["bytes"][part])
+            anchors, runs = _anchored_runs(batch["bytes"][part], window, percent)
             sizes = runs.end - runs.start + window - 1
-            for run in (wanted[block] for block in chunks(sizes[wanted], SLICE_BYTES)):
-                row, content = runs.row[run], data[expand(at[run], sizes[run])]
-                yield pa.record_batch(
-                    {
-                        "anchor": anchors[run],
-                        "doc": doc[row],
-                        "variant": variant[row],
-                        "start": base[row] + runs.start[run],
-                        "bytes": binary_array(content, offsets_of(sizes[run])),
-                    }
-                )
+            for run in chunks(sizes, SLICE_BYTES):
+                row, start = runs.row[run], runs.start[run]
+                content = _excerpts(data, offsets[row] + start, sizes[run])
+                place = {"doc": doc[row], "variant": variant[row], "start": base[row] + start}
+                stretches = pa.record_batch({"anchor": anchors[run], **place, "bytes": content})
+                # Periodic text repeats one stretch over and over, and only the first can matter.
+                is_new = (np.diff(row) > 0) | np.asarray(pc.not_equal(content[1:], content[:-1]))
+                yield stretches.filter(np.r_[True, is_new])
 
 
 def _first_windows(window: int, batches: Batches) -> Batches:

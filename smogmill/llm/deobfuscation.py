@@ -103,9 +103,7 @@ class CharacterModel(NamedTuple):
             cost = cost[parent] + costs[arc] + np.where(silent, 0, self.costs[gram])
             context = np.where(silent, context[parent], gram % _CONTEXTS * (symbol != BOUNDARY))
             context[is_last[at[arc]]] = 0
-            state = at[arc] * _CONTEXTS + context
-            by_state = np.lexsort((cost, state))
-            best = by_state[run_offsets(state[by_state])[:-1]]
+            best = _cheapest_per_state(at[arc] * _CONTEXTS + context, cost)
             arc, context, cost = arc[best], context[best], cost[best]
             trail.append((parent[best], arc))
             position, going = at[arc] + 1, np.flatnonzero(~is_last[at[arc]])
@@ -153,6 +151,14 @@ class _Arcs(NamedTuple):
         return _Arcs(*(values[by_position] for values in both))
 
 
+def _cheapest_per_state(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The index of each state's cheapest path, the first of equals. States come nearly sorted."""
+    order = np.argsort(states, kind="stable")
+    runs, costs = run_offsets(states[order]), costs[order]
+    cheapest = order[costs == np.repeat(np.minimum.reduceat(costs, runs[:-1]), np.diff(runs))]
+    return cheapest[run_offsets(states[cheapest])[:-1]]
+
+
 def _restore_column(model: CharacterModel, texts: pa.Array) -> tuple[pa.Array]:
     return (model.restore(texts),)
 

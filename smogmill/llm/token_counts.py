@@ -61,7 +61,7 @@ def apply_edits(counted: DataFrame, tokenizer_path: str, edits: str = "edits") -
     came in. Edits apply in order of place, ties in list order; one that overlaps an earlier edit
     begins where that ended, and places beyond the text are moved to its edge. A null list, edit or
     ``start`` changes nothing, a null ``end`` inserts, and a null ``replacement`` deletes. A null
-    text is edited, and returned, as an empty one.
+    text is edited, and returned, as an empty one. A row without a tree is counted afresh.
     """
     inputs = [text_of(), F.col("tree_chars"), F.col("tree_tokens"), F.col(edits).cast(EDITS_TYPE)]
     kernel = partial(_edit_documents, SegmentEncoder(tokenizer_path))
@@ -155,10 +155,15 @@ def _edit_documents(
 ) -> tuple:
     texts = texts.to_pylist()
     sums = zip(chars.to_numpy(zero_copy_only=False), tokens.to_numpy(zero_copy_only=False))
-    trees = [SegmentTree(char_sums.tolist(), token_sums.tolist()) for char_sums, token_sums in sums]
-    touched, rewritten, reencoded = [], [], [0] * len(texts)
-    for row, wanted in enumerate(edits.to_pylist()):
+    trees, touched, rewritten, reencoded = [], [], [], [0] * len(texts)
+    for row, (wanted, (char_sums, token_sums)) in enumerate(zip(edits.to_pylist(), sums)):
         ordered = _in_order(wanted or [], len(texts[row]))
+        if char_sums is None or token_sums is None:
+            # One leaf for the whole text, which even an empty edit then touches.
+            trees.append(SegmentTree([0, len(texts[row])], [0, 0]))
+            ordered = ordered or [(0, 0, "")]
+        else:
+            trees.append(SegmentTree(char_sums.tolist(), token_sums.tolist()))
         # From right to left, so that a region which gains leaves doesn't renumber the others.
         for region in reversed(_touched_regions(trees[row], ordered)):
             touched.append((row, region.leaves))

@@ -125,3 +125,11 @@ def test_odd_edits_have_defined_results(spark):
     given = frame(spark, schema, [("abcdef", *case) for case in cases]).coalesce(1)
     edited = apply_edits(with_token_trees(given, path), path)
     assert bag(edited, "text", "wanted") == Counter((wanted, wanted) for _, wanted in cases)
+
+
+def test_a_row_without_a_tree_is_counted_afresh(spark):
+    texts = [prose(0, 500), None]
+    schema = f"text string, edits {EDITS_TYPE}, tree_chars array<int>, tree_tokens array<int>"
+    given = frame(spark, schema, [{"text": text} for text in texts])
+    counted = apply_edits(given, tokenizer_file(VOCABULARIES[0])).collect()
+    assert [row.n_tokens for row in counted] == list(map(len, whole_ids(VOCABULARIES[0], texts)))

@@ -11,6 +11,7 @@ from smogmill.functions.matching import NameMatch
 from smogmill.functions.values import HIGHEST_VALUE, LOWEST_VALUE
 from smogmill.operators.layers import merge_layers, merge_nested_maps
 from smogmill.operators.rows import refuse_any, row_per_variant
+from smogmill.operators.sizing import lookup_side
 from smogmill.plans.catalogue.crawls import newest_records
 from smogmill.session import materialize
 from smogmill.sources.tables import read_table
@@ -49,8 +50,8 @@ def merge_group_limits(
     """
     places = newest_records(catalogue, *group_by)
     places = places.select(F.col("id").cast("string").alias("station_id"), *group_by)
-    grouped = settings.withColumnRenamed("name", "layer").join(places, "station_id", "left")
-    grouped = materialize(grouped)
+    layers = settings.withColumnRenamed("name", "layer")
+    grouped = materialize(layers.join(lookup_side(places), "station_id", "left"))
     selected = grouped.where(pattern(F.col("layer")))
     is_map = F.col("map_value").isNotNull() & F.col("list_value").isNull()
     order, groups = ["station_id", "layer"], grouped.select(*group_by).distinct()

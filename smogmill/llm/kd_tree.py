@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Cuts keep this far from the median point, so that rounding can't change its side.
+_CLEARANCE = 1e-9
+
 
 class KdTree(NamedTuple):
     """Node ``i`` sends points below ``cuts[i]`` on ``axes[i]`` to ``2 * i``, and the others to
@@ -24,7 +27,7 @@ class KdTree(NamedTuple):
             own = members.pop(node)
             if len(own):
                 tree.axes[node] = own.var(axis=0).argmax()
-                tree.cuts[node] = np.median(own[:, tree.axes[node]])
+                tree.cuts[node] = np.median(own[:, tree.axes[node]]) - _CLEARANCE
             below = own[:, tree.axes[node]] < tree.cuts[node]
             members[2 * node], members[2 * node + 1] = own[below], own[~below]
         return tree

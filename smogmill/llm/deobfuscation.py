@@ -66,26 +66,34 @@ class CharacterModel(NamedTuple):
         return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), restored), " ")
 
     def _restore_units(self, units: pa.Array) -> pa.Array:
+        """Only units in which some character has a second reading need decoding."""
         points, lengths = _code_points(units), pc.utf8_length(units).to_numpy() + 1
         unit = rows_of(lengths)
         arcs = _other_readings(points, self.symbols[points], unit)
-        open_to_doubt = np.zeros(len(units), bool)
-        open_to_doubt[unit[arcs.at]] = True
-        at = np.flatnonzero(open_to_doubt[unit])
+        in_doubt = np.zeros(len(units), bool)
+        in_doubt[unit[arcs.at]] = True
+        at = np.flatnonzero(in_doubt[unit])
         if not len(at):
             return units
-        arcs = _Arcs(at, points[at], np.zeros(len(at))).joined_by(arcs)
+
         place = np.arange(len(points)) - offsets_of(lengths)[unit]
-        is_last = (place == lengths[unit] - 1) | (place % LATTICE_CHARS == LATTICE_CHARS - 1)
-        starts, read = at[place[at] % LATTICE_CHARS == 0], np.full(len(points), _NOTHING)
-        arc_offsets = offsets_of(np.bincount(arcs.at, minlength=len(points)))
+        ends_unit = place == lengths[unit] - 1
+        as_written = _Arcs(at, np.where(ends_unit, ord("\n"), points)[at], np.zeros(len(at)))
+        read = self._decode(
+            as_written.joined_by(arcs),
+            starts=at[place[at] % LATTICE_CHARS == 0],
+            is_last=ends_unit | (place % LATTICE_CHARS == LATTICE_CHARS - 1),
+        )
+        return pc.replace_with_mask(units, pa.array(in_doubt), pa.array(read.split("\n")[:-1]))
+
+    def _decode(self, arcs: _Arcs, starts: np.ndarray, is_last: np.ndarray) -> str:
+        """What the lattices from ``starts`` read as, one after the other."""
+        read = np.full(len(is_last), _NOTHING)
+        arc_offsets = offsets_of(np.bincount(arcs.at, minlength=len(is_last)))
         for block in chunks(np.diff(arc_offsets[starts], append=len(arcs.at)), _ARCS_PER_BLOCK):
             path = self._viterbi(arcs, arc_offsets, starts[block], is_last)
             read[arcs.at[path]] = arcs.point[path]
-        read = read[at]
-        read[place[at] == lengths[unit[at]] - 1] = ord("\n")
-        words = read[read != _NOTHING].astype("<u4").tobytes().decode("utf-32-le").split("\n")
-        return pc.replace_with_mask(units, pa.array(open_to_doubt), pa.array(words[:-1]))
+        return read[read != _NOTHING].astype("<u4").tobytes().decode("utf-32-le")
 
     def _viterbi(
         self, arcs: _Arcs, arc_offsets: np.ndarray, starts: np.ndarray, is_last: np.ndarray

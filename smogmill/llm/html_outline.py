@@ -136,6 +136,7 @@ class Outline:
         return " ".join(block.text for block in self.blocks if container <= block.container < end)
 
     def _scores(self) -> list[float]:
+        """Characters outside links, summed from the innermost containers outwards."""
         prose, headings = [0] * len(self.parents), [0] * len(self.parents)
         for block in self.blocks:
             (headings if block.is_heading else prose)[block.container] += block.own_chars
@@ -152,9 +153,8 @@ class Outline:
                 largest_child[parent] = number
             prose[parent] += prose[number]
             headings[parent] += headings[number]
-            scores[parent] += scores[number] * (
-                1 if parent and tag == "section" else INHERITED_SHARE
-            )
+            share = 1 if parent and tag == "section" else INHERITED_SHARE
+            scores[parent] += share * scores[number]
         return scores
 
     def _start(self, name: str, attributes: str) -> None:

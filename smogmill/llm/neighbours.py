@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from functools import partial
 from itertools import groupby, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogmill.llm.arrays import chunks, expand, list_array, offsets_of, run_offsets
-from smogmill.llm.batches import Batches, Kernel, numpy_columns, with_computed
+from smogmill.llm.arrays import chunks, offsets_of, run_offsets
+from smogmill.llm.batches import Batches, Kernel, with_computed
 from smogmill.llm.kd_tree import KdTree
+from smogmill.llm.projected_index import IndexPart, Router, Space, cell_column, chi_square_quantile
 from smogmill.llm.tables import shuffle_width
 from smogmill.session import materialize
 
@@ -37,14 +37,10 @@ CONFIDENCE = 0.97
 # A query is sent once for each part in its reach, so parts grow with the root of the index size.
 FEWEST_PER_PART, MOST_PER_PART = 2**13, 2**17
 
-# A part's tree has up to this many leaves, and a search of it verifies in as many steps.
-LEAVES_PER_PART = 128
-
 # The top of the tree is fitted on the projections of at most this many vectors.
 MOST_SAMPLED = 32_768
 
 _CELLS_PER_BLOCK = 2**21
-_ROUNDING_SLACK = 1e-9
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -73,7 +69,7 @@ def nearest_neighbours(
     longest, count = points.agg(F.max("norm"), F.count("*")).first()
     (size,) = points.unionByName(queries).agg(F.max(F.size("vector"))).first()
     directions = np.random.default_rng(0).normal(size=((size or 0) + 1, projections))
-    space = _Space(directions, longest or 1.0, chi_square_quantile(confidence, projections))
+    space = Space(directions, longest or 1.0, chi_square_quantile(confidence, projections))
     if rows_per_part is None:
         rows_per_part = min(max(32 * math.isqrt(count), FEWEST_PER_PART), MOST_PER_PART)
     router = _fit_router(points, count, space, rows_per_part, most_sampled)
@@ -95,17 +91,6 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """The quantile for an even number of degrees of freedom, whose distribution is a finite sum."""
-    low, high = 0.0, 100.0 + 10.0 * degrees
-    for _ in range(100):
-        middle = (low + high) / 2
-        terms = ((middle / 2) ** i / math.factorial(i) for i in range(degrees // 2))
-        below = 1 - math.exp(-middle / 2) * sum(terms) < probability
-        low, high = (middle, high) if below else (low, middle)
-    return high
-
-
 def _usable(rows: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     return (
@@ -127,88 +112,24 @@ def _contenders(points: DataFrame, k: int) -> DataFrame:
     return points.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
 
 
-class _Space(NamedTuple):
-    """The projection, the longest indexed vector, and the chi-square quantile of the test."""
-
-    directions: np.ndarray
-    longest: float
-    quantile: float
-
-    def dense(self, vectors: pa.Array) -> np.ndarray:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        matrix = np.zeros((len(vectors), len(self.directions) - 1))
-        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-        return matrix
-
-    def project_points(self, matrix: np.ndarray) -> np.ndarray:
-        scaled = matrix / self.longest
-        lift = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
-        return np.column_stack([scaled, lift]) @ self.directions
-
-    def project_queries(self, matrix: np.ndarray) -> np.ndarray:
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ self.directions[:-1]
-
-    def project_column(self, vectors: pa.Array) -> tuple[list]:
-        return (list(self.project_points(self.dense(vectors))),)
-
-    def reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """The squared projected distance from which the test rules out scores above ``floors``."""
-        cosines = floors / (np.linalg.norm(queries, axis=1) * self.longest)
-        return self.quantile * (2 - 2 * cosines + _ROUNDING_SLACK)
-
-
-def _cells(space: _Space, top: KdTree, vectors: pa.Array) -> tuple[np.ndarray]:
-    return (top.leaf_of(space.project_points(space.dense(vectors))),)
-
-
-class _Router(NamedTuple):
-    """A leaf of the top tree has as many parts as its rows need, and deals them out by hash."""
-
-    space: _Space
-    top: KdTree
-    first_part: np.ndarray
-
-    def part_of_point(self, vectors: pa.Array, salts: pa.Array, _: pa.Array) -> tuple[list]:
-        return (self._part(*_cells(self.space, self.top, vectors), salts)[:, None].tolist(),)
-
-    def home_of_query(self, vectors: pa.Array, salts: pa.Array, _: pa.Array) -> tuple[list]:
-        cells = self.top.leaf_of(self.space.project_queries(self.space.dense(vectors)))
-        return (self._part(cells, salts)[:, None].tolist(),)
-
-    def other_parts(self, vectors: pa.Array, salts: pa.Array, floors: pa.Array) -> tuple[pa.Array]:
-        queries = self.space.dense(vectors)
-        centres = self.space.project_queries(queries)
-        in_reach = np.zeros((len(queries), self.top.leaves), bool)
-        for cell, rows in self.top.within(centres, self.space.reach(queries, floors.to_numpy())):
-            in_reach[rows, cell] = True
-        rows, cells = np.nonzero(in_reach)
-        counts = np.diff(self.first_part)[cells]
-        rows, parts = np.repeat(rows, counts), expand(self.first_part[cells], counts)
-        away = parts != self._part(self.top.leaf_of(centres), salts)[rows]
-        return (list_array(rows[away], len(queries), pa.array(parts[away])),)
-
-    def _part(self, cells: np.ndarray, salts: pa.Array) -> np.ndarray:
-        counts = np.maximum(np.diff(self.first_part)[cells], 1)
-        return self.first_part[cells] + salts.to_numpy() % counts
-
-
 def _fit_router(
-    points: DataFrame, count: int, space: _Space, rows_per_part: int, most_sampled: int
-) -> _Router:
+    points: DataFrame, count: int, space: Space, rows_per_part: int, most_sampled: int
+) -> Router:
     """Fit the top of the tree to a sample, and size its leaves by counting all points."""
     sampled = points.orderBy(F.xxhash64("id")).limit(most_sampled)
     sampled = with_computed(sampled, space.project_column, [F.col("vector")], "at array<double>")
     sample = pc.list_flatten(sampled.select("at").toArrow()["at"]).to_numpy()
     sample = sample.reshape(-1, space.directions.shape[1])
     top = KdTree.fit(sample, min(math.ceil(count / rows_per_part), len(sample) // 8))
-    points = with_computed(points, partial(_cells, space, top), [F.col("vector")], "cell bigint")
+    locate = partial(cell_column, space, top)
+    points = with_computed(points, locate, [F.col("vector")], "cell bigint")
     parts = np.zeros(top.leaves, np.int64)
     for cell, rows in points.groupBy("cell").count().collect():
         parts[cell] = math.ceil(rows / rows_per_part)
-    return _Router(space, top, offsets_of(parts))
+    return Router(space, top, offsets_of(parts))
 
 
-def _search(index: DataFrame, probes: DataFrame, space: _Space, k: int) -> DataFrame:
+def _search(index: DataFrame, probes: DataFrame, space: Space, k: int) -> DataFrame:
     """Each part's points arrive first, having no floor; its queries then stream past them."""
     return (
         index.unionByName(probes)
@@ -219,7 +140,7 @@ def _search(index: DataFrame, probes: DataFrame, space: _Space, k: int) -> DataF
     )
 
 
-def _search_parts(space: _Space, k: int, batches: Batches) -> Batches:
+def _search_parts(space: Space, k: int, batches: Batches) -> Batches:
     runs = (
         batch[start:end]
         for batch in batches
@@ -228,63 +149,8 @@ def _search_parts(space: _Space, k: int, batches: Batches) -> Batches:
     part, queries_turn = None, None
     for turn, same_turn in groupby(runs, lambda run: run["turn"][0].as_py()):
         if turn % 2 == 0:
-            part, queries_turn = _Part(space, pa.concat_batches(list(same_turn))), turn + 1
+            part, queries_turn = IndexPart(space, pa.concat_batches(list(same_turn))), turn + 1
         elif turn == queries_turn:
             for run in same_turn:
                 for block in chunks(np.full(len(run), len(part.ids)), _CELLS_PER_BLOCK):
                     yield part.search(run[block], k)
-
-
-class _Part:
-    """The points of one part and the kd-tree over their projections."""
-
-    def __init__(self, space: _Space, points: pa.RecordBatch):
-        vectors = space.dense(points["vector"])
-        projected = space.project_points(vectors)
-        self.step = max(len(points), FEWEST_PER_PART) // LEAVES_PER_PART
-        self.space, self.tree = space, KdTree.fit(projected, len(points) // self.step)
-        leaves = self.tree.leaf_of(projected)
-        order = np.argsort(leaves, kind="stable")
-        self.leaf_offsets = offsets_of(np.bincount(leaves, minlength=self.tree.leaves))
-        self.ids = points["id"].to_numpy()[order]
-        self.vectors, self.projected = vectors[order], projected[order]
-
-    def search(self, probes: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """Verify projected neighbours, nearest first, until each query's stopping test holds."""
-        ids, floors = numpy_columns(probes, "id", "floor")
-        queries = self.space.dense(probes["vector"])
-        reach = self.space.reach(queries, floors)
-        distances = self._projected_distances(self.space.project_queries(queries), reach)
-        in_order = np.argsort(distances, axis=1)
-        scores, best = np.full(distances.shape, -np.inf), np.full((len(ids), k), -np.inf)
-        active, step = np.arange(len(ids)), max(k, self.step)
-        for done in range(0, len(self.ids), step):
-            active = active[distances[active, in_order[active, done]] <= reach[active]]
-            if not len(active):
-                break
-            new = in_order[active, done : done + step]
-            verified = np.einsum("qnd,qd->qn", self.vectors[new], queries[active])
-            verified[self.ids[new] == ids[active, None]] = -np.inf
-            scores[active[:, None], new] = verified
-            best[active] = np.sort(np.hstack([best[active], verified]), axis=1)[:, -k:]
-            reach = self.space.reach(queries, np.maximum(best[:, 0], floors))
-
-        least = np.maximum(best[:, 0], floors)[:, None]
-        query, point = np.nonzero((scores >= least) & (scores > -np.inf))
-        order = np.lexsort((self.ids[point], -scores[query, point], query))
-        counts = np.bincount(query, minlength=len(ids))
-        kept = order[expand(offsets_of(counts)[:-1], np.minimum(counts, k))]
-        query, point = query[kept], point[kept]
-        return pa.record_batch(
-            {"query_id": ids[query], "vec_id": self.ids[point], "score": scores[query, point]}
-        )
-
-    def _projected_distances(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """Squared distances to the points of the leaves within reach; infinite for the others."""
-        distances = np.full((len(centres), len(self.ids)), np.inf)
-        for leaf, rows in self.tree.within(centres, reach):
-            members = slice(*self.leaf_offsets[leaf : leaf + 2])
-            near, points = centres[rows], self.projected[members]
-            squares = np.square(near).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
-            distances[rows, members] = squares - 2 * near @ points.T
-        return distances

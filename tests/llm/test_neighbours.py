@@ -7,7 +7,8 @@ import pytest
 
 from smogmill.llm import queries
 from smogmill.llm.kd_tree import KdTree
-from smogmill.llm.neighbours import chi_square_quantile, nearest_neighbours
+from smogmill.llm.neighbours import nearest_neighbours
+from smogmill.llm.projected_index import chi_square_quantile
 from tests.llm.corpora import table_rows, with_clashing_columns
 from tests.support import frame, grouped
 

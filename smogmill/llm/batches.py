@@ -46,6 +46,8 @@ def with_computed(
                 columns = kernel(*batch[part].flatten())
                 typed = [pa.array(column, field.type) for column, field in zip(columns, fields)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+            # Workers outlive their tasks, and would keep their largest footprint for good.
+            pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs)))
     result = unused_name(rows, "computed")

@@ -30,16 +30,22 @@ def is_held_out() -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each rule finds, a digest of those, and all secret spans."""
+    """Per document: how many secrets each rule finds, a digest of those, and all secret spans.
+
+    A rule's span is its whole match, so that of an assignment begins at the keyword.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
     scanned = with_secrets(documents, fit_secret_model(rule_labelled_findings(documents)))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(secret: Column, index: Column) -> Column:
+        span = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        return F.struct(secret["match_start"], index, span.alias("span"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, placed))["span"], ",")
 
     return scanned.select(
         "doc_id",

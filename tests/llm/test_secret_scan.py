@@ -45,11 +45,12 @@ EDGE_CASES = [
 def rule_spans(text):
     assign = "(password|passwd|secret|token|api_?key)"
     assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*m.span(2), "assign", 6) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE)]
-    spans += [(*m.span(), "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)]
-    spans += [(*m.span(), "hex", 24) for m in re.finditer("[0-9a-f]+", text)]
+    assignments = re.finditer(assign, text, re.ASCII | re.IGNORECASE)
+    spans = [(*m.span(), "assign") for m in assignments if len(m[2]) >= 6]
+    spans += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    spans += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     spans.sort(key=lambda span: span[0])
-    return [f"{kind}:{start}:{end}" for start, end, kind, fewest in spans if end - start >= fewest]
+    return [f"{kind}:{start}:{end}" for start, end, kind in spans]
 
 
 def as_frame(spark, findings):
@@ -82,6 +83,15 @@ def test_the_query_keeps_every_rule_span_and_adds_none_to_plain_prose(spark, med
     assert not any("learned" in row.spans for row in found if (row.doc_id or 0) >= 0)
 
 
+def test_an_assignment_spans_its_whole_match_and_is_ordered_by_its_keyword(spark, tmp_path):
+    rows = [(1, f'😀 token = "{HEX}"'), (2, "password=12345"), (3, f"{ACCESS}TOKEN:{ACCESS}")]
+    wanted = {1: "assign:2:35,hex:11:35", 2: "", 3: "access:0:25,assign:20:46,access:26:46"}
+    found = queries.secret_spans(spark, write_corpus(tmp_path, documents=rows)).collect()
+    assert {row.doc_id: (row.spans, row.base_sha256) for row in found} == {
+        doc: (spans, hashlib.sha256(spans.encode()).hexdigest()) for doc, spans in wanted.items()
+    }
+
+
 def test_the_network_finds_what_the_rules_miss_and_passes_look_alikes(spark, model):
     token = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=36))
     secret = [f"use ghp_{token} here", f"Authorization: Bearer {token}", f'pwd = "{token[:9]}#4!"']

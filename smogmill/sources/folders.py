@@ -9,9 +9,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.errors import WriteConflict
+from smogmill.session import session_defaults
 
 _ANY_VERSION = "v" + "[0-9]" * 8
 
+# Left alone, a task keeps one file open and first sorts all its rows by their subfolder.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Folder:
     """The few file-system calls that Spark's writers don't offer."""
@@ -125,7 +129,11 @@ class VersionedFolder(Folder):
         return target.path
 
     def publish_rows(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Publish ``rows`` as Parquet files and return a scan of those."""
+        """Publish ``rows`` as Parquet files and return a scan of those.
+
+        As long as ``partition_by`` has only a few values, rows stream to their files unsorted.
+        """
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-        path = self.publish(lambda staging: writer.parquet(staging.path))
+        with session_defaults(self.spark, _OPEN_FILES if partition_by else {}):
+            path = self.publish(lambda staging: writer.parquet(staging.path))
         return self.spark.read.schema(rows.schema).parquet(path)

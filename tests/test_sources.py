@@ -3,9 +3,11 @@
 import csv
 import json
 import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -165,6 +167,22 @@ def test_a_target_that_appears_just_before_the_rename_is_a_conflict_too(spark, t
     assert Path(target.path, "note").read_text() == "fast"
 
 
+def test_rows_reach_their_subfolders_before_the_task_has_read_them_all(spark, tmp_path):
+    def rows_then_whether_writing_began(_):
+        for _ in range(3):
+            yield pa.record_batch({"kind": ["a", "b"] * 20_000, "began": [False] * 40_000})
+        deadline = time.monotonic() + 30
+        while not any(tmp_path.rglob("kind=b")) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"kind": ["last"], "began": [any(tmp_path.rglob("kind=b"))]})
+
+    one_task = spark.range(1, numPartitions=1)
+    rows = one_task.mapInArrow(rows_then_whether_writing_began, "kind string, began boolean")
+    written = VersionedFolder(spark, tmp_path).publish_rows(rows, partition_by="kind")
+    counts = as_tuples(written.groupBy("kind", "began").count(), "kind", "began", "count")
+    assert counts == [("a", False, 60_000), ("b", False, 60_000), ("last", True, 1)]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions.instants import utc_day
+from smogmill.operators.keyed import join_on_keys
 from smogmill.operators.ordering import numbered
 from smogmill.operators.sizing import lookup_side
 from smogmill.operators.timeseries import equal_runs
@@ -57,16 +58,36 @@ def name_periods(readings: DataFrame) -> DataFrame:
 def newest_readings(readings: DataFrame, count: int = 5) -> DataFrame:
     """Each station's ``count`` newest rows, with their ``recency`` from 1.
 
-    Spark applies the rank filter before the shuffle too, so a busy station sends only ``count``
-    rows from each task.
+    A first pass finds how far back they can lie, so only a few rows of each station are sorted,
+    however long its history is.
     """
     newest_first = Window.partitionBy("station_id").orderBy(
         F.desc("measure_date"), F.asc_nulls_last("parameter")
     )
-    ranked = readings.withColumn("recency", F.row_number().over(newest_first))
+    recent = (
+        join_on_keys(readings, lookup_side(_cutoffs(readings, count)), ["station_id"])
+        .where(F.col("_cutoff").isNull() | (F.col("measure_date") >= F.col("_cutoff")))
+        .drop("_cutoff")
+    )
+    ranked = recent.withColumn("recency", F.row_number().over(newest_first))
     return ranked.where(F.col("recency") <= count)
 
 
+def _cutoffs(readings: DataFrame, count: int) -> DataFrame:
+    """Per station, a late instant from which on it has at least ``count`` rows, or else null.
+
+    Rows are hashed into ``count`` lots. If no lot is empty, each has a row at or after the earliest
+    of their newest instants.
+    """
+    lot = F.pmod(F.xxhash64("measure_date", "parameter"), F.lit(max(count, 1)))
+    return (
+        readings.groupBy("station_id", lot)
+        .agg(F.max("measure_date").alias("newest"))
+        .groupBy("station_id")
+        .agg(F.when(F.count("newest") >= count, F.min("newest")).alias("_cutoff"))
+    )
+
+
 def station_history(
     warehouse: Warehouse,
     station_id: str,

@@ -10,8 +10,10 @@ from smogmill.errors import DataError
 from smogmill.plans import stations
 from smogmill.plans.stations import sql
 from smogmill.plans.stations.discovery import run_discovery
+from smogmill.plans.stations.history import newest_readings
 from smogmill.plans.stations.lists import parse_csv_lines, parse_station_lines, published_stations
 from smogmill.plans.stations.settings import LAYER_PATTERNS, merge_group_limits, merge_settings
+from smogmill.session import session_defaults
 from tests.interruptions import stopped_at_write
 from tests.support import (
     as_tuples,
@@ -133,3 +135,29 @@ def test_the_stations_of_a_group_merge_onto_the_initial_value(spark):
         merge_group_limits(*tables, **options)
     with pytest.raises(DataError, match="is no map"):
         merge_group_limits(*tables, on_override="ignore", strict=True)
+
+
+def rows_into_first_sort(executed):
+    step, counts = executed._jdf.queryExecution().executedPlan(), []
+    while step.children().nonEmpty():
+        step = step.children().head()
+        if step.nodeName() == "Sort":
+            counts = []
+        elif step.metrics().contains("numOutputRows"):
+            counts.append(step.metrics().apply("numOutputRows").value())
+    return counts[0]
+
+
+def test_the_newest_readings_are_found_without_sorting_the_history(spark):
+    readings = spark.range(20_002).selectExpr(
+        "IF(id < 2, 'quiet', string(id % 10)) AS station_id",
+        "IF(id % 20 < 10, NULL, 'pm10') AS parameter",
+        "timestamp_seconds(id DIV 20) AS measure_date",
+        "id",
+    )
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        newest = newest_readings(readings)
+        found = {(row.station_id, row.recency): row.id for row in newest.collect()}
+    assert [found["1", n] for n in range(1, 6)] == [20_001, 19_991, 19_981, 19_971, 19_961]
+    assert {found["quiet", 1], found["quiet", 2]} == {0, 1} and len(found) == 52
+    assert rows_into_first_sort(newest) < 500

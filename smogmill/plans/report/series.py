@@ -6,13 +6,12 @@ import datetime
 import json
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smogmill.errors import SettingsError
 from smogmill.functions.pollutants import norm_of
-from smogmill.operators.sizing import lookup_side
 from smogmill.session import materialize, run_folder
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.schemas import DAILY_AVERAGES, DOUBLE, TEXT, record
@@ -88,14 +87,33 @@ def line_captions(daily: DataFrame) -> DataFrame:
 
 
 def report_series(daily: DataFrame) -> DataFrame:
-    """Every daily row that has a parameter, with the captions of its line."""
-    captions = lookup_side(line_captions(daily).drop("label_unit"))
-    return daily.join(captions, ["station_id", "parameter"]).select(SERIES_SCHEMA.names)
+    """Every daily row that has a parameter, with the captions of its line, in report order.
+
+    A line's captions go through the sort as one more row and are copied to the others only then, so
+    the table is shuffled once and without them. The calendar bounds the length of a line.
+    """
+    line, along_line = list(REPORT_ORDER[:2]), report_order()[2:]
+    captions = line_captions(daily).select(*line, F.struct(*_CAPTIONS.names).alias("captions"))
+    whole_line = (
+        Window.partitionBy(line)
+        .orderBy(along_line)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return (
+        daily.select(DAILY_AVERAGES.names)
+        .unionByName(captions, allowMissingColumns=True)
+        .dropna(subset=line)
+        .repartitionByRange(*line)
+        .withColumn("shared", F.first("captions", ignorenulls=True).over(whole_line))
+        .where(F.col("captions").isNull())
+        .select(*DAILY_AVERAGES.names, "shared.*")
+        .sortWithinPartitions(*line, *along_line)
+    )
 
 
 def run_report(daily: DataFrame, drop: DropFolder, report_date: datetime.date) -> None:
     """Publish the series in report order, with their totals in ``_summary.json``."""
-    series = report_series(daily).orderBy(report_order())
+    series = report_series(daily)
 
     def write(staging: Folder) -> None:
         series.write.parquet(staging.path)

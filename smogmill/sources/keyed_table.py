@@ -12,14 +12,14 @@ import datetime
 import zlib
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from smogmill.errors import SettingsError
 from smogmill.functions.instants import utc_day
 from smogmill.operators.keyed import join_on_keys
-from smogmill.operators.sizing import broadcast_if_small, estimated_bytes
+from smogmill.operators.sizing import MOST_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
 from smogmill.session import materialize_measuring, session_defaults
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.manifest import Manifest, Partition
@@ -144,7 +144,7 @@ class KeyedTable:
 
         def change(manifest: Manifest) -> Change:
             kept, touched = self._match_days(manifest, station_days, "left_anti")
-            return kept.unionByName(self._conformed(rows)), touched
+            return self._dealt_out(manifest, kept.unionByName(self._conformed(rows))), touched
 
         self._publish(change)
 
@@ -155,28 +155,74 @@ class KeyedTable:
         if manifest.sources:
             incoming, touched, size = self._located(manifest, incoming, self._day(), key)
             if touched := touched & manifest.sources.keys():
-                duels = self._duels(self._scan(manifest, touched), incoming, size)
+                if size > MOST_BROADCAST_BYTES:
+                    return self._merge_in_bulk(manifest, incoming, touched, may_replace)
+                duels = self._duels(self._stored(manifest, touched), incoming, size)
                 duels, (changed, size) = materialize_measuring(
                     duels.withColumn("_wins", wins & F.lit(may_replace)),
                     F.collect_set(F.when(wins, self._partition(manifest, self._day()))),
                     estimated_bytes(duels, key),
                 )
-                crumbled = {part for part in touched if len(manifest.sources[part]) > MOST_APPENDS}
-                rewritten = _as_partitions(changed) | crumbled
+                rewritten = _as_partitions(changed) | _crumbled(manifest, touched)
                 stored = self._scan(manifest, rewritten)
                 kept = self._match_keys(stored, duels.where(wins), size, "left_anti")
                 incoming = self._match_keys(incoming, duels.where(~wins), size, "left_anti")
-        return kept.unionByName(incoming.where(~F.col("_gone")).select(names)), rewritten
+        rows = kept.unionByName(incoming.where(~F.col("_gone")).select(names))
+        return self._dealt_out(manifest, rows), rewritten
+
+    def _merge_in_bulk(
+        self, manifest: Manifest, incoming: DataFrame, touched: set[Partition], may_replace: bool
+    ) -> Change:
+        """For keys too many to broadcast: one shuffle both pairs the rows and forms the files."""
+        folders = self._partition_columns(manifest, self._day())
+        partition, place = self._partition(manifest, self._day()), [*folders, *self.layout.key]
+        is_new, wins = F.col("_gone").isNotNull(), F.col("_wins")
+        both = self._stored(manifest, touched).unionByName(incoming).withColumns(folders)
+        paired, (changed,) = materialize_measuring(
+            self._paired(both.repartitionByRange(*place), place, may_replace),
+            F.collect_set(F.when(wins, partition)),
+        )
+        rewritten = _as_partitions(changed) | _crumbled(manifest, touched)
+        is_rewritten = partition.isin([f"{period}/{bucket}" for period, bucket in rewritten])
+        survivors = paired.where(wins.isNull() | (wins == is_new))
+        staged = survivors.where(F.when(is_new, ~F.col("_gone")).otherwise(is_rewritten))
+        return staged.drop("_gone", "_wins"), rewritten
+
+    def _paired(self, both: DataFrame, key: list[str], may_replace: bool) -> DataFrame:
+        """Tell each row whether the incoming row of its key ``_wins``; null if it has no rival."""
+        stored_first = (
+            Window.partitionBy(key)
+            .orderBy(F.asc_nulls_first("_gone"))
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        )
+        ends = {"_held": F.first("_own"), "_claim": F.last("_own")}
+        held, claim = map(F.col, ends)
+        collide = held["gone"].isNull() & claim["gone"].isNotNull()
+        return (
+            both.withColumn("_own", self._claim())
+            .withColumns({name: end.over(stored_first) for name, end in ends.items()})
+            .withColumn("_wins", F.when(collide, _beats(claim, held) & F.lit(may_replace)))
+            .drop("_own", *ends)
+        )
 
     def _duels(self, stored: DataFrame, incoming: DataFrame, key_bytes: int) -> DataFrame:
         """The stored rows whose key comes in again, and whether that row differs and ``_wins``."""
-        key, values = self.layout.key, [F.col(name) for name in self.layout.schema.names]
+        key = self.layout.key
+        claims = incoming.select(*key, self._claim().alias("_claim"))
+        duels = join_on_keys(stored, broadcast_if_small(claims, key_bytes), key)
+        wins = _beats(F.col("_claim"), self._claim())
+        return duels.select(*self.layout.schema.names, wins.alias("_wins"))
+
+    def _stored(self, manifest: Manifest, partitions: Iterable[Partition]) -> DataFrame:
+        """Stored rows in the shape of incoming ones, from which a null ``_gone`` tells them."""
+        return self._scan(manifest, partitions).withColumn("_gone", F.lit(None).cast("boolean"))
+
+    def _claim(self) -> Column:
+        """What decides between two rows with one key."""
+        values = [F.col(name) for name in self.layout.schema.names]
         digest = F.xxhash64(*values, *(value.isNull() for value in values))
         rank = F.struct(*self.layout.precedence)
-        claims = incoming.select(*key, "_gone", digest.alias("_digest"), rank.alias("_rank"))
-        wins = F.col("_gone") | ((F.col("_digest") != digest) & (F.col("_rank") >= rank))
-        duels = join_on_keys(stored, broadcast_if_small(claims, key_bytes), key)
-        return duels.select(*values, wins.alias("_wins"))
+        return F.struct(F.col("_gone").alias("gone"), digest.alias("digest"), rank.alias("rank"))
 
     def _manifest(self) -> Manifest:
         manifest = Manifest.read(self._folder)
@@ -257,25 +303,33 @@ class KeyedTable:
             columns.append(column.alias(field.name))
         return rows.select(columns)
 
+    def _dealt_out(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        """Rows with their folders, in tasks of even size however large a partition is."""
+        folders = self._partition_columns(manifest, self._day())
+        slots = max(_WRITE_SLOTS, self._spark.sparkContext.defaultParallelism)
+        return rows.withColumns(folders).hint("rebalance", slots, *folders)
+
     def _publish(self, change: Callable[[Manifest], Change]) -> None:
-        """Write files of even size, however large a partition is, by station and newest first."""
+        """Write rows that ``change`` has dealt out by folder, by station and newest first."""
 
         def write(staging: Folder) -> None:
             manifest, time = self._manifest(), self.layout.time_column
             rows, rewritten = change(manifest)
             folders = self._partition_columns(manifest, self._day())
-            slots = max(_WRITE_SLOTS, self._spark.sparkContext.defaultParallelism)
-            (
-                rows.withColumns(folders)
-                .hint("rebalance", slots, *folders)
-                .sortWithinPartitions(*folders, "station_id", *([F.desc(time)] if time else []))
-                .write.partitionBy(*folders)
-                .parquet(staging.path)
-            )
+            order = [*folders, "station_id", *([F.desc(time)] if time else [])]
+            rows.sortWithinPartitions(*order).write.partitionBy(*folders).parquet(staging.path)
             manifest.write_next(staging, rewritten)
 
         self._folder.publish(write)
 
 
+def _beats(claim: Column, held: Column) -> Column:
+    return claim["gone"] | ((claim["digest"] != held["digest"]) & (claim["rank"] >= held["rank"]))
+
+
+def _crumbled(manifest: Manifest, partitions: Iterable[Partition]) -> set[Partition]:
+    return {part for part in partitions if len(manifest.sources[part]) > MOST_APPENDS}
+
+
 def _as_partitions(names: Iterable[str]) -> set[Partition]:
     return {Partition(period, int(bucket)) for period, bucket in (n.split("/") for n in names)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -49,13 +49,17 @@ def read_csv(
     malformed quoting; otherwise stray quotes are ordinary characters.
     """
     layouts = [spark.range(0).select(F.array().cast("array<string>").alias("header"))]
-    for header, files, unbalanced in _files_by_header(spark, path, delimiter).collect():
+    unmarked = F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", "")
+    fields = csv_fields(unmarked, delimiter, skip_initial_space=False)
+    for files, unbalanced in _files_by_header(spark, path).collect():
+        paths = list(map(unquote, files))
+        (header,) = spark.read.text(paths[0]).where(_in_first_block()).select(fields).first()
         if header is None or len({"header", *map(str.lower, header)}) <= len(header):
             raise DataError(f"the header of {files[0]} is malformed or repeats a name")
         if strict and unbalanced:
             raise DataError(f"a quote in {unbalanced} is never closed")
         records = spark.read.options(**_DIALECT).csv(
-            list(map(unquote, files)),
+            paths,
             StructType([StructField(name, TEXT) for name in header]),
             sep=delimiter,
             multiLine=True,
@@ -66,17 +70,27 @@ def read_csv(
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), layouts)
 
 
-def _files_by_header(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
-    """Each header with its files, and one of those whose quotes don't pair up, if any."""
+def _files_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """The files that share a first line, and one of those whose quotes don't pair up, if any.
+
+    Only the line's hash is kept, since Spark sorts all its input for an aggregate that holds text.
+    """
     line = F.col("value")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    first_line = F.regexp_replace(F.min_by(line, "place"), f"^{BYTE_ORDER_MARK}", "")
+    place = F.when(_in_first_block(), F.monotonically_increasing_id())
     unbalanced = F.when(F.col("quotes") % 2 == 1, F.col("file_path"))
     return (
         spark.read.text(path, recursiveFileLookup=True)
         .select(line, "_metadata.file_path", place.alias("place"))
         .groupBy("file_path")
-        .agg(first_line.alias("first"), F.sum(F.regexp_count(line, F.lit('"'))).alias("quotes"))
-        .groupBy(csv_fields(F.col("first"), delimiter, skip_initial_space=False))
+        .agg(
+            F.min_by(F.xxhash64(line), "place").alias("first"),
+            F.sum(F.regexp_count(line, F.lit('"'))).alias("quotes"),
+        )
+        .groupBy("first")
         .agg(F.collect_list("file_path"), F.min(unbalanced))
+        .drop("first")
     )
+
+
+def _in_first_block() -> Column:
+    return F.col("_metadata.file_block_start") == 0

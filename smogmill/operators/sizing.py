scheduled_cycle: keep the sorts behind table and report writes small

Symptom: The cycle spills to disk on large tables, because the tasks that sort rows for an upsert, a load or the report grow with the data.
Evidence: On 0.11 GB the readings upsert sorted 6.5 million rows in the session's 12 partitions, at 168 MB in a task and 117 MB again to write; the report took 84 MB. Loads are cut by compressed bytes, and 8 MB of those take 101 MB to sort.
Fix: Large upserts and the report count their rows and sort about 250,000 per task. Other table writes default to 8 MB of shuffled rows per task instead of 64 MB, so files get smaller.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1734 -> 1791 s, shuffle 6.23 -> 6.89 GB, spill 0.81 -> 0.00 GB, read 2.94 -> 2.76 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 906 -> 117 MB; at 6 GB of input CPU 9836 -> 8728 s, shuffle 42.45 -> 44.11 GB, spill 3.02 -> 0.09 GB, read 19.10 -> 16.62 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 1343 -> 840 MB; with hot keys, at 1 GB of input CPU 2538 -> 1748 s, shuffle 6.57 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.97 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from smogmill.operators.keyed import join_on_keys
-from smogmill.session import materialize_measuring
+from smogmill.session import SORTABLE_PARTITIONS, materialize_measuring
 
 MOST_BROADCAST_BYTES = 32 * 2**20
 
@@ -23,6 +24,9 @@ MOST_ROWS_IN_GROUP = 200_000
 # This many hot keys can be named in a filter, which lets the scan skip the other stations' data.
 MOST_KEYS_IN_FILTER = 16
 
+# Rows for one task to sort, which take some tens of megabytes in memory.
+ROWS_PER_SORT = 250_000
+
 
 def lookup_side(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
     """Materialize the smaller side of a join, marked for broadcast only if it proves small.
@@ -87,6 +91,34 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def sort_settings(spark: SparkSession, count: int) -> dict[str, str]:
+    """Session defaults for a job that shuffles and sorts ``count`` rows.
+
+    Its scans are cut by rows too, since a task that feeds many partitions buffers all it reads.
+    """
+    scans = max(_sort_tasks(count), spark.sparkContext.defaultParallelism)
+    return {**SORTABLE_PARTITIONS, "spark.sql.files.minPartitionNum": str(scans)}
+
+
+def in_sortable_ranges(rows: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
+    """Deal about ``count`` rows into ranges of ``columns`` that one task can sort in memory.
+
+    While the session's own number of partitions is enough, Spark stays free to merge small ones.
+    """
+    tasks = _sort_tasks(count)
+    if tasks <= _shuffle_partitions(rows.sparkSession):
+        return rows.repartitionByRange(*columns)
+    return rows.repartitionByRange(tasks, *columns)
+
+
+def _sort_tasks(count: int) -> int:
+    return math.ceil(count / ROWS_PER_SORT)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _has_key(key: Row) -> Column:
     matches = (F.col(name).eqNullSafe(value) for name, value in key.asDict().items())
     return reduce(operator.and_, matches)

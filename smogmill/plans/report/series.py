@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from smogmill.errors import SettingsError
 from smogmill.functions.pollutants import norm_of
-from smogmill.session import materialize, run_folder
+from smogmill.operators.sizing import in_sortable_ranges, sort_settings
+from smogmill.session import materialize, run_folder, session_defaults
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.schemas import DAILY_AVERAGES, DOUBLE, TEXT, record
 from smogmill.sources.tables import read_table
@@ -86,11 +87,12 @@ def line_captions(daily: DataFrame) -> DataFrame:
     )
 
 
-def report_series(daily: DataFrame) -> DataFrame:
+def report_series(daily: DataFrame, count: int = 0) -> DataFrame:
     """Every daily row that has a parameter, with the captions of its line, in report order.
 
     A line's captions go through the sort as one more row and are copied to the others only then, so
     the table is shuffled once and without them. The calendar bounds the length of a line.
+    Given the ``count`` of daily rows, a large table is sorted in as many tasks as it needs.
     """
     line, along_line = list(REPORT_ORDER[:2]), report_order()[2:]
     captions = line_captions(daily).select(*line, F.struct(*_CAPTIONS.names).alias("captions"))
@@ -99,11 +101,9 @@ def report_series(daily: DataFrame) -> DataFrame:
         .orderBy(along_line)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
+    both = daily.select(DAILY_AVERAGES.names).unionByName(captions, allowMissingColumns=True)
     return (
-        daily.select(DAILY_AVERAGES.names)
-        .unionByName(captions, allowMissingColumns=True)
-        .dropna(subset=line)
-        .repartitionByRange(*line)
+        in_sortable_ranges(both.dropna(subset=line), count, line)
         .withColumn("shared", F.first("captions", ignorenulls=True).over(whole_line))
         .where(F.col("captions").isNull())
         .select(*DAILY_AVERAGES.names, "shared.*")
@@ -113,11 +113,13 @@ def report_series(daily: DataFrame) -> DataFrame:
 
 def run_report(daily: DataFrame, drop: DropFolder, report_date: datetime.date) -> None:
     """Publish the series in report order, with their totals in ``_summary.json``."""
-    series = report_series(daily)
+    spark, count = daily.sparkSession, daily.count()
+    series = report_series(daily, count)
 
     def write(staging: Folder) -> None:
-        series.write.parquet(staging.path)
-        written = daily.sparkSession.read.schema(SERIES_SCHEMA).parquet(staging.path)
+        with session_defaults(spark, sort_settings(spark, count)):
+            series.write.parquet(staging.path)
+        written = spark.read.schema(SERIES_SCHEMA).parquet(staging.path)
         totals = (
             written.groupBy("station_id", "parameter")
             .count()

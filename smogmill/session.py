@@ -39,6 +39,10 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Spark merges and splits shuffled partitions by their compressed size. A sort holds them at about
+# ten times that, so the default of 64 MB is more than a task has.
+SORTABLE_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def build_session(
     app_name: str = "smogmill", conf: Mapping[str, str] | None = None
@@ -115,10 +119,11 @@ def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFra
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> None:
     """Run independent jobs at once, so that one's last tasks leave no cores idle.
 
-    All run to their end; then the first failure, if any, is raised.
+    All run to their end; then the first failure, if any, is raised. The jobs share one session, so
+    the default for table writes is held here, or the first to end would take it from the others.
     """
     shared_folder(spark)
-    with ThreadPoolExecutor(len(jobs)) as threads:
+    with session_defaults(spark, SORTABLE_PARTITIONS), ThreadPoolExecutor(len(jobs)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for job in running:
         job.result()

@@ -19,7 +19,14 @@ from pyspark.sql.types import StructField, StructType
 from smogmill.errors import SettingsError
 from smogmill.functions.instants import utc_day
 from smogmill.operators.keyed import join_on_keys
-from smogmill.operators.sizing import MOST_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
+from smogmill.operators.sizing import (
+    MOST_BROADCAST_BYTES,
+    SORTABLE_PARTITIONS,
+    broadcast_if_small,
+    estimated_bytes,
+    in_sortable_ranges,
+    sort_settings,
+)
 from smogmill.session import materialize_measuring, session_defaults
 from smogmill.sources.folders import Folder, VersionedFolder
 from smogmill.sources.manifest import Manifest, Partition
@@ -115,7 +122,7 @@ class KeyedTable:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows that have the keys of the given rows; only their partitions open."""
         manifest = self._manifest()
-        keys, touched, size = self._located(manifest, keys, self._day(), self.layout.key)
+        keys, touched, size, _ = self._located(manifest, keys, self._day(), self.layout.key)
         return self._match_keys(self._scan(manifest, touched), keys, size, "left_semi")
 
     def read_changed(self, version: int) -> DataFrame:
@@ -153,10 +160,10 @@ class KeyedTable:
         key, names, wins = self.layout.key, self.layout.schema.names, F.col("_wins")
         kept, rewritten = self._scan(manifest, []), set()
         if manifest.sources:
-            incoming, touched, size = self._located(manifest, incoming, self._day(), key)
+            incoming, touched, size, count = self._located(manifest, incoming, self._day(), key)
             if touched := touched & manifest.sources.keys():
                 if size > MOST_BROADCAST_BYTES:
-                    return self._merge_in_bulk(manifest, incoming, touched, may_replace)
+                    return self._merge_in_bulk(manifest, incoming, count, touched, may_replace)
                 duels = self._duels(self._stored(manifest, touched), incoming, size)
                 duels, (changed, size) = materialize_measuring(
                     duels.withColumn("_wins", wins & F.lit(may_replace)),
@@ -171,17 +178,25 @@ class KeyedTable:
         return self._dealt_out(manifest, rows), rewritten
 
     def _merge_in_bulk(
-        self, manifest: Manifest, incoming: DataFrame, touched: set[Partition], may_replace: bool
+        self,
+        manifest: Manifest,
+        incoming: DataFrame,
+        incoming_count: int,
+        touched: set[Partition],
+        may_replace: bool,
     ) -> Change:
         """For keys too many to broadcast: one shuffle both pairs the rows and forms the files."""
         folders = self._partition_columns(manifest, self._day())
         partition, place = self._partition(manifest, self._day()), [*folders, *self.layout.key]
         is_new, wins = F.col("_gone").isNotNull(), F.col("_wins")
-        both = self._stored(manifest, touched).unionByName(incoming).withColumns(folders)
-        paired, (changed,) = materialize_measuring(
-            self._paired(both.repartitionByRange(*place), place, may_replace),
-            F.collect_set(F.when(wins, partition)),
-        )
+        stored = self._stored(manifest, touched)
+        both = stored.unionByName(incoming).withColumns(folders)
+        count = stored.count() + incoming_count
+        with session_defaults(self._spark, sort_settings(self._spark, count)):
+            paired, (changed,) = materialize_measuring(
+                self._paired(in_sortable_ranges(both, count, place), place, may_replace),
+                F.collect_set(F.when(wins, partition)),
+            )
         rewritten = _as_partitions(changed) | _crumbled(manifest, touched)
         is_rewritten = partition.isin([f"{period}/{bucket}" for period, bucket in rewritten])
         survivors = paired.where(wins.isNull() | (wins == is_new))
@@ -243,14 +258,16 @@ class KeyedTable:
 
     def _located(
         self, manifest: Manifest, rows: DataFrame, day: Column, key: Iterable[str]
-    ) -> tuple[DataFrame, set[Partition], int]:
-        """Materialize ``rows``, and tell their partitions and the bytes of their keys.
+    ) -> tuple[DataFrame, set[Partition], int, int]:
+        """Materialize ``rows``, and tell their partitions, the bytes of their keys and their count.
 
         The calendar and the buckets bound what is collected here.
         """
         partitions = F.collect_set(self._partition(manifest, day))
-        rows, (touched, size) = materialize_measuring(rows, partitions, estimated_bytes(rows, key))
-        return rows, _as_partitions(touched), size
+        rows, (touched, size, count) = materialize_measuring(
+            rows, partitions, estimated_bytes(rows, key), F.count("*")
+        )
+        return rows, _as_partitions(touched), size, count
 
     def _match_keys(self, stored: DataFrame, rows: DataFrame, size: int, how: str) -> DataFrame:
         key = self.layout.key
@@ -262,7 +279,7 @@ class KeyedTable:
             return self._scan(manifest, []), set()
         key = ["station_id", "_day"]
         days = station_days.select("station_id", "day").toDF(*key)
-        days, touched, size = self._located(manifest, days, F.col("_day"), key)
+        days, touched, size, _ = self._located(manifest, days, F.col("_day"), key)
         stored = self._scan(manifest, touched).withColumn("_day", self._day())
         matched = stored.join(broadcast_if_small(days, size), key, how)
         return matched.select(self.layout.schema.names), touched
@@ -320,7 +337,8 @@ class KeyedTable:
             rows.sortWithinPartitions(*order).write.partitionBy(*folders).parquet(staging.path)
             manifest.write_next(staging, rewritten)
 
-        self._folder.publish(write)
+        with session_defaults(self._spark, SORTABLE_PARTITIONS):
+            self._folder.publish(write)
 
 
 def _beats(claim: Column, held: Column) -> Column:

@@ -100,6 +100,18 @@ def sort_settings(spark: SparkSession, count: int) -> dict[str, str]:
     return {**SORTABLE_PARTITIONS, "spark.sql.files.minPartitionNum": str(scans)}
 
 
+def grouping_settings(spark: SparkSession, count: int) -> dict[str, str]:
+    """:func:`sort_settings` for an aggregate that sorts on both sides of its shuffle.
+
+    Unlike a repartition, they leave a hot key's rows to collapse before they are shuffled.
+    """
+    tasks = max(_sort_tasks(count), _shuffle_partitions(spark))
+    return {
+        **sort_settings(spark, count),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+    }
+
+
 def in_sortable_ranges(rows: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
     """Deal about ``count`` rows into ranges of ``columns`` that one task can sort in memory.
 

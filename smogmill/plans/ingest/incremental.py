@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.operators.keyed import latest_per_key
+from smogmill.operators.sizing import grouping_settings
 from smogmill.plans.ingest.checkpoints import advance_checkpoint, load_checkpoint, station_starts
 from smogmill.plans.ingest.feed import (
     check_records,
@@ -18,6 +19,7 @@ from smogmill.plans.ingest.feed import (
 )
 from smogmill.plans.ingest.load import run_load
 from smogmill.plans.stations.lists import listed_stations
+from smogmill.session import session_defaults
 from smogmill.sources.keyed_table import TableLayout
 from smogmill.sources.schemas import FLOAT, INSTANT, LONG, MEASUREMENTS, TEXT, record
 from smogmill.sources.tables import read_table
@@ -52,7 +54,9 @@ def run_ingest(
     marks move last and every write is keyed, so a run that stops can simply be started again.
     """
     marks = load_checkpoint(warehouse.spark, warehouse.checkpoint.latest())
-    versions, rejects = sift_records(check_records(feed))
+    # Finding the newest versions sorts the whole feed, so its tasks follow the number of records.
+    with session_defaults(feed.sparkSession, grouping_settings(feed.sparkSession, feed.count())):
+        versions, rejects = sift_records(check_records(feed))
     # Versions collapse on their full key first. The join by station comes last, where Spark is
     # free to split a busy station's partition.
     starts = station_starts(stations, marks if from_marks else marks.limit(0))

@@ -1,22 +1,28 @@
 """The rows that one task sorts stay few, however large the tables grow."""
 
+from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from smogmill.operators import sizing
+from smogmill.plans.ingest.incremental import run_ingest
 from smogmill.plans.ingest.load import run_load
 from smogmill.plans.report.series import DropFolder, run_report
 from smogmill.session import session_defaults
 from smogmill.sources import keyed_table
+from smogmill.sources.landing import read_feed
 from smogmill.sources.schemas import MEASUREMENTS
-from tests.samples import daily_row, reading
+from tests.samples import daily_row, feed_record, reading, stations
 from tests.support import as_tuples, assert_same_rows, frame, on
 
 ROWS_PER_SORT = 10
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+OPEN_COST = "spark.sql.files.openCostInBytes"
 MINUTES = [f"2024-04-01T{hour:02d}:{minute:02d}:00" for hour in range(3) for minute in range(60)]
 
 
@@ -70,3 +76,44 @@ def test_tables_are_written_from_small_partitions(spark, warehouse, monkeypatch,
         run_load(warehouse, readings, frame(spark, "daily_averages", [daily_row("2024-04-01")]))
     assert sizes == [expected, expected]
     assert spark.conf.get(PARTITION_SIZE, None) is None
+
+
+def test_a_long_feed_is_grouped_in_small_tasks(spark, warehouse, small_tasks):
+    records = [
+        feed_record(n, minute, "1", parameter=parameter)
+        for n, (minute, parameter) in enumerate(product(MINUTES, ["pm10", "pm25", "o3"]))
+    ]
+    sizes = []
+
+    def measure(_, accepted):
+        sizes.extend(Counter(accepted.select(F.spark_partition_id()).collect()).values())
+
+    # Partitions this small would be merged again, as those of a large feed aren't.
+    unmerged = {PARTITION_SIZE: "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with session_defaults(spark, unmerged):
+        run_ingest(warehouse, frame(spark, "feed_records", records), stations(spark), measure)
+    assert sum(sizes) == len(records) and max(sizes) <= 3 * ROWS_PER_SORT
+
+
+def test_one_long_feed_file_is_read_in_small_tasks(spark, warehouse, tmp_path, small_tasks):
+    records = [feed_record(n, minute, "1") for n, minute in enumerate(MINUTES)]
+    frame(spark, "feed_records", records).coalesce(1).write.json(path := str(tmp_path / "feed"))
+    # Each reading gets the number of the task that read it as its value.
+    feed = read_feed(spark, path).withColumn("value", F.spark_partition_id().cast("string"))
+    open_cost = spark.conf.get(OPEN_COST)
+    spark.conf.set(OPEN_COST, "1")
+    try:
+        run_ingest(warehouse, feed, stations(spark))
+    finally:
+        spark.conf.set(OPEN_COST, open_cost)
+    sizes = Counter(as_tuples(warehouse.readings.read(), "value")).values()
+    assert sum(sizes) == len(records) and max(sizes) <= ROWS_PER_SORT + 1
+
+
+def test_versions_of_a_hot_null_key_collapse_across_small_tasks(spark, warehouse, small_tasks):
+    versions = [feed_record(n, MINUTES[0], str(n), parameter=None) for n in range(100)]
+    records = 2 * [*versions, feed_record(100, MINUTES[0], None), feed_record(101, None, "1")]
+    for feed in (records, []):
+        run_ingest(warehouse, frame(spark, "feed_records", feed), stations(spark))
+    assert as_tuples(warehouse.readings.read(), "parameter", "value") == [(None, 99)]
+    assert as_tuples(warehouse.feed_rejects.read(), "status") == [("bad_date",), ("bad_value",)]

daily_average_touched_days: sum up readings where they are paired

Symptom: The refresh shuffles 295 MB for 83 MB of input.
Evidence: The join of stored and new readings was partitioned by instant, which scattered each day over all tasks. Partial means hardly merged: 1.68 million rows, 70 MB, were shuffled again for 0.17 million groups.
Fix: Partition both sides by station, parameter and day and let the join keep that, so a task sums up whole groups. The number of partitions follows the new readings. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 1287 s, shuffle 5.66 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.81 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 573 -> 306 MB; at 6 GB of input CPU 5723 -> 4892 s, shuffle 38.61 -> 21.03 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.89 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1390 -> 1080 s, shuffle 5.06 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.84 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 573 -> 336 MB.

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from smogmill.functions.instants import covering_days, utc_day
 from smogmill.functions.values import in_range
 from smogmill.operators.keyed import join_on_keys
-from smogmill.operators.sizing import broadcast_if_small, estimated_bytes, lookup_side
+from smogmill.operators.sizing import (
+    broadcast_if_small,
+    estimated_bytes,
+    grouping_settings,
+    lookup_side,
+)
 from smogmill.plans.daily.averages import daily_means, store_daily_means
 from smogmill.plans.ingest.feed import (
     check_records,
@@ -19,7 +24,7 @@ from smogmill.plans.ingest.feed import (
     valid_records,
 )
 from smogmill.plans.stations.lists import listed_stations
-from smogmill.session import materialize, materialize_measuring
+from smogmill.session import materialize, materialize_measuring, session_defaults
 from smogmill.sources.keyed_table import KeyedTable
 from smogmill.sources.schemas import DAILY_AVERAGES, DAILY_KEY, READING_KEY
 from smogmill.sources.tables import read_table
@@ -29,6 +34,9 @@ STALE_TOLERANCE = 0.001
 
 _STATION_DAY = ["station_id", "day"]
 
+# Left alone, Spark shuffles again if a join's sides are partitioned by only some of its keys.
+_KEEP_JOIN_PARTITIONS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def station_days(readings: DataFrame) -> DataFrame:
     """The distinct pairs of station and UTC day that have a reading."""
@@ -69,27 +77,45 @@ def run_refresh(warehouse: Warehouse, arrivals: DataFrame) -> None:
 def _refresh(daily: KeyedTable, stored: DataFrame, arrivals: DataFrame) -> None:
     """``stored`` holds the readings of the touched station-days and no others."""
     ranks = [name for name in READINGS.precedence if name in stored.columns]
+    key = [*READING_KEY, "day"]
 
     def versions(rows: DataFrame, name: str, on_a_tie: int) -> DataFrame:
         rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
         version = F.struct(*ranks, F.lit(on_a_tie).alias("on_a_tie"), "name", "unit", "value")
-        return rows.select(*READING_KEY, version.alias(name))
+        return _by_parameter_day(rows).select(*key, version.alias(name))
 
     old, new = F.col("old"), F.col("new")
     was_and_is = F.array(F.when(new > old, old), F.greatest(old, new))
     counted = F.when(F.col("is_current") == 1, F.col("value"))
-    groups = materialize(
-        join_on_keys(versions(stored, "old", 0), versions(arrivals, "new", 1), READING_KEY, "full")
-        .select(*READING_KEY, F.posexplode(was_and_is).alias("is_current", "version"))
-        .select("*", "version.*", utc_day(F.col("measure_date")).alias("day"))
-        .where(in_range(F.col("value")))
-        .groupBy(*DAILY_KEY)
-        .agg(F.avg(counted).alias("avg_value"), F.count(counted).alias("readings"))
-    )
+    # A task sorts its arrivals and the stored readings that they may replace.
+    sized = grouping_settings(stored.sparkSession, 2 * arrivals.count())
+    with session_defaults(stored.sparkSession, sized | _KEEP_JOIN_PARTITIONS):
+        groups = materialize(
+            join_on_keys(versions(stored, "old", 0), versions(arrivals, "new", 1), key, "full")
+            .select(*key, F.posexplode(was_and_is).alias("is_current", "version"))
+            .select("*", "version.*")
+            .where(in_range(F.col("value")))
+            .groupBy(*DAILY_KEY)
+            .agg(F.avg(counted).alias("avg_value"), F.count(counted).alias("readings"))
+        )
     is_backed = F.col("readings") > 0
     daily.upsert(groups.where(is_backed), withdrawn=groups.where(~is_backed))
 
 
+def _by_parameter_day(readings: DataFrame) -> DataFrame:
+    """Add the UTC ``day``, and bring each day of a station's parameter into one task.
+
+    A task that pairs readings can then also sum them up. The stand-ins for null are those by which
+    Spark partitions a null-safe join; they choose the task and never make two keys equal.
+    """
+    day = utc_day(F.col("measure_date"))
+    return readings.repartition(
+        F.coalesce("station_id", F.lit("")),
+        F.coalesce("parameter", F.lit("")),
+        F.coalesce(day, F.lit(datetime.date(1970, 1, 1))),
+    ).withColumn("day", day)
+
+
 def merge_daily_means(warehouse: Warehouse, means: DataFrame) -> DataFrame:
     """Upsert the means; return the table with rows marked ``inserted``, ``replaced`` or ``kept``.
 
